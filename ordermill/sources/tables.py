@@ -31,5 +31,10 @@ def read_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "run_logs", RUN_LOGS)
 
 
+def stream_table(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
+    """A table that is a folder of Parquet files, as a stream of the files that appear in it."""
+    return spark.readStream.schema(schema).parquet(f"{data_dir}/{table}.parquet")
+
+
 def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")

@@ -8,8 +8,10 @@ import uuid
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermill.functions.times import month_start
 from ordermill.operators.frames import empty_frame
 from ordermill.operators.keys import rows_in, rows_not_in
 from ordermill.storage.folder import Folder
@@ -24,6 +26,10 @@ class Partitioning:
     name: str
     value: Column
 
+    @classmethod
+    def monthly(cls, time: str) -> Partitioning:
+        return cls("month", F.coalesce(month_start(time).cast("string"), F.lit("none")))
+
 
 @dataclasses.dataclass(frozen=True)
 class Table:
@@ -87,7 +93,7 @@ class Table:
         touched = self.partitions_of(rows_in(self._scan(names), scope)) if names else set()
         rewritten = self._scan([name for name in names if _partition_of(name) in touched])
         self._write(
-            rows_not_in(rewritten, scope).unionByName(rows),
+            rows_not_in(rewritten, scope).unionByName(rows.select(self.schema.fieldNames())),
             keep=[name for name in names if _partition_of(name) not in touched],
         )
 
