@@ -13,7 +13,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ordermill.datasets import ORDER_ITEMS, ORDERS, PRODUCTS
+from ordermill.datasets import ORDER_ITEMS, ORDERS
 from ordermill.kpis.export import FORMATS
 from ordermill.kpis.sales import Basis
 from ordermill.kpis.store import KPI_LAYOUTS
@@ -24,7 +24,7 @@ from ordermill.plans.validation import validate
 from ordermill.plans.workflow import run_workflow
 from ordermill.session import build_session
 from ordermill.sources.staging import StagingFolder
-from ordermill.sources.tables import RUN_LOGS, read_dataset, read_shop, stream_table
+from ordermill.sources.tables import RUN_LOGS, read_products, read_shop, stream_table
 from ordermill.storage.folder import Folder
 from ordermill.streaming.orders import ItemsWithOrders, OrderStatuses, OrphanAlerts
 from ordermill.streaming.sales import BrandLeaderboard, HourlyKpis
@@ -116,7 +116,7 @@ def _stream(args: Namespace) -> None:
     """run a streaming job on the Parquet files that appear in a data folder's tables"""
     spark = _session()
     job_class, inputs = _STREAM_JOBS[args.job]
-    fixed = [read_dataset(spark, args.data, PRODUCTS)] if job_class is BrandLeaderboard else []
+    fixed = [read_products(spark, args.data)] if job_class is BrandLeaderboard else []
     job = job_class(Folder(spark, args.folder), *fixed)
     _start(job.writer(*(stream_table(spark, args.data, *table) for table in inputs)), args.every)
     job.result().show(truncate=False)

@@ -109,6 +109,10 @@ class ForeignKey:
     column: str
     parent: Dataset
 
+    def aligned(self, parents: DataFrame) -> DataFrame:
+        """Rows of the parent dataset, with their id named as the items name it."""
+        return parents.withColumnRenamed(self.parent.id_column, self.column)
+
 
 ITEM_ORDER = ForeignKey("order_id", ORDERS)
 ITEM_PRODUCT = ForeignKey("product_id", PRODUCTS)
@@ -137,5 +141,4 @@ class Shop:
         return Shop.build(lambda dataset: self[dataset].unionByName(other[dataset]))
 
     def parents(self, key: ForeignKey) -> DataFrame:
-        """The rows that ``key`` refers to, with their id named as the items name it."""
-        return self[key.parent].withColumnRenamed(key.parent.id_column, key.column)
+        return key.aligned(self[key.parent])

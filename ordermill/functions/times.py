@@ -46,14 +46,9 @@ def whole_seconds(start: Column, end: Column) -> Column:
 
 
 def epoch_micros(time: Column) -> Column:
+    """A time as a number, which can pass through Python without a change of zone or calendar."""
     return (exact_seconds(moment(_EPOCH), time) * 1_000_000).cast("long")
 
 
-def to_instant(time: Column) -> Column:
-    """A UTC timestamp as a zoned one, which watermarks and file times are."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
-def from_instant(instant: Column) -> Column:
-    """A zoned timestamp as a zone-less one in UTC."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(_EPOCH))
+def from_epoch_micros(micros: Column | int | None) -> Column:
+    return F.timestamp_add("MICROSECOND", F.lit(micros).cast("long"), moment(_EPOCH))

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.datasets import Shop
 from ordermill.functions.money import total
 from ordermill.functions.times import month_start
 
@@ -39,19 +38,19 @@ def product_versions(products: DataFrame, tracked: Sequence[str] = TRACKED) -> D
     )
 
 
-def category_margins(shop: Shop) -> DataFrame:
+def category_margins(items: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly revenue and margin by the category and cost that applied when an item was sold.
 
     An item sold before its product was first uploaded takes the first version.
     """
     sold = F.col("created_at")
-    versions = product_versions(shop.products, ["category", "cost"])
+    versions = product_versions(products, ["category", "cost"])
     started = (F.col("version_no") == 1) | (F.col("valid_from") <= sold)
     not_ended = F.col("valid_to").isNull() | (sold < F.col("valid_to"))
     # Rebalancing keeps the window's shuffle from serving the join, which could not then be split.
     versions = versions.withColumnRenamed("id", "product_id").hint("rebalance")
     return (
-        shop.order_items.where(sold.isNotNull())
+        items.where(sold.isNotNull())
         .join(versions, "product_id")
         .where(started & not_ended)
         .groupBy(month_start(sold).alias("sale_month"), "category")

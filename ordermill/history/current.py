@@ -6,54 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.datasets import ORDER_ITEMS, ORDERS, TIME, Dataset, Shop
-from ordermill.kpis.sales import Basis, order_date
+from ordermill.kpis.sales import Basis
 from ordermill.operators.keys import (
     latest_rows,
     lookup_table,
     rows_in,
     rows_not_in,
     rows_with_ids,
+    within_range,
 )
 from ordermill.storage.folder import Folder
 from ordermill.storage.scratch import Scratch
 from ordermill.storage.table import Partitioning, Table
 
-_UNUSED_BY_KPIS = ("shipped_at", "delivered_at", "returned_at", "num_of_item", "source_file")
-
 
 def current_shop(history: Shop, version: str = "uploaded_at") -> Shop:
     """Per dataset and id, all rows of the greatest ``version``. Rows without an id all stay."""
     return Shop.build(lambda dataset: latest_rows(history[dataset], dataset.id_column, version))
 
 
-def current_on_dates(
-    history: Shop, dates: DataFrame, basis: Basis, version: str, scratch: Scratch
-) -> Shop:
-    """The part of ``current_shop`` that the KPIs of ``dates`` are computed from.
+def current_on_dates(history: Shop, dates: DataFrame, basis: Basis, version: str) -> Shop:
+    """As much of ``current_shop`` as the KPIs of ``dates`` need, from a zone's rows.
 
-    Rows are narrowed down first and checked against later versions second, so the work follows
-    the size of those dates rather than the size of the history.
+    The dates bound the order ids, and those bound the item ids. Every scan gets such bounds, so
+    refreshing recent dates reads recent files only, however long the history is.
     """
-    dated, other = (ORDERS, ORDER_ITEMS) if basis is Basis.ORDER else (ORDER_ITEMS, ORDERS)
-    on_dates = scratch.keep(_created_on(history[dated], dates).drop(*_UNUSED_BY_KPIS))
-    linked = rows_with_ids(history[other], on_dates.select("order_id"))
-    candidates = {dated.name: on_dates, other.name: scratch.keep(linked.drop(*_UNUSED_BY_KPIS))}
-
-    def current(dataset: Dataset) -> DataFrame:
-        if dataset.name not in candidates:
-            return latest_rows(history[dataset], dataset.id_column, version)
-        rows = candidates[dataset.name]
-        rivals = rows_with_ids(history[dataset], rows.select(dataset.id_column))
-        return latest_rows(rows, dataset.id_column, version, rivals)
-
-    return Shop.build(current)
-
-
-def _created_on(rows: DataFrame, dates: DataFrame) -> DataFrame:
-    """The rows created on one of ``dates``. The earliest date lets the scan skip older files."""
-    earliest = dates.agg(F.min("order_date").cast(TIME)).scalar()
-    recent = rows.where(F.col("created_at").isNull() | (F.col("created_at") >= earliest))
-    return rows_in(recent.select("*", order_date()), dates).drop("order_date")
+    day = F.col("order_date")
+    dated = ORDERS if basis is Basis.ORDER else ORDER_ITEMS
+    on_dates = rows_in(history[dated].where(day.isNull() | within_range(dates)), dates)
+    same_orders = within_range(on_dates.select("order_id"))
+    orders, items = history.orders.where(same_orders), history.order_items.where(same_orders)
+    wanted_orders, wanted_items = (on_dates, items) if dated is ORDERS else (orders, on_dates)
+    item_rivals = history.order_items.where(within_range(wanted_items.select("id")))
+    return Shop(
+        products=latest_rows(history.products, "id", version),
+        orders=latest_rows(wanted_orders, "order_id", version, rivals=orders),
+        order_items=latest_rows(wanted_items, "id", version, rivals=item_rivals),
+    )
 
 
 class CurrentRows:

@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import epoch_micros, from_instant
+from ordermill.functions.times import epoch_micros, from_epoch_micros
 from ordermill.operators.frames import union_all
 
 DEFAULT_LOADS = 3
@@ -26,9 +26,6 @@ def upload_periods(
     times = union_all(table.select(arrival.alias("time")) for table in tables)
     span = times.agg(epoch_micros(F.min("time")), epoch_micros(F.max("time"))).first()
     first, last = (micros or 0 for micros in span)
-    edges = [
-        from_instant(F.timestamp_micros(F.lit(first + (last + 1 - first) * step // count)))
-        for step in range(count + 1)
-    ]
+    edges = [from_epoch_micros(first + (last + 1 - first) * n // count) for n in range(count + 1)]
     oldest, *later = ((arrival >= start) & (arrival < end) for start, end in pairwise(edges))
     return [arrival.isNull() | oldest, *later]

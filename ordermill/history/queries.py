@@ -7,14 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.datasets import ORDERS, PRODUCTS
+from ordermill.datasets import ORDERS
 from ordermill.functions.times import moment
 from ordermill.history import catalogue, changes
 from ordermill.history.current import CurrentRows
 from ordermill.history.loads import DEFAULT_LOADS, upload_periods
 from ordermill.history.zones import ACCEPTED_FILE_KEY, Archive
-from ordermill.sources.tables import read_dataset, read_shop
-from ordermill.storage.scratch import scratch_folder
+from ordermill.sources.tables import read_items, read_orders, read_products, read_shop
+from ordermill.storage.scratch import Scratch, scratch_folder
 
 SECOND_RUN_FROM = date(2025, 1, 1)
 
@@ -26,13 +26,14 @@ def batch_archive(
     shop = read_shop(spark, data_dir)
     archive = Archive(scratch_folder(spark))
     for offered in (shop.where(F.col("uploaded_at") < moment(second_run_from)), shop):
-        archive.store(archive.pending(offered))
+        with Scratch(spark) as scratch:
+            archive.store(archive.pending(offered, scratch))
     return archive.ledger.read().select(*ACCEPTED_FILE_KEY, "destination", "run_no", "row_count")
 
 
 def order_history_merge(spark: SparkSession, data_dir: str, loads: int = DEFAULT_LOADS) -> DataFrame:
     """The table of current orders after all uploads have been merged into it, load by load."""
-    orders = read_dataset(spark, data_dir, ORDERS)
+    orders = read_orders(spark, data_dir)
     current = CurrentRows(scratch_folder(spark), ORDERS)
     for period in upload_periods([orders], loads):
         current.merge(orders.where(period))
@@ -41,12 +42,12 @@ def order_history_merge(spark: SparkSession, data_dir: str, loads: int = DEFAULT
 
 def product_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each product's category, brand or prices changed."""
-    return catalogue.product_versions(read_dataset(spark, data_dir, PRODUCTS))
+    return catalogue.product_versions(read_products(spark, data_dir))
 
 
 def category_margin_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly margin per category, from the catalogue as it stood at each sale."""
-    return catalogue.category_margins(read_shop(spark, data_dir))
+    return catalogue.category_margins(read_items(spark, data_dir), read_products(spark, data_dir))
 
 
 def batch_touched_dates(spark: SparkSession, data_dir: str) -> DataFrame:

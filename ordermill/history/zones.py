@@ -7,10 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from ordermill.datasets import DATASETS, INTEGER, TEXT, TIME, Dataset, Shop, schema_of
 from ordermill.functions.paths import ARCHIVE, RAW, change_zone
+from ordermill.functions.times import epoch_micros, from_epoch_micros
+from ordermill.kpis.sales import order_date
 from ordermill.operators.frames import union_all
 from ordermill.operators.keys import rows_not_in
 from ordermill.session import run_together
@@ -21,11 +23,13 @@ from ordermill.storage.table import Table
 ACCEPTED_FILE_KEY = ["dataset", "source_file", "uploaded_at"]
 
 _RUN_NO = StructField("run_no", IntegerType())
+# Spark skips Parquet files by the range of a date column, but not by that of a zone-less time.
+_ORDER_DATE = StructField("order_date", DateType())
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Accepted files that are not archived yet, and their rows. A file may have no rows."""
+    """Accepted files that are not archived yet, each with its ``row_count``, and their rows."""
 
     files: DataFrame
     rows: Shop
@@ -47,32 +51,28 @@ class Zone:
         return self.ledger.version + 1
 
     def rows(self, since_run: int = 1) -> Shop:
-        """The rows of finished runs, each with its ``run_no``."""
+        """The rows of finished runs."""
         run = self.next_run
         return Shop.build(lambda dataset: self._table(dataset).at_step(run).read_since(since_run))
 
-    def numbered(self, rows: Shop) -> Shop:
-        """``rows`` with the ``run_no`` that they get if they are stored next."""
-        run = self.next_run
-        return Shop.build(lambda dataset: rows[dataset].withColumn("run_no", F.lit(run)))
+    def as_stored(self, rows: Shop) -> Shop:
+        """``rows`` with the columns that they get if they are stored next."""
+        added = {_RUN_NO.name: F.lit(self.next_run), _ORDER_DATE.name: order_date()}
+        return Shop.build(lambda d: rows[d].withColumns({f.name: added[f.name] for f in _added(d)}))
 
     def begin_run(self, rows: Shop) -> Shop:
         """Store the next run's rows and return them as stored."""
-        run, rows = self.next_run, self.numbered(rows)
-        run_together(
-            self._folder.spark,
-            (partial(self._table(d).at_step(run).append, rows[d]) for d in DATASETS),
-        )
-        return Shop.build(lambda dataset: self._table(dataset).read_since(run))
+        run, rows = self.next_run, self.as_stored(rows)
+        appends = (partial(self._table(d).at_step(run).append, rows[d]) for d in DATASETS)
+        return Shop(*run_together(self._folder.spark, appends))
 
     def finish_run(self, files: DataFrame) -> DataFrame:
         """Record the run's files, which makes its rows count, and return them as recorded."""
-        run = self.next_run
-        self.ledger.append(files.withColumn("run_no", F.lit(run)))
-        return self.ledger.read_since(run)
+        return self.ledger.append(files.withColumn(_RUN_NO.name, F.lit(self.next_run)))
 
     def _table(self, dataset: Dataset) -> Table:
-        return Table(self._folder / dataset.name, StructType([*dataset.accepted_schema, _RUN_NO]))
+        schema = StructType([*dataset.accepted_schema, *_added(dataset)])
+        return Table(self._folder / dataset.name, schema)
 
 
 class Archive(Zone):
@@ -84,22 +84,35 @@ class Archive(Zone):
         )
         super().__init__(folder, columns)
 
-    def pending(self, offered: Shop) -> Batch:
+    def pending(self, offered: Shop, scratch: Scratch) -> Batch:
         """The part of ``offered`` that comes from files which the ledger does not hold."""
-        archived = self.ledger.read()
+        archived = self.ledger.read().select(ACCEPTED_FILE_KEY)
+        files = scratch.keep(rows_not_in(rows_per_file(offered), archived))
+        (oldest,) = files.agg(epoch_micros(F.min("uploaded_at"))).first()
+        recent = F.col("uploaded_at") >= from_epoch_micros(oldest)
+        overlap, rows = archived.where(recent), offered.where(recent)
+        if overlap.isEmpty():
+            # As usual, all new files came after all archived ones, so no join is needed.
+            return Batch(files, rows)
 
         def unseen(dataset: Dataset) -> DataFrame:
-            files = archived.where(F.col("dataset") == dataset.name)
-            return rows_not_in(offered[dataset], files.select("source_file", "uploaded_at"))
+            own = overlap.where(F.col("dataset") == dataset.name).drop("dataset")
+            return rows_not_in(rows[dataset], own)
 
-        rows = Shop.build(unseen)
-        return Batch(rows_per_file(rows).select(ACCEPTED_FILE_KEY), rows)
+        return Batch(files, Shop.build(unseen))
+
+    def missing_datasets(self, batch: Batch) -> list[str]:
+        """The names of the datasets that have rows neither in the archive nor in ``batch``."""
+        files = batch.files.unionByName(self.ledger.read().select(batch.files.columns))
+        (found,) = files.where(F.col("row_count") > 0).agg(F.collect_set("dataset")).first()
+        return [dataset.name for dataset in DATASETS if dataset.name not in found]
 
     def store(self, batch: Batch) -> DataFrame:
-        """Archive a batch as the next run and return its ledger entries."""
+        """Archive a batch as the next run. Returns its ledger entries, with the rows as stored."""
         counts = rows_per_file(self.begin_run(batch.rows))
         return self.finish_run(
-            batch.files.join(counts, ACCEPTED_FILE_KEY, "left")
+            batch.files.drop("row_count")
+            .join(counts, ACCEPTED_FILE_KEY, "left")
             .fillna({"row_count": 0})
             .withColumn("destination", change_zone(F.col("source_file"), RAW, ARCHIVE))
         )
@@ -112,3 +125,7 @@ def rows_per_file(shop: Shop) -> DataFrame:
         for dataset in DATASETS
     )
     return lineage.groupBy(ACCEPTED_FILE_KEY).agg(F.count("*").alias("row_count"))
+
+
+def _added(dataset: Dataset) -> list[StructField]:
+    return [_RUN_NO, _ORDER_DATE] if "created_at" in dataset.columns else [_RUN_NO]

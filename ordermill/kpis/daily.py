@@ -32,9 +32,8 @@ ROUNDED_PRICE = DecimalType(22, 4)
 def daily_sales(shop: Shop, basis: Basis = Basis.ORDER, *, customers: bool = True) -> DataFrame:
     """The sales fact with what the daily KPIs need. The category table needs no ``customers``."""
     booking = [order_date(), returned(), *(["user_id"] if customers else [])]
-    if basis is Basis.ORDER:
-        return sales(shop, order=booking, product=["category"])
-    return sales(shop, item=booking, product=["category"])
+    order, item = (booking, []) if basis is Basis.ORDER else ([], booking)
+    return sales(shop, order=order, item=item, product=["category"]).drop("product_id")
 
 
 def category_kpis(shop: Shop, basis: Basis = Basis.ORDER) -> DataFrame:

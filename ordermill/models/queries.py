@@ -15,7 +15,7 @@ from ordermill.models.recommendations import recommend
 from ordermill.models.returns import predict_returns
 from ordermill.models.segments import segment_customers
 from ordermill.reports.revenue import daily_category_revenue
-from ordermill.sources.tables import read_shop
+from ordermill.sources.tables import read_items, read_products, read_shop
 
 RETURNS_UNSETTLED_FROM = date(2025, 1, 1)
 FORECAST_FROM = date(2025, 3, 4)
@@ -26,9 +26,9 @@ def item_return_model(
     spark: SparkSession, data_dir: str, score_from: date = RETURNS_UNSETTLED_FROM
 ) -> DataFrame:
     """The return probability of each item sold since ``score_from``, beside its status so far."""
-    shop = read_shop(spark, data_dir)
-    items, is_new = shop.order_items, F.col("created_at") >= moment(score_from)
-    return predict_returns(items.where(~is_new), items.where(is_new), shop.products).select(
+    items, products = read_items(spark, data_dir), read_products(spark, data_dir)
+    is_new = F.col("created_at") >= moment(score_from)
+    return predict_returns(items.where(~is_new), items.where(is_new), products).select(
         "id", "product_id", "created_at", "sale_price", returned(), "probability"
     )
 
@@ -44,7 +44,7 @@ def missing_category_model(
     spark: SparkSession, data_dir: str, score_from: date = NEW_PRODUCTS_FROM
 ) -> DataFrame:
     """A predicted category for product rows without one and, as a check, for all newer rows."""
-    products = read_shop(spark, data_dir).products
+    products = read_products(spark, data_dir)
     is_example = F.col("category").isNotNull() & (F.col("uploaded_at") < moment(score_from))
     return predict_categories(products.where(is_example), products.where(~is_example)).select(
         "id", "name", "uploaded_at", "category", "predicted_category"
@@ -53,10 +53,9 @@ def missing_category_model(
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer in one of five segments."""
-    return segment_customers(read_shop(spark, data_dir).order_items)
+    return segment_customers(read_items(spark, data_dir))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for every customer that they have not bought yet."""
-    shop = read_shop(spark, data_dir)
-    return recommend(shop.order_items, shop.products)
+    return recommend(read_items(spark, data_dir), read_products(spark, data_dir))

@@ -36,16 +36,21 @@ def _null_safe_join(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
     return rows.join(values, equal, how)
 
 
-def rows_with_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
-    """The stored rows that have one of ``ids``, a frame of one column. Nulls never match.
+def within_range(ids: DataFrame) -> Column:
+    """Whether a row's id lies between the lowest and highest of ``ids``, a frame of one column.
 
-    The ids' range goes down to the Parquet scan. Ids mostly grow with time, so looking up a recent
-    batch skips the older files of a long history.
+    The condition goes down to the Parquet scan. Ids mostly grow with time, so looking for the ids
+    of a recent batch skips the older files of a long history.
     """
-    (column,) = ids.columns
-    lowest, highest = ids.agg(F.min(column), F.max(column)).first()
-    in_range = stored.where(F.col(column).between(lowest, highest))
-    return in_range.join(lookup_table(ids, [column]), column, "left_semi")
+    ((column, kind),) = ids.dtypes
+    bounds = ids.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return F.col(column).between(*(F.lit(bound).cast(kind) for bound in bounds))
+
+
+def rows_with_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored rows that have one of ``ids``, a frame of one column. Nulls never match."""
+    in_range = stored.where(within_range(ids))
+    return in_range.join(lookup_table(ids, ids.columns), ids.columns, "left_semi")
 
 
 def latest_rows(

@@ -11,7 +11,7 @@ from ordermill.datasets import Shop
 from ordermill.kpis.store import KPI_LAYOUTS, KpiLayout
 from ordermill.logs.audit import TRANSFORMATION, note
 from ordermill.plans.lake import Lake
-from ordermill.plans.transformation import Refresh
+from ordermill.plans.transformation import Refresh, set_aside_events
 from ordermill.storage.scratch import Scratch
 
 
@@ -29,7 +29,7 @@ def backfill(
     """
     if last < first:
         raise ValueError(f"The range from {first} to {last} is empty")
-    history = lake.archive.rows() if history is None else lake.archive.numbered(history)
+    history = lake.archive.rows() if history is None else lake.archive.as_stored(history)
     dates = lake.spark.range((last - first).days + 1).select(
         F.date_add(F.lit(first), F.col("id").cast("int")).alias("order_date")
     )
@@ -38,4 +38,4 @@ def backfill(
         for layout in layouts:
             refresh.write(layout)
     done = [note(lake.spark, "backfilled", table=layout.name) for layout in layouts]
-    lake.audit.write(TRANSFORMATION, [*done, *map(refresh.set_aside_events, layouts)])
+    lake.audit.write(TRANSFORMATION, [*done, set_aside_events(lake)])

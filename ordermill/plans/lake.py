@@ -110,12 +110,11 @@ class Lake:
     def pending(self) -> Batch:
         """The validated files that are not archived yet. Earlier runs' rows are not read."""
         validated = self.raw.ledger.read().where(F.col("status") == VALIDATED)
-        files = validated.withColumnRenamed("target", "source_file").join(
-            self.archive.ledger.read(), ACCEPTED_FILE_KEY, "left_anti"
-        )
+        files = validated.withColumnsRenamed({"target": "source_file", "record_count": "row_count"})
+        files = files.join(self.archive.ledger.read(), ACCEPTED_FILE_KEY, "left_anti")
         (oldest_run,) = files.agg(F.min("run_no")).first()
         rows = self.raw.rows(since_run=oldest_run or self.raw.next_run)
-        return Batch(files.select(ACCEPTED_FILE_KEY), rows)
+        return Batch(files.select(*ACCEPTED_FILE_KEY, "row_count"), rows)
 
     def locate(self, listing: DataFrame) -> DataFrame:
         """For each uploaded path, the zone it has reached and its number of archived rows."""

@@ -13,12 +13,11 @@ from ordermill.history.current import current_on_dates, current_shop
 from ordermill.history.zones import Batch
 from ordermill.ingest.summary import Outcome
 from ordermill.kpis.daily import daily_sales
-from ordermill.kpis.sales import Basis, order_date
+from ordermill.kpis.sales import Basis
 from ordermill.kpis.store import KPI_LAYOUTS, KpiLayout
 from ordermill.logs.audit import TRANSFORMATION, archive_events, events, note
-from ordermill.operators.keys import rows_in
+from ordermill.operators.frames import union_all
 from ordermill.plans.lake import Corrections, Lake
-from ordermill.quality.readiness import empty_datasets
 from ordermill.storage.scratch import Scratch
 
 
@@ -32,24 +31,32 @@ def transform(lake: Lake, offered: Shop | None = None) -> Outcome:
     Archiving comes last. A run that stops earlier leaves its files pending, and the next run
     writes the same figures again. While a dataset has no rows at all, nothing is stored.
     """
-    batch = lake.pending() if offered is None else lake.archive.pending(offered)
-    log = [note(lake.spark, "started")]
-    if missing := empty_datasets(lake.archive.rows().union(lake.archive.numbered(batch.rows))):
-        outcome = Outcome.NOT_READY
-        log.append(note(lake.spark, "datasets_missing", "error", missing_datasets=missing))
-    elif batch.files.isEmpty():
-        outcome = Outcome.NO_FILES
-    else:
-        with Scratch(lake.spark) as scratch:
-            refresh = Refresh.for_batch(lake, batch, scratch)
-            for layout in KPI_LAYOUTS:
-                refresh.write(layout)
-            log += [*map(refresh.set_aside_events, KPI_LAYOUTS)]
-            log.append(archive_events(lake.archive.store(batch)))
-            lake.audit.write(TRANSFORMATION, log)
-        return Outcome.TRANSFORMED
-    lake.audit.write(TRANSFORMATION, log)
-    return outcome
+    with Scratch(lake.spark) as scratch:
+        batch = lake.pending() if offered is None else lake.archive.pending(offered, scratch)
+        if missing := lake.archive.missing_datasets(batch):
+            waiting = note(lake.spark, "datasets_missing", "error", missing_datasets=missing)
+            lake.audit.write(TRANSFORMATION, [waiting])
+            return Outcome.NOT_READY
+        if batch.files.isEmpty():
+            lake.audit.write(TRANSFORMATION, [note(lake.spark, "up_to_date")])
+            return Outcome.NO_FILES
+
+        refresh = Refresh.for_batch(lake, batch, scratch)
+        for layout in KPI_LAYOUTS:
+            refresh.write(layout)
+        archived = lake.archive.store(batch)
+    lake.audit.write(TRANSFORMATION, [set_aside_events(lake), archive_events(archived)])
+    return Outcome.TRANSFORMED
+
+
+def set_aside_events(lake: Lake) -> DataFrame:
+    """A warning for each KPI table that holds rows aside for a null key, with their number."""
+    unkeyed = union_all(
+        lake.kpi_table(layout).set_aside().select(F.lit(layout.name).alias("table"))
+        for layout in KPI_LAYOUTS
+    )
+    counts = unkeyed.groupBy("table").count()
+    return events(counts, "set_aside", "warning", table=F.col("table"), row_count=F.col("count"))
 
 
 @dataclass(frozen=True)
@@ -62,33 +69,25 @@ class Refresh:
 
     @classmethod
     def for_dates(cls, lake: Lake, history: Shop, dates: DataFrame, scratch: Scratch) -> Refresh:
-        version = lake.corrections.version_column
-        current = current_on_dates(history, dates, lake.basis, version, scratch)
+        current = current_on_dates(history, dates, lake.basis, lake.corrections.version_column)
         return cls(lake, dates, scratch.keep(daily_sales(current, lake.basis)))
 
     @classmethod
     def for_batch(cls, lake: Lake, batch: Batch, scratch: Scratch) -> Refresh:
         """The refresh that adding ``batch`` to the lake's archive calls for."""
-        new, archived = lake.archive.numbered(batch.rows), lake.archive.rows()
+        new = lake.archive.as_stored(batch.rows)
         if lake.archive.next_run > 1:
+            archived = lake.archive.rows()
             dates = scratch.keep(touched_dates(new, archived, lake.basis))
             return cls.for_dates(lake, archived.union(new), dates, scratch)
 
         # The first batch is all of history, so there is nothing to look up.
         dated = new.orders if lake.basis is Basis.ORDER else new.order_items
-        dates = scratch.keep(dated.select(order_date()).distinct())
         current = new if lake.corrections is Corrections.LATER_RUN else current_shop(new)
-        return cls(lake, dates, scratch.keep(daily_sales(current, lake.basis)))
+        return cls(lake, dated.select("order_date"), scratch.keep(daily_sales(current, lake.basis)))
 
     def write(self, layout: KpiLayout) -> None:
         """Upsert the dates' figures by key, and drop the keys that no longer have any sales."""
         self.lake.fix_rules()
         rows = layout.rows(self.fact, self.lake.basis)
         self.lake.kpi_table(layout).replace_dates(self.dates, rows)
-
-    def set_aside_events(self, layout: KpiLayout) -> DataFrame:
-        """A warning with the number of the dates' rows that have a null key, if there are any."""
-        dates = self.dates.select(F.col("order_date").cast("string"))
-        unkeyed = rows_in(self.lake.kpi_table(layout).set_aside(), dates)
-        counted = unkeyed.groupBy(F.lit(layout.name).alias("table")).count()
-        return events(counted, "set_aside", "warning", table=layout.name, row_count=F.col("count"))

@@ -15,6 +15,7 @@ from ordermill.logs.audit import VALIDATION, validation_events
 from ordermill.operators.keys import rows_not_in
 from ordermill.plans.lake import Lake
 from ordermill.quality.integrity import integrity_report
+from ordermill.session import run_together
 from ordermill.sources.staging import FILE_KEY, Staging, StagingFolder
 from ordermill.storage.scratch import Scratch
 
@@ -33,8 +34,12 @@ def validate(lake: Lake, staging: Staging | None = None) -> Verdict:
         new_files = scratch.keep(rows_not_in(inventory(staging.listing()), _settled_files(lake)))
         # Uploads are read once, so one that changes during the run cannot be half old, half new.
         judged = scratch.keep(judge(staging.read(new_files, scratch)), "status", "dataset")
-        lake.quarantine.at_step(lake.raw.next_run).append(rejected_lines(judged))
-        accepted = lake.raw.begin_run(accepted_rows(judged))
+        quarantine = lake.quarantine.at_step(lake.raw.next_run)
+        routes = [
+            lambda: lake.raw.begin_run(accepted_rows(judged)),
+            lambda: quarantine.append(rejected_lines(judged)),
+        ]
+        accepted, _ = run_together(lake.spark, routes)
         files = lake.raw.finish_run(_ledger_entries(new_files, judged, accepted))
 
     known = lake.raw.rows()

@@ -13,10 +13,10 @@ from ordermill.operators.keys import lookup_table
 INVALID_REFERENCES = "invalid_references"
 
 
-def orphan_items(shop: Shop, key: ForeignKey) -> DataFrame:
+def orphan_items(items: DataFrame, parents: DataFrame, key: ForeignKey) -> DataFrame:
     """The item rows without a parent under ``key``, with the file that brought them."""
-    known = lookup_table(shop.parents(key), [key.column])
-    return shop.order_items.join(known, key.column, "left_anti").select(
+    known = lookup_table(key.aligned(parents), [key.column])
+    return items.join(known, key.column, "left_anti").select(
         "id", "order_id", "product_id", "sale_price", "source_file", "uploaded_at"
     )
 

@@ -5,23 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.datasets import ORDER_ITEMS, ORDERS, TIMELINE, Shop
+from ordermill.datasets import ORDER_ITEMS, ORDERS, TIMELINE
 from ordermill.operators.frames import union_all
 from ordermill.operators.keys import greatest_in_latest
 
 
-def item_count_mismatches(shop: Shop) -> DataFrame:
+def item_count_mismatches(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders without items, or whose latest declared item count is not what was received.
 
     An item that is uploaded again counts once; every row without an id counts.
     """
     declared, found = F.col("declared_items"), F.col("found_items")
-    orders = (
-        shop.orders.dropna(subset="order_id")
+    declarations = (
+        orders.dropna(subset="order_id")
         .groupBy("order_id")
         .agg(greatest_in_latest("num_of_item").alias("declared_items"))
     )
-    items = shop.order_items.groupBy("order_id").agg(
+    counts = items.groupBy("order_id").agg(
         (F.count_distinct("id") + F.count_if(F.col("id").isNull())).alias("found_items")
     )
     problem = (
@@ -31,27 +31,27 @@ def item_count_mismatches(shop: Shop) -> DataFrame:
         .when(found > declared, "too_many")
     )
     return (
-        orders.join(items, "order_id", "left")
+        declarations.join(counts, "order_id", "left")
         .fillna({"found_items": 0})
         .withColumn("problem", problem)
         .dropna(subset="problem")
     )
 
 
-def timeline_violations(shop: Shop) -> DataFrame:
+def timeline_violations(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Order and item rows with no creation time, or with a step dated before an earlier step."""
     created, *later = TIMELINE
     faults = [F.when(F.col(created).isNull(), created)]
     for position, name in enumerate(later, start=2):
         faults.append(F.when(F.col(name) < F.greatest(*TIMELINE[:position]), name))
     checked = union_all(
-        shop[dataset].select(
+        rows.select(
             F.lit(dataset.name).alias("dataset"),
             F.col(dataset.id_column).alias("id"),
             "source_file",
             "uploaded_at",
             F.concat_ws(",", *faults).alias("faulty_columns"),
         )
-        for dataset in (ORDERS, ORDER_ITEMS)
+        for dataset, rows in ((ORDERS, orders), (ORDER_ITEMS, items))
     )
     return checked.where(F.col("faulty_columns") != "")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.datasets import ITEM_ORDER, ITEM_PRODUCT
 from ordermill.quality import integrity, orders, profiles, readiness, reconciliation
-from ordermill.sources.tables import read_shop
+from ordermill.sources.tables import read_items, read_orders, read_products, read_shop
 
 
 def dataset_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,12 +16,14 @@ def dataset_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_items_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items whose order is unknown."""
-    return integrity.orphan_items(read_shop(spark, data_dir), ITEM_ORDER)
+    items = read_items(spark, data_dir)
+    return integrity.orphan_items(items, read_orders(spark, data_dir), ITEM_ORDER)
 
 
 def orphan_items_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items whose product is not in the catalogue."""
-    return integrity.orphan_items(read_shop(spark, data_dir), ITEM_PRODUCT)
+    items = read_items(spark, data_dir)
+    return integrity.orphan_items(items, read_products(spark, data_dir), ITEM_PRODUCT)
 
 
 def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +48,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_item_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with no items, or with more or fewer than they declare."""
-    return orders.item_count_mismatches(read_shop(spark, data_dir))
+    return orders.item_count_mismatches(read_orders(spark, data_dir), read_items(spark, data_dir))
 
 
 def order_timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and items whose times are missing or out of sequence."""
-    return orders.timeline_violations(read_shop(spark, data_dir))
+    return orders.timeline_violations(read_orders(spark, data_dir), read_items(spark, data_dir))
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

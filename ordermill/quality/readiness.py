@@ -17,11 +17,6 @@ _ROW_COUNTS = {
 }
 
 
-def empty_datasets(shop: Shop) -> list[str]:
-    """The names of the datasets without any row. Each scan stops at its first row."""
-    return [dataset.name for dataset in DATASETS if shop[dataset].isEmpty()]
-
-
 def missing_names(is_present: Callable[[Dataset], Column]) -> Column:
     """The comma-joined names of the datasets for which ``is_present`` is false or null."""
     return F.concat_ws(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.datasets import Shop
 from ordermill.functions.times import month_start
 from ordermill.operators.components import both_ways, connected_components
 from ordermill.operators.keys import lookup_table
@@ -27,15 +26,15 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
-def linked_accounts(shop: Shop) -> DataFrame:
+def linked_accounts(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Groups of user ids that are chained together by orders whose items name another user.
 
     A group is known by its smallest id. Chains of any length count and no account is exempt.
     """
-    scratch = Scratch(shop.orders.sparkSession)
+    scratch = Scratch(orders.sparkSession)
     on_orders, on_items = (
         lookup_table(rows, ["order_id", "user_id"]).toDF("order_id", name)
-        for rows, name in ((shop.orders, "buyer"), (shop.order_items, "other"))
+        for rows, name in ((orders, "buyer"), (items, "other"))
     )
     links = scratch.keep(
         on_items.join(on_orders, "order_id")

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.datasets import ORDER_ITEMS, ORDERS
 from ordermill.reports import baskets, customers, orders, periods, products, revenue
-from ordermill.sources.tables import read_dataset, read_shop
+from ordermill.sources.tables import read_items, read_orders, read_shop
 
 
 def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +40,12 @@ def product_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products most often ordered with each product."""
-    return baskets.bought_together(read_dataset(spark, data_dir, ORDER_ITEMS))
+    return baskets.bought_together(read_items(spark, data_dir))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of two to five products that are ordered together often enough to bundle."""
-    return baskets.bundle_candidates(read_dataset(spark, data_dir, ORDER_ITEMS))
+    return baskets.bundle_candidates(read_items(spark, data_dir))
 
 
 def order_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +55,14 @@ def order_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long shipping, delivery and returns took, week by week."""
-    return orders.fulfilment_times(read_dataset(spark, data_dir, ORDERS))
+    return orders.fulfilment_times(read_orders(spark, data_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new customers order again in later months."""
-    return customers.cohort_retention(read_dataset(spark, data_dir, ORDERS))
+    return customers.cohort_retention(read_orders(spark, data_dir))
 
 
 def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of user ids that may be one customer."""
-    return customers.linked_accounts(read_shop(spark, data_dir))
+    return customers.linked_accounts(read_orders(spark, data_dir), read_items(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.sketches.customers import CustomerSketches
 from ordermill.sketches.items import best_sellers, price_quantiles
 from ordermill.sketches.known_orders import KnownOrders
-from ordermill.sources.tables import read_shop
+from ordermill.sources.tables import read_items, read_orders, read_shop
 from ordermill.storage.scratch import scratch_folder
 
 
@@ -25,12 +25,12 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that make up 0.2% or more of all items."""
-    return best_sellers(read_shop(spark, data_dir).order_items)
+    return best_sellers(read_items(spark, data_dir))
 
 
 def approx_orphan_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a filter of all order ids, then report the ids on items that it has never seen."""
-    shop = read_shop(spark, data_dir)
-    known = KnownOrders.create(scratch_folder(spark), capacity=shop.orders.count())
-    known.add(shop.orders)
-    return known.screen(shop.order_items)
+    orders = read_orders(spark, data_dir)
+    known = KnownOrders.create(scratch_folder(spark), capacity=orders.count())
+    known.add(orders)
+    return known.screen(read_items(spark, data_dir))

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from ordermill.datasets import INTEGER, TEXT, TIME, schema_of
 from ordermill.functions.csv_text import first_record, without_byte_order_mark
 from ordermill.functions.paths import STAGING, dataset_of, is_listed, relative_path
-from ordermill.functions.times import epoch_micros, from_instant
+from ordermill.functions.times import epoch_micros, from_epoch_micros
 from ordermill.operators.frames import computed_once, empty_frame
 from ordermill.sources.large_files import cut_into_pieces
+from ordermill.sources.tables import STAGED_FILES
 from ordermill.storage.folder import Folder
 from ordermill.storage.scratch import Scratch
 
@@ -99,6 +100,8 @@ class StagingFolder:
 
     def read(self, files: DataFrame, scratch: Scratch) -> DataFrame:
         oldest, largest = files.agg(epoch_micros(F.min("uploaded_at")), F.max("size_bytes")).first()
+        if largest is None:
+            return whole_files(empty_frame(self.root.spark, STAGED_FILES))
         # Conditions on metadata prune the file index, so earlier uploads are not even opened.
         recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest))
         small = F.col("_metadata.file_size") <= self.whole_file_bytes
@@ -110,7 +113,7 @@ class StagingFolder:
         pieces = whole_files(
             loaded.select(*FILE_KEY, F.col("content").cast("string")).unionByName(empty)
         )
-        if largest is None or largest <= self.whole_file_bytes:
+        if largest <= self.whole_file_bytes:
             return pieces
 
         lines = self._scan("text", recent & ~small, lineSep="\n").select(
@@ -129,7 +132,7 @@ class StagingFolder:
         return (rows if wanted is None else rows.where(wanted)).withColumns(
             {
                 "path": self._relative(F.col("_metadata.file_path")),
-                "uploaded_at": from_instant(F.col("_metadata.file_modification_time")),
+                "uploaded_at": from_epoch_micros(F.unix_micros("_metadata.file_modification_time")),
                 "size_bytes": F.col("_metadata.file_size"),
             }
         )

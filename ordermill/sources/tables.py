@@ -5,20 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ordermill.datasets import INTEGER, TEXT, TIME, Dataset, Shop, schema_of
+from ordermill.datasets import (
+    INTEGER,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    TEXT,
+    TIME,
+    Dataset,
+    Shop,
+    schema_of,
+)
 
 STAGED_FILES = schema_of(path=TEXT, uploaded_at=TIME, content=TEXT)
 RUN_LOGS = schema_of(log_path=TEXT, line_no=INTEGER, line_text=TEXT)
 
 
-def read_dataset(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    """The accepted rows of one dataset."""
-    return _read(spark, data_dir, dataset.table, dataset.accepted_schema)
+def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read_accepted(spark, data_dir, PRODUCTS)
+
+
+def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read_accepted(spark, data_dir, ORDERS)
+
+
+def read_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read_accepted(spark, data_dir, ORDER_ITEMS)
 
 
 def read_shop(spark: SparkSession, data_dir: str) -> Shop:
     """The accepted rows of all three datasets."""
-    return Shop.build(lambda dataset: read_dataset(spark, data_dir, dataset))
+    return Shop.build(lambda dataset: _read_accepted(spark, data_dir, dataset))
 
 
 def read_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,5 +53,9 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, schema: StructT
     return spark.readStream.schema(schema).parquet(f"{data_dir}/{table}.parquet")
 
 
+def _read_accepted(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+    return _read(spark, data_dir, dataset.table, dataset.accepted_schema)
+
+
 def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")

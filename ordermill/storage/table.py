@@ -78,8 +78,9 @@ class Table:
         """The rows that ``version`` and later ones have written."""
         return self._scan([name for name in self._folders() if _version_of(name) >= version])
 
-    def append(self, rows: DataFrame) -> None:
-        self._write(rows, keep=self._folders())
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` and return them as stored."""
+        return self._scan(self._write(rows, keep=self._folders()))
 
     def overwrite(self, rows: DataFrame) -> None:
         self._write(rows, keep=[])
@@ -120,9 +121,9 @@ class Table:
             return empty_frame(self.folder.spark, self.schema)
         reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
         rows = reader.parquet(*((self.folder / name).path for name in names))
-        return rows.select(self.schema.fieldNames())
+        return rows.to(self.schema)
 
-    def _write(self, rows: DataFrame, keep: list[str]) -> None:
+    def _write(self, rows: DataFrame, keep: list[str]) -> list[str]:
         lists = self.folder / _VERSIONS
         version = self.version + 1 if self.step is None else self.step
         attempt = sum(_version_of(name) == version for name in lists.names())
@@ -139,6 +140,7 @@ class Table:
             rows.write.parquet(target.path)
             added = [name]
         lists.publish_text(f"{version:010d}-{attempt:04d}.json", json.dumps(keep + added))
+        return added
 
 
 def _version_of(name: str) -> int:

@@ -7,87 +7,97 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ordermill.datasets import INTEGER, MONEY, TEXT, TIME, schema_of
-from ordermill.functions.times import to_instant
-from ordermill.operators.keys import lookup_table, rows_with_ids
+from ordermill.functions.times import exact_seconds
+from ordermill.operators.keys import lookup_table, within_range
+from ordermill.session import run_together
 from ordermill.storage.folder import Folder
 from ordermill.storage.scratch import Scratch
 from ordermill.storage.table import Partitioning, Table
-from ordermill.streaming.job import MergingJob, StreamJob
+from ordermill.streaming.job import MergingJob
 
-_MATCHES = schema_of(
+_ITEM_SIDE = schema_of(
     order_id=INTEGER,
     order_item_id=INTEGER,
     product_id=INTEGER,
     sale_price=MONEY,
     item_uploaded_at=TIME,
+)
+_ORDER_SIDE = schema_of(
+    order_id=INTEGER,
     user_id=INTEGER,
     order_status=TEXT,
     order_created_at=TIME,
     order_uploaded_at=TIME,
 )
+_UPLOAD_DATE = StructField("upload_date", DateType())
 _ALERTS = schema_of(id=INTEGER, order_id=INTEGER, source_file=TEXT, uploaded_at=TIME, deadline=TIME)
 _STATUSES = schema_of(
     order_id=INTEGER, status=TEXT, previous_status=TEXT, status_since=TIME, status_changes=INTEGER
 )
 
 
-class ItemsWithOrders(StreamJob):
+class ItemsWithOrders(MergingJob):
     """Pairs each item row with the order rows uploaded at most ``max_gap`` before or after it.
 
-    Both streams must arrive in upload order, give or take ``disorder``. Watermarks then drop a row
-    from the join's state as soon as nothing can match it any more. A stream join cannot split a
-    hot key at run time, so an order's items are dealt over ``lanes``, each with a copy of the order.
+    A stream-stream join would keep a whole order in one task's state and drop rows that come out of
+    sequence. Here each trigger is a batch join, which can split a hot order, between its rows and
+    those stored rows of the other stream that were uploaded around the same days.
     """
 
-    def __init__(
-        self,
-        folder: Folder,
-        max_gap: timedelta = timedelta(days=7),
-        disorder: timedelta = timedelta(days=1),
-        lanes: int = 4,
-    ):
+    def __init__(self, folder: Folder, max_gap: timedelta = timedelta(days=7)):
         super().__init__(folder)
         self._max_gap = max_gap
-        self._delay = f"{disorder.total_seconds()} seconds"
-        self._lanes = lanes
+        self._items = Table(folder / "items", StructType([*_ITEM_SIDE, _UPLOAD_DATE]))
+        self._orders = Table(folder / "orders", StructType([*_ORDER_SIDE, _UPLOAD_DATE]))
+        self._matches = Table(folder / "matches", StructType([*_ITEM_SIDE, *_ORDER_SIDE[1:]]))
 
     def writer(self, items: DataFrame, orders: DataFrame) -> DataStreamWriter:
-        uploaded = F.col("uploaded_at")
+        upload_date = F.to_date("uploaded_at").alias(_UPLOAD_DATE.name)
         items = items.select(
             "order_id",
-            F.pmod(F.hash(*items.columns), self._lanes).alias("lane"),
             F.col("id").alias("order_item_id"),
             "product_id",
             "sale_price",
-            uploaded.alias("item_uploaded_at"),
-            to_instant(uploaded).alias("item_time"),
-        ).withWatermark("item_time", self._delay)
+            F.col("uploaded_at").alias("item_uploaded_at"),
+            upload_date,
+        )
         orders = orders.select(
-            F.col("order_id").alias("order_key"),
-            F.explode(F.lit(list(range(self._lanes)))).alias("order_lane"),
+            "order_id",
             "user_id",
             F.col("status").alias("order_status"),
             F.col("created_at").alias("order_created_at"),
-            uploaded.alias("order_uploaded_at"),
-            to_instant(uploaded).alias("order_time"),
-        ).withWatermark("order_time", self._delay)
-        matches = items.join(
-            orders,
+            F.col("uploaded_at").alias("order_uploaded_at"),
+            upload_date,
+        )
+        return self._merging(items.unionByName(orders, allowMissingColumns=True))
+
+    def result(self) -> DataFrame:
+        return self._matches.read()
+
+    def _merge(self, batch: DataFrame, step: int, scratch: Scratch) -> None:
+        items, orders = self._items.at_step(step), self._orders.at_step(step)
+        new_items, new_orders = run_together(
+            self.folder.spark,
             [
-                F.col("order_id") == F.col("order_key"),
-                F.col("lane") == F.col("order_lane"),
-                _within("item_uploaded_at", "order_uploaded_at", self._max_gap),
-                # This bound only frees state. Zoned arithmetic follows daylight saving, hence slack.
-                _within("item_time", "order_time", self._max_gap + timedelta(hours=3)),
+                lambda: items.append(batch.dropna(subset="item_uploaded_at")),
+                lambda: orders.append(batch.dropna(subset="order_uploaded_at")),
             ],
         )
-        writer = self._checkpointed(matches.select(_MATCHES.fieldNames()))
-        return writer.format("parquet").option("path", (self.folder / "matches").path)
+        all_orders = self._around(orders.read(), new_items).unionByName(new_orders)
+        pairs = new_items.join(all_orders, "order_id").union(
+            self._around(items.read(), new_orders).join(new_orders, "order_id")
+        )
+        gap = F.abs(exact_seconds(F.col("item_uploaded_at"), F.col("order_uploaded_at")))
+        self._matches.at_step(step).append(pairs.where(gap <= int(self._max_gap.total_seconds())))
 
-    def result(self) -> DataFrame:
-        return self.folder.spark.read.schema(_MATCHES).parquet((self.folder / "matches").path)
+    def _around(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        """The stored rows from the days that can match ``new``. The scan skips all other files."""
+        day, reach = F.col(_UPLOAD_DATE.name), self._max_gap.days + 1
+        first, last = new.agg(F.min(day) - reach).scalar(), new.agg(F.max(day) + reach).scalar()
+        return stored.where(day.between(first, last))
 
 
 class OrphanAlerts(MergingJob):
@@ -125,7 +135,7 @@ class OrphanAlerts(MergingJob):
         orders = batch.where(is_order).select("order_id", "arrived_at")
         items = waiting.read().unionByName(batch.where(~is_order).drop("arrived_at"))
 
-        known = rows_with_ids(arrivals.read(), items.select("order_id")).unionByName(orders)
+        known = arrivals.read().where(within_range(items.select("order_id"))).unionByName(orders)
         first_arrivals = lookup_table(known, ["order_id"], F.min("arrived_at").alias("arrived_at"))
         in_time = F.col("arrived_at") <= F.col("deadline")
         overdue = F.col("deadline") < orders.agg(F.max("arrived_at")).scalar()
@@ -178,11 +188,6 @@ class OrderStatuses(MergingJob):
         self._table.at_step(step).replace(updated.select("order_id"), updated)
 
 
-def _within(time: str, other: str, gap: timedelta) -> Column:
-    interval = F.expr(f"INTERVAL {gap.total_seconds()} SECONDS")
-    return F.col(time).between(F.col(other) - interval, F.col(other) + interval)
-
-
 def _unlike_neighbour(entries: Column, field: str, offset: int) -> Column:
     """The entries whose ``field`` differs from that of the entry ``offset`` places on, if any."""
     return F.filter(

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from ordermill.logs.parsing import run_time
 from ordermill.plans.lake import Corrections, Lake
-from ordermill.sources.tables import read_run_logs, read_shop, read_staged_files
+from ordermill.sources.tables import (
+    read_items,
+    read_orders,
+    read_products,
+    read_run_logs,
+    read_staged_files,
+)
 from ordermill.storage.scratch import scratch_folder
 from ordermill.streaming.orders import ItemsWithOrders, OrderStatuses, OrphanAlerts
 from ordermill.streaming.replay import replay
@@ -32,38 +38,35 @@ def stream_rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_replay_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item rows without their resent copies."""
     job = ReplayFilter(scratch_folder(spark))
-    replay(job, read_shop(spark, data_dir).order_items)
+    replay(job, read_items(spark, data_dir))
     return job.result()
 
 
 def stream_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly revenue, items and orders, from the items alone."""
     job = HourlyKpis(scratch_folder(spark))
-    replay(job, read_shop(spark, data_dir).order_items)
+    replay(job, read_items(spark, data_dir))
     return job.result()
 
 
 def stream_top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling brands of each day."""
-    shop = read_shop(spark, data_dir)
-    job = BrandLeaderboard(scratch_folder(spark), shop.products)
-    replay(job, shop.order_items)
+    job = BrandLeaderboard(scratch_folder(spark), read_products(spark, data_dir))
+    replay(job, read_items(spark, data_dir))
     return job.result()
 
 
 def stream_items_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items matched with the orders that were uploaded within a week of them."""
-    shop = read_shop(spark, data_dir)
     job = ItemsWithOrders(scratch_folder(spark))
-    replay(job, shop.order_items, shop.orders)
+    replay(job, read_items(spark, data_dir), read_orders(spark, data_dir))
     return job.result()
 
 
 def stream_orphan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items whose order had not arrived two days after them."""
-    shop = read_shop(spark, data_dir)
     job = OrphanAlerts(scratch_folder(spark))
-    replay(job, shop.order_items, shop.orders)
+    replay(job, read_items(spark, data_dir), read_orders(spark, data_dir))
     job.finish()
     return job.result()
 
@@ -71,5 +74,5 @@ def stream_orphan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current and previous status of each order."""
     job = OrderStatuses(scratch_folder(spark))
-    replay(job, read_shop(spark, data_dir).orders)
+    replay(job, read_orders(spark, data_dir))
     return job.result()

@@ -5,6 +5,7 @@ import pytest
 
 from ordermill.session import build_session
 from ordermill.storage.folder import Folder
+from tests.awkward import write_awkward_tables, write_empty_tables
 
 
 @pytest.fixture(scope="session")
@@ -24,13 +25,22 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def awkward_dir(tmp_path_factory) -> str:
+    path = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(path)
+    return str(path)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    path = tmp_path_factory.mktemp("empty")
+    write_empty_tables(path)
+    return str(path)
 
 
 @pytest.fixture

@@ -8,10 +8,12 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
 from ordermill.datasets import TIME, Shop
+from ordermill.storage.folder import Folder
 
 TABLES = ("products", "shop_orders", "order_items", "staged_files", "run_logs")
 
@@ -105,3 +107,18 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def crash_before_commit(table):
+    """Make the block fail once it has written the files of ``table`` but not yet published them."""
+    publish = Folder.publish_text
+
+    def failing(folder, name, text):
+        if folder.path.endswith(f"/{table}/_versions"):
+            raise RuntimeError("simulated crash")
+        publish(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(Folder, "publish_text", failing)
+        yield
