@@ -179,7 +179,7 @@ def _parser() -> ArgumentParser:
     options = add(_query)
     options.add_argument("name", choices=named_queries(), metavar="name", help="see 'queries'")
     options.add_argument("data", help="the data folder")
-    options.add_argument("--output", help="write Parquet to this new folder instead of showing rows")
+    options.add_argument("--output", help="write the result as Parquet to this new folder")
     add(_queries)
     return parser
 

@@ -17,16 +17,19 @@ def touched_dates(new: Shop, history: Shop, basis: Basis) -> DataFrame:
 
     Replaced rows are followed too, so a corrected row touches its old date as well as its new one.
     """
-    known = history.union(new)
-    links = [new.order_items.select("id"), new.parents(ITEM_PRODUCT).select("product_id")]
-    new_orders = new.orders.select("order_id")
+    order_ids = new.orders.select("order_id")
+    affected_items = [
+        new.order_items,
+        rows_with_ids(history.order_items, new.order_items.select("id")),
+        rows_with_ids(history.order_items, new.parents(ITEM_PRODUCT).select("product_id")),
+    ]
     if basis is Basis.ITEM:
-        links.append(new_orders)
-    items = union_all([new.order_items, *(rows_with_ids(history.order_items, ids) for ids in links)])
-    if basis is Basis.ITEM:
-        return items.select(order_date()).distinct()
-    order_ids = lookup_table(items.select("order_id").union(new_orders), ["order_id"])
-    return known.orders.join(order_ids, "order_id", "left_semi").select(order_date()).distinct()
+        dated = union_all([*affected_items, rows_with_ids(history.order_items, order_ids)])
+    else:
+        order_ids = order_ids.union(union_all(affected_items).select("order_id"))
+        orders = history.orders.unionByName(new.orders)
+        dated = orders.join(lookup_table(order_ids, ["order_id"]), "order_id", "left_semi")
+    return dated.select(order_date()).distinct()
 
 
 def touched_dates_by_batch(shop: Shop) -> DataFrame:

@@ -31,7 +31,9 @@ def batch_archive(
     return archive.ledger.read().select(*ACCEPTED_FILE_KEY, "destination", "run_no", "row_count")
 
 
-def order_history_merge(spark: SparkSession, data_dir: str, loads: int = DEFAULT_LOADS) -> DataFrame:
+def order_history_merge(
+    spark: SparkSession, data_dir: str, loads: int = DEFAULT_LOADS
+) -> DataFrame:
     """The table of current orders after all uploads have been merged into it, load by load."""
     orders = read_orders(spark, data_dir)
     current = CurrentRows(scratch_folder(spark), ORDERS)

@@ -30,13 +30,15 @@ PRODUCT_VERSION_HISTORY = """
 WITH states AS (
     FROM products WHERE id IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY id, uploaded_at ORDER BY category DESC NULLS LAST, brand DESC NULLS LAST,
-                                              cost DESC NULLS LAST, retail_price DESC NULLS LAST) = 1
+        PARTITION BY id, uploaded_at
+        ORDER BY category DESC NULLS LAST, brand DESC NULLS LAST,
+                 cost DESC NULLS LAST, retail_price DESC NULLS LAST) = 1
 ),
 starts AS (
     FROM states
     QUALIFY row(category, brand, cost, retail_price) IS DISTINCT FROM
-            lag(row(category, brand, cost, retail_price)) OVER (PARTITION BY id ORDER BY uploaded_at)
+            lag(row(category, brand, cost, retail_price))
+            OVER (PARTITION BY id ORDER BY uploaded_at)
 )
 SELECT id, (row_number() OVER in_time)::INT AS version_no, category, brand, cost, retail_price,
        uploaded_at AS valid_from, lead(uploaded_at) OVER in_time AS valid_to
@@ -66,7 +68,8 @@ WITH touches AS (
     UNION SELECT b.uploaded_at, i.order_id
           FROM order_items b JOIN order_items i ON i.id = b.id AND i.uploaded_at <= b.uploaded_at
     UNION SELECT b.uploaded_at, i.order_id
-          FROM products b JOIN order_items i ON i.product_id = b.id AND i.uploaded_at <= b.uploaded_at
+          FROM products b
+          JOIN order_items i ON i.product_id = b.id AND i.uploaded_at <= b.uploaded_at
 )
 SELECT t.uploaded_at, o.created_at::DATE AS order_date, count(DISTINCT t.order_id) AS touched_orders
 FROM touches t JOIN shop_orders o ON o.order_id = t.order_id AND o.uploaded_at <= t.uploaded_at

@@ -38,7 +38,7 @@ def bad_values(judged: DataFrame) -> DataFrame:
 
 
 def inferred_types(judged: DataFrame) -> DataFrame:
-    """The type that all values of each file's column fit, and whether it betrays the declared one."""
+    """Per file and column: the type that all values fit, and whether any breaks the schema."""
     value = F.col("value")
     columns = (
         _cells(judged)

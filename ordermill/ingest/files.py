@@ -29,7 +29,10 @@ def duplicate_uploads(files: DataFrame) -> DataFrame:
     """
     path = F.col("path")
     digests = files.where(is_listed(path) & (F.col("content") != "")).select(
-        path, dataset_of(path).alias("dataset"), "uploaded_at", F.sha2("content", 256).alias("digest")
+        path,
+        dataset_of(path).alias("dataset"),
+        "uploaded_at",
+        F.sha2("content", 256).alias("digest"),
     )
     originals = lookup_table(
         digests,

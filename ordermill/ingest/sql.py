@@ -53,7 +53,8 @@ cells AS (
            CASE WHEN regexp_full_match(raw_value, '-?\d+(\.\d\d?)?')
                 THEN try_cast(raw_value AS DECIMAL(18,2)) END AS as_money,
            CASE WHEN regexp_full_match(
-                         raw_value, '\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
+                         raw_value,
+                         '\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
                 THEN try_cast(regexp_replace(raw_value, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
                      - coalesce(try_cast(ltrim(regexp_extract(raw_value, '[+-]\d\d:\d\d$'), '+')
                                          AS INTERVAL), INTERVAL 0 HOUR) END AS as_time,

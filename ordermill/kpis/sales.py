@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ordermill.datasets import ITEM_ORDER, ITEM_PRODUCT, ForeignKey, Shop
 from ordermill.functions.money import TOTAL, ratio, total
-from ordermill.operators.frames import named
+from ordermill.functions.times import month_start
 from ordermill.operators.keys import lookup_table
 
 Attributes = Sequence[Column | str]
@@ -36,6 +36,10 @@ def order_date() -> Column:
     return F.to_date("created_at").alias("order_date")
 
 
+def order_month() -> Column:
+    return month_start("created_at").alias("order_month")
+
+
 def returned() -> Column:
     return F.col("status").eqNullSafe(RETURNED).alias("returned")
 
@@ -68,7 +72,7 @@ def enriched_items(shop: Shop) -> DataFrame:
 
 
 def parent_copies(shop: Shop, key: ForeignKey, attributes: Attributes = ()) -> DataFrame:
-    """Each distinct id and ``attributes`` of a parent, with its row count in ``<parent>_copies``."""
+    """A parent's distinct ids and ``attributes``, with their row counts in ``<parent>_copies``."""
     parents = shop.parents(key).select(key.column, *attributes).dropna(subset=key.column)
     return lookup_table(parents, parents.columns, F.count("*").alias(f"{key.parent.name}_copies"))
 
@@ -103,7 +107,7 @@ def order_totals(shop: Shop, *, order: Attributes = (), product: Sequence[str] =
     per_order = (
         items.withColumns(_measures(F.col("products_copies")))
         .groupBy("order_id", *product)
-        .agg(*named(revenue=revenue()), *(F.sum(name).alias(name) for name in counts))
+        .agg(revenue().alias("revenue"), *(F.sum(name).alias(name) for name in counts))
     )
     copies = F.col("orders_copies")
     return (

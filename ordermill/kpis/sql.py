@@ -91,7 +91,8 @@ FROM joined GROUP BY order_hour
 
 TOP_BRANDS = f"""
 WITH {JOINED}
-SELECT brand, row_number() OVER (ORDER BY sum(sale_price) DESC NULLS LAST, brand)::INT AS brand_rank,
+SELECT brand,
+       row_number() OVER (ORDER BY sum(sale_price) DESC NULLS LAST, brand)::INT AS brand_rank,
        {REVENUE} AS revenue, count(order_item_id) AS items_sold
 FROM joined WHERE brand IS NOT NULL GROUP BY brand QUALIFY brand_rank <= 10
 """

@@ -44,6 +44,7 @@ def file_trace(lines: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("raw_path").orderBy("run_ts", "archiving")
     archived = F.col("next.archiving")
     archived_at = F.when(archived, F.col("next.run_ts"))
+    state = F.when(archived, "archived").when(~archived, "replaced").otherwise("pending")
     return (
         timeline.withColumn("next", F.lead(F.struct("run_ts", "archiving")).over(in_time))
         .where(~F.col("archiving"))
@@ -52,7 +53,7 @@ def file_trace(lines: DataFrame) -> DataFrame:
             F.col("run_ts").alias("accepted_at"),
             archived_at.alias("archived_at"),
             whole_seconds(F.col("run_ts"), archived_at).alias("wait_seconds"),
-            F.when(archived, "archived").when(~archived, "replaced").otherwise("pending").alias("state"),
+            state.alias("state"),
         )
     )
 

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from ordermill.datasets import TIME
 from ordermill.logs.audit import LOG_PREFIXES
-from ordermill.operators.frames import computed_once, named
+from ordermill.operators.frames import computed_once
 
 _STAMP = r"(\d{4}-\d\d-\d\dT\d\d)-(\d\d)-(\d\d)Z"
 _STAGES = "|".join(f"{stage}/{prefix}" for stage, prefix in LOG_PREFIXES.items())
 _LOG_PATH = rf"\Alogs/(?:{_STAGES})_{_STAMP}\.json\z"
 
+_TEXT_FIELDS = ("status", "dataset", "file", "source", "target", "destination", "reference")
+_INTEGER_FIELDS = ("invalid_count", "attempt")
+_LIST_FIELDS = ("missing_columns", "extra_columns")
+
 
 def run_time(log_path: Column) -> Column:
     """The stamp in a log's name; null if the path has another form or the time does not exist."""
@@ -34,22 +38,20 @@ def parse_events(lines: DataFrame) -> DataFrame:
     )
     kind = (
         F.when(F.col("fields").isNull(), "malformed")
-        .when(_text("status").isNotNull(), _text("status"))
+        .when(F.col("status").isNotNull(), F.col("status"))
         .when(_has("target"), "moved")
         .when(_has("destination"), "archived")
         .when(_has("missing_datasets"), "datasets_missing")
         .otherwise("note")
     )
     stage = F.when(F.col("run_ts").isNotNull(), F.split_part("log_path", F.lit("/"), F.lit(2)))
-    texts = ("status", "dataset", "file", "source", "target", "destination", "reference")
-    return parsed.select(
-        "log_path",
-        "line_no",
-        *named(stage=stage, run_ts=F.col("run_ts"), kind=kind),
-        *(_text(name).alias(name) for name in texts),
-        *(_only(F.col("fields")[name], "BIGINT").alias(name) for name in ("invalid_count", "attempt")),
-        *(_texts(name).alias(name) for name in ("missing_columns", "extra_columns")),
+    typed = parsed.select(
+        "*",
+        *(_text(name).alias(name) for name in _TEXT_FIELDS),
+        *(_integer(name).alias(name) for name in _INTEGER_FIELDS),
+        *(_texts(name).alias(name) for name in _LIST_FIELDS),
     )
+    return typed.withColumns({"stage": stage, "kind": kind}).drop("fields")
 
 
 def _as_object(line: Column) -> Column:
@@ -80,6 +82,10 @@ def _text(name: str) -> Column:
     return _only(F.col("fields")[name], "STRING")
 
 
+def _integer(name: str) -> Column:
+    return _only(F.col("fields")[name], "BIGINT")
+
+
 def _texts(name: str) -> Column:
     elements = F.col("fields")[name].try_cast("array<variant>")
     return F.array_compact(F.transform(elements, lambda element: _only(element, "STRING")))

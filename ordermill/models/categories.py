@@ -8,6 +8,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Terms are hashed to this many features, so the model takes 128 KB per category at any data size.
 _FEATURES = 1 << 14
 
 

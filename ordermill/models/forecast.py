@@ -35,14 +35,15 @@ def forecast_revenue(
     )
     share = F.when(day < 0, F.try_divide(revenue.cast("double"), F.col("shop_revenue")))
     forecast = F.median(share).over(Window.partitionBy("category")) * F.col("shop_revenue")
-    last_week = F.max(F.when(day.between(-7, -1), revenue))
+    same_weekday = Window.partitionBy("category", F.pmod(day, 7))
+    last_week = F.max(F.when(day.between(-7, -1), revenue)).over(same_weekday)
     return (
         calendar.join(_shop_curve(calendar), "day", "left")
         .select(
             "category",
             F.date_add(F.lit(start), day).alias("forecast_date"),
             revenue.alias("actual_revenue"),
-            last_week.over(Window.partitionBy("category", F.pmod(day, 7))).alias("baseline_revenue"),
+            last_week.alias("baseline_revenue"),
             F.greatest(forecast, F.lit(0.0)).alias("forecast_revenue"),
         )
         .where(F.col("forecast_date") >= start)
@@ -57,7 +58,8 @@ def _shop_curve(calendar: DataFrame) -> DataFrame:
     day, past = F.col("day"), F.col("past")
     every_day, same_weekday = Window.partitionBy(), Window.partitionBy(F.pmod(day, 7))
     level = F.avg(past).over(every_day)
-    line = F.regr_intercept(past, day).over(every_day) + F.regr_slope(past, day).over(every_day) * day
+    slope = F.regr_slope(past, day).over(every_day)
+    line = F.regr_intercept(past, day).over(every_day) + slope * day
     # A short or erratic history must not send the line through the floor or the roof.
     trend = F.least(F.greatest(F.coalesce(line, level), level / 2), level * 2)
     weekday = F.try_divide(F.median(past).over(same_weekday), F.median(past).over(every_day))

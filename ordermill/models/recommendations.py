@@ -10,8 +10,9 @@ from ordermill.operators.keys import greatest_in_latest, lookup_table
 from ordermill.operators.ranking import running_totals, top_per_group
 from ordermill.storage.scratch import Scratch
 
-# The list of the whole shop's best sellers, beside one list per category.
+# There is a list of best sellers for each shelf (category), and this one for the whole shop.
 _WHOLE_SHOP = "*"
+_PLACES_PER_PAGE = 1000
 
 
 def recommend(
@@ -38,21 +39,19 @@ def recommend(
     )
     lists = scratch.keep(_best_seller_lists(bought))
 
-    purchases = F.max("owned").over(Window.partitionBy("user_id"))
-    places = tastes.withColumn("purchases", purchases).withColumn(
-        "place", F.explode(F.sequence(F.lit(1), F.col("owned") + count))
-    )
     own_pull = F.coalesce("owned_on_shelf", F.lit(0)) * F.col("shelf_share")
     score = (own_pull + crowd_weight * F.col("shop_share")) / (F.col("purchases") + crowd_weight)
     scored = (
-        places.join(lists, ["list", "place"])
+        _places_to_read(tastes, count)
+        .join(lists, ["list", "place"])
         .join(tastes.toDF("user_id", "shelf", "owned_on_shelf"), ["user_id", "shelf"], "left")
-        # A product of one of the customer's own categories is taken from that category's list.
+        # A product of one of the customer's own shelves is taken from that shelf's list.
         .where((F.col("list") != _WHOLE_SHOP) | F.col("owned_on_shelf").isNull())
         .join(bought, ["user_id", "product_id"], "left_anti")
         .select("user_id", "product_id", score.alias("score"))
     )
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], count, "product_rank")
+    by_score = [F.desc("score"), "product_id"]
+    best = top_per_group(scored, ["user_id"], by_score, count, "product_rank")
     return best.select("user_id", "product_rank", "product_id", "score")
 
 
@@ -62,12 +61,13 @@ def _on_both_lists(rows: DataFrame) -> DataFrame:
 
 
 def _best_seller_lists(bought: DataFrame) -> DataFrame:
-    """Each product's ``place`` on both its lists, and its share of the shelf's and shop's buyers."""
+    """Each product's ``place`` on both of its lists, and its share of the buyers on either."""
     sold = bought.dropna().groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
     entries = _on_both_lists(sold).withColumn("entries", F.lit(1))
-    ranked = running_totals(entries, ["list"], [F.desc("buyers"), "product_id"], ["entries", "buyers"])
-    share, both_entries = F.col("buyers") / F.col("overall_buyers"), Window.partitionBy("product_id")
-    return ranked.select(
+    by_buyers = [F.desc("buyers"), "product_id"]
+    share = F.col("buyers") / F.col("overall_buyers")
+    both_entries = Window.partitionBy("product_id")
+    return running_totals(entries, ["list"], by_buyers, ["entries", "buyers"]).select(
         "list",
         F.col("running_entries").alias("place"),
         "product_id",
@@ -75,3 +75,18 @@ def _best_seller_lists(bought: DataFrame) -> DataFrame:
         F.max(share).over(both_entries).alias("shelf_share"),
         F.min(share).over(both_entries).alias("shop_share"),
     )
+
+
+def _places_to_read(tastes: DataFrame, count: int) -> DataFrame:
+    """Enough places on each of a customer's lists to leave ``count`` beside those they own.
+
+    The places are dealt out in pages, since one account may own most of the catalogue.
+    """
+    depth, first = F.col("owned") + count, F.col("first_place")
+    last = F.least(first + _PLACES_PER_PAGE - 1, depth)
+    return (
+        tastes.withColumn("purchases", F.max("owned").over(Window.partitionBy("user_id")))
+        .withColumn("first_place", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_PAGE))))
+        .hint("rebalance")
+        .withColumn("place", F.explode(F.sequence(first, last)))
+    )

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from ordermill.kpis.sales import returned
 from ordermill.operators.keys import greatest_in_latest, lookup_table
 from ordermill.storage.scratch import Scratch
 
+_FEATURES = ["category_effect", "customer_effect", "log_price", "no_price"]
 _FOLDS = 5
 # How many items' worth of evidence it takes to move a rate half-way from the shop's rate.
 _SMOOTHING = 20
@@ -56,21 +59,22 @@ def predict_returns(training: DataFrame, items: DataFrame, products: DataFrame)
     others = (F.sum(n).over(Window.partitionBy("user_id")) - F.col(n) for n in ("returns", "count"))
     held_out = folds.select("user_id", "fold", effect(*others).alias("customer_effect"))
 
-    features = _features(examples.join(held_out, ["user_id", "fold"], "left"), categories)
-    model = LogisticRegression(regParam=1e-4, tol=1e-5).fit(features.select("features", "label"))
+    known = _with_features(examples.join(held_out, ["user_id", "fold"], "left"), categories)
+    stages = [
+        VectorAssembler(inputCols=_FEATURES, outputCol="features"),
+        LogisticRegression(regParam=1e-4, tol=1e-5),
+    ]
+    model = Pipeline(stages=stages).fit(scratch.keep(known.select(*_FEATURES, "label")))
     unseen = items.join(catalogue, "product_id", "left").join(customers, "user_id", "left")
-    return model.transform(_features(unseen, categories)).select(
+    return model.transform(_with_features(unseen, categories)).select(
         *items.columns, vector_to_array(F.col("probability"))[1].alias("probability")
     )
 
 
-def _features(items: DataFrame, categories: DataFrame) -> DataFrame:
+def _with_features(items: DataFrame, categories: DataFrame) -> DataFrame:
     log_price = F.coalesce(F.log(F.abs("sale_price")), F.log("retail_price"))
-    values = (
-        F.col("category_effect"),
-        F.col("customer_effect"),
-        log_price,
-        log_price.isNull().cast("double"),
+    return (
+        items.join(categories, "category", "left")
+        .withColumns({"log_price": log_price, "no_price": log_price.isNull().cast("double")})
+        .fillna(0.0, _FEATURES)
     )
-    vector = array_to_vector(F.array(*(F.coalesce(value, F.lit(0.0)) for value in values)))
-    return items.join(categories, "category", "left").withColumn("features", vector)

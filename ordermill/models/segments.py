@@ -42,4 +42,5 @@ def segment_customers(items: DataFrame, segments: int = 5, seed: int = 1) -> Dat
         StandardScaler(inputCol="logs", outputCol="features", withMean=True),
         KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment"),
     ]
-    return Pipeline(stages=stages).fit(points).transform(points).select(*customers.columns, "segment")
+    model = Pipeline(stages=stages).fit(points)
+    return model.transform(points).select(*customers.columns, "segment")

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.frames import fan_out, row_of
 from ordermill.storage.scratch import Scratch
 
 
+def distinct_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """Two columns as undirected edges, each given once, without loops and null ends."""
+    ends = F.least(one, other).alias("node"), F.greatest(one, other).alias("neighbour")
+    return pairs.where(F.col(one) != F.col(other)).select(*ends).distinct()
+
+
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge between ``node`` and ``neighbour`` as seen from both of its ends."""
     node, neighbour = F.col("node"), F.col("neighbour")
@@ -23,26 +29,28 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     graph is expected to shrink by a constant factor whatever its shape, so even a long chain takes
     a logarithmic number of passes. A hub costs only a map-side minimum and a splittable join.
     """
-    node, neighbour = F.col("node"), F.col("neighbour")
     merges = []
     while not merges or not edges.isEmpty():
-        seed = F.lit(len(merges))
-        lower = F.when(F.xxhash64(seed, node) < F.xxhash64(seed, neighbour), node).otherwise(neighbour)
-        leader = F.min_by(lower, F.xxhash64(seed, lower))
-        merge = scratch.keep(both_ways(edges).groupBy(node).agg(leader.alias("component")))
-        merges.append(merge)
-        edges = scratch.keep(
-            edges.join(merge.toDF("node", "one"), "node")
-            .join(merge.toDF("neighbour", "other"), "neighbour")
-            .where(F.col("one") != F.col("other"))
-            .select(F.least("one", "other"), F.greatest("one", "other"))
-            .toDF("node", "neighbour")
-            .distinct()
-        )
+        merges.append(scratch.keep(_pick_leaders(edges, seed=len(merges))))
+        edges = scratch.keep(_edges_between_leaders(edges, merges[-1]))
 
     labels = merges.pop()
     for merge in reversed(merges):
         labels = merge.join(labels.toDF("component", "later"), "component", "left").select(
-            node, F.coalesce("later", "component").alias("component")
+            "node", F.coalesce("later", "component").alias("component")
         )
     return labels
+
+
+def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    def lot(node: Column) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    node, neighbour = F.col("node"), F.col("neighbour")
+    lower = F.when(lot(node) < lot(neighbour), node).otherwise(neighbour)
+    return both_ways(edges).groupBy(node).agg(F.min_by(lower, lot(lower)).alias("component"))
+
+
+def _edges_between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    one_end, other_end = leaders.toDF("node", "one"), leaders.toDF("neighbour", "other")
+    return distinct_edges(edges.join(one_end, "node").join(other_end, "neighbour"), "one", "other")

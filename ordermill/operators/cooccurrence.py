@@ -58,7 +58,7 @@ def _frequent_pairs(
 ) -> DataFrame:
     """Pairs that share ``min_baskets``: all, or at least the best ``partners`` of every item."""
     frequent = item_counts(members).where(F.col("baskets") >= min_baskets)
-    members = members.join(frequent, "item", "left_semi")
+    members = scratch.keep(members.join(frequent, "item", "left_semi"))
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     large = scratch.keep(sizes.where(F.col("size") > small))
     pairs = _list_pairs(members.join(large, "basket", "left_anti"))

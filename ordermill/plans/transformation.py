@@ -29,7 +29,8 @@ def transform(lake: Lake, offered: Shop | None = None) -> Outcome:
     is recomputed from the archive and the new rows together. Other dates are left alone.
 
     Archiving comes last. A run that stops earlier leaves its files pending, and the next run
-    writes the same figures again. While a dataset has no rows at all, nothing is stored.
+    writes the same figures again. While a dataset has no rows at all, nothing is stored or
+    archived, and the files stay pending too.
     """
     with Scratch(lake.spark) as scratch:
         batch = lake.pending() if offered is None else lake.archive.pending(offered, scratch)

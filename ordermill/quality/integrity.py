@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.datasets import FOREIGN_KEYS, ORDER_ITEMS, ForeignKey, Shop
 from ordermill.functions.times import SECONDS_PER_DAY, exact_seconds
-from ordermill.operators.frames import union_all
+from ordermill.operators.frames import named, union_all
 from ordermill.operators.keys import lookup_table
 
 INVALID_REFERENCES = "invalid_references"
@@ -52,14 +52,14 @@ def orphan_wait_times(shop: Shop) -> DataFrame:
     days = F.when(waited <= 0, 0).otherwise(F.ceil(waited / SECONDS_PER_DAY)).cast("int")
 
     def waits(key: ForeignKey) -> DataFrame:
-        first_upload = F.min("uploaded_at").alias("parent_at")
-        parents = lookup_table(shop.parents(key), [key.column], first_upload)
-        return shop.order_items.join(parents, key.column, "left").select(
-            F.lit(key.parent.name).alias("reference"), state.alias("state"), days.alias("wait_days")
+        items = shop.order_items.groupBy(key.column, "uploaded_at").count()
+        parents = shop.parents(key).groupBy(key.column).agg(F.min("uploaded_at").alias("parent_at"))
+        return items.join(parents, key.column, "left").select(
+            *named(reference=F.lit(key.parent.name), state=state, wait_days=days), "count"
         )
 
     return (
         union_all(map(waits, FOREIGN_KEYS))
         .groupBy("reference", "state", "wait_days")
-        .agg(F.count("*").alias("item_rows"))
+        .agg(F.sum("count").alias("item_rows"))
     )

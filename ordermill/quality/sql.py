@@ -52,7 +52,8 @@ SELECT reference,
        CASE WHEN parent_at IS NULL THEN 'never' WHEN parent_at <= uploaded_at THEN 'present'
             ELSE 'late' END AS state,
        CASE WHEN parent_at <= uploaded_at THEN 0
-            ELSE ceil((epoch_us(parent_at) - epoch_us(uploaded_at)) / 86400e6) END::INT AS wait_days,
+            ELSE ceil((epoch_us(parent_at) - epoch_us(uploaded_at)) / 86400e6)
+       END::INT AS wait_days,
        count(*) AS item_rows
 FROM waits GROUP BY ALL
 """

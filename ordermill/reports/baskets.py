@@ -43,7 +43,7 @@ def bundle_candidates(
     min_orders: int = 5,
     min_support: Fraction = Fraction(1, 5000),
 ) -> DataFrame:
-    """All sets of 2 to ``max_size`` products in at least ``min_orders`` and that share of orders."""
+    """All sets of 2 to ``max_size`` products that reach ``min_orders`` and ``min_support``."""
     scratch = Scratch(items.sparkSession)
     members, orders = _baskets(items, scratch)
     needed = max(min_orders, math.ceil(orders * min_support))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import month_start
-from ordermill.operators.components import both_ways, connected_components
+from ordermill.operators.components import both_ways, connected_components, distinct_edges
 from ordermill.operators.keys import lookup_table
 from ordermill.storage.scratch import Scratch
 
@@ -32,17 +32,9 @@ def linked_accounts(orders: DataFrame, items: DataFrame) -> DataFrame:
     A group is known by its smallest id. Chains of any length count and no account is exempt.
     """
     scratch = Scratch(orders.sparkSession)
-    on_orders, on_items = (
-        lookup_table(rows, ["order_id", "user_id"]).toDF("order_id", name)
-        for rows, name in ((orders, "buyer"), (items, "other"))
-    )
-    links = scratch.keep(
-        on_items.join(on_orders, "order_id")
-        .where(F.col("buyer") != F.col("other"))
-        .select(F.least("buyer", "other"), F.greatest("buyer", "other"))
-        .toDF("node", "neighbour")
-        .distinct()
-    )
+    on_orders = lookup_table(orders, ["order_id", "user_id"]).toDF("order_id", "buyer")
+    on_items = lookup_table(items, ["order_id", "user_id"]).toDF("order_id", "other")
+    links = scratch.keep(distinct_edges(on_items.join(on_orders, "order_id"), "buyer", "other"))
     degrees = both_ways(links).groupBy("node").agg(F.count("*").alias("direct_links"))
     accounts = scratch.keep(connected_components(links, scratch).join(degrees, "node"))
     groups = lookup_table(

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.datasets import TIMELINE, Shop
-from ordermill.functions.times import month_start, week_start, whole_seconds
-from ordermill.kpis.sales import order_totals
+from ordermill.functions.times import week_start, whole_seconds
+from ordermill.kpis.sales import order_month, order_totals
 from ordermill.operators.frames import fan_out, row_of
 from ordermill.operators.keys import greatest_in_latest
 from ordermill.operators.ranking import exact_percentiles
@@ -20,7 +20,7 @@ STAGES = ("ship", "deliver", "return")
 
 def value_distribution(shop: Shop) -> DataFrame:
     """The monthly mean, median and upper percentiles of the value of a whole order."""
-    orders = order_totals(shop, order=[month_start("created_at").alias("order_month")])
+    orders = order_totals(shop, order=[order_month()])
     percents = {f"p{percent}_value": percent for percent in (50, 90, 99)}
     values = orders.select("order_month", "revenue").dropna()
     return exact_percentiles(values, ["order_month"], "revenue", percents).withColumnsRenamed(

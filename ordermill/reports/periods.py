@@ -2,7 +2,7 @@
 
 Distinct counts cannot be added up from daily figures, and recounting for every period and level
 would copy each sale dozens of times. Instead, each sighting of an order or customer notes when it
-was last seen. It is new to a period exactly if that was before the period began, and *that* adds up.
+was last seen. It is new to a period if that was before the period began, and newcomers do add up.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ from ordermill.operators.frames import fan_out, named, row_of
 
 GRAINS = ("week", "month", "quarter")
 _NAMES = ("department", "category")
-_LEVELS = {"category": _NAMES, "department": _NAMES[:1], "total": ()}
+# Coarsest first, so that the shuffle for the first level's window serves the others as well.
+_LEVELS = {"total": (), "department": _NAMES[:1], "category": _NAMES}
+_SUMS = ("revenue", "joined_rows", "returned_rows")
 
 
 def rollup(shop: Shop) -> DataFrame:
@@ -72,17 +74,14 @@ def rolling(shop: Shop, window_days: Sequence[int] = (7, 28)) -> DataFrame:
     )
 
 
-_SUMS = ("revenue", "joined_rows", "returned_rows")
-
-
 def _sightings(shop: Shop, names: Sequence[str]) -> DataFrame:
     """One row per order or customer, date and product ``names``. Only orders carry the sums."""
     orders = order_totals(shop, order=[order_date(), returned(), "user_id"], product=names)
-    measures = ("revenue", "joined_rows")
+    amount, rows = F.col("revenue"), F.col("joined_rows")
     members = fan_out(
         [
-            row_of(is_order=True, member=F.col("order_id"), **{m: F.col(m) for m in measures}),
-            row_of(is_order=False, member=F.col("user_id"), **dict.fromkeys(measures)),
+            row_of(is_order=True, member=F.col("order_id"), revenue=amount, joined_rows=rows),
+            row_of(is_order=False, member=F.col("user_id"), revenue=None, joined_rows=None),
         ]
     )
     return (
@@ -99,11 +98,8 @@ def _sightings(shop: Shop, names: Sequence[str]) -> DataFrame:
 
 def _last_seen(names: Sequence[str]) -> Column:
     """The date of the member's previous sighting. Even the busiest has one per day and category."""
-    same_member = Window.partitionBy("is_order", "member").orderBy(*names, "order_date")
-    same_names = F.struct(F.lit(True), *names)
-    return F.when(
-        F.lag(same_names).over(same_member) == same_names, F.lag("order_date").over(same_member)
-    )
+    same_member = Window.partitionBy("is_order", "member", *names).orderBy("order_date")
+    return F.lag("order_date").over(same_member)
 
 
 def _sums() -> list[Column]:

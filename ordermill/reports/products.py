@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.datasets import ITEM_ORDER, ITEM_PRODUCT, Shop
 from ordermill.functions.money import TOTAL, ratio, total_or_zero
-from ordermill.functions.times import month_start
-from ordermill.kpis.sales import parent_copies, sales, times
+from ordermill.kpis.sales import order_month, parent_copies, sales, times
 from ordermill.operators.ranking import running_totals, top_per_group
 from ordermill.storage.scratch import materialize
 
@@ -17,7 +16,7 @@ def leading_brands(shop: Shop, count: int = 10) -> DataFrame:
     """The best ``count`` brands per month and category. Unbranded sales count towards the whole."""
     group = ["order_month", "category"]
     brands = materialize(
-        sales(shop, order=[month_start("created_at").alias("order_month")], product=["category", "brand"])
+        sales(shop, order=[order_month()], product=["category", "brand"])
         .dropna(subset=group)
         .groupBy(*group, "brand")
         .agg(total_or_zero("revenue").alias("revenue"))

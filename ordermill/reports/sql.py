@@ -168,7 +168,8 @@ counted AS (
     FROM activity GROUP BY ALL
 )
 SELECT *,
-       first(active_customers) OVER (PARTITION BY cohort_month ORDER BY months_since) AS cohort_size,
+       first(active_customers) OVER (PARTITION BY cohort_month ORDER BY months_since)
+           AS cohort_size,
        active_customers / cohort_size AS retention
 FROM counted
 """
@@ -176,7 +177,8 @@ FROM counted
 LINKED_CUSTOMER_ACCOUNTS = """
 WITH RECURSIVE
 links AS (
-    SELECT DISTINCT unnest([i.user_id, o.user_id]) AS user_id, unnest([o.user_id, i.user_id]) AS other
+    SELECT DISTINCT unnest([i.user_id, o.user_id]) AS user_id,
+                    unnest([o.user_id, i.user_id]) AS other
     FROM order_items i JOIN shop_orders o ON o.order_id = i.order_id AND o.user_id <> i.user_id
 ),
 reached(user_id, origin) AS (

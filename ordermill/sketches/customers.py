@@ -41,7 +41,7 @@ class CustomerSketches:
         """Estimated customers and exact sales rows per day, per month and over all days."""
         day = F.col("order_date")
         starts = {"day": day, "month": month_start(day), "all": None}
-        periods = fan_out(row_of(grain=grain, period_start=start) for grain, start in starts.items())
+        periods = fan_out(row_of(grain=grain, period_start=starts[grain]) for grain in starts)
         return (
             self._table.read()
             .select("joined_rows", "customers", periods)

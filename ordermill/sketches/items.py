@@ -5,34 +5,61 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.datasets import MONEY, Shop
-from ordermill.functions.times import month_start
-from ordermill.kpis.sales import enriched_items
+from ordermill.kpis.sales import order_month, sales
 from ordermill.operators.frames import fan_out, row_of
 
 # A KLL sketch of this size keeps about 6,000 values and ranks them to within about 0.15%.
 _KLL_SIZE = 2048
+# Reading a sketch out at this many evenly spaced ranks adds an error of at most 0.5%.
+_READINGS = 200
+# The input partitions' sketches merge in this many groups first, rather than all in one task.
+_MERGE_GROUPS = 256
 
 
 def price_quantiles(shop: Shop, percents: Sequence[int] = (50, 75, 95)) -> DataFrame:
-    """Sale prices at ``percents`` per month and category, each a price that was really paid."""
-    cents = (F.col("sale_price") * 100).cast("long")
+    """Sale prices within 1% of the rank of ``percents``, per month and category.
+
+    A sketch takes no weights, and repeating a sale for every copy of its parents could take for
+    ever. So there is one sketch per power of two, and a sale enters those that sum to its weight.
+    """
+    group, copies, power = ["order_month", "category"], F.col("joined_rows"), F.col("power")
+    fact = sales(
+        shop,
+        order=[order_month()],
+        product=["category"],
+        item=[(F.col("sale_price") * 100).cast("long").alias("cents")],
+    )
     sketches = (
-        enriched_items(shop)
-        .where(F.col("sale_price").isNotNull() & F.col("order_created_at").isNotNull())
-        .groupBy(month_start("order_created_at").alias("order_month"), "category")
-        .agg(F.count("*").alias("prices"), F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("kll"))
+        fact.dropna(subset=["order_month", "cents"])
+        .withColumn("power", F.explode(F.sequence(F.lit(0), F.length(F.bin(copies)) - 1)))
+        .where(F.getbit(copies, power) == 1)
+        .groupBy(*group, power)
+        .agg(
+            F.call_function("shiftleft", F.count("*"), power).alias("weight"),
+            F.kll_sketch_agg_bigint("cents", _KLL_SIZE).alias("sketch"),
+        )
+    )
+    ranks = F.lit([n / _READINGS for n in range(1, _READINGS + 1)])
+    at_ranks = F.kll_sketch_get_quantile_bigint("sketch", ranks)
+    readings = sketches.select(*group, "weight", F.explode(at_ranks).alias("cents"))
+    weight, in_group = F.sum(F.col("weight").cast("decimal(20,0)")), Window.partitionBy(group)
+    ranked = readings.withColumns(
+        {"reached": weight.over(in_group.orderBy("cents")), "whole": weight.over(in_group)}
     )
 
     def quantile(percent: int) -> Column:
-        at_rank = F.kll_sketch_get_quantile_bigint("kll", F.lit(percent / 100))
-        price = (at_rank.cast("decimal(20,0)") / 100).cast(MONEY)
-        return row_of(percent=percent, price_count=F.col("prices"), price=price)
+        cents = F.min(F.when(F.col("reached") * 100 >= F.col("whole") * percent, F.col("cents")))
+        return row_of(
+            percent=percent,
+            price_count=(F.max("whole") / _READINGS).cast("long"),
+            price=(cents.cast("decimal(20,0)") / 100).cast(MONEY),
+        )
 
-    return sketches.select("order_month", "category", fan_out(map(quantile, percents)))
+    return ranked.groupBy(group).agg(fan_out(map(quantile, percents)))
 
 
 def best_sellers(items: DataFrame, share: float = 0.002, error: float = 0.0005) -> DataFrame:
@@ -44,10 +71,17 @@ def best_sellers(items: DataFrame, share: float = 0.002, error: float = 0.0005)
     cutoff = share - error
     # A frequent-items sketch that tracks n items is off by less than 3.5 / n of all rows.
     tracked, wanted = math.ceil(4 / error), math.ceil(1 / (cutoff - error))
-    leaders = F.call_function("approx_top_k", "product_id", F.lit(wanted), F.lit(tracked))
+    summary = F.call_function("approx_top_k_accumulate", "product_id", F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", "summary", F.lit(tracked))
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(wanted))
     return (
         items.where(F.col("product_id").isNotNull())
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
+        .select("product_id", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .groupBy("merge_group")
+        .agg(summary.alias("summary"), F.count("*").alias("rows"))
+        # Without a group, a task that has no sketch would still try to combine some, and fail.
+        .groupBy(F.lit("all"))
+        .agg(leaders.alias("leaders"), F.sum("rows").alias("total_rows"))
         .select(F.inline("leaders").alias("product_id", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * cutoff)
     )

@@ -49,11 +49,12 @@ class KnownOrders:
         all_set = F.least(*(F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits().items()))
         return (
             items.dropna(subset="order_id")
+            .groupBy("order_id")
+            .agg(F.count("*").alias("item_rows"))
             .withColumn("block", self._block())
             .join(self._table.read(), "block", "left")
             .where(~all_set.eqNullSafe(True))
-            .groupBy("order_id")
-            .agg(F.count("*").alias("item_rows"))
+            .select("order_id", "item_rows")
         )
 
     def _block(self) -> Column:
@@ -63,7 +64,5 @@ class KnownOrders:
 def _bits() -> dict[str, Column]:
     """The bit that ``order_id`` has in each word, taken six bits at a time from a second hash."""
     code, one = F.xxhash64(F.lit("bits"), "order_id"), F.lit(1).cast("long")
-    return {
-        word: F.call_function("shiftleft", one, F.shiftright(code, 6 * n).bitwiseAND(63).cast("int"))
-        for n, word in enumerate(_WORDS)
-    }
+    places = (F.shiftright(code, 6 * n).bitwiseAND(63).cast("int") for n in range(len(_WORDS)))
+    return {word: F.call_function("shiftleft", one, place) for word, place in zip(_WORDS, places)}

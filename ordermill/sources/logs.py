@@ -11,12 +11,13 @@ from ordermill.storage.folder import Folder
 
 
 def read_log_folder(root: Folder) -> DataFrame:
-    """``log_path``, ``line_no`` and ``line_text`` of all logs, be they files or folders of parts."""
+    """``log_path``, ``line_no`` and ``line_text``. A log is one file or a folder of parts."""
     text = root.spark.read.text((root / "logs").path, recursiveFileLookup=True)
     part = relative_path(F.col("_metadata.file_path"), root.absolute_path)
+    place = F.struct(part, "_metadata.file_block_start", F.monotonically_increasing_id())
     lines = text.select(
         F.substring_index(part, "/", 3).alias("log_path"),
-        F.struct(part, "_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        place.alias("place"),
         F.col("value").alias("line_text"),
         F.lit(1).alias("lines"),
     )

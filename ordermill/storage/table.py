@@ -90,6 +90,8 @@ class Table:
 
         A scan of those columns finds the partitions that lose rows. Only these are rewritten.
         """
+        if self.partitioning is None:
+            raise ValueError(f"{self.folder.path} has no partitions; overwrite it instead")
         names = self._folders()
         touched = self.partitions_of(rows_in(self._scan(names), scope)) if names else set()
         rewritten = self._scan([name for name in names if _partition_of(name) in touched])

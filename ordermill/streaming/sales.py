@@ -97,6 +97,7 @@ class BrandLeaderboard(MergingJob):
         so_far = rows_in(revenue.read(), dates).unionByName(added).groupBy("sale_date", "brand")
         revenue.replace(dates, so_far.agg(total("revenue").alias("revenue")))
 
-        brands, by_revenue = rows_in(self._revenue.read_since(step), dates), F.desc("revenue")
-        ranks = top_per_group(brands, ["sale_date"], [by_revenue, "brand"], self._count, "brand_rank")
+        brands = rows_in(self._revenue.read_since(step), dates)
+        by_revenue = [F.desc("revenue"), "brand"]
+        ranks = top_per_group(brands, ["sale_date"], by_revenue, self._count, "brand_rank")
         self._leaderboard.at_step(step).replace(dates, ranks)

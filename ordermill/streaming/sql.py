@@ -57,8 +57,8 @@ WHERE i.uploaded_at BETWEEN o.uploaded_at - INTERVAL 7 DAY AND o.uploaded_at + I
 STREAM_ORPHAN_ALERTS = """
 SELECT id, order_id, source_file, uploaded_at, uploaded_at + INTERVAL 48 HOUR AS deadline
 FROM order_items i
-WHERE NOT EXISTS (FROM shop_orders o
-                  WHERE o.order_id = i.order_id AND o.uploaded_at <= i.uploaded_at + INTERVAL 48 HOUR)
+WHERE NOT EXISTS (FROM shop_orders o WHERE o.order_id = i.order_id
+                  AND o.uploaded_at <= i.uploaded_at + INTERVAL 48 HOUR)
 """
 
 STREAM_ORDER_STATUS = """

@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, DoubleType
 from ordermill.datasets import INTEGER, ORDER_ITEMS, TEXT, schema_of
 from ordermill.functions.paths import STAGING
 from ordermill.logs.analysis import rejection_rates
-from ordermill.operators.keys import rows_not_in, rows_with_ids
+from ordermill.operators.keys import rows_with_ids
 from ordermill.plans.lake import Lake
 from ordermill.plans.workflow import run_workflow
 from ordermill.sources.staging import StagingTable
@@ -78,7 +78,8 @@ class ReplayFilter(MergingJob):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._table = Table(folder / "items", ORDER_ITEMS.schema, Partitioning.monthly("created_at"))
+        by_month = Partitioning.monthly("created_at")
+        self._table = Table(folder / "items", ORDER_ITEMS.schema, by_month)
 
     def writer(self, items: DataFrame) -> DataStreamWriter:
         return self._merging(items.select(ORDER_ITEMS.columns))
@@ -91,7 +92,13 @@ class ReplayFilter(MergingJob):
         stored = table.read(table.partitions_of(batch))
         same_id = rows_with_ids(stored, batch.select("id"))
         originals = same_id.unionByName(stored.where(F.col("id").isNull()))
-        table.append(rows_not_in(batch, originals).distinct())
+        table.append(
+            batch.withColumn("is_stored", F.lit(False))
+            .unionByName(originals.withColumn("is_stored", F.lit(True)))
+            .groupBy(ORDER_ITEMS.columns)
+            .agg(F.bool_or("is_stored").alias("is_stored"))
+            .where(~F.col("is_stored"))
+        )
 
 
 class RejectionRates(MergingJob):

@@ -15,7 +15,7 @@ from ordermill.datasets import DATASETS, INTEGER, MONEY, TIME
 from ordermill.sources.tables import RUN_LOGS, STAGED_FILES
 from tests.support import arrow_table
 
-NAMES = ["Tops", "tops", " Tops ", "", 'Say "hi", Bob', "Décor", "Décor", "Ａ", "😀", "NA"]
+NAMES = ["Tops", "tops", " Tops ", "", 'Say "hi", Bob', "Décor", "De\u0301cor", "Ａ", "😀", "NA"]
 TEXTS = {
     "status": ["returned", "returned", "Returned", " returned", "shipped", "delivered", ""],
     "category": [*NAMES, "two\nlines", "two\r\nlines", "back\\slash"],
@@ -60,7 +60,7 @@ def _value(rng, dataset, field):
     if rng.random() < 0.08:
         return None
     if field.dataType == INTEGER:
-        return rng.randrange(-1, ID_RANGES.get(field.name, 14 if dataset.name == "products" else 250))
+        return rng.randrange(-1, ID_RANGES.get(field.name) or ROW_COUNTS[dataset.name] // 3)
     if field.dataType == MONEY:
         return rng.choice(PRICES)
     if field.dataType == TIME:
@@ -79,7 +79,7 @@ def _csv_file(rng, dataset, records):
     out = io.StringIO()
     ending = rng.choice(["\n", "\r\n"])
     writer = csv.writer(out, lineterminator=ending, quoting=rng.choice([0, 0, csv.QUOTE_ALL]))
-    out.write(rng.choice(["", "", "﻿", ending, f"﻿{ending}"]))
+    out.write(rng.choice(["", "", "\ufeff", ending, f"\ufeff{ending}"]))
     writer.writerow(field.name for field in fields)
     for _ in range(records):
         record = [_spelt(rng, _value(rng, dataset, field)) for field in fields]
@@ -110,11 +110,11 @@ def _staged_files(rng):
             f"{folder}_old/1.csv": content,
             f"{folder}/empty.csv": "",
             f"{folder}/also empty.csv": "",
-            f"{folder}/blank.csv": "﻿\r\n\n",
+            f"{folder}/blank.csv": "\ufeff\r\n\n",
             f"{folder}/cut.csv": '"id","ord',
             f"{folder}/semicolons.csv": header.replace(",", ";") + "\n\n1;2\r\n1;2",
             f"{folder}/repeats.csv": f'{header},status,status,,id.1,id,"a\nb"\n1,2\n',
-            f"{folder}/spaces.csv": f"﻿ {header.upper()}\n",
+            f"{folder}/spaces.csv": f"\ufeff {header.upper()}\n",
         }
     uploads = [(path, rng.choice(DAYS[:9]), content) for path, content in files.items()]
     return [*uploads, ("elsewhere/notes.csv", DAYS[-1], "unlisted")]
@@ -137,7 +137,8 @@ def _run_logs(rng):
             ]
         )
         text = json.dumps(event)
-        return rng.choice([text] * 12 + ["", " ", text[:-1], f"{text}]", f"{text},{text}", "[1]", "7"])
+        broken = ["", " ", text[:-1], f"{text}]", f"{text},{text}", "[1]", "7"]
+        return rng.choice([text] * 12 + broken)
 
     paths = [
         f"logs/{stage}_{day + TIMES_OF_DAY[1]:%Y-%m-%dT%H-%M-%SZ}.json"

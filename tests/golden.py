@@ -8,7 +8,9 @@ from ordermill.sources.tables import STAGED_FILES
 from tests.support import frame
 
 PRODUCT_HEADER = "id,sku,cost,category,name,brand,retail_price,department\n"
-ORDER_HEADER = "order_id,user_id,status,created_at,returned_at,shipped_at,delivered_at,num_of_item\n"
+ORDER_HEADER = (
+    "order_id,user_id,status,created_at,returned_at,shipped_at,delivered_at,num_of_item\n"
+)
 ITEM_HEADER = (
     "id,order_id,user_id,product_id,status,created_at,shipped_at,delivered_at,returned_at,"
     "sale_price\n"

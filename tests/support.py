@@ -42,7 +42,7 @@ def _typed(value, kind):
 
 
 def make_shop(spark, uploaded_at="2025-03-05", **rows_by_dataset):
-    """A shop from dicts per dataset. Rows come in one file per dataset unless they say otherwise."""
+    """A shop from dicts per dataset. By default, each dataset comes in one file."""
 
     def rows_of(dataset):
         lineage = {"source_file": f"raw/{dataset.name}/a.csv", "uploaded_at": uploaded_at}

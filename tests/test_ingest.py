@@ -45,7 +45,7 @@ def test_headers_decide_the_status(spark):
     cases = {
         "exact": (HEADER, "validated", None, None),
         "reordered": (",".join(reversed(PRODUCTS.columns)), "validated", None, None),
-        "decorated": ('﻿\r\n"' + HEADER.replace(",", '","') + '"\r\n', "validated", None, None),
+        "quoted": ('\ufeff\r\n"' + HEADER.replace(",", '","') + '"\r\n', "validated", None, None),
         "broken below": (f'{HEADER}\n1,"never closed', "validated", None, None),
         "short": (HEADER.replace(",brand", ""), "rejected", ["brand"], []),
         "long": (f"{HEADER},color", "rejected", [], ["color"]),
@@ -54,11 +54,12 @@ def test_headers_decide_the_status(spark):
         "repeated": (f"{HEADER},id,x,id,x", "rejected", [], ["id.1", "id.2", "x", "x.1"]),
         "inch": (f'{HEADER},12"', "rejected", [], ['12"']),
         "empty": ("", "error", None, None),
-        "blank": ("﻿\n\r\n", "error", None, None),
+        "blank": ("\ufeff\n\r\n", "error", None, None),
         "cut": ('id,"sku\n1,2', "error", None, None),
     }
     files = {f"staging/products/{name}.csv": case[0] for name, case in cases.items()}
-    found = rows(verdicts(judged(spark, files)), "path", "status", "missing_columns", "extra_columns")
+    columns = ("path", "status", "missing_columns", "extra_columns")
+    found = rows(verdicts(judged(spark, files)), *columns)
     assert found == sorted((f"staging/products/{n}.csv", *case[1:]) for n, case in cases.items())
 
 
@@ -128,7 +129,7 @@ def test_folder_listing_has_odd_names_and_empty_files(spark, tmp_path):
 def test_large_files_read_in_pieces_like_small_ones(spark, folder, tmp_path):
     text, written = random_csv(seed=2, count=400)
     files = {
-        "staging/products/valid.csv": "﻿" + "\n" * 120 + text,
+        "staging/products/valid.csv": "\ufeff" + "\n" * 120 + text,
         "staging/orders/rejected.csv": text,
         "staging/products/latin1.csv": text.encode() + b"caf\xe9",
     }
@@ -141,7 +142,8 @@ def test_large_files_read_in_pieces_like_small_ones(spark, folder, tmp_path):
             return pieces.count(), [rows(part) for part in parts]
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        piece_count, in_pieces = read(StagingFolder(folder, whole_file_bytes=100, lines_per_piece=50))
+        tiny_pieces = StagingFolder(folder, whole_file_bytes=100, lines_per_piece=50)
+        piece_count, in_pieces = read(tiny_pieces)
     file_count, whole = read(StagingFolder(folder))
     assert piece_count > 5 * file_count
     assert in_pieces == whole

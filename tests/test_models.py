@@ -115,11 +115,12 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark, awkward_dir):
     brute_force = """
     WITH catalogue AS (
         SELECT id AS product_id, coalesce(max(category), '') AS shelf
-        FROM (FROM products QUALIFY uploaded_at = max(uploaded_at) OVER (PARTITION BY id)) GROUP BY id
+        FROM (FROM products QUALIFY uploaded_at = max(uploaded_at) OVER (PARTITION BY id))
+        GROUP BY id
     ),
     bought AS (
-        SELECT DISTINCT user_id, product_id, shelf FROM order_items JOIN catalogue USING (product_id)
-        WHERE user_id IS NOT NULL
+        SELECT DISTINCT user_id, product_id, shelf
+        FROM order_items JOIN catalogue USING (product_id) WHERE user_id IS NOT NULL
     ),
     shares AS (
         SELECT product_id, shelf, count(*) / sum(count(*)) OVER (PARTITION BY shelf) AS of_shelf,

@@ -50,7 +50,7 @@ def test_top_partners_are_exact_wherever_baskets_count_as_large(spark, scratch,
 
 @pytest.mark.parametrize("small", [5, 100])
 def test_frequent_sets_are_exact_wherever_baskets_count_as_large(spark, scratch, baskets, small):
-    held = Counter(s for basket in baskets for size in (2, 3, 4) for s in combinations(basket, size))
+    held = Counter(s for basket in baskets for n in (2, 3, 4) for s in combinations(basket, n))
     found = frequent_sets(members_of(spark, baskets), 4, 4, scratch, small)
     assert rows(found) == sorted((list(items), n) for items, n in held.items() if n >= 4)
 

@@ -21,6 +21,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
+UNWANTED_NODES = ("Broadcast", "Cartesian", "Python")
 
 
 def final_plan(result):
@@ -47,7 +48,6 @@ def skewed_shop(spark, data_dir):
         (daily.order_kpis, 1),
         (totals.top_brands, 2),
         (revenue_bridge, 2),
-        (orphan_wait_times, 2),
         (rollup, 1),
         (rolling, 1),
         (lambda shop: orphan_items(shop.order_items, shop.orders, ITEM_ORDER), 1),
@@ -58,7 +58,15 @@ def test_hot_keys_are_split_and_nothing_must_be_broadcast(spark, skewed_shop, re
     with settings(spark, AS_IF_LARGE):
         plan = final_plan(report(skewed_shop))
     assert plan.count("skew=true") == hot_joins
-    assert not any(node in plan for node in ("Broadcast", "Cartesian", "Python"))
+    assert not any(node in plan for node in UNWANTED_NODES)
+
+
+def test_wait_times_collapse_hot_keys_before_any_item_is_shuffled(spark, skewed_shop):
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(orphan_wait_times(skewed_shop))
+    scan_stages = [stage for stage in plan.split("Exchange") if "FileScan" in stage]
+    assert len(scan_stages) == 4 and all("partial_" in stage for stage in scan_stages)
+    assert not any(node in plan for node in UNWANTED_NODES)
 
 
 def test_category_kpis_read_only_the_columns_they_need(spark, data_dir):

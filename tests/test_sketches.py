@@ -8,7 +8,7 @@ from ordermill.kpis.sql import JOINED
 from ordermill.sketches import queries
 from ordermill.sketches.items import best_sellers
 from ordermill.sketches.known_orders import KnownOrders
-from tests.support import rows, run_sql
+from tests.support import rows, run_sql, settings
 
 
 @pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
@@ -65,7 +65,9 @@ def test_best_sellers_of_the_tables(spark, tables):
 
 def test_best_sellers_among_more_products_than_the_sketch_can_track(spark):
     product = "CASE WHEN id < 2000 THEN -1 WHEN id < 2999 THEN -2 ELSE id END AS product_id"
-    ((product_id, estimate, total),) = rows(best_sellers(spark.range(1_000_000).selectExpr(product)))
+    items = spark.range(1_000_000).selectExpr(product)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ((product_id, estimate, total),) = rows(best_sellers(items))
     assert (product_id, total) == (-1, 1_000_000) and abs(estimate - 2000) <= 500
 
 

@@ -44,7 +44,7 @@ def lake(folder):
 
 def zones(lake):
     located = lake.locate(StagingFolder(lake.root).listing())
-    return {row.path.removeprefix("staging/"): (row.zone, row.history_rows) for row in located.collect()}
+    return {path.removeprefix("staging/"): (zone, count) for path, zone, _, count in rows(located)}
 
 
 def logged(lake, stage, event, *fields):
@@ -64,7 +64,8 @@ def test_valid_files_go_on_while_others_are_held_back(lake, tmp_path):
         "orders/empty.csv": ("staging", 0),
         "orders/notes.txt": ("staging", 0),
     }
-    assert rows(lake.quarantine.read(), "line_no", "line_text") == [(1, "order_id,colour"), (3, "1,red")]
+    quarantined = rows(lake.quarantine.read(), "line_no", "line_text")
+    assert quarantined == [(1, "order_id,colour"), (3, "1,red")]
     assert logged(lake, VALIDATION, "rejected", "extra_columns") == [(["colour"],)]
     assert logged(lake, VALIDATION, "error", "error") == [("the file has no header",)]
     orphans = logged(lake, VALIDATION, "invalid_references", "reference", "invalid_count")
@@ -187,7 +188,8 @@ def test_item_moved_to_a_distant_order_leaves_its_old_date(spark, lake):
     table.upsert(frame(spark, CATEGORY_KPIS.schema(), stale))
     for _ in range(2):
         backfill(lake, date(2025, 1, 1), date(2025, 1, 31), layouts=[CATEGORY_KPIS])
-        assert rows(table.read(), "order_date") == [("2024-12-31",), ("2025-02-01",), ("2025-03-01",)]
+        dates = rows(table.read(), "order_date")
+        assert dates == [("2024-12-31",), ("2025-02-01",), ("2025-03-01",)]
 
 
 def test_lake_refuses_to_mix_rules(folder):
