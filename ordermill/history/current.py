@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.datasets import ORDER_ITEMS, ORDERS, TIME, Dataset, Shop
 from ordermill.kpis.sales import Basis
-from ordermill.operators.keys import (
-    latest_rows,
-    lookup_table,
-    rows_in,
-    rows_not_in,
-    rows_with_ids,
-    within_range,
-)
+from ordermill.operators.keys import latest_rows, lookup_table, rows_in, rows_not_in, within_range
 from ordermill.storage.folder import Folder
 from ordermill.storage.scratch import Scratch
 from ordermill.storage.table import Partitioning, Table
@@ -29,7 +22,7 @@ def current_on_dates(history: Shop, dates: DataFrame, basis: Basis, version: str
     """As much of ``current_shop`` as the KPIs of ``dates`` need, from a zone's rows.
 
     The dates bound the order ids, and those bound the item ids. Every scan gets such bounds, so
-    refreshing recent dates reads recent files only, however long the history is.
+    when only recent dates are asked for, the older files of the history are skipped.
     """
     day = F.col("order_date")
     dated = ORDERS if basis is Basis.ORDER else ORDER_ITEMS
@@ -66,7 +59,9 @@ class CurrentRows:
             unseen = rows_not_in(load, stored.select("source_file", "uploaded_at"))
             new = scratch.keep(unseen.withColumn("first_uploaded_at", F.col("uploaded_at")))
             ids = new.select(self._id).dropna()
-            self._table.replace(ids, self._winners(new.unionByName(rows_with_ids(stored, ids))))
+            in_range = within_range(ids)
+            contenders = new.unionByName(rows_in(stored.where(in_range), ids))
+            self._table.replace(ids, self._winners(contenders), within=in_range)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         spans = lookup_table(

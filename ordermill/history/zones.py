@@ -53,7 +53,8 @@ class Zone:
     def rows(self, since_run: int = 1) -> Shop:
         """The rows of finished runs."""
         run = self.next_run
-        return Shop.build(lambda dataset: self._table(dataset).at_step(run).read_since(since_run))
+        rows = Shop.build(lambda dataset: self._table(dataset).at_step(run).read_since(since_run))
+        return rows.where(F.col(_RUN_NO.name) >= since_run)
 
     def as_stored(self, rows: Shop) -> Shop:
         """``rows`` with the columns that they get if they are stored next."""

@@ -64,14 +64,19 @@ def running_totals(
 
 
 def exact_percentiles(
-    rows: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int]
+    rows: DataFrame,
+    group: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group: ``count``, ``mean`` and a column for each of ``percents``, by nearest rank.
 
     The p-th percentile of n values is the one at position p * n / 100, rounded up. Equal values
-    are counted first, and the positions come from a running total of those counts.
+    are counted first, and the positions come from a running total of those counts. A row counts
+    once, or as often as its ``weight`` column says.
     """
-    histogram = rows.groupBy(*group, value).agg(F.count("*").alias("rows"))
+    histogram = rows.groupBy(*group, value).agg(F.sum(weight or F.lit(1)).alias("rows"))
     placed = running_totals(histogram, group, [value], ["rows"])
     weighted_sum = F.sum(F.col(value) * F.col("rows").cast("decimal(18,0)"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,8 +44,7 @@ def validate(lake: Lake, staging: Staging | None = None) -> Verdict:
         accepted, _ = run_together(lake.spark, routes)
         files = lake.raw.finish_run(_ledger_entries(new_files, judged, accepted))
 
-    known = lake.raw.rows()
-    orphans = integrity_report(Shop(known.products, known.orders, accepted.order_items))
+    orphans = integrity_report(replace(lake.raw.rows(), order_items=accepted.order_items))
     summary = summarize(files)
     lake.audit.write(VALIDATION, validation_events(files, summary, orphans))
     verdict = Verdict.of(summary)

@@ -1,65 +1,40 @@
-"""Price quantiles and best sellers in one pass and bounded memory."""
+"""Price quantiles and best sellers, each from a small summary that is built in one pass."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.datasets import MONEY, Shop
+from ordermill.datasets import Shop
 from ordermill.kpis.sales import order_month, sales
 from ordermill.operators.frames import fan_out, row_of
+from ordermill.operators.ranking import exact_percentiles
 
-# A KLL sketch of this size keeps about 6,000 values and ranks them to within about 0.15%.
-_KLL_SIZE = 2048
-# Reading a sketch out at this many evenly spaced ranks adds an error of at most 0.5%.
-_READINGS = 200
 # The input partitions' sketches merge in this many groups first, rather than all in one task.
 _MERGE_GROUPS = 256
 
 
 def price_quantiles(shop: Shop, percents: Sequence[int] = (50, 75, 95)) -> DataFrame:
-    """Sale prices within 1% of the rank of ``percents``, per month and category.
+    """The sale prices at ``percents`` per month and category.
 
-    A sketch takes no weights, and repeating a sale for every copy of its parents could take for
-    ever. So there is one sketch per power of two, and a sale enters those that sum to its weight.
+    The summary is a count of sales per price. A shop has few distinct prices, so this is as small
+    as a quantile sketch. It also has no rank error and, unlike a sketch, takes weighted rows.
     """
-    group, copies, power = ["order_month", "category"], F.col("joined_rows"), F.col("power")
-    fact = sales(
-        shop,
-        order=[order_month()],
-        product=["category"],
-        item=[(F.col("sale_price") * 100).cast("long").alias("cents")],
+    group = ["order_month", "category"]
+    paid = F.col("sale_price").alias("price")
+    fact = sales(shop, order=[order_month()], product=["category"], item=[paid])
+    columns = {f"p{percent}": percent for percent in percents}
+    quantiles = exact_percentiles(
+        fact.dropna(subset=["order_month", "price"]), group, "price", columns, weight="joined_rows"
     )
-    sketches = (
-        fact.dropna(subset=["order_month", "cents"])
-        .withColumn("power", F.explode(F.sequence(F.lit(0), F.length(F.bin(copies)) - 1)))
-        .where(F.getbit(copies, power) == 1)
-        .groupBy(*group, power)
-        .agg(
-            F.call_function("shiftleft", F.count("*"), power).alias("weight"),
-            F.kll_sketch_agg_bigint("cents", _KLL_SIZE).alias("sketch"),
-        )
+    one_row_each = fan_out(
+        row_of(percent=percent, price_count=F.col("count"), price=F.col(name))
+        for name, percent in columns.items()
     )
-    ranks = F.lit([n / _READINGS for n in range(1, _READINGS + 1)])
-    at_ranks = F.kll_sketch_get_quantile_bigint("sketch", ranks)
-    readings = sketches.select(*group, "weight", F.explode(at_ranks).alias("cents"))
-    weight, in_group = F.sum(F.col("weight").cast("decimal(20,0)")), Window.partitionBy(group)
-    ranked = readings.withColumns(
-        {"reached": weight.over(in_group.orderBy("cents")), "whole": weight.over(in_group)}
-    )
-
-    def quantile(percent: int) -> Column:
-        cents = F.min(F.when(F.col("reached") * 100 >= F.col("whole") * percent, F.col("cents")))
-        return row_of(
-            percent=percent,
-            price_count=(F.max("whole") / _READINGS).cast("long"),
-            price=(cents.cast("decimal(20,0)") / 100).cast(MONEY),
-        )
-
-    return ranked.groupBy(group).agg(fan_out(map(quantile, percents)))
+    return quantiles.select(*group, one_row_each)
 
 
 def best_sellers(items: DataFrame, share: float = 0.002, error: float = 0.0005) -> DataFrame:

@@ -21,7 +21,7 @@ class Folder:
 
     @cached_property
     def hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def file_system(self):
@@ -40,12 +40,18 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the entries, apart from those that Spark treats as hidden."""
-        if not self.exists():
+        entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
+        if len(entries) == 0:
             return []
-        entries = self.file_system.listStatus(self.hadoop_path)
-        names = (entry.getPath().getName() for entry in entries)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # One call for the whole listing, as "{path,path}": a call per entry is slow for thousands.
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        _, *names = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size_bytes(self) -> int:
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self.file_system.open((self / name).hadoop_path)
         try:
@@ -69,3 +75,6 @@ class Folder:
             (self / draft).hadoop_path, final.hadoop_path
         ):
             raise FileExistsError(f"{final.path} was written by another job")
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)

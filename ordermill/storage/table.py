@@ -17,6 +17,7 @@ from ordermill.operators.keys import rows_in, rows_not_in
 from ordermill.storage.folder import Folder
 
 _VERSIONS = "_versions"
+_SMALL_FOLDER_BYTES = 128 << 20
 
 
 @dataclasses.dataclass(frozen=True)
@@ -43,6 +44,7 @@ class Table:
     folder: Folder
     schema: StructType
     partitioning: Partitioning | None = None
+    compact_every: int = 64
     step: int | None = None
 
     def at_step(self, step: int) -> Table:
@@ -75,30 +77,35 @@ class Table:
         return self._scan(names)
 
     def read_since(self, version: int) -> DataFrame:
-        """The rows that ``version`` and later ones have written."""
+        """The rows that ``version`` and later ones have added or rewritten."""
         return self._scan([name for name in self._folders() if _version_of(name) >= version])
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` and return them as stored."""
-        return self._scan(self._write(rows, keep=self._folders()))
+        added = self._write(rows, keep=self._folders())
+        if added and _version_of(added[0]) % self.compact_every == 0:
+            dataclasses.replace(self, step=None)._compact()
+        return self._scan(added)
 
     def overwrite(self, rows: DataFrame) -> None:
         self._write(rows, keep=[])
 
-    def replace(self, scope: DataFrame, rows: DataFrame) -> None:
+    def replace(self, scope: DataFrame, rows: DataFrame, within: Column | None = None) -> None:
         """Drop the stored rows that equal a row of ``scope`` in its columns, and add ``rows``.
 
-        A scan of those columns finds the partitions that lose rows. Only these are rewritten.
+        A scan of those columns finds the partitions that lose rows, and only these are rewritten.
+        ``within`` is a condition that all of ``scope`` meets, with which that scan can skip files.
         """
         if self.partitioning is None:
             raise ValueError(f"{self.folder.path} has no partitions; overwrite it instead")
-        names = self._folders()
-        touched = self.partitions_of(rows_in(self._scan(names), scope)) if names else set()
-        rewritten = self._scan([name for name in names if _partition_of(name) in touched])
-        self._write(
-            rows_not_in(rewritten, scope).unionByName(rows.select(self.schema.fieldNames())),
-            keep=[name for name in names if _partition_of(name) not in touched],
-        )
+        names, touched = self._folders(), set()
+        if names:
+            stored = self._scan(names).where(F.lit(True) if within is None else within)
+            touched = self.partitions_of(rows_in(stored, scope))
+        if touched:
+            remaining = rows_not_in(self.read(touched), scope)
+            rows = remaining.unionByName(rows.select(remaining.columns))
+        self._write(rows, keep=[name for name in names if _partition_of(name) not in touched])
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and failed attempts, for a retention policy to expire."""
@@ -110,6 +117,14 @@ class Table:
             if name.startswith("write=") and name not in used and _version_of(name) <= newest
         ]
 
+    def _compact(self) -> None:
+        """Merge the small folders that frequent appends leave. Rows and version stay the same."""
+        names = self._folders()
+        small = {name for name in names if (self.folder / name).size_bytes() < _SMALL_FOLDER_BYTES}
+        if len(small) > 1:
+            rows = self._scan(sorted(small)).hint("rebalance")
+            self.at_step(self.version)._write(rows, keep=sorted(set(names) - small))
+
     def _lists(self) -> list[str]:
         names = (self.folder / _VERSIONS).names()
         return [name for name in names if self.step is None or _version_of(name) < self.step]

@@ -185,7 +185,8 @@ class OrderStatuses(MergingJob):
 
     def _merge(self, batch: DataFrame, step: int, scratch: Scratch) -> None:
         updated = scratch.keep(batch)
-        self._table.at_step(step).replace(updated.select("order_id"), updated)
+        ids = updated.select("order_id")
+        self._table.at_step(step).replace(ids, updated, within=within_range(ids))
 
 
 def _unlike_neighbour(entries: Column, field: str, offset: int) -> Column:

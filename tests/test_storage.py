@@ -45,6 +45,23 @@ def test_repeated_step_replaces_its_first_attempt(spark, table):
     assert table.read().count() == 4
 
 
+def test_small_appends_are_merged_without_changing_any_version(spark, folder):
+    table = Table(folder, SCHEMA, compact_every=3)
+    for step in (1, 2, 3, 3):
+        added = table.at_step(step).append(frame(spark, SCHEMA, [(step, "a")]))
+        assert rows(added, "key") == [(step,)]
+    assert rows(table.read(), "key") == [(1,), (2,), (3,)]
+    assert (table.version, len(table.read().inputFiles())) == (3, 1)
+
+
+def test_folder_lists_odd_names(folder):
+    parent = folder / "a b,c"
+    for name in ("x,y", "{z}", "_hidden"):
+        (parent / name).create()
+    assert parent.names() == ["x,y", "{z}"]
+    assert (parent / "x,y").names() == (parent / "absent").names() == []
+
+
 def test_replaced_folders_are_listed_but_never_deleted(spark, table):
     assert table.unused_folders() == []
     table.overwrite(frame(spark, SCHEMA, [(9, "z")]))
