@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.datasets import ORDER_ITEMS, ORDERS, TIME, Dataset, Shop
+from ordermill.datasets import LINEAGE, ORDER_ITEMS, ORDERS, TIME, Dataset, Shop
 from ordermill.kpis.sales import Basis
-from ordermill.operators.keys import latest_rows, lookup_table, rows_in, rows_not_in, within_range
+from ordermill.operators.keys import latest_rows, lookup_table, rows_in, within_range
 from ordermill.storage.folder import Folder
 from ordermill.storage.scratch import Scratch
 from ordermill.storage.table import Partitioning, Table
@@ -56,10 +56,10 @@ class CurrentRows:
     def merge(self, load: DataFrame) -> None:
         stored = self._table.read()
         with Scratch(load.sparkSession) as scratch:
-            unseen = rows_not_in(load, stored.select("source_file", "uploaded_at"))
+            unseen = load.join(lookup_table(stored, LINEAGE.names), LINEAGE.names, "left_anti")
             new = scratch.keep(unseen.withColumn("first_uploaded_at", F.col("uploaded_at")))
-            ids = new.select(self._id).dropna()
-            in_range = within_range(ids)
+            ids = new.select(self._id).dropna().distinct()
+            in_range = within_range(new.select(self._id))
             contenders = new.unionByName(rows_in(stored.where(in_range), ids))
             self._table.replace(ids, self._winners(contenders), within=in_range)
 

@@ -14,7 +14,7 @@ from ordermill.history.current import CurrentRows
 from ordermill.history.loads import DEFAULT_LOADS, upload_periods
 from ordermill.history.zones import ACCEPTED_FILE_KEY, Archive
 from ordermill.sources.tables import read_items, read_orders, read_products, read_shop
-from ordermill.storage.scratch import Scratch, scratch_folder
+from ordermill.storage.scratch import scratch_folder
 
 SECOND_RUN_FROM = date(2025, 1, 1)
 
@@ -25,9 +25,8 @@ def batch_archive(
     """The archive's ledger after one run over the older files and another over all files."""
     shop = read_shop(spark, data_dir)
     archive = Archive(scratch_folder(spark))
-    for offered in (shop.where(F.col("uploaded_at") < moment(second_run_from)), shop):
-        with Scratch(spark) as scratch:
-            archive.store(archive.pending(offered, scratch))
+    archive.store(shop.where(F.col("uploaded_at") < moment(second_run_from)))
+    archive.store(shop)
     return archive.ledger.read().select(*ACCEPTED_FILE_KEY, "destination", "run_no", "row_count")
 
 

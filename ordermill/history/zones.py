@@ -14,9 +14,9 @@ from ordermill.functions.paths import ARCHIVE, RAW, change_zone
 from ordermill.functions.times import epoch_micros, from_epoch_micros
 from ordermill.kpis.sales import order_date
 from ordermill.operators.frames import union_all
-from ordermill.operators.keys import rows_not_in
 from ordermill.session import run_together
 from ordermill.storage.folder import Folder
+from ordermill.storage.scratch import Scratch
 from ordermill.storage.table import Table
 
 # The same path uploaded again is another file.
@@ -88,7 +88,7 @@ class Archive(Zone):
     def pending(self, offered: Shop, scratch: Scratch) -> Batch:
         """The part of ``offered`` that comes from files which the ledger does not hold."""
         archived = self.ledger.read().select(ACCEPTED_FILE_KEY)
-        files = scratch.keep(rows_not_in(rows_per_file(offered), archived))
+        files = scratch.keep(rows_per_file(offered).join(archived, ACCEPTED_FILE_KEY, "left_anti"))
         (oldest,) = files.agg(epoch_micros(F.min("uploaded_at"))).first()
         recent = F.col("uploaded_at") >= from_epoch_micros(oldest)
         overlap, rows = archived.where(recent), offered.where(recent)
@@ -98,7 +98,7 @@ class Archive(Zone):
 
         def unseen(dataset: Dataset) -> DataFrame:
             own = overlap.where(F.col("dataset") == dataset.name).drop("dataset")
-            return rows_not_in(rows[dataset], own)
+            return rows[dataset].join(own, own.columns, "left_anti")
 
         return Batch(files, Shop.build(unseen))
 
@@ -108,16 +108,21 @@ class Archive(Zone):
         (found,) = files.where(F.col("row_count") > 0).agg(F.collect_set("dataset")).first()
         return [dataset.name for dataset in DATASETS if dataset.name not in found]
 
-    def store(self, batch: Batch) -> DataFrame:
-        """Archive a batch as the next run. Returns its ledger entries, with the rows as stored."""
+    def stage(self, batch: Batch) -> DataFrame:
+        """Store a batch's rows, and return the ledger entries with which to finish the run."""
         counts = rows_per_file(self.begin_run(batch.rows))
-        return self.finish_run(
+        return (
             batch.files.drop("row_count")
             .join(counts, ACCEPTED_FILE_KEY, "left")
             .fillna({"row_count": 0})
             .withColumn("destination", change_zone(F.col("source_file"), RAW, ARCHIVE))
         )
 
+    def store(self, offered: Shop) -> None:
+        """Archive, as the next run, those files of ``offered`` that are not archived yet."""
+        with Scratch(self._folder.spark) as scratch:
+            self.finish_run(self.stage(self.pending(offered, scratch)))
+
 
 def rows_per_file(shop: Shop) -> DataFrame:
     """The ``row_count`` of every file that has rows in ``shop``."""

@@ -6,12 +6,13 @@ import json
 from dataclasses import asdict, dataclass
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.datasets import DATASETS, Dataset
 from ordermill.functions.csv_text import split_records
 from ordermill.ingest.headers import ERROR, REJECTED, VALIDATED
+from ordermill.operators.frames import fan_out, row_of
 from ordermill.quality.readiness import missing_names
 from ordermill.storage.folder import Folder
 from ordermill.storage.scratch import materialize
@@ -45,25 +46,21 @@ class Verdict:
 def summarize(files: DataFrame) -> DataFrame:
     """File counts by status for each of the three datasets, with the verdict on the whole run."""
     status = F.col("status")
-    names = F.lit([dataset.name for dataset in DATASETS])
-    every_dataset = files.sparkSession.tvf.explode(names).toDF("dataset")
-    counts = (
-        files.select("dataset", status)
-        .unionByName(every_dataset, allowMissingColumns=True)
-        .groupBy("dataset")
-        .agg(
-            F.count(status).alias("files_found"),
-            *(F.count_if(status == s).alias(f"files_{s}") for s in (VALIDATED, REJECTED, ERROR)),
+
+    def counts(dataset: Dataset) -> Column:
+        own = F.col("dataset") == dataset.name
+        return row_of(
+            dataset=dataset.name,
+            files_found=F.count_if(own),
+            files_validated=F.count_if(own & (status == VALIDATED)),
+            files_rejected=F.count_if(own & (status == REJECTED)),
+            files_error=F.count_if(own & (status == ERROR)),
+            no_files_found=F.count_if(own) == 0,
+            validated=F.count("*") > 0,
+            has_valid_files=F.count_if(status == VALIDATED) > 0,
         )
-    )
-    all_three = Window.partitionBy()
-    return counts.withColumns(
-        {
-            "no_files_found": F.col("files_found") == 0,
-            "validated": F.sum("files_found").over(all_three) > 0,
-            "has_valid_files": F.sum("files_validated").over(all_three) > 0,
-        }
-    )
+
+    return files.agg(fan_out(map(counts, DATASETS)))
 
 
 def run_outcomes(listing: DataFrame, judged: DataFrame) -> DataFrame:

@@ -85,5 +85,5 @@ def validation_events(files: DataFrame, summary: DataFrame, orphans: DataFrame)
 
 
 def archive_events(ledger_entries: DataFrame) -> DataFrame:
-    fields = {name: F.col(name) for name in ("dataset", "destination", "row_count")}
+    fields = {name: F.col(name) for name in ("dataset", "destination")}
     return events(ledger_entries, "archived", source=F.col("source_file"), **fields)

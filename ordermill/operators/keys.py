@@ -20,20 +20,18 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
 
 
 def rows_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that equal some row of ``wanted`` in its columns. Null equals null."""
+    """The rows that equal one of the distinct rows ``wanted`` in its columns. Null equals null."""
     return _null_safe_join(rows, wanted, "left_semi")
 
 
 def rows_not_in(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows that equal no row of ``unwanted`` in its columns. Null equals null."""
+    """The rows that ``rows_in`` would not return."""
     return _null_safe_join(rows, unwanted, "left_anti")
 
 
 def _null_safe_join(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
-    names = other.columns
-    values = lookup_table(other, names).toDF(*(f"_other_{name}" for name in names))
-    equal = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in names]
-    return rows.join(values, equal, how)
+    equal = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in other.columns]
+    return rows.join(other.toDF(*(f"_other_{name}" for name in other.columns)), equal, how)
 
 
 def within_range(ids: DataFrame) -> Column:

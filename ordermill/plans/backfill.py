@@ -34,8 +34,6 @@ def backfill(
         F.date_add(F.lit(first), F.col("id").cast("int")).alias("order_date")
     )
     with Scratch(lake.spark) as scratch:
-        refresh = Refresh.for_dates(lake, history, dates, scratch)
-        for layout in layouts:
-            refresh.write(layout)
+        Refresh.for_dates(lake, history, dates, scratch).write(layouts)
     done = [note(lake.spark, "backfilled", table=layout.name) for layout in layouts]
     lake.audit.write(TRANSFORMATION, [*done, set_aside_events(lake)])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -18,6 +18,7 @@ from ordermill.kpis.export import KpiExport
 from ordermill.kpis.sales import Basis
 from ordermill.kpis.store import CATEGORY_KPIS, ORDER_KPIS, KpiLayout, KpiTable
 from ordermill.logs.audit import AuditLog
+from ordermill.sources.staging import FILE_KEY
 from ordermill.storage.folder import Folder
 
 _RULES = "rules.json"
@@ -117,17 +118,15 @@ class Lake:
         return Batch(files.select(*ACCEPTED_FILE_KEY, "row_count"), rows)
 
     def locate(self, listing: DataFrame) -> DataFrame:
-        """For each uploaded path, the zone it has reached and its number of archived rows."""
-        last_run = F.max("run_no").over(Window.partitionBy("path"))
+        """For each file of a staging listing, the zone it has reached and its archived rows."""
         judged = (
             self.raw.ledger.read()
-            .withColumn("is_last", F.col("run_no") == last_run)
-            .where(F.col("is_last"))
+            .where(F.col("target").isNotNull())
             .withColumnRenamed("target", "source_file")
             .join(self.archive.ledger.read(), ACCEPTED_FILE_KEY, "left")
         )
         moved_to = F.coalesce("destination", "source_file")
-        return listing.join(judged, "path", "left").select(
+        return listing.join(judged, FILE_KEY, "left").select(
             "path",
             F.coalesce(F.substring_index(moved_to, "/", 1), F.lit(paths.STAGING)).alias("zone"),
             F.coalesce(moved_to, "path").alias("location"),

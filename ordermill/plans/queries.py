@@ -5,6 +5,7 @@ This shows what a job would do with some data before it is pointed at a real lak
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +17,16 @@ from ordermill.history.current import current_shop
 from ordermill.history.loads import DEFAULT_LOADS, upload_periods
 from ordermill.kpis.daily import daily_sales
 from ordermill.kpis.sales import Basis
-from ordermill.kpis.store import CATEGORY_KPIS
+from ordermill.kpis.store import CATEGORY_KPIS, ORDER_KPIS, KpiLayout, KpiTable
 from ordermill.logs.audit import VALIDATION
 from ordermill.plans.backfill import backfill
 from ordermill.plans.lake import Corrections, Lake
-from ordermill.plans.transformation import Refresh, transform
+from ordermill.plans.transformation import transform
 from ordermill.plans.validation import validate
 from ordermill.plans.workflow import run_workflow
 from ordermill.sources.staging import StagingTable
 from ordermill.sources.tables import read_shop, read_staged_files
-from ordermill.storage.scratch import Scratch, scratch_folder
+from ordermill.storage.scratch import scratch_folder
 
 STALE_SINCE = date(2025, 1, 1)
 BACKFILL_RANGE = (date(2024, 12, 25), date(2025, 3, 31))
@@ -69,12 +70,10 @@ def staged_files_to_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workflow_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: break off after the first KPI write, run again, and locate every file."""
+    """A recovery drill: stop a run between its KPI writes, run again, and locate every file."""
     root, staging = scratch_folder(spark), _staging(spark, data_dir)
-    stopped = Lake(root)
-    validate(stopped, staging)
-    with Scratch(spark) as scratch:
-        Refresh.for_batch(stopped, stopped.pending(), scratch).write(CATEGORY_KPIS)
+    with suppress(_Stopped):
+        run_workflow(_LakeWithoutOrderTable(root), staging)
 
     restarted = Lake.open(root)
     run_workflow(restarted, staging)
@@ -110,3 +109,16 @@ def kpi_backfill(
 
 def _staging(spark: SparkSession, data_dir: str) -> StagingTable:
     return StagingTable(read_staged_files(spark, data_dir))
+
+
+class _Stopped(Exception):
+    pass
+
+
+class _LakeWithoutOrderTable(Lake):
+    """Stops a run with its category table written, but neither its order table nor its archive."""
+
+    def kpi_table(self, layout: KpiLayout) -> KpiTable:
+        if layout is ORDER_KPIS:
+            raise _Stopped
+        return super().kpi_table(layout)

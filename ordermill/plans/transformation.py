@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from ordermill.kpis.store import KPI_LAYOUTS, KpiLayout
 from ordermill.logs.audit import TRANSFORMATION, archive_events, events, note
 from ordermill.operators.frames import union_all
 from ordermill.plans.lake import Corrections, Lake
+from ordermill.session import run_together
 from ordermill.storage.scratch import Scratch
 
 
@@ -42,12 +45,11 @@ def transform(lake: Lake, offered: Shop | None = None) -> Outcome:
             lake.audit.write(TRANSFORMATION, [note(lake.spark, "up_to_date")])
             return Outcome.NO_FILES
 
-        refresh = Refresh.for_batch(lake, batch, scratch)
-        for layout in KPI_LAYOUTS:
-            refresh.write(layout)
-        archived = lake.archive.store(batch)
-    lake.audit.write(TRANSFORMATION, [set_aside_events(lake), archive_events(archived)])
-    return Outcome.TRANSFORMED
+        Refresh.for_batch(lake, batch, scratch).write(KPI_LAYOUTS)
+        archived = lake.archive.stage(batch)
+        lake.audit.write(TRANSFORMATION, [set_aside_events(lake), archive_events(archived)])
+        lake.archive.finish_run(archived)
+        return Outcome.TRANSFORMED
 
 
 def set_aside_events(lake: Lake) -> DataFrame:
@@ -85,10 +87,14 @@ class Refresh:
         # The first batch is all of history, so there is nothing to look up.
         dated = new.orders if lake.basis is Basis.ORDER else new.order_items
         current = new if lake.corrections is Corrections.LATER_RUN else current_shop(new)
-        return cls(lake, dated.select("order_date"), scratch.keep(daily_sales(current, lake.basis)))
+        dates = dated.select("order_date").distinct()
+        return cls(lake, dates, scratch.keep(daily_sales(current, lake.basis)))
 
-    def write(self, layout: KpiLayout) -> None:
+    def write(self, layouts: Sequence[KpiLayout]) -> None:
         """Upsert the dates' figures by key, and drop the keys that no longer have any sales."""
         self.lake.fix_rules()
+        run_together(self.lake.spark, (partial(self._write_table, layout) for layout in layouts))
+
+    def _write_table(self, layout: KpiLayout) -> None:
         rows = layout.rows(self.fact, self.lake.basis)
         self.lake.kpi_table(layout).replace_dates(self.dates, rows)

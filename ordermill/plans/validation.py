@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from ordermill.ingest.headers import ERROR, VALIDATED, judge, verdicts
 from ordermill.ingest.records import accepted_rows, rejected_lines
 from ordermill.ingest.summary import Verdict, summarize
 from ordermill.logs.audit import VALIDATION, validation_events
-from ordermill.operators.keys import rows_not_in
 from ordermill.plans.lake import Lake
 from ordermill.quality.integrity import integrity_report
 from ordermill.session import run_together
@@ -30,39 +27,46 @@ def validate(lake: Lake, staging: Staging | None = None) -> Verdict:
     Once all files are judged, the records of valid ones go to the raw zone and the lines of
     rejected ones to the quarantine. Unreadable files go nowhere and hold nothing up. The new items
     are then checked against all accepted parents, and the run's log and verdict are written.
+
+    The ledger comes last, so a run that stops is simply done again. It may log twice, never less.
     """
     staging = staging or StagingFolder(lake.root)
     with Scratch(lake.spark) as scratch:
-        new_files = scratch.keep(rows_not_in(inventory(staging.listing()), _settled_files(lake)))
+        new_files = scratch.keep(_unsettled(lake, inventory(staging.listing())))
         # Uploads are read once, so one that changes during the run cannot be half old, half new.
         judged = scratch.keep(judge(staging.read(new_files, scratch)), "status", "dataset")
-        quarantine = lake.quarantine.at_step(lake.raw.next_run)
-        routes = [
-            lambda: lake.raw.begin_run(accepted_rows(judged)),
-            lambda: quarantine.append(rejected_lines(judged)),
-        ]
-        accepted, _ = run_together(lake.spark, routes)
-        files = lake.raw.finish_run(_ledger_entries(new_files, judged, accepted))
-
-    orphans = integrity_report(replace(lake.raw.rows(), order_items=accepted.order_items))
-    summary = summarize(files)
-    lake.audit.write(VALIDATION, validation_events(files, summary, orphans))
-    verdict = Verdict.of(summary)
-    verdict.write(lake.root / VALIDATION)
+        accepted = _route(lake, judged)
+        files = scratch.keep(_ledger_entries(new_files, judged, accepted))
+        verdict = _publish(lake, files, accepted)
+        lake.raw.finish_run(files)
     return verdict
 
 
-def _settled_files(lake: Lake) -> DataFrame:
-    """The files that need no second look. One that failed to load is tried again."""
-    return lake.raw.ledger.read().where(~F.col("error").eqNullSafe(_NOT_LOADED)).select(FILE_KEY)
+def _unsettled(lake: Lake, files: DataFrame) -> DataFrame:
+    """The files that no earlier run has judged. One that failed to load is tried again."""
+    settled = lake.raw.ledger.read().where(~F.col("error").eqNullSafe(_NOT_LOADED))
+    return files.join(settled, FILE_KEY, "left_anti")
+
+
+def _route(lake: Lake, judged: DataFrame) -> Shop:
+    """Store the content of the judged files in their zones, and return the accepted rows."""
+    quarantine = lake.quarantine.at_step(lake.raw.next_run)
+    accepted, _ = run_together(
+        lake.spark,
+        [
+            lambda: lake.raw.begin_run(accepted_rows(judged)),
+            lambda: quarantine.append(rejected_lines(judged)),
+        ],
+    )
+    return accepted
 
 
 def _ledger_entries(new_files: DataFrame, judged: DataFrame, accepted: Shop) -> DataFrame:
-    counts = rows_per_file(accepted).select(F.col("source_file").alias("target"), "row_count")
+    counts = rows_per_file(accepted).withColumnRenamed("source_file", "target")
     status = F.col("status")
     return (
-        new_files.join(verdicts(judged).drop("dataset", "uploaded_at"), "path", "left")
-        .join(counts, "target", "left")
+        new_files.join(verdicts(judged), ["dataset", *FILE_KEY], "left")
+        .join(counts, ["dataset", "target", "uploaded_at"], "left")
         .withColumns(
             {
                 "status": F.coalesce(status, F.lit(ERROR)),
@@ -71,3 +75,19 @@ def _ledger_entries(new_files: DataFrame, judged: DataFrame, accepted: Shop) ->
             }
         )
     )
+
+
+def _publish(lake: Lake, files: DataFrame, accepted: Shop) -> Verdict:
+    """Write the run's log and its verdict."""
+    known = lake.raw.rows().union(accepted)
+    orphans = integrity_report(Shop(known.products, known.orders, accepted.order_items))
+    summary = summarize(files)
+    verdict, _ = run_together(
+        lake.spark,
+        [
+            lambda: Verdict.of(summary),
+            lambda: lake.audit.write(VALIDATION, validation_events(files, summary, orphans)),
+        ],
+    )
+    verdict.write(lake.root / VALIDATION)
+    return verdict

@@ -35,7 +35,7 @@ class CustomerSketches:
                 F.hll_sketch_agg("user_id", _LOG_REGISTERS).alias("customers"),
             )
         )
-        self._table.replace(shop.orders.select(order_date()), days)
+        self._table.replace(shop.orders.select(order_date()).distinct(), days)
 
     def estimates(self) -> DataFrame:
         """Estimated customers and exact sales rows per day, per month and over all days."""

@@ -89,17 +89,19 @@ class StagingFolder:
         if not (self.root / STAGING).exists():
             return empty_frame(spark, _LISTING)
         files = self._scan("binaryFile").select(_LISTING.fieldNames())
-        # A scan gives no row for an empty file, although Spark's file index knows its name.
+        # A scan gives no row for an empty file. Spark's file index has its name but not its time,
+        # so it is dated at the epoch.
         indexed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
         empty = (
             indexed.select(self._relative(F.col("uri")).alias("path"))
             .join(files, "path", "left_anti")
-            .withColumn("size_bytes", F.lit(0))
+            .withColumns({"uploaded_at": from_epoch_micros(0), "size_bytes": F.lit(0)})
         )
-        return files.unionByName(empty, allowMissingColumns=True)
+        return files.unionByName(empty)
 
     def read(self, files: DataFrame, scratch: Scratch) -> DataFrame:
-        oldest, largest = files.agg(epoch_micros(F.min("uploaded_at")), F.max("size_bytes")).first()
+        arrival = F.when(F.col("size_bytes") > 0, F.col("uploaded_at"))
+        oldest, largest = files.agg(epoch_micros(F.min(arrival)), F.max("size_bytes")).first()
         if largest is None:
             return whole_files(empty_frame(self.root.spark, STAGED_FILES))
         # Conditions on metadata prune the file index, so earlier uploads are not even opened.

@@ -49,7 +49,7 @@ class HourlyKpis(MergingJob):
         uncounted = orders.join(nearby, orders.columns, "left_anti")
         new_orders = counted.append(uncounted).withColumn("total_orders", F.lit(1))
 
-        touched = per_order.select("sale_hour")
+        touched = per_order.select("sale_hour").distinct()
         figures = (
             rows_in(hours.read(), touched)
             .unionByName(per_order.withColumn("total_orders", F.lit(0)), allowMissingColumns=True)
@@ -93,7 +93,7 @@ class BrandLeaderboard(MergingJob):
             .groupBy(F.to_date("created_at").alias("sale_date"), "brand")
             .agg(total_or_zero("sale_price").alias("revenue"))
         )
-        dates, revenue = added.select("sale_date"), self._revenue.at_step(step)
+        dates, revenue = added.select("sale_date").distinct(), self._revenue.at_step(step)
         so_far = rows_in(revenue.read(), dates).unionByName(added).groupBy("sale_date", "brand")
         revenue.replace(dates, so_far.agg(total("revenue").alias("revenue")))
 

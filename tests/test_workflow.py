@@ -157,6 +157,16 @@ def test_file_that_fails_to_load_is_tried_again(spark, lake):
     ]
 
 
+def test_path_uploaded_twice_in_one_batch_is_two_files(spark, lake):
+    path = "staging/products/a.csv"
+    broken = golden.uploads(spark, {path: "id,colour\n1,red"}, "2025-03-01")
+    repaired = golden.uploads(spark, {path: golden.FILES[path]}, "2025-03-02")
+    validate(lake, StagingTable(broken.union(repaired)))
+    ledger = rows(lake.raw.ledger.read(), "status", "record_count")
+    assert ledger == [("rejected", None), ("validated", 3)]
+    assert rows(lake.locate(StagingTable(repaired).listing()), "zone") == [("raw",)]
+
+
 def test_batches_out_of_order_and_repeated_equal_one_run(spark, folder, awkward_dir):
     shop, lake = read_shop(spark, awkward_dir), Lake(folder, Basis.ITEM, Corrections.LATER_UPLOAD)
     assert transform(lake, shop.where(F.dayofmonth("uploaded_at") % 2 == 1)) is Outcome.TRANSFORMED
