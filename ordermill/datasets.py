@@ -52,6 +52,7 @@ class Dataset:
         return StructType(self.schema.fields + LINEAGE.fields)
 
 
+# The columns that each dataset's files must have, in their usual order. The first is the id.
 PRODUCTS = Dataset(
     name="products",
     table="products",

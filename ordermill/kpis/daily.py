@@ -29,23 +29,32 @@ ROUNDED_RATE = DecimalType(5, 4)
 ROUNDED_PRICE = DecimalType(22, 4)
 
 
-def daily_sales(shop: Shop, basis: Basis = Basis.ORDER, *, customers: bool = True) -> DataFrame:
-    """The sales fact with what the daily KPIs need. The category table needs no ``customers``."""
-    booking = [order_date(), returned(), *(["user_id"] if customers else [])]
-    order, item = (booking, []) if basis is Basis.ORDER else ([], booking)
-    return sales(shop, order=order, item=item, product=["category"]).drop("product_id")
+def daily_sales(shop: Shop, basis: Basis = Basis.ORDER) -> DataFrame:
+    """The sales fact with everything that the two KPI tables need."""
+    booking = [order_date(), returned(), "user_id"]
+    if basis is Basis.ORDER:
+        return order_totals(shop, order=booking, product=["category"])
+    return sales(shop, item=booking, product=["category"]).drop("product_id")
+
+
+def category_sales(shop: Shop, basis: Basis = Basis.ORDER) -> DataFrame:
+    """A cheaper fact for the category table alone, which counts neither orders nor customers."""
+    if basis is Basis.ORDER:
+        return sales(shop, order=[order_date(), returned()], product=["category"])
+    return daily_sales(shop, basis)
 
 
 def category_kpis(shop: Shop, basis: Basis = Basis.ORDER) -> DataFrame:
     """Revenue, mean item price and return rate per category and date. Nulls form groups."""
-    return summarize_categories(daily_sales(shop, basis, customers=False))
+    return summarize_categories(category_sales(shop, basis))
 
 
 def order_kpis(shop: Shop, basis: Basis = Basis.ORDER) -> DataFrame:
     """Orders, revenue, items, return rate and customers per date, over orders that have items."""
+    booking = [order_date(), returned(), "user_id"]
     if basis is Basis.ORDER:
-        return summarize_orders(order_totals(shop, order=[order_date(), returned(), "user_id"]))
-    return summarize_orders(daily_sales(shop, basis))
+        return summarize_orders(order_totals(shop, order=booking))
+    return summarize_orders(sales(shop, item=booking))
 
 
 def summarize_categories(fact: DataFrame, rate: Callable[[], Column] = return_rate) -> DataFrame:
@@ -79,7 +88,7 @@ def serving_rows(shop: Shop) -> DataFrame:
     Such a store cannot hold a null key, so those rows are marked as not ``storable``.
     """
     return (
-        daily_sales(shop, customers=False)
+        category_sales(shop)
         .groupBy("category", "order_date")
         .agg(
             revenue().alias("daily_revenue"),

@@ -55,6 +55,7 @@ class KpiLayout:
         )
 
 
+# The keys and columns of the two published tables.
 CATEGORY_KPIS = KpiLayout(
     name="category_kpis",
     keys=("category", "order_date"),

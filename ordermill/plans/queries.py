@@ -15,7 +15,7 @@ from ordermill.datasets import DATASETS
 from ordermill.functions.times import moment
 from ordermill.history.current import current_shop
 from ordermill.history.loads import DEFAULT_LOADS, upload_periods
-from ordermill.kpis.daily import daily_sales
+from ordermill.kpis.daily import category_sales
 from ordermill.kpis.sales import Basis
 from ordermill.kpis.store import CATEGORY_KPIS, ORDER_KPIS, KpiLayout, KpiTable
 from ordermill.logs.audit import VALIDATION
@@ -102,7 +102,7 @@ def kpi_backfill(
     lake = Lake(scratch_folder(spark), corrections=Corrections.LATER_UPLOAD)
     table = lake.kpi_table(CATEGORY_KPIS)
     seen = current_shop(shop.where(F.col("uploaded_at") < moment(stale_since)))
-    table.upsert(CATEGORY_KPIS.rows(daily_sales(seen, customers=False)))
+    table.upsert(CATEGORY_KPIS.rows(category_sales(seen)))
     backfill(lake, *date_range, history=shop, layouts=[CATEGORY_KPIS])
     return table.read().withColumn("backfilled", F.to_date("order_date").between(*date_range))
 

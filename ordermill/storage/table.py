@@ -143,7 +143,9 @@ class Table:
     def _write(self, rows: DataFrame, keep: list[str]) -> list[str]:
         lists = self.folder / _VERSIONS
         version = self.version + 1 if self.step is None else self.step
-        attempt = sum(_version_of(name) == version for name in lists.names())
+        written = [_version_of(name) for name in lists.names()]
+        if written and written[-1] > version:
+            raise ValueError(f"{self.folder.path} is already past step {version}")
         name = f"write={version:010d}-{uuid.uuid4().hex}"
         target = self.folder / name
         rows = rows.select(self.schema.fieldNames())
@@ -156,6 +158,7 @@ class Table:
         else:
             rows.write.parquet(target.path)
             added = [name]
+        attempt = written.count(version)
         lists.publish_text(f"{version:010d}-{attempt:04d}.json", json.dumps(keep + added))
         return added
 

@@ -68,8 +68,11 @@ def run_sql(sql, data_dir):
 
 
 def assert_matches_sql(result, sql, data_dir):
+    assert_same_table(result.toArrow(), run_sql(sql, data_dir))
+
+
+def assert_same_table(actual, expected):
     """Same column names, types and rows, in any row order. Doubles agree to 12 digits."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
     actual_rows, expected_rows = _bag(actual), _bag(expected)
     surplus, missing = actual_rows - expected_rows, expected_rows - actual_rows

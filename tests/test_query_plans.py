@@ -1,17 +1,24 @@
 """Properties of the physical plans that decide whether the jobs hold up on large, skewed data."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from ordermill.datasets import ITEM_ORDER, Shop
 from ordermill.history.catalogue import category_margins
+from ordermill.history.current import current_on_dates
+from ordermill.history.zones import Archive
 from ordermill.kpis import daily, totals
+from ordermill.kpis.sales import Basis
 from ordermill.quality.integrity import orphan_items, orphan_wait_times
 from ordermill.quality.reconciliation import revenue_bridge
 from ordermill.reports.periods import rolling, rollup
+from ordermill.sources.staging import StagingFolder
 from ordermill.sources.tables import read_shop
-from ordermill.storage.scratch import materialize
-from tests.support import settings
+from ordermill.storage.scratch import Scratch, materialize
+from tests.golden import put_files
+from tests.support import make_shop, settings
 
 # Shrinks Spark's size limits until the small tables behave like large ones.
 AS_IF_LARGE = {
@@ -29,6 +36,17 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
 
 
+def rows_scanned(query, spark, file_format):
+    """How many rows the scans of one file format hand on when the query runs."""
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        result = query()
+        result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(n) for n in range(leaves.size())]
+    wanted = [scan for scan in scans if file_format in scan.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in wanted)
+
+
 @pytest.fixture(scope="module")
 def skewed_shop(spark, data_dir):
     """A third of the items have one product and another third belong to one order."""
@@ -69,6 +87,31 @@ def test_wait_times_collapse_hot_keys_before_any_item_is_shuffled(spark, skewed_
     assert not any(node in plan for node in UNWANTED_NODES)
 
 
+def test_rollup_windows_share_one_shuffle(spark, skewed_shop):
+    plan = final_plan(rollup(skewed_shop))
+    assert "Exchange" not in plan[plan.index("Window") : plan.rindex("Window")]
+
+
+def test_rerun_does_not_open_earlier_uploads(spark, folder, tmp_path):
+    put_files(tmp_path, {f"staging/orders/{name}.csv": "id" for name in ("old", "older", "new")})
+    for name in ("old", "older"):
+        os.utime(tmp_path / f"staging/orders/{name}.csv", (1000, 1000))
+    staging = StagingFolder(folder)
+    with Scratch(spark) as scratch:
+        new = scratch.keep(staging.listing().where(F.col("path").contains("new")))
+        assert rows_scanned(lambda: staging.read(new, scratch), spark, "binaryFile") == 1
+
+
+def test_refreshing_recent_dates_skips_older_files(spark, folder):
+    archive = Archive(folder)
+    for day, ids in {"2025-01-01": range(500), "2025-02-01": [500]}.items():
+        sold = [{"id": n, "order_id": n, "product_id": 1, "created_at": day} for n in ids]
+        archive.store(make_shop(spark, day, products=[{"id": 1}], orders=sold, order_items=sold))
+    dates = spark.sql("SELECT DATE '2025-02-01' AS order_date")
+    recent = current_on_dates(archive.rows(), dates, Basis.ORDER, "run_no")
+    assert 0 < rows_scanned(lambda: daily.daily_sales(recent), spark, "parquet") < 20
+
+
 def test_category_kpis_read_only_the_columns_they_need(spark, data_dir):
     plan = final_plan(daily.category_kpis(read_shop(spark, data_dir)))
     assert "struct<order_id:bigint,product_id:bigint,sale_price:decimal(18,2)>" in plan

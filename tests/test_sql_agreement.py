@@ -1,11 +1,12 @@
 """Every query that has a SQL statement must return exactly what DuckDB makes of it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from ordermill.cli import named_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_same_table, run_sql
 
 ESTIMATING_PACKAGES = ("ordermill.sketches", "ordermill.models")
 EXACT_QUERIES = {
@@ -15,11 +16,30 @@ EXACT_QUERIES = {
 }
 
 
-@pytest.mark.parametrize(
-    "tables", ["data_dir", "awkward_dir", pytest.param("empty_dir", marks=pytest.mark.exhaustive)]
+@pytest.fixture(
+    scope="module",
+    params=["data_dir", "awkward_dir", pytest.param("empty_dir", marks=pytest.mark.exhaustive)],
 )
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, tables, request):
+    """The selected queries' results, computed several at a time: one alone leaves Spark idle."""
+    tests = [test for test in request.session.items if test.parent is request.node]
+    selected = {test.callspec.params["name"] for test in tests}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            name: pool.submit(lambda query: query(spark, tables).toArrow(), query)
+            for name, query in EXACT_QUERIES.items()
+            if name in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_matches_its_sql(spark, request, name, tables):
-    query, data_dir = EXACT_QUERIES[name], request.getfixturevalue(tables)
-    statements = import_module(query.__module__.replace(".queries", ".sql"))
-    assert_matches_sql(query(spark, data_dir), getattr(statements, name.upper()), data_dir)
+def test_query_matches_its_sql(results, tables, name):
+    statements = import_module(EXACT_QUERIES[name].__module__.replace(".queries", ".sql"))
+    expected = run_sql(getattr(statements, name.upper()), tables)
+    assert_same_table(results[name].result(), expected)

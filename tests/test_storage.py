@@ -43,6 +43,8 @@ def test_repeated_step_replaces_its_first_attempt(spark, table):
         table.at_step(2).append(frame(spark, SCHEMA, [(4, value)]))
     assert rows(table.read_since(2)) == [(4, "second attempt")]
     assert table.read().count() == 4
+    with pytest.raises(ValueError, match="already past step 1"):
+        table.at_step(1).append(frame(spark, SCHEMA, []))
 
 
 def test_small_appends_are_merged_without_changing_any_version(spark, folder):
