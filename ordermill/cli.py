@@ -123,7 +123,7 @@ def _stream(args: Namespace) -> None:
 
 
 def _query(args: Namespace) -> None:
-    """answer a question about a data folder"""
+    """answer a question about a lake or a data folder"""
     result = named_queries()[args.name](_session(), args.data)
     if args.output:
         result.write.parquet(args.output)
@@ -178,7 +178,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("folder", help="where the job keeps its checkpoint and tables")
     options = add(_query)
     options.add_argument("name", choices=named_queries(), metavar="name", help="see 'queries'")
-    options.add_argument("data", help="the data folder")
+    options.add_argument("data", help="the lake's root or the data folder")
     options.add_argument("--output", help="write the result as Parquet to this new folder")
     add(_queries)
     return parser

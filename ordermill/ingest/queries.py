@@ -1,4 +1,4 @@
-"""Queries over the uploads in a data folder's ``staged_files`` table."""
+"""Queries over a folder's uploads: CSV files in ``staging`` or a ``staged_files`` table."""
 
 from __future__ import annotations
 
@@ -8,19 +8,18 @@ from pyspark.sql import functions as F
 from ordermill.datasets import ORDER_ITEMS, PRODUCTS
 from ordermill.ingest import diagnostics, files, records, summary
 from ordermill.ingest.headers import REJECTED, judge, verdicts
-from ordermill.sources.staging import StagingTable, whole_files
-from ordermill.sources.tables import read_staged_files
+from ordermill.sources.staging import open_staging
 from ordermill.storage.scratch import materialize, scratch_folder
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files that wait in staging, with their size and arrival time."""
-    return files.inventory(StagingTable(read_staged_files(spark, data_dir)).listing())
+    return files.inventory(open_staging(spark, data_dir).listing())
 
 
 def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that were sent again under another path and would count twice."""
-    return files.duplicate_uploads(read_staged_files(spark, data_dir))
+    return files.duplicate_uploads(open_staging(spark, data_dir).contents())
 
 
 def csv_header_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +78,7 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workflow_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the workflow would have ended for each upload batch."""
-    listing = StagingTable(read_staged_files(spark, data_dir)).listing()
+    listing = open_staging(spark, data_dir).listing()
     return summary.run_outcomes(listing, _judged(spark, data_dir))
 
 
@@ -94,4 +93,4 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judge(whole_files(read_staged_files(spark, data_dir)))
+    return judge(open_staging(spark, data_dir).read_all())

@@ -1,4 +1,4 @@
-"""Exact counts of the baskets that items share, with no work quadratic in a large basket.
+"""Exact counts of the baskets that items share, without listing the pairs of a large basket.
 
 ``members`` is always a stored frame of distinct (``basket``, ``item``) rows.
 """

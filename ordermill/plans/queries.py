@@ -24,8 +24,8 @@ from ordermill.plans.lake import Corrections, Lake
 from ordermill.plans.transformation import transform
 from ordermill.plans.validation import validate
 from ordermill.plans.workflow import run_workflow
-from ordermill.sources.staging import StagingTable
-from ordermill.sources.tables import read_shop, read_staged_files
+from ordermill.sources.staging import open_staging
+from ordermill.sources.tables import read_shop
 from ordermill.storage.scratch import scratch_folder
 
 STALE_SINCE = date(2025, 1, 1)
@@ -35,14 +35,14 @@ BACKFILL_RANGE = (date(2024, 12, 25), date(2025, 3, 31))
 def staging_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the staged files; return each one's status, new place and number of records."""
     lake = Lake(scratch_folder(spark))
-    validate(lake, _staging(spark, data_dir))
+    validate(lake, open_staging(spark, data_dir))
     return lake.raw.ledger.read().select("path", "dataset", "status", "target", "record_count")
 
 
 def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the staged files; return the run's events as read back from its JSON Lines log."""
     lake = Lake(scratch_folder(spark))
-    validate(lake, _staging(spark, data_dir))
+    validate(lake, open_staging(spark, data_dir))
     return lake.audit.read(VALIDATION).select(
         "event", "dataset", "file", "reference", "level", "target", "invalid_count"
     )
@@ -65,13 +65,13 @@ def item_basis_transform_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_files_to_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole workflow over the staged files; return both stored KPI tables."""
     lake = Lake(scratch_folder(spark))
-    run_workflow(lake, _staging(spark, data_dir))
+    run_workflow(lake, open_staging(spark, data_dir))
     return lake.stored_kpis()
 
 
 def workflow_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a run between its KPI writes, run again, and locate every file."""
-    root, staging = scratch_folder(spark), _staging(spark, data_dir)
+    root, staging = scratch_folder(spark), open_staging(spark, data_dir)
     with suppress(_Stopped):
         run_workflow(_LakeWithoutOrderTable(root), staging)
 
@@ -107,10 +107,6 @@ def kpi_backfill(
     return table.read().withColumn("backfilled", F.to_date("order_date").between(*date_range))
 
 
-def _staging(spark: SparkSession, data_dir: str) -> StagingTable:
-    return StagingTable(read_staged_files(spark, data_dir))
-
-
 class _Stopped(Exception):
     pass
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.datasets import INTEGER, TEXT, TIME, schema_of
@@ -23,7 +23,7 @@ from ordermill.functions.paths import STAGING, dataset_of, is_listed, relative_p
 from ordermill.functions.times import epoch_micros, from_epoch_micros
 from ordermill.operators.frames import computed_once, empty_frame
 from ordermill.sources.large_files import cut_into_pieces
-from ordermill.sources.tables import STAGED_FILES
+from ordermill.sources.tables import STAGED_FILES, read_staged_files
 from ordermill.storage.folder import Folder
 from ordermill.storage.scratch import Scratch
 
@@ -40,6 +40,20 @@ class Staging(Protocol):
     def read(self, files: DataFrame, scratch: Scratch) -> DataFrame:
         """The pieces of ``files``, some rows of the listing. A file that fails to load has none."""
 
+    def read_all(self) -> DataFrame:
+        """The pieces of all listed files."""
+
+    def contents(self) -> DataFrame:
+        """``path``, ``uploaded_at`` and the whole ``content`` of at least the non-empty files."""
+
+
+def open_staging(spark: SparkSession, data_dir: str) -> Staging:
+    """A folder's uploads: its ``staging`` folder if it has one, else its ``staged_files`` table."""
+    root = Folder(spark, data_dir)
+    if (root / STAGING).exists():
+        return StagingFolder(root)
+    return StagingTable(read_staged_files(spark, data_dir))
+
 
 def whole_files(files: DataFrame) -> DataFrame:
     """One piece per listed row of ``path``, ``uploaded_at`` and ``content``."""
@@ -72,6 +86,12 @@ class StagingTable:
     def read(self, files: DataFrame, scratch: Scratch) -> DataFrame:
         return whole_files(self.files.join(files, FILE_KEY, "left_semi"))
 
+    def read_all(self) -> DataFrame:
+        return whole_files(self.files)
+
+    def contents(self) -> DataFrame:
+        return self.files
+
 
 @dataclass(frozen=True)
 class StagingFolder:
@@ -127,6 +147,13 @@ class StagingFolder:
         lines = lines.join(files, FILE_KEY, "left_semi")
         return pieces.unionByName(cut_into_pieces(lines, self.lines_per_piece, scratch))
 
+    def read_all(self) -> DataFrame:
+        scratch = Scratch(self.root.spark)
+        return self.read(scratch.keep(self.listing().where(is_listed(F.col("path")))), scratch)
+
+    def contents(self) -> DataFrame:
+        return self._scan("binaryFile").select(*FILE_KEY, F.col("content").cast("string"))
+
     def _scan(self, file_format: str, wanted: Column | None = None, **options) -> DataFrame:
         rows = self.root.spark.read.load(
             (self.root / STAGING).path, file_format, recursiveFileLookup=True, **options

@@ -1,4 +1,7 @@
-"""The Parquet tables of a data folder, each stored as ``<folder>/<table>.parquet``."""
+"""The tables of a data folder, each stored as ``<folder>/<table>.parquet``.
+
+A lake's root serves as a data folder too: its archive gives the rows and its logs the log lines.
+"""
 
 from __future__ import annotations
 
@@ -16,6 +19,10 @@ from ordermill.datasets import (
     Shop,
     schema_of,
 )
+from ordermill.functions.paths import ARCHIVE
+from ordermill.history.zones import Archive
+from ordermill.sources.logs import read_log_folder
+from ordermill.storage.folder import Folder
 
 STAGED_FILES = schema_of(path=TEXT, uploaded_at=TIME, content=TEXT)
 RUN_LOGS = schema_of(log_path=TEXT, line_no=INTEGER, line_text=TEXT)
@@ -45,6 +52,9 @@ def read_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs of earlier runs, one line per row."""
+    root = Folder(spark, data_dir)
+    if (root / "logs").exists():
+        return read_log_folder(root)
     return _read(spark, data_dir, "run_logs", RUN_LOGS)
 
 
@@ -54,6 +64,9 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, schema: StructT
 
 
 def _read_accepted(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+    archive = Folder(spark, data_dir) / ARCHIVE
+    if archive.exists():
+        return Archive(archive).rows()[dataset].select(dataset.accepted_schema.fieldNames())
     return _read(spark, data_dir, dataset.table, dataset.accepted_schema)
 
 

@@ -7,13 +7,8 @@ from pyspark.sql import functions as F
 
 from ordermill.logs.parsing import run_time
 from ordermill.plans.lake import Corrections, Lake
-from ordermill.sources.tables import (
-    read_items,
-    read_orders,
-    read_products,
-    read_run_logs,
-    read_staged_files,
-)
+from ordermill.sources.staging import open_staging
+from ordermill.sources.tables import read_items, read_orders, read_products, read_run_logs
 from ordermill.storage.scratch import scratch_folder
 from ordermill.streaming.orders import ItemsWithOrders, OrderStatuses, OrphanAlerts
 from ordermill.streaming.replay import replay
@@ -24,7 +19,7 @@ from ordermill.streaming.uploads import RejectionRates, ReplayFilter, UploadWork
 def upload_triggered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both KPI tables, refreshed as the staged files arrive and correct each other."""
     job = UploadWorkflow(Lake(scratch_folder(spark), corrections=Corrections.LATER_UPLOAD))
-    replay(job, read_staged_files(spark, data_dir))
+    replay(job, open_staging(spark, data_dir).contents())
     return job.result()
 
 

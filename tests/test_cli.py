@@ -37,6 +37,9 @@ def test_from_watched_folder_to_exported_file(ordermill, tmp_path):
     }
     assert days == {"2025-03-01": ("70.00", "0.3333"), "2025-03-02": ("48.00", "0.3333")}
 
+    assert "|Acme |1         |98.00  |" in ordermill("query", "top_brands", tmp_path)
+    assert ordermill("query", "run_log_file_trace", tmp_path).count("|archived|") == 3
+
 
 def test_query_writes_its_result(spark, ordermill, data_dir, tmp_path):
     ordermill("query", "top_brands", data_dir, "--output", tmp_path / "out")
