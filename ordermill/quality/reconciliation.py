@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.datasets import ITEM_ORDER, ITEM_PRODUCT, Shop
@@ -17,7 +17,7 @@ from ordermill.kpis.sales import (
     sales,
     times,
 )
-from ordermill.operators.frames import fan_out, named, row_of
+from ordermill.operators.frames import fan_out, named
 
 
 def revenue_bridge(shop: Shop) -> DataFrame:
@@ -42,32 +42,25 @@ def revenue_bridge(shop: Shop) -> DataFrame:
 
 def basis_reconciliation(shop: Shop) -> DataFrame:
     """Daily revenue, returns and customers on the order basis and the item basis, side by side."""
-    booking = {"kpi_date": order_date(), "returned": returned(), "user_id": F.col("user_id")}
-    sides = {
-        basis.value: [column.alias(f"{basis}_{name}") for name, column in booking.items()]
-        for basis in Basis
-    }
-    both_bookings = fan_out(
-        row_of(basis=basis.value, **{name: F.col(f"{basis}_{name}") for name in booking})
-        for basis in Basis
+    fact = sales(shop, order=[_booking(Basis.ORDER)], item=[_booking(Basis.ITEM)])
+    days = (
+        fact.select("revenue", "joined_rows", fan_out(F.col(basis.value) for basis in Basis))
+        .groupBy(F.col("order_date").alias("kpi_date"), "basis", "user_id")
+        .agg(revenue().alias("revenue"), returned_rows().alias("returns"))
+        .groupBy("kpi_date")
+        .pivot("basis", [basis.value for basis in Basis])
+        .agg(*named(revenue=revenue(), returns=F.sum("returns"), customers=F.count("user_id")))
+        .fillna(0)
     )
-    per_customer = (
-        sales(shop, **sides)
-        .select("revenue", "joined_rows", both_bookings)
-        .groupBy("kpi_date", "basis", "user_id")
-        .agg(*named(revenue=revenue(), returns=returned_rows()))
-    )
-    measures = {
-        "revenue": lambda on_basis: total_or_zero(F.when(on_basis, F.col("revenue"))),
-        "returns": lambda on_basis: F.sum(F.when(on_basis, F.col("returns")).otherwise(0)),
-        "customers": lambda on_basis: F.count(F.when(on_basis, F.col("user_id"))),
-    }
-    days = per_customer.groupBy("kpi_date").agg(
-        *(
-            measure(F.col("basis") == basis.value).alias(f"{basis}_{name}")
-            for name, measure in measures.items()
-            for basis in Basis
-        )
-    )
-    by_order, by_item = (F.struct(*(f"{basis}_{name}" for name in measures)) for basis in Basis)
-    return days.withColumn("differs", by_order != by_item)
+    columns, differs = [], F.lit(False)
+    for measure in ("revenue", "returns", "customers"):
+        by_order, by_item = F.col(f"order_{measure}"), F.col(f"item_{measure}")
+        columns += [by_order, by_item]
+        differs |= by_order != by_item
+    return days.select("kpi_date", *columns, differs.alias("differs"))
+
+
+def _booking(basis: Basis) -> Column:
+    """How one side books a sale. Both travel with it, so that one join serves both bases."""
+    label = F.lit(basis.value).alias("basis")
+    return F.struct(label, order_date(), returned(), "user_id").alias(basis.value)

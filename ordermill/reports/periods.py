@@ -18,17 +18,17 @@ from ordermill.kpis.sales import order_date, order_totals, returned, returned_ro
 from ordermill.operators.frames import fan_out, named, row_of
 
 GRAINS = ("week", "month", "quarter")
-_NAMES = ("department", "category")
+_GROUPS = ("department", "category")
 # Coarsest first, so that the shuffle for the first level's window serves the others as well.
-_LEVELS = {"total": (), "department": _NAMES[:1], "category": _NAMES}
+_LEVELS = {"total": (), "department": _GROUPS[:1], "category": _GROUPS}
 _SUMS = ("revenue", "joined_rows", "returned_rows")
 
 
 def rollup(shop: Shop) -> DataFrame:
     """KPIs per week (from Monday), month and quarter: by category, by department and in total."""
     day = F.col("order_date")
-    sightings = _sightings(shop, _NAMES).withColumns(
-        {f"last_in_{level}": _last_seen(names) for level, names in _LEVELS.items()}
+    sightings = _sightings(shop, _GROUPS).withColumns(
+        {f"last_in_{level}": _last_seen(groups) for level, groups in _LEVELS.items()}
     )
 
     def first_sightings(grain: str, level: str) -> Column:
@@ -40,16 +40,17 @@ def rollup(shop: Shop) -> DataFrame:
             grain=grain,
             period_start=F.trunc(day, grain),
             level=level,
-            **{name: F.col(name) if name in _LEVELS[level] else None for name in _NAMES},
+            **{name: F.col(name) if name in _LEVELS[level] else None for name in _GROUPS},
             newcomers=F.col(f"{grain}_{level}"),
         )
 
     cells = [(grain, level) for grain in GRAINS for level in _LEVELS]
     return (
-        sightings.groupBy(day, *_NAMES, "is_order")
+        sightings.groupBy(day, *_GROUPS, "is_order")
         .agg(*_sums(), *(first_sightings(*cell) for cell in cells))
+        # Only these few daily rows are copied into every grain and level.
         .select("is_order", *_SUMS, fan_out(report_row(*cell) for cell in cells))
-        .groupBy("grain", "period_start", "level", *_NAMES)
+        .groupBy("grain", "period_start", "level", *_GROUPS)
         .agg(*_kpis())
     )
 
@@ -57,6 +58,7 @@ def rollup(shop: Shop) -> DataFrame:
 def rolling(shop: Shop, window_days: Sequence[int] = (7, 28)) -> DataFrame:
     """KPIs over the calendar days up to and including each date that has sales."""
     day, window, offset = F.col("order_date"), F.col("window_days"), F.col("offset")
+    # A first sighting, like one after a long absence, is new to every window.
     days_unseen = F.least(F.datediff(day, _last_seen(())), F.lit(max(window_days)))
     is_new = F.col("days_unseen") + offset >= window
     return (
@@ -64,6 +66,7 @@ def rolling(shop: Shop, window_days: Sequence[int] = (7, 28)) -> DataFrame:
         .withColumn("days_unseen", days_unseen)
         .groupBy(day, "is_order", "days_unseen")
         .agg(*_sums(), F.count("*").alias("sightings"))
+        # Each daily row belongs to the windows that end 0, 1, 2, ... days after it.
         .withColumn("window_days", F.explode(F.lit(list(window_days))))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), window - 1)))
         .withColumn("newcomers", F.when(is_new, F.col("sightings")))
@@ -74,9 +77,9 @@ def rolling(shop: Shop, window_days: Sequence[int] = (7, 28)) -> DataFrame:
     )
 
 
-def _sightings(shop: Shop, names: Sequence[str]) -> DataFrame:
-    """One row per order or customer, date and product ``names``. Only orders carry the sums."""
-    orders = order_totals(shop, order=[order_date(), returned(), "user_id"], product=names)
+def _sightings(shop: Shop, groups: Sequence[str]) -> DataFrame:
+    """One row per order or customer, date and product ``groups``. Only orders carry the sums."""
+    orders = order_totals(shop, order=[order_date(), returned(), "user_id"], product=groups)
     amount, rows = F.col("revenue"), F.col("joined_rows")
     members = fan_out(
         [
@@ -85,20 +88,20 @@ def _sightings(shop: Shop, names: Sequence[str]) -> DataFrame:
         ]
     )
     return (
-        orders.select("order_date", "returned", *names, members)
+        orders.select("order_date", "returned", *groups, members)
         .dropna(subset=["order_date", "member"])
-        .groupBy("is_order", "member", "order_date", *names)
+        .groupBy("is_order", "member", "order_date", *groups)
         .agg(
-            *named(
-                revenue=revenue(), joined_rows=F.sum("joined_rows"), returned_rows=returned_rows()
-            )
+            revenue().alias("revenue"),
+            F.sum("joined_rows").alias("joined_rows"),
+            returned_rows().alias("returned_rows"),
         )
     )
 
 
-def _last_seen(names: Sequence[str]) -> Column:
+def _last_seen(groups: Sequence[str]) -> Column:
     """The date of the member's previous sighting. Even the busiest has one per day and category."""
-    same_member = Window.partitionBy("is_order", "member", *names).orderBy("order_date")
+    same_member = Window.partitionBy("is_order", "member", *groups).orderBy("order_date")
     return F.lag("order_date").over(same_member)
 
 

@@ -168,6 +168,7 @@ class OrderStatuses(MergingJob):
             orders.dropna(subset=["order_id", "status"])
             .groupBy("order_id")
             .agg(sightings.alias("sightings"))
+            # Keep each upload's last, and so greatest, status; then those that begin a new status.
             .withColumn("uploads", _unlike_neighbour(F.col("sightings"), "uploaded_at", +1))
             .withColumn("changes", _unlike_neighbour(F.col("uploads"), "status", -1))
             .select(

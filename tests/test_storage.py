@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -85,3 +86,9 @@ def test_scratch_lives_in_the_shared_folder_and_removes_only_itself(spark):
         assert file.is_relative_to(shared_folder(spark).absolute_path)
     assert not file.exists()
     assert other.count() == 1
+
+
+def test_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
