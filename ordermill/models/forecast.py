@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from ordermill.functions.money import TOTAL
 from ordermill.storage.scratch import materialize
 
+# A day counts for at most this many usual days, so that one peak cannot tilt the trend.
+_PEAK_FACTOR = 3
+
 
 def forecast_revenue(
     daily: DataFrame, start: date, days: int = 28, history_days: int = 182
@@ -62,11 +65,14 @@ def _shop_curve(calendar: DataFrame) -> DataFrame:
     line = F.regr_intercept(past, day).over(every_day) + slope * day
     # A short or erratic history must not send the line through the floor or the roof.
     trend = F.least(F.greatest(F.coalesce(line, level), level / 2), level * 2)
-    weekday = F.try_divide(F.median(past).over(same_weekday), F.median(past).over(every_day))
+    usual = F.median(past).over(every_day)
+    weekday = F.try_divide(F.median(past).over(same_weekday), usual)
+    ceiling = usual * _PEAK_FACTOR
     return (
         calendar.groupBy(day)
         .agg(F.sum(F.when(day < 0, F.col("revenue"))).cast("double").alias("past"))
         .withColumn("opened", F.min(F.when(past != 0, day)).over(every_day))
         .where(day >= F.col("opened"))
+        .withColumn("past", F.when((usual > 0) & (past > ceiling), ceiling).otherwise(past))
         .select(day, (trend * F.coalesce(weekday, F.lit(1.0))).alias("shop_revenue"))
     )

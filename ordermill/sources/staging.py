@@ -23,7 +23,7 @@ from ordermill.functions.paths import STAGING, dataset_of, is_listed, relative_p
 from ordermill.functions.times import epoch_micros, from_epoch_micros
 from ordermill.operators.frames import computed_once, empty_frame
 from ordermill.sources.large_files import cut_into_pieces
-from ordermill.sources.tables import STAGED_FILES, read_staged_files
+from ordermill.sources.tables import STAGED_FILES, read_staged_files, stands_in_for
 from ordermill.storage.folder import Folder
 from ordermill.storage.scratch import Scratch
 
@@ -48,9 +48,9 @@ class Staging(Protocol):
 
 
 def open_staging(spark: SparkSession, data_dir: str) -> Staging:
-    """A folder's uploads: its ``staging`` folder if it has one, else its ``staged_files`` table."""
+    """A folder's uploads: its ``staged_files`` table if it has one, else its ``staging`` files."""
     root = Folder(spark, data_dir)
-    if (root / STAGING).exists():
+    if stands_in_for(root, STAGING, "staged_files"):
         return StagingFolder(root)
     return StagingTable(read_staged_files(spark, data_dir))
 

@@ -53,7 +53,7 @@ def read_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs of earlier runs, one line per row."""
     root = Folder(spark, data_dir)
-    if (root / "logs").exists():
+    if stands_in_for(root, "logs", "run_logs"):
         return read_log_folder(root)
     return _read(spark, data_dir, "run_logs", RUN_LOGS)
 
@@ -63,10 +63,15 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, schema: StructT
     return spark.readStream.schema(schema).parquet(f"{data_dir}/{table}.parquet")
 
 
+def stands_in_for(root: Folder, lake_folder: str, table: str) -> bool:
+    """Whether ``root`` lacks a table but has the lake folder with the same content."""
+    return not (root / f"{table}.parquet").exists() and (root / lake_folder).exists()
+
+
 def _read_accepted(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    archive = Folder(spark, data_dir) / ARCHIVE
-    if archive.exists():
-        return Archive(archive).rows()[dataset].select(dataset.accepted_schema.fieldNames())
+    root = Folder(spark, data_dir)
+    if stands_in_for(root, ARCHIVE, dataset.table):
+        return Archive(root / ARCHIVE).rows()[dataset].select(dataset.accepted_schema.fieldNames())
     return _read(spark, data_dir, dataset.table, dataset.accepted_schema)
 
 

@@ -75,6 +75,12 @@ def test_forecast_learns_the_weekly_rhythm_and_ignores_the_future(spark):
     assert [row[4] for row in blind] == pytest.approx([row[4] for row in forecast])
 
 
+def test_one_enormous_day_does_not_tilt_the_forecast(spark):
+    past = [("Toys", START + timedelta(n), 10**6 if n == -3 else 100) for n in range(-140, 0)]
+    forecast = rows(forecast_revenue(frame(spark, DAILY, past), START), "forecast_revenue")
+    assert [value for (value,) in forecast] == pytest.approx([100] * 28, rel=0.1)
+
+
 def test_categories_of_newer_products_are_mostly_right(spark, data_dir):
     labelled = table(queries.missing_category_model(spark, data_dir)).dropna(subset="category")
     assert len(labelled) >= 100
