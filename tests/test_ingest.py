@@ -149,3 +149,11 @@ def test_large_files_read_in_pieces_like_small_ones(spark, folder, tmp_path):
     assert in_pieces == whole
     assert [row[-1] for row in whole[1]] == written
     assert [row[4] for row in whole[0]] == ["rejected", "error", "validated"]
+
+
+def test_stray_quote_does_not_glue_a_large_file_into_one_piece(folder, tmp_path):
+    lines = [HEADER, '0,12" ruler', *(f"{n},plain" for n in range(1, 1000))]
+    put_files(tmp_path, {"staging/products/a.csv": "\n".join(lines)})
+    pieces = StagingFolder(folder, whole_file_bytes=100, lines_per_piece=10).read_all()
+    assert pieces.count() > 5
+    assert rows(typed_rows(judge(pieces), PRODUCTS), "id") == [(n,) for n in range(1000)]

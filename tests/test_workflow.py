@@ -85,6 +85,12 @@ def test_run_without_uploads_ends_cleanly(lake, tmp_path):
     assert lake.stored_kpis().isEmpty()
 
 
+def test_run_with_only_broken_uploads_stores_no_kpis(lake, tmp_path):
+    put_files(tmp_path, BROKEN_FILES)
+    assert run_workflow(lake) is Outcome.NO_VALID_FILES
+    assert not (tmp_path / "tables").exists()
+
+
 def test_files_stay_pending_until_every_dataset_has_rows(lake, tmp_path):
     products = "staging/products/a.csv"
     put_files(tmp_path, golden.FILES | {products: golden.PRODUCT_HEADER})
