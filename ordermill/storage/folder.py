@@ -32,6 +32,11 @@ class Folder:
         """The path from the file system's root, without scheme and host."""
         return self.file_system.makeQualified(self.hadoop_path).toUri().getPath()
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and host, which means the same on every machine."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
@@ -60,10 +65,13 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Set the content of a small file."""
         stream = self.file_system.create((self / name).hadoop_path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

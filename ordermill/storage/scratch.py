@@ -45,10 +45,12 @@ class Scratch:
         self._folder.file_system.cancelDeleteOnExit(self._folder.hadoop_path)
         self._folder.file_system.delete(self._folder.hadoop_path, True)
 
-    def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+    def keep(
+        self, rows: DataFrame, *partition_by: str, compression: str | None = None
+    ) -> DataFrame:
         """Compute ``rows`` once and read them back, with their lineage cut and their size known."""
         path = (self._folder / uuid.uuid4().hex).path
-        rows.write.partitionBy(*partition_by).parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path, compression=compression)
         return self._folder.spark.read.schema(rows.schema).parquet(path)
 
 
