@@ -23,14 +23,10 @@ _MAX_LOG_ODDS = 30.0
 
 @dataclass(frozen=True)
 class Marginals:
-    """Per word: the chance that it is toxic, and that it and the word before it both are.
-
-    ``log_partition`` is per text. The all-clean tagging scores 0, so it has chance exp(-that).
-    """
+    """Per word: the chance that it is toxic, and that it and the word before it both are."""
 
     toxic: np.ndarray
     toxic_pair: np.ndarray
-    log_partition: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -92,7 +88,6 @@ def forward_backward(words: Words, emissions: np.ndarray, transition: float) ->
     return Marginals(
         toxic=odds / (1 + odds),
         toxic_pair=_has_predecessor(words) * both / (1 + before + backward + both),
-        log_partition=words.sum_per_text(np.log1p(forward)),
     )
 
 

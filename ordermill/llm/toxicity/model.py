@@ -17,6 +17,7 @@ from ordermill.storage.scratch import Scratch
 
 SPANS = "array<struct<start:int,end:int>>"
 THRESHOLD = 0.5
+_FAINT = 0.05
 # What the weights of the document score shrink towards: intercept, then the order of _evidence.
 _PRIOR = np.array([-4.0, 2.0, 2.0, 2.0])
 
@@ -112,12 +113,14 @@ def _train_tagger(examples: pa.Table) -> Tagger:
 
 
 def _evidence(words: Words, marginals: Marginals) -> np.ndarray:
-    """Per text: 1, the chance of any toxic word, and their expected number and density as logs."""
-    expected = words.sum_per_text(marginals.toxic)
-    per_hundred = 100 * expected / (words.counts + 20)
-    any_toxic = -np.expm1(-marginals.log_partition)
-    ones = np.ones(len(expected))
-    return np.column_stack([ones, any_toxic, np.log1p(expected), np.log1p(per_hundred)])
+    """Per text: 1, whether a toxic word is expected, whether several are, and their density.
+
+    Faint marginals are left out, or they would add up to a verdict in any long enough text.
+    """
+    expected = words.sum_per_text(marginals.toxic * (marginals.toxic >= _FAINT))
+    some, several = (1 - np.exp(-expected / scale) for scale in (1, 4))
+    density = np.log1p(100 * expected / (words.counts + 20))
+    return np.column_stack([np.ones(len(expected)), some, several, density])
 
 
 def _calibrate(measured: pa.Table, penalty: float = 0.5, steps: int = 500) -> np.ndarray:
