@@ -34,7 +34,7 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         fields, name = {}, None
         while (line := stream.readline().decode(errors="replace")).strip("\r\n"):
             if line[0] in " \t" and name:
-                fields[name] += " " + line.strip()
+                fields[name] = f"{fields[name]} {line.strip()}".strip()
             else:
                 name, _, value = line.partition(":")
                 fields[name := name.lower()] = value.strip(" \t\r\n")
