@@ -195,7 +195,8 @@ def _verify(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     shifts = range(rule.window - min(map(len, rule.masks)) + 1)
     windows = [agreeing_in(((1 << rule.window) - 1) << shift) for shift in shifts]
     whole_short_item = (F.bit_count(in_item) < rule.window) & (equal == in_item)
-    agreeing = F.when(whole_short_item, equal).otherwise(reduce(lambda a, b: a.bitwiseOR(b), windows))
+    in_any_window = reduce(lambda some, more: some.bitwiseOR(more), windows)
+    agreeing = F.when(whole_short_item, equal).otherwise(in_any_window)
 
     def of_agreeing(name: str) -> Column:
         return F.filter(name, lambda _, place: F.bit_get("agreeing", place) == 1)

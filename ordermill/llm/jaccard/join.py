@@ -56,7 +56,7 @@ class JaccardJoin:
         return self._classes.select("doc_id", F.col("size").alias("n_shingles"), "representative")
 
     def links(self) -> DataFrame:
-        """Every link between representatives: ``left_id`` < ``right_id``, ``overlap``, ``jaccard``."""
+        """All links of representatives: ``left_id`` < ``right_id``, ``overlap``, ``jaccard``."""
         work = partial(_all_links, threshold=self._threshold)
         schema = "left_id long, right_id long, overlap long, jaccard double"
         return self._compare(self._families, F.lit(True), work, schema)

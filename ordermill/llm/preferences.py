@@ -54,7 +54,7 @@ def format_preferences(
     The result has ``pair_id``, ``part``, ``prompt``, ``prompt_turns``, and for each side its text
     and a mask, such as ``chosen`` and ``chosen_mask``. A mask lists the half-open ranges of code
     points that hold a trained role's text and end marker. ``trainable`` says whether both of the
-    pair's completions have any; it is false for equal sides, and where one only continues the other.
+    pair's completions have any; it is false if the sides are equal or one continues the other.
 
     A pair is one row, with ``part`` 0, while its turn numbers are below ``turns_per_row``. A longer
     one continues in further parts, which concatenate in order, so no task gathers it whole.
@@ -111,8 +111,9 @@ def _outline(messages: DataFrame, template: ChatTemplate) -> DataFrame:
 
 def _pieces(message: Column, template: ChatTemplate) -> tuple[Column, Column]:
     """The heading of a turn, and its text with the end marker."""
-    marker, broken = template.marker_start, _ZERO_WIDTH_SPACE.join(template.marker_start)
-    role, text = (F.replace(message[name], F.lit(marker), F.lit(broken)) for name in ("role", "text"))
+    marker = F.lit(template.marker_start)
+    broken = F.lit(_ZERO_WIDTH_SPACE.join(template.marker_start))
+    role, text = (F.replace(message[name], marker, broken) for name in ("role", "text"))
     heading = F.concat(F.lit(template.before_role), role, F.lit(template.after_role))
     return heading, F.concat(text, F.lit(template.end))
 

@@ -111,7 +111,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents written as Huffman-coded ids, and each one's place and checksum as read back."""
+    """All documents written as Huffman-coded ids; each one's place and checksum as read back."""
 
     def checksums(batch: pa.RecordBatch) -> list:
         packed = batch["ids"].to_pylist()

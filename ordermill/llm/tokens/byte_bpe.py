@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.batches import blobs_of, map_slices, text_or_empty, texts_of, unpack
+from ordermill.llm.batches import blobs_of, lists_of, map_slices, text_or_empty, texts_of, unpack
 from ordermill.llm.tokens.packed import ID, IdCache
 from ordermill.llm.tokens.prefix_table import PrefixEncoder, safe_cuts
 from ordermill.llm.words import split_runs

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.joins import broadcast_if_small, unused_name
-from ordermill.operators.frames import computed_once
+from ordermill.operators.frames import computed_once, named
 from ordermill.storage.scratch import materialize
 
 BLOCK, ALLOW = "block", "allow"
@@ -116,9 +116,8 @@ def _as_of_join(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     """
     first, last = F.min("valid_from"), F.max("valid_from")
     length = F.floor((last - first) / F.count("*")) + 1
-    calendars = materialize(
-        intervals.groupBy("rule").agg(first.alias("first"), last.alias("last"), length.alias("length"))
-    )
+    calendar = named(first=first, last=last, length=length)
+    calendars = materialize(intervals.groupBy("rule").agg(*calendar))
 
     def period(time: str) -> Column:
         return F.expr(f"(least({time}, last) - first) div length")

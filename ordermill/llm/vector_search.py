@@ -73,7 +73,8 @@ class ApproximationFile:
         self._max_k, self._shard_bytes = max_k, shard_bytes
         self._scratch = Scratch(vectors.sparkSession)
         # Ties go to smaller ids, so later copies of a vector can never be in a result.
-        firsts = top_per_group(_usable(vectors, "vec_id"), ["vector"], ["vec_id"], max_k + 1, "copy")
+        usable = _usable(vectors, "vec_id")
+        firsts = top_per_group(usable, ["vector"], ["vec_id"], max_k + 1, "copy")
         self._exact = self._scratch.keep(firsts.drop("copy"))
         self._grid = _Grid.around(self._exact, cells)
         self._cells = self._scratch.keep(self._grid.approximate(self._exact))

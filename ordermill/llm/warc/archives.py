@@ -103,7 +103,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """All ``records``, with the payload columns of each revisit filled in from its original.
 
     The original is the response that ``refers_to_record`` names or, failing that, the first with
-    the same digest. ``refers_to`` is its ``page_id``. A revisit without an original keeps its nulls.
+    the same digest. ``refers_to`` is its ``page_id``. A revisit without one keeps its nulls.
     """
     records = materialize(records)
     responses = records.where(F.col("record_type") == RESPONSE)
@@ -213,7 +213,8 @@ def _read_file(uri: str) -> Iterator[tuple]:
             page_id = int(fields["x-page-id"]) if "x-page-id" in fields else None
             names = ("warc-target-uri", "warc-date", "warc-refers-to")
             described = [fields.get(name) for name in names]
-            yield fields.get("warc-record-id"), kind, page_id, *described, digest, size, head, payload
+            record_id = fields.get("warc-record-id")
+            yield record_id, kind, page_id, *described, digest, size, head, payload
 
 
 def _base32(digest: bytes) -> str:

@@ -17,7 +17,8 @@ from ordermill.llm.tokens.prefix_table import SPLIT_PATTERN, PrefixEncoder
 from tests.llm.support import documents
 from tests.support import frame, rows
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　'.!é漢😀\0", "  ", "'s", "'l", "l", "the", "ing", "aa", "12"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000'.!é漢😀\0"]
+FRAGMENTS += ["  ", "'s", "'l", "l", "the", "ing", "aa", "12"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 EXAMPLES = settings(max_examples=400, deadline=None, database=None, derandomize=True)
 
@@ -26,7 +27,9 @@ EXAMPLES = settings(max_examples=400, deadline=None, database=None, derandomize=
 def encoders(name=queries.RANK_FILE):
     content = Path(queries.tokenizer_file(name)).read_bytes()
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines())}
-    library = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return PrefixEncoder(content), library.encode_ordinary
 
 
@@ -61,7 +64,7 @@ def test_a_patched_table_equals_a_fresh_one(head, old, new, tail):
 
 
 def test_odd_rows_encode_and_decode_exactly(spark, bpe):
-    texts = [None, "", "<|endoftext|>", "a 　b  \xa0 c \n d", "a" * 50_000, "so é " * 400_000]
+    texts = [None, "", "<|endoftext|>", "a \u3000b  \xa0 c \n d", "a" * 50_000, "so é " * 400_000]
     texts += [" ".join(FRAGMENTS), "  ".join(FRAGMENTS)]
     table = [(None, "no id"), *enumerate(texts), (9, "twice"), (9, "twice")]
     encoded = bpe.encode(documents(spark, table))

@@ -32,10 +32,10 @@ def test_each_stage_removes_or_rewrites_its_own_cases(spark, tmp_path):
     texts |= {n: f"snarfle {texts[n]} snarfle" for n in toxic}
     texts |= {200: texts[1], 201: f"{texts[2]} more", 3: f"{texts[3]} {item}", 202: None, 203: ""}
     texts[4] += f" {address}"
-    table = [(n, text, None, None, text and len(text), "x") for n, text in texts.items() if n != 203]
+    table = [(n, text, None, None, len(text or ""), "x") for n, text in texts.items()]
     folder = write_tables(
         tmp_path,
-        documents=[*table, table[5], (203, "", "en", "web", 0, None)],
+        documents=[*table, table[5]],
         labels=[(n, int(n in toxic)) for n in range(10, 135)],
         benchmark=[(0, item)],
     )

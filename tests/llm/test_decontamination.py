@@ -32,10 +32,13 @@ def test_seeds_find_exactly_what_comparing_all_windows_finds(spark, rule):
     chance = random.Random(0)
 
     def texts(count, shortest):
-        return [(n, " ".join(chance.choices("ab", k=chance.randint(shortest, 19)))) for n in range(count)]
+        words = (chance.choices("ab", k=chance.randint(shortest, 19)) for _ in range(count))
+        return list(enumerate(map(" ".join, words)))
 
     table, items = texts(120, 3), texts(12, rule.window)
-    expected = {(n, m) for n, text in table for m, item in items if overlaps_somewhere(text, item, rule)}
+    expected = {
+        (n, m) for n, text in table for m, item in items if overlaps_somewhere(text, item, rule)
+    }
     found = find_overlaps(documents(spark, table), benchmark(spark, items), rule)
     assert set(rows(found, "doc_id", "item_id")) == expected and 30 < len(expected) < 600
 

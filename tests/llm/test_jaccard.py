@@ -27,7 +27,8 @@ def brute_force(table, width=5, percent=75):
         if overlap and 100 * overlap >= percent * (small + large - overlap):
             low, high = sorted([component[one], component[other]])
             component = {n: low if c == high else c for n, c in component.items()}
-            links += [(one, other, overlap)] * ((firsts[sets[one]], firsts[sets[other]]) == (one, other))
+            if (firsts[sets[one]], firsts[sets[other]]) == (one, other):
+                links.append((one, other, overlap))
     return sorted((n, len(sets[n]), component[n]) for n in sets), links
 
 
@@ -41,14 +42,17 @@ def edited_families(seed):
             words = list(base)
             for _ in range(chance.randrange(6)):
                 place = chance.randrange(len(words))
-                words[place : place + chance.randrange(3)] = chance.choices("xyz", k=chance.randrange(2))
+                inserted = chance.choices("xyz", k=chance.randrange(2))
+                words[place : place + chance.randrange(3)] = inserted
             texts.append(" ".join(words))
             base = words if family == 1 else base
     texts += [" ".join(chance.choices("ab", k=chance.randrange(30))) for _ in range(60)]
     return list(zip(chance.sample(range(-500, 500), len(texts)), texts))
 
 
-@pytest.mark.parametrize("width, percent, fragments, broadcast", [(5, 75, 4, 1 << 20), (2, 90, 1, -1)])
+@pytest.mark.parametrize(
+    "width, percent, fragments, broadcast", [(5, 75, 4, 1 << 20), (2, 90, 1, -1)]
+)
 def test_links_and_groups_equal_comparing_all_pairs(
     spark, monkeypatch, width, percent, fragments, broadcast
 ):
@@ -63,8 +67,9 @@ def test_links_and_groups_equal_comparing_all_pairs(
 
 def test_odd_rows(spark):
     long_text = " ".join(made_up_words(300_000, seed=1))
-    table = [(1, None), (2, ""), (3, " \t"), (4, "Two  Words"), (5, "two\vwords"), (6, "two words x")]
-    table += [(7, "É a"), (8, "é a"), (9, "é\xa0a"), (10, long_text), (2**62, f"{long_text} end")]
+    table = [(1, None), (2, ""), (3, " \t"), (4, "Two  Words"), (5, "two\vwords")]
+    table += [(6, "two words x"), (7, "É a"), (8, "é a"), (9, "é\xa0a")]
+    table += [(10, long_text), (2**62, f"{long_text} end")]
     repeats = [table[0], table[3], (None, "two words"), (20, "one id"), (20, "two texts")]
     join = JaccardJoin(documents(spark, table + repeats))
     assert rows(join.groups()) == sorted([*brute_force(table)[0], (20, 1, 20)])

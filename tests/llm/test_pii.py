@@ -52,11 +52,12 @@ def test_a_mention_is_found_and_its_surrogate_has_its_format(text, kind, written
     assert (mention.kind, text[mention.start : mention.end]) == (kind, written)
     new = written_like(written, kind, surrogate(KEY, kind, mention.value, 0))
     assert new != written and (shape(new) == shape(written) or kind == "family_name")
-    assert surrogate(b"another key", kind, mention.value, 5) != surrogate(KEY, kind, mention.value, 5)
+    assert len({surrogate(key, kind, mention.value, 5) for key in (KEY, b"another key")}) == 2
 
 
 def test_ordinary_text_has_no_mentions():
-    text = "CC BY-NC 4.0, version 1.2.3.4.5, on 2024-03-05 at 12:30:45, 999.1.1.1, The General Public"
+    text = "CC BY-NC 4.0, version 1.2.3.4.5, on 2024-03-05 at 12:30:45, 999.1.1.1"
+    text += ", The General Public"
     assert mentions(f"{text}, pi 3.1415926535897932, token = none, @home, 1700000000000 ms") == []
 
 
@@ -66,8 +67,8 @@ def test_checksums_stay_valid():
 
 
 def test_names_keep_gender_script_and_coreference(spark):
-    texts = ["Maria Okafor met John Okafor. Later Ms. Okafor left, said MARIA.", "Анна Иванова, Иван Иванов"]
-    latin, cyrillic = replaced(spark, texts)
+    text = "Maria Okafor met John Okafor. Later Ms. Okafor left, said MARIA."
+    latin, cyrillic = replaced(spark, [text, "Анна Иванова, Иван Иванов"])
     maria, okafor, john, *again = latin
     assert again == [okafor, okafor, maria.upper()] and "Okafor" not in latin
     assert [names.GENDER_OF[name.lower()] for name in (maria, john)] == ["female", "male"]

@@ -74,9 +74,9 @@ def test_the_most_specific_rule_in_force_decides(spark):
 
 def test_a_busy_rule_agrees_with_replaying_the_list(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    chance = random.Random(0)
+    chance, actions = random.Random(0), ["block", "allow", "remove"]
     table = [
-        ("hot.example", chance.choice(["block", "allow", "remove"]), at, chance.choice([None, at + 9]))
+        ("hot.example", chance.choice(actions), at, chance.choice([None, at + 9]))
         for at in sorted(chance.sample(range(-500, 3000), 300))
     ]
     captures = [("http://hot.example/", chance.randrange(-600, 3200)) for _ in range(600)]

@@ -74,7 +74,8 @@ def test_revisits_of_other_writers_resolve_by_digest(spark, folder):
         return f"WARC/1.0\r\n{fields}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
     content = record("warcinfo", 0, b"", b"x") + record("revisit", 1, b"hi", b"")
-    content += record("response", 2, b"hi", b"HTTP/1.0 200 OK\n\nhi") + record("revisit", 3, b"?", b"")
+    content += record("response", 2, b"hi", b"HTTP/1.0 200 OK\n\nhi")
+    content += record("revisit", 3, b"?", b"")
     Path(folder.path, "other.warc").write_bytes(content)
     assert rows(resolve_revisits(read_records(folder)), "record_id", "payload") == [
         ("<urn:1>", b"hi"),
