@@ -74,8 +74,9 @@ def test_corpora_with_at_most_one_distinct_id(spark, folder, table):
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_tokenize_agrees_with_the_library_on_odd_texts(spark, name):
-    texts = [None, "", " \n", "It's I'LL a.'s b,, J\u030c e\u0301 \u0301x İ ΟΔΟΣ x\x1cy a\xa0b 12ab!?"]
-    texts += ["a<|endoftext|>b <|ENDOFTEXT|> 漢字😀 x</w> \0", "Long text, again. " * 20_000]
+    texts = [None, "", " \n", "It's I'LL a.'s b,, J\u030c e\u0301 \u0301x İ ΟΔΟΣ"]
+    texts += ["x\x1cy a\xa0b 12ab!?", "a<|endoftext|>b <|ENDOFTEXT|> 漢字😀 x</w> \0"]
+    texts += ["Long text, again. " * 20_000]
     table = [(None, "no id"), *enumerate(texts), (9, "twice"), (9, "twice")]
     library = Tokenizer.from_file(queries.tokenizer_file(name))
     assert rows(tokenize(documents(spark, table), queries.tokenizer_file(name), end_id=1)) == [
