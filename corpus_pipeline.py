@@ -7,6 +7,8 @@ Null and empty texts are kept, texts of any length are treated whole, and no row
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from ordermill.llm.jaccard.join import JaccardJoin
 from ordermill.llm.pii.replacement import replace_personal_data
 from ordermill.llm.tokens.byte_bpe import ByteBpe
 from ordermill.llm.toxicity.model import drop_toxic
+from ordermill.session import build_session
 from ordermill.storage.scratch import materialize
 
 
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
