@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import TOTAL
@@ -12,36 +12,44 @@ from ordermill.storage.scratch import materialize
 
 # A day counts for at most this many usual days, so that one peak cannot tilt the trend.
 _PEAK_FACTOR = 3
+# In squared days. It keeps the slope of a one-day history at zero.
+_LEAST_VARIANCE = 0.1
 
 
 def forecast_revenue(
-    daily: DataFrame, start: date, days: int = 28, history_days: int = 182
+    daily: DataFrame, start: date, days: int = 28, half_life_days: float = 120
 ) -> DataFrame:
     """Forecast ``days`` from ``start`` for every category that sold anything before it.
 
     ``daily`` has ``category``, ``order_date`` and ``daily_revenue``. The whole shop gives the trend
     and the weekly rhythm, which small categories show too faintly. A category's forecast is its
     median share of that curve, so sale days, outages and mistyped prices do not carry forward.
+    Every day before ``start`` counts, with a weight that halves every ``half_life_days``.
 
     ``baseline_revenue`` repeats the last week before ``start`` and ``actual_revenue`` is what
     happened. Both are for comparison; nothing from ``start`` on enters the forecast.
     """
     day, revenue = F.col("day"), F.col("revenue")
     daily = materialize(daily.withColumn("day", F.datediff("order_date", F.lit(start))))
+    (first_day,) = daily.agg(F.least(F.min(day), F.lit(-7))).first()
+    weight = F.pow(2.0, day / half_life_days)
     calendar = (
         daily.where(day < 0)
         .select("category")
         .distinct()
-        .withColumn("day", F.explode(F.sequence(F.lit(-history_days), F.lit(days - 1))))
+        .withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(days - 1))))
         .join(daily, ["category", "day"], "left")
         .select("category", day, F.coalesce("daily_revenue", F.lit(0)).cast(TOTAL).alias("revenue"))
     )
     share = F.when(day < 0, F.try_divide(revenue.cast("double"), F.col("shop_revenue")))
-    forecast = F.median(share).over(Window.partitionBy("category")) * F.col("shop_revenue")
+    category, counted = Window.partitionBy("category"), F.sum(F.when(share.isNotNull(), weight))
+    past_half = 2 * counted.over(category.orderBy(share)) >= counted.over(category)
+    forecast = F.min(F.when(F.col("past_half"), share)).over(category) * F.col("shop_revenue")
     same_weekday = Window.partitionBy("category", F.pmod(day, 7))
     last_week = F.max(F.when(day.between(-7, -1), revenue)).over(same_weekday)
     return (
-        calendar.join(_shop_curve(calendar), "day", "left")
+        calendar.join(_shop_curve(calendar, weight), "day", "left")
+        .withColumn("past_half", past_half)
         .select(
             "category",
             F.date_add(F.lit(start), day).alias("forecast_date"),
@@ -53,16 +61,22 @@ def forecast_revenue(
     )
 
 
-def _shop_curve(calendar: DataFrame) -> DataFrame:
+def _shop_curve(calendar: DataFrame, weight: Column) -> DataFrame:
     """The shop's expected revenue per ``day`` since it opened: a line times a weekday factor.
 
     The windows run over one row per day.
     """
     day, past = F.col("day"), F.col("past")
     every_day, same_weekday = Window.partitionBy(), Window.partitionBy(F.pmod(day, 7))
-    level = F.avg(past).over(every_day)
-    slope = F.regr_slope(past, day).over(every_day)
-    line = F.regr_intercept(past, day).over(every_day) + slope * day
+
+    def mean(value: Column) -> Column:
+        known = F.when(past.isNotNull(), weight)
+        return F.try_divide(F.sum(known * value).over(every_day), F.sum(known).over(every_day))
+
+    time = day.cast("double")
+    level, centre = mean(past), mean(time)
+    spread = F.greatest(mean(time * time) - centre * centre, F.lit(_LEAST_VARIANCE))
+    line = level + (mean(time * past) - centre * level) / spread * (time - centre)
     # A short or erratic history must not send the line through the floor or the roof.
     trend = F.least(F.greatest(F.coalesce(line, level), level / 2), level * 2)
     usual = F.median(past).over(every_day)

@@ -75,6 +75,15 @@ def test_forecast_learns_the_weekly_rhythm_and_ignores_the_future(spark):
     assert [row[4] for row in blind] == pytest.approx([row[4] for row in forecast])
 
 
+def test_the_oldest_days_count_in_the_forecast(spark):
+    def forecast(early):
+        days = range(-400, 0)
+        past = [("Toys", START + timedelta(n), 300 + n if n > -200 else early) for n in days]
+        return rows(forecast_revenue(frame(spark, DAILY, past), START, days=1), "forecast_revenue")
+
+    assert forecast(10) < forecast(300)
+
+
 def test_one_enormous_day_does_not_tilt_the_forecast(spark):
     past = [("Toys", START + timedelta(n), 10**6 if n == -3 else 100) for n in range(-140, 0)]
     forecast = rows(forecast_revenue(frame(spark, DAILY, past), START), "forecast_revenue")
