@@ -28,8 +28,11 @@ def parse_events(lines: DataFrame) -> DataFrame:
     """One event per non-empty line, with its run's stage and time and its typed fields.
 
     A field that is absent or has another JSON type is null. A line that is not one complete JSON
-    object has the kind ``malformed`` and no fields. This works on streams too.
+    object has the kind ``malformed`` and no fields. Of a repeated key, the last value counts. This
+    works on streams too.
     """
+    # Spark's variant parser takes this choice from the session and has no option for it.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = lines.where(F.col("line_text") != "").select(
         "log_path",
         "line_no",
