@@ -5,17 +5,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordermill.operators.frames import fan_out, row_of, union_all
 from ordermill.operators.keys import lookup_table
 from ordermill.operators.ranking import top_per_group
 from ordermill.storage.scratch import Scratch
+from ordermill.storage.shipping import ship_package
 
 # Baskets up to this size have their pairs listed. It affects cost only, never a result.
 SMALL_BASKET = 256
-_LANES = 16
+_MIN_LANES = 4
+_ROWS_PER_LANE = 100_000
 
 
 def item_counts(members: DataFrame) -> DataFrame:
@@ -64,13 +70,13 @@ def _frequent_pairs(
     pairs = _list_pairs(members.join(large, "basket", "left_anti"))
     if not large.isEmpty():
         pairs, in_large = scratch.keep(pairs), scratch.keep(members.join(large, "basket"))
-        unlisted = _candidates_in_large(in_large, min_baskets, partners)
-        candidates = pairs.select("items").union(unlisted).distinct()
-        pairs = (
-            pairs.unionByName(_count_baskets(candidates, 2, in_large))
+        listed = (
+            pairs.unionByName(_count_baskets(pairs.select("items"), 2, in_large))
             .groupBy("items")
             .agg(F.sum("baskets").alias("baskets"))
         )
+        both = listed.union(_pairs_in_large(in_large, min_baskets, partners, scratch))
+        pairs = both.groupBy("items").agg(F.max("baskets").alias("baskets"))
     return pairs.where(F.col("baskets") >= min_baskets)
 
 
@@ -87,30 +93,65 @@ def _list_pairs(in_small: DataFrame) -> DataFrame:
     )
 
 
-def _candidates_in_large(in_large: DataFrame, min_baskets: int, partners: int | None) -> DataFrame:
-    """The pairs that might be frequent through large baskets alone. Two exact rules keep them few.
+def _pairs_in_large(
+    in_large: DataFrame, min_baskets: int, partners: int | None, scratch: Scratch
+) -> DataFrame:
+    """The pairs that are frequent through large baskets alone, or each item's best of them.
 
-    Two items that share n baskets also share one that is not among the n - 1 largest of either,
-    so those never need to be searched. And items that are in exactly the same large baskets tie as
-    partners, so only the lowest ids of such a class can make anyone's list of best ``partners``.
+    Items are dealt into lanes, and one task counts for two lanes. Only frequent pairs leave it, and
+    no more than ``partners`` for an item. Items that are in exactly the same large baskets tie as
+    partners, so only the lowest ids of such a class can make anyone's list of the best.
     """
-    by_size = [F.desc("size"), "basket"]
-    largest = top_per_group(in_large, ["item"], by_size, min_baskets - 1, "rank")
-    searched = offered = in_large.join(largest, ["item", "basket"], "left_anti")
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)))
+    classes = in_large.groupBy("item").agg(digest.alias("class"), F.count("*").alias("baskets"))
+    classes = scratch.keep(classes.where(F.col("baskets") >= min_baskets))
+    searched = offered = scratch.keep(in_large.join(classes, "item", "left_semi"))
     if partners is not None:
-        digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)))
-        classes = in_large.groupBy("item").agg(digest.alias("class"))
         lowest = top_per_group(classes, ["class"], ["item"], partners + 1, "rank")
         offered = searched.join(lowest, "item", "left_semi")
-    searched = searched.withColumn("lane", F.pmod(F.hash("item"), _LANES))
-    offered = offered.select(
-        "basket", F.col("item").alias("partner"), F.explode(F.lit([*range(_LANES)])).alias("lane")
-    )
-    return (
-        searched.join(offered, ["basket", "lane"])
-        .where(F.col("item") != F.col("partner"))
-        .select(F.sort_array(F.array("item", "partner")).alias("items"))
+    lane = F.pmod(F.hash("item"), max(_MIN_LANES, searched.count() // _ROWS_PER_LANE))
+
+    def tiled(side: DataFrame, own_lane: str, other: DataFrame, other_lane: str) -> GroupedData:
+        met = other.select("basket", lane.alias(other_lane)).distinct()
+        rows = side.select("basket", "item", lane.alias(own_lane)).join(met, "basket")
+        # Both sides stem from one frame, and a cogroup needs their columns to be distinct.
+        return rows.toDF(*rows.columns).groupBy("lane", "partner_lane")
+
+    ship_package(in_large.sparkSession)
+    counted = (
+        tiled(searched, "lane", offered, "partner_lane")
+        .cogroup(tiled(offered, "partner_lane", searched, "lane"))
+        .applyInArrow(
+            lambda items, others: _count_tile(items, others, min_baskets, partners),
+            "item long, partner long, baskets long",
+        )
     )
+    return counted.select(F.sort_array(F.array("item", "partner")).alias("items"), "baskets")
+
+
+def _count_tile(
+    searched: pa.Table, offered: pa.Table, min_baskets: int, partners: int | None
+) -> pa.Table:
+    """Items that share n baskets share one outside the n - 1 largest, so those are only probed."""
+    contents = dict(_sorted_groups(offered, "basket", "item"))
+    found = [np.zeros((3, 0), np.int64)]
+    for item, baskets in _sorted_groups(searched, "item", "basket"):
+        by_size = sorted((contents[basket] for basket in baskets), key=len)
+        if (walked := len(by_size) - min_baskets + 1) < 1:
+            continue
+        others, counts = np.unique(np.concatenate(by_size[:walked]), return_counts=True)
+        for content in by_size[walked:]:
+            counts += content[np.searchsorted(content, others) % len(content)] == others
+        wanted = (counts >= min_baskets) & (others > item if partners is None else others != item)
+        best = np.flatnonzero(wanted)[np.argsort(-counts[wanted], kind="stable")[:partners]]
+        found.append(np.stack([np.full(len(best), item), others[best], counts[best]]))
+    return pa.table(list(np.hstack(found)), names=["item", "partner", "baskets"])
+
+
+def _sorted_groups(rows: pa.Table, key: str, value: str) -> Iterator[tuple[int, np.ndarray]]:
+    rows = rows.sort_by([(key, "ascending"), (value, "ascending")])
+    keys, starts = np.unique(rows[key].to_numpy(), return_index=True)
+    return zip(keys.tolist(), np.split(rows[value].to_numpy(), starts[1:]))
 
 
 def _extend(sets: DataFrame, pairs: DataFrame, size: int) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 from pyspark.sql import SparkSession
@@ -14,18 +15,23 @@ from ordermill.storage.scratch import scratch_folder
 _PACKAGE = Path(__file__).parent.parent
 _ARCHIVE = f"{_PACKAGE.name}-sources.zip"
 _supplied = WeakSet()
+_lock = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send the sources once per application, unless they already come from ``--py-files``."""
     context = spark.sparkContext
-    if context in _supplied or not _PACKAGE.is_dir():
-        return
+    with _lock:
+        if context not in _supplied and _PACKAGE.is_dir():
+            folder = scratch_folder(spark)
+            folder.write_bytes(_ARCHIVE, _zipped_sources())
+            context.addPyFile((folder / _ARCHIVE).uri)
+            _supplied.add(context)
+
+
+def _zipped_sources() -> bytes:
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    folder = scratch_folder(spark)
-    folder.write_bytes(_ARCHIVE, packed.getvalue())
-    context.addPyFile((folder / _ARCHIVE).uri)
-    _supplied.add(context)
+    return packed.getvalue()

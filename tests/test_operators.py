@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from itertools import accumulate, combinations, pairwise, permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,17 @@ def test_twin_huge_baskets_are_not_paired_out(spark, scratch):
     assert rows(best) == [(0, 99_999), (1, 99_999), (2, 2)]
 
 
+def test_many_overlapping_large_baskets_equal_a_matrix_product(spark, scratch):
+    holds = np.random.default_rng(0).integers(0, 2, (30, 1000))
+    shared = holds.T @ holds * (1 - np.eye(1000, dtype=int))
+    members = members_of(spark, [np.flatnonzero(basket).tolist() for basket in holds])
+    assert rows(top_partners(members, 5, 2, scratch), "item", "rank", "partner", "baskets") == [
+        (item, rank, partner, shared[item, partner])
+        for item in range(1000)
+        for rank, partner in enumerate(np.argsort(-shared[item], kind="stable")[:5], start=1)
+    ]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark, scratch):
     chain = random.Random(1).sample(range(-150, 150), 300)
     star = [(1000, leaf) for leaf in range(1001, 1500)]
