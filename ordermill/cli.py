@@ -19,6 +19,7 @@ from ordermill.kpis.sales import Basis
 from ordermill.kpis.store import KPI_LAYOUTS
 from ordermill.plans.backfill import backfill
 from ordermill.plans.lake import Corrections, Lake
+from ordermill.plans.restore import restore
 from ordermill.plans.transformation import transform
 from ordermill.plans.validation import validate
 from ordermill.plans.workflow import run_workflow
@@ -105,6 +106,13 @@ def _export(args: Namespace) -> None:
     print(lake.export.write(tables, args.formats).path)
 
 
+def _restore(args: Namespace) -> None:
+    """write the kept uploads, byte for byte, to a new staging folder under TARGET"""
+    lake = _lake(args)
+    zones = restore(lake, Folder(lake.spark, args.target)).groupBy("zone").count()
+    print(json.dumps(dict(zones.collect()), sort_keys=True))
+
+
 def _status(args: Namespace) -> None:
     """count the uploaded files by the zone they have reached"""
     lake = _lake(args)
@@ -171,6 +179,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("first", type=date.fromisoformat, help="first order date, as yyyy-mm-dd")
     options.add_argument("last", type=date.fromisoformat, help="last order date, inclusive")
     add(_export, lake).add_argument("--formats", nargs="+", choices=FORMATS, default=FORMATS)
+    add(_restore, lake).add_argument("target", metavar="TARGET", help="the root to restore into")
     add(_status, lake)
     options = add(_stream, trigger)
     options.add_argument("job", choices=_STREAM_JOBS)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.datasets import ITEM_PRODUCT
 from ordermill.functions.money import total
-from ordermill.functions.times import month_start
+from ordermill.functions.times import epoch_micros, month_start
+from ordermill.storage.scratch import materialize
 
 TRACKED = ("category", "brand", "cost", "retail_price")
 
@@ -41,17 +43,30 @@ def product_versions(products: DataFrame, tracked: Sequence[str] = TRACKED) -> D
 def category_margins(items: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly revenue and margin by the category and cost that applied when an item was sold.
 
-    An item sold before its product was first uploaded takes the first version.
+    An item sold before its product was first uploaded takes the first version. A product's history
+    is cut into as many equal periods as it has versions, and the join is on product and period. So
+    an item meets two versions on average, however many its product has.
     """
     sold = F.col("created_at")
-    versions = product_versions(products, ["category", "cost"])
+    versions = ITEM_PRODUCT.aligned(product_versions(products, ["category", "cost"]))
+    start, own = epoch_micros(F.col("valid_from")), Window.partitionBy("product_id")
+    calendar = {"first": F.min(start), "last": F.max(start), "periods": F.count("*")}
+    versions = materialize(versions.withColumns({n: c.over(own) for n, c in calendar.items()}))
+    calendars = versions.where(F.col("version_no") == 1).select("product_id", *calendar)
+
+    def period(time: Column) -> Column:
+        first, last = F.col("first"), F.col("last")
+        share = (F.greatest(F.least(epoch_micros(time), last), first) - first) / (last - first + 1)
+        return F.floor(share * F.col("periods"))
+
+    spanned = F.explode(F.sequence(period(F.col("valid_from")), period(F.col("valid_to"))))
     started = (F.col("version_no") == 1) | (F.col("valid_from") <= sold)
     not_ended = F.col("valid_to").isNull() | (sold < F.col("valid_to"))
-    # Rebalancing keeps the window's shuffle from serving the join, which could not then be split.
-    versions = versions.withColumnRenamed("id", "product_id").hint("rebalance")
     return (
         items.where(sold.isNotNull())
-        .join(versions, "product_id")
+        .join(calendars, "product_id")
+        .withColumn("period", period(sold))
+        .join(versions.withColumn("period", spanned), ["product_id", "period"])
         .where(started & not_ended)
         .groupBy(month_start(sold).alias("sale_month"), "category")
         .agg(

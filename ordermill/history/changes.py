@@ -2,34 +2,49 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.datasets import ITEM_PRODUCT, Shop
+from ordermill.datasets import ITEM_ORDER, ITEM_PRODUCT, ORDER_ITEMS, ORDERS, Shop
 from ordermill.functions.money import TOTAL, ratio, total_or_zero
-from ordermill.kpis.sales import Basis, order_date, sales
+from ordermill.history.current import History
+from ordermill.history.zones import Archive
+from ordermill.kpis.sales import Basis, order_date, parent_copies, times
 from ordermill.operators.frames import union_all
-from ordermill.operators.keys import lookup_table, rows_with_ids
+from ordermill.operators.keys import latest_rows, lookup_table
+from ordermill.session import run_together
+from ordermill.storage.scratch import Scratch, materialize
 
 
-def touched_dates(new: Shop, history: Shop, basis: Basis) -> DataFrame:
-    """The dates, null included, whose KPIs may change when ``new`` is added to ``history``.
+def touched_dates(
+    new: Shop, archive: Archive, basis: Basis, version: str, scratch: Scratch
+) -> DataFrame:
+    """The dates, null included, whose KPIs may change when ``new`` is added to the archive.
 
     Replaced rows are followed too, so a corrected row touches its old date as well as its new one.
     """
     order_ids = new.orders.select("order_id")
-    affected_items = [
-        new.order_items,
-        rows_with_ids(history.order_items, new.order_items.select("id")),
-        rows_with_ids(history.order_items, new.parents(ITEM_PRODUCT).select("product_id")),
-    ]
+    products = scratch.keep(_changed_products(new.products, archive.rows().products, version))
+    wanted = [new.order_items.select("id"), products]
     if basis is Basis.ITEM:
-        dated = union_all([*affected_items, rows_with_ids(history.order_items, order_ids)])
-    else:
-        order_ids = order_ids.union(union_all(affected_items).select("order_id"))
-        orders = history.orders.unionByName(new.orders)
-        dated = orders.join(lookup_table(order_ids, ["order_id"]), "order_id", "left_semi")
-    return dated.select(order_date()).distinct()
+        wanted.append(order_ids)
+    look_ups = (partial(archive.rows_with, ORDER_ITEMS, ids) for ids in wanted)
+    dated = union_all([new.order_items, *run_together(order_ids.sparkSession, look_ups)])
+    if basis is Basis.ORDER:
+        order_ids = scratch.keep(order_ids.union(dated.select("order_id")).distinct())
+        dated = History(archive, new).rows_with(ORDERS, order_ids)
+    return scratch.keep(dated.select("order_date").distinct())
+
+
+def _changed_products(new: DataFrame, archived: DataFrame, version: str) -> DataFrame:
+    """The ids whose categories or number of rows change. Nothing else of a product is in a KPI."""
+    before = latest_rows(archived.join(lookup_table(new, ["id"]), "id", "left_semi"), "id", version)
+    after = latest_rows(before.unionByName(new), "id", version)
+    signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+    balances = signed.groupBy("id", "category").agg(F.sum("sign").alias("balance"))
+    return balances.where(F.col("balance") != 0).select(F.col("id").alias("product_id"))
 
 
 def touched_dates_by_batch(shop: Shop) -> DataFrame:
@@ -78,23 +93,30 @@ def restatements(shop: Shop) -> DataFrame:
     ``share_of_final`` shows how early a date's figure can be trusted.
     """
     uploaded = F.col("uploaded_at")
-    fact = sales(
-        shop,
-        order=[order_date(), uploaded.alias("order_at")],
-        product=[uploaded.alias("product_at")],
-        item=[uploaded.alias("item_at")],
+    orders = parent_copies(shop, ITEM_ORDER, [order_date(), uploaded.alias("order_at")])
+    ordered = materialize(
+        shop.order_items.join(orders.dropna(subset="order_date"), "order_id").select(
+            "order_date",
+            "order_id",
+            "product_id",
+            F.greatest(uploaded, "order_at").alias("known_at"),
+            times(F.col("sale_price"), F.col("orders_copies")).alias("revenue"),
+        )
+    )
+    products = shop.parents(ITEM_PRODUCT)
+    first_uploads = lookup_table(products, ["product_id"], F.min(uploaded).alias("first"))
+    new_orders = (
+        ordered.join(first_uploads, "product_id")
+        .groupBy("order_date", "order_id")
+        .agg(F.min(F.greatest("known_at", "first")).alias("known_at"))
     )
-    known_at = F.greatest("order_at", "product_at", "item_at").alias("known_at")
-    # Every window below runs over sums, at most one per upload time.
-    first_known = F.min("known_at").over(Window.partitionBy("order_date", "order_id"))
     steps = (
-        fact.dropna(subset="order_date")
-        .groupBy("order_date", "order_id", known_at)
-        .agg(total_or_zero("revenue").alias("revenue"))
-        .withColumn("is_new", F.col("known_at") == first_known)
+        _added_revenue(ordered, products)
+        .unionByName(new_orders, allowMissingColumns=True)
         .groupBy("order_date", "known_at")
-        .agg(total_or_zero("revenue").alias("added_revenue"), F.count_if("is_new").alias("orders"))
+        .agg(total_or_zero("revenue").alias("added_revenue"), F.count("order_id").alias("orders"))
     )
+    # Every window here runs over sums, at most one per upload time.
     whole_date = Window.partitionBy("order_date")
     so_far = whole_date.orderBy("known_at")
     revenue_so_far = F.sum("added_revenue").over(so_far).cast(TOTAL)
@@ -106,3 +128,26 @@ def restatements(shop: Shop) -> DataFrame:
         F.sum("orders").over(so_far).alias("orders_so_far"),
         ratio(revenue_so_far, F.sum("added_revenue").over(whole_date)).alias("share_of_final"),
     )
+
+
+def _added_revenue(ordered: DataFrame, products: DataFrame) -> DataFrame:
+    """Per date, product and upload time, the revenue of the joined rows that became known.
+
+    New sales count once for each product row known by then, and new product rows once for each
+    earlier sale. Both are running totals, so no item is multiplied by its product's uploads.
+    """
+    key = ["order_date", "product_id"]
+    sold = ordered.groupBy(*key, "known_at").agg(total_or_zero("revenue").alias("revenue"))
+    uploads = products.groupBy("product_id", F.col("uploaded_at").alias("known_at")).count()
+    steps = (
+        sold.select(key)
+        .distinct()
+        .join(uploads, "product_id")
+        .join(sold, [*key, "known_at"], "full")
+    )
+    so_far = Window.partitionBy(key).orderBy("known_at")
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    by_sales = times(F.col("revenue"), F.sum("count").over(so_far))
+    by_uploads = times(F.sum("revenue").over(earlier).cast(TOTAL), F.col("count"))
+    added = steps.withColumn("added", F.array_compact(F.array(by_sales, by_uploads)))
+    return added.select("order_date", "known_at", F.explode("added").alias("revenue"))

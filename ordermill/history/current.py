@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.datasets import LINEAGE, ORDER_ITEMS, ORDERS, TIME, Dataset, Shop
+from ordermill.history.zones import Archive
 from ordermill.kpis.sales import Basis
-from ordermill.operators.keys import latest_rows, lookup_table, rows_in, within_range
+from ordermill.operators.frames import union_all
+from ordermill.operators.keys import latest_rows, lookup_table, rows_in, within_ranges
 from ordermill.storage.folder import Folder
 from ordermill.storage.scratch import Scratch
 from ordermill.storage.table import Partitioning, Table
@@ -18,23 +23,54 @@ def current_shop(history: Shop, version: str = "uploaded_at") -> Shop:
     return Shop.build(lambda dataset: latest_rows(history[dataset], dataset.id_column, version))
 
 
-def current_on_dates(history: Shop, dates: DataFrame, basis: Basis, version: str) -> Shop:
-    """As much of ``current_shop`` as the KPIs of ``dates`` need, from a zone's rows.
+@dataclass(frozen=True)
+class History:
+    """All versions of all rows: an ``archive``, and ``recent`` rows shaped as if stored."""
+
+    archive: Archive | None = None
+    recent: Shop | None = None
+
+    def products(self) -> DataFrame:
+        return self._both(lambda archive: archive.rows().products, lambda shop: shop.products)
+
+    def rows_on(self, dataset: Dataset, dates: DataFrame) -> DataFrame:
+        return self._both(
+            lambda archive: archive.rows_on(dataset, dates),
+            lambda shop: rows_in(shop[dataset], dates),
+        )
+
+    def rows_with(self, dataset: Dataset, ids: DataFrame) -> DataFrame:
+        wanted = lookup_table(ids, ids.columns)
+        return self._both(
+            lambda archive: archive.rows_with(dataset, ids),
+            lambda shop: shop[dataset].join(wanted, ids.columns, "left_semi"),
+        )
+
+    def _both(self, archived: Callable, recent: Callable) -> DataFrame:
+        parts = [(archived, self.archive), (recent, self.recent)]
+        return union_all(rows_of(part) for rows_of, part in parts if part is not None)
+
+
+def current_on_dates(
+    history: History, dates: DataFrame, basis: Basis, version: str, scratch: Scratch
+) -> Shop:
+    """As much of ``current_shop`` as the KPIs of ``dates`` need.
 
-    The dates bound the order ids, and those bound the item ids. Every scan gets such bounds, so
-    when only recent dates are asked for, the older files of the history are skipped.
+    The dates give the orders and those give the items, so nothing else is versioned or joined.
     """
-    day = F.col("order_date")
     dated = ORDERS if basis is Basis.ORDER else ORDER_ITEMS
-    on_dates = rows_in(history[dated].where(day.isNull() | within_range(dates)), dates)
-    same_orders = within_range(on_dates.select("order_id"))
-    orders, items = history.orders.where(same_orders), history.order_items.where(same_orders)
-    wanted_orders, wanted_items = (on_dates, items) if dated is ORDERS else (orders, on_dates)
-    item_rivals = history.order_items.where(within_range(wanted_items.select("id")))
+    on_dates = scratch.keep(history.rows_on(dated, dates))
+    orders = history.rows_with(ORDERS, on_dates.select("order_id"))
+    if dated is ORDERS:
+        wanted_orders = on_dates
+        items = scratch.keep(history.rows_with(ORDER_ITEMS, on_dates.select("order_id")))
+    else:
+        wanted_orders, items = orders, on_dates
+    item_rivals = history.rows_with(ORDER_ITEMS, items.select("id"))
     return Shop(
-        products=latest_rows(history.products, "id", version),
+        products=latest_rows(history.products(), "id", version),
         orders=latest_rows(wanted_orders, "order_id", version, rivals=orders),
-        order_items=latest_rows(wanted_items, "id", version, rivals=item_rivals),
+        order_items=latest_rows(items, "id", version, rivals=item_rivals),
     )
 
 
@@ -42,13 +78,13 @@ class CurrentRows:
     """A stored table of one dataset's rows in force, each with its id's ``first_uploaded_at``.
 
     Loads must consist of whole files. They may come in any order and more than once. The table is
-    partitioned by upload month: corrections follow within weeks, so old months are left alone.
+    partitioned by upload month and id, so a correction rewrites a small part of one month.
     """
 
     def __init__(self, folder: Folder, dataset: Dataset):
         self._id = dataset.id_column
         schema = dataset.accepted_schema.add("first_uploaded_at", TIME)
-        self._table = Table(folder, schema, Partitioning.monthly("uploaded_at"))
+        self._table = Table(folder, schema, Partitioning.monthly_by_id("uploaded_at", self._id))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -59,7 +95,7 @@ class CurrentRows:
             unseen = load.join(lookup_table(stored, LINEAGE.names), LINEAGE.names, "left_anti")
             new = scratch.keep(unseen.withColumn("first_uploaded_at", F.col("uploaded_at")))
             ids = new.select(self._id).dropna().distinct()
-            in_range = within_range(new.select(self._id))
+            in_range = within_ranges(new.select(self._id))
             contenders = new.unionByName(rows_in(stored.where(in_range), ids))
             self._table.replace(ids, self._winners(contenders), within=in_range)
 

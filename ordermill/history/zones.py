@@ -1,4 +1,4 @@
-"""Stored rows of the three datasets, with a ledger of the files that brought them."""
+"""Stored files and rows of the three datasets, with a ledger of the files."""
 
 from __future__ import annotations
 
@@ -9,37 +9,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
-from ordermill.datasets import DATASETS, INTEGER, TEXT, TIME, Dataset, Shop, schema_of
+from ordermill.datasets import (
+    DATASETS,
+    INTEGER,
+    ORDER_ITEMS,
+    ORDERS,
+    TEXT,
+    TIME,
+    Dataset,
+    Shop,
+    schema_of,
+)
 from ordermill.functions.paths import ARCHIVE, RAW, change_zone
-from ordermill.functions.times import epoch_micros, from_epoch_micros
+from ordermill.functions.times import epoch_micros, from_epoch_micros, month_start
 from ordermill.kpis.sales import order_date
 from ordermill.operators.frames import union_all
+from ordermill.operators.keys import lookup_table, rows_in, within_ranges
 from ordermill.session import run_together
+from ordermill.sources.pieces import PIECES
 from ordermill.storage.folder import Folder
 from ordermill.storage.scratch import Scratch
-from ordermill.storage.table import Table
+from ordermill.storage.table import Partitioning, Table
 
 # The same path uploaded again is another file.
 ACCEPTED_FILE_KEY = ["dataset", "source_file", "uploaded_at"]
 
 _RUN_NO = StructField("run_no", IntegerType())
+_JUDGED_IN = StructField("judged_in", IntegerType())
 # Spark skips Parquet files by the range of a date column, but not by that of a zone-less time.
 _ORDER_DATE = StructField("order_date", DateType())
+_LOOKED_UP_BY = {ORDERS.name: ["order_id"], ORDER_ITEMS.name: ["id", "order_id", "product_id"]}
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Accepted files that are not archived yet, each with its ``row_count``, and their rows."""
+    """Accepted files that are not archived yet, each with its ``row_count``, and their rows.
+
+    Files that came through the raw zone also have their ``pieces`` and the run they were
+    ``judged_in``.
+    """
 
     files: DataFrame
     rows: Shop
+    pieces: DataFrame | None = None
+
+
+def verbatim_files(zone: Folder) -> Table:
+    """A zone's uploads, byte for byte, as pieces that know the run they were ``judged_in``."""
+    by_dataset = Partitioning("dataset", F.col("dataset"), gather=False)
+    return Table(zone / "files", StructType([*PIECES, _JUDGED_IN]), by_dataset)
 
 
 class Zone:
-    """One table per dataset and a ledger, all growing by numbered runs.
+    """Verbatim files, one table of rows per dataset and a ledger, all growing by numbered runs.
 
-    A run stores its rows first and its files last, and its rows count only once the ledger has
-    the run. A run that stops in between is done again without any row being stored twice.
+    A run writes the ledger last, and what it stored counts only once the ledger has the run. A run
+    that stops in between is done again without anything being stored twice.
     """
 
     def __init__(self, folder: Folder, ledger_columns: StructType):
@@ -50,6 +75,11 @@ class Zone:
     def next_run(self) -> int:
         return self.ledger.version + 1
 
+    @property
+    def files(self) -> Table:
+        """The verbatim files of finished runs, to which the next run may append."""
+        return verbatim_files(self._folder).at_step(self.next_run)
+
     def rows(self, since_run: int = 1) -> Shop:
         """The rows of finished runs."""
         run = self.next_run
@@ -77,13 +107,32 @@ class Zone:
 
 
 class Archive(Zone):
-    """Every row that has been consumed, in all its versions: the history behind the KPI tables."""
+    """Every row that has been consumed, in all its versions: the history behind the KPI tables.
+
+    Orders and items lie by the month of their creation. An index has the months in which each id
+    occurs, so looking rows up by date or by id opens only the months that hold some.
+    """
 
     def __init__(self, folder: Folder):
         columns = schema_of(
             dataset=TEXT, source_file=TEXT, uploaded_at=TIME, destination=TEXT, row_count=INTEGER
         )
-        super().__init__(folder, columns)
+        super().__init__(folder, columns.add(_JUDGED_IN))
+
+    def rows_on(self, dataset: Dataset, dates: DataFrame) -> DataFrame:
+        """The orders or items whose ``order_date`` is one of ``dates``, which may include null."""
+        table = self._table(dataset).at_step(self.next_run)
+        return rows_in(table.read(table.partitions_of(dates)), dates)
+
+    def rows_with(self, dataset: Dataset, ids: DataFrame) -> DataFrame:
+        """The orders or items that have one of ``ids``, a frame of one of their id columns."""
+        run, (column,) = self.next_run, ids.columns
+        in_ranges, wanted = within_ranges(ids), lookup_table(ids, [column])
+        index = self._index().at_step(run).read({_index_name(dataset.name, column)})
+        found = index.withColumnRenamed("id", column).where(in_ranges).join(wanted, column)
+        months = {month for (month,) in found.select("month").distinct().collect()}
+        stored = self._table(dataset).at_step(run).read(months)
+        return stored.where(in_ranges).join(wanted, column, "left_semi")
 
     def pending(self, offered: Shop, scratch: Scratch) -> Batch:
         """The part of ``offered`` that comes from files which the ledger does not hold."""
@@ -109,13 +158,18 @@ class Archive(Zone):
         return [dataset.name for dataset in DATASETS if dataset.name not in found]
 
     def stage(self, batch: Batch) -> DataFrame:
-        """Store a batch's rows, and return the ledger entries with which to finish the run."""
-        counts = rows_per_file(self.begin_run(batch.rows))
+        """Store a batch, and return the ledger entries with which to finish the run."""
+        index, entries = self._index().at_step(self.next_run), self._index_entries(batch.rows)
+        writes = [partial(self.begin_run, batch.rows), partial(index.append, entries)]
+        if batch.pieces is not None:
+            writes.append(partial(self.files.append, batch.pieces))
+        stored, *_ = run_together(self._folder.spark, writes)
         return (
             batch.files.drop("row_count")
-            .join(counts, ACCEPTED_FILE_KEY, "left")
+            .join(rows_per_file(stored), ACCEPTED_FILE_KEY, "left")
             .fillna({"row_count": 0})
             .withColumn("destination", change_zone(F.col("source_file"), RAW, ARCHIVE))
+            .to(self.ledger.schema)
         )
 
     def store(self, offered: Shop) -> None:
@@ -123,6 +177,27 @@ class Archive(Zone):
         with Scratch(self._folder.spark) as scratch:
             self.finish_run(self.stage(self.pending(offered, scratch)))
 
+    def _table(self, dataset: Dataset) -> Table:
+        table = super()._table(dataset)
+        if dataset.name not in _LOOKED_UP_BY:
+            return table
+        return Table(table.folder, table.schema, Partitioning.monthly(_ORDER_DATE.name, "order_id"))
+
+    def _index(self) -> Table:
+        by_name = Partitioning("name", F.col("name"), sort_by="id", gather=False)
+        return Table(self._folder / "index", schema_of(name=TEXT, id=INTEGER, month=TEXT), by_name)
+
+    def _index_entries(self, rows: Shop) -> DataFrame:
+        month = Partitioning.monthly("start").value.alias("month")
+        return union_all(
+            rows[dataset]
+            .select(F.col(column).alias("id"), month_start("created_at").alias("start"))
+            .distinct()
+            .select(F.lit(_index_name(dataset.name, column)).alias("name"), "id", month)
+            for dataset in DATASETS
+            for column in _LOOKED_UP_BY.get(dataset.name, [])
+        )
+
 
 def rows_per_file(shop: Shop) -> DataFrame:
     """The ``row_count`` of every file that has rows in ``shop``."""
@@ -133,5 +208,9 @@ def rows_per_file(shop: Shop) -> DataFrame:
     return lineage.groupBy(ACCEPTED_FILE_KEY).agg(F.count("*").alias("row_count"))
 
 
+def _index_name(dataset: str, column: str) -> str:
+    return f"{dataset}.{column}"
+
+
 def _added(dataset: Dataset) -> list[StructField]:
     return [_RUN_NO, _ORDER_DATE] if "created_at" in dataset.columns else [_RUN_NO]

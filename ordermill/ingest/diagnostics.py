@@ -22,10 +22,12 @@ def bad_values(judged: DataFrame) -> DataFrame:
         *(F.when(_declared_as(kind), parse_as(value, kind).isNull()) for kind in _TYPE_NAMES)
     )
     field_count = F.when(surplus < 0, "too_few_fields").when(surplus > 0, "too_many_fields")
+    garbled = ~F.col("utf8") & value.contains("\N{REPLACEMENT CHARACTER}")
+    fault = F.when(garbled, "not_utf8").when(value.isNotNull() & unreadable, "bad_value")
     checked = _cells(judged).withColumns(
         {
             "record_problem": F.when(F.col("position") == 0, field_count),
-            "value_problem": F.when(value.isNotNull() & unreadable, "bad_value"),
+            "value_problem": fault,
         }
     )
     problems = fan_out(
@@ -74,6 +76,7 @@ def _cells(judged: DataFrame) -> DataFrame:
             "path",
             "record_no",
             "position",
+            "utf8",
             "column_name",
             F.when(F.col("record_no") > 0, parse_text(field)).alias("value"),
             (F.size("fields") - F.size("header")).alias("surplus_fields"),

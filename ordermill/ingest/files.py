@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.paths import dataset_of, file_name, is_listed
 from ordermill.operators.keys import lookup_table
+from ordermill.storage.scratch import materialize
 
 
 def inventory(listing: DataFrame) -> DataFrame:
@@ -24,24 +25,20 @@ def inventory(listing: DataFrame) -> DataFrame:
 def duplicate_uploads(files: DataFrame) -> DataFrame:
     """Non-empty files that repeat an earlier file of their dataset byte for byte.
 
-    The original is the first to arrive, then the first by path. Files are compared by SHA-256, so
-    their content is never shuffled.
+    The original is the first to arrive, then the first by path. ``files`` have their ``sha256``, so
+    no content is shuffled.
     """
     path = F.col("path")
-    digests = files.where(is_listed(path) & (F.col("content") != "")).select(
-        path,
-        dataset_of(path).alias("dataset"),
-        "uploaded_at",
-        F.sha2("content", 256).alias("digest"),
-    )
+    non_empty = files.where(F.col("size_bytes") > 0)
+    digests = materialize(non_empty.withColumn("dataset", dataset_of(path)))
     originals = lookup_table(
         digests,
-        ["dataset", "digest"],
+        ["dataset", "sha256"],
         F.min(F.struct("uploaded_at", "path"))["path"].alias("original_path"),
         F.count("*").alias("copies"),
     ).where(F.col("copies") > 1)
     return (
-        digests.join(originals, ["dataset", "digest"])
+        digests.join(originals, ["dataset", "sha256"])
         .where(path != F.col("original_path"))
         .select("path", "dataset", "uploaded_at", "original_path", "copies")
     )

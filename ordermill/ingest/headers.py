@@ -15,9 +15,11 @@ VALIDATED = "validated"
 REJECTED = "rejected"
 ERROR = "error"
 
+NOT_LOADED = "the file could not be loaded"
+
 
 def judge(pieces: DataFrame) -> DataFrame:
-    """Add ``header``, ``status``, ``error`` and ``target`` to the pieces of staged files.
+    """Add ``header``, ``status``, ``error`` and ``target`` to the headers or pieces of files.
 
     A file is validated if its header names exactly its dataset's columns, in any order; case and
     spaces matter. It is rejected if it names others, and an error if it has no readable header.
@@ -25,7 +27,7 @@ def judge(pieces: DataFrame) -> DataFrame:
     """
     record, path, status = F.col("header_record"), F.col("path"), F.col("status")
     error = (
-        F.when(record.isNull(), "the file is not UTF-8 text")
+        F.when(record.isNull(), NOT_LOADED)
         .when(record == "", "the file has no header")
         .when(~quotes_close(record), "a quote in the header never closes")
     )
@@ -48,7 +50,7 @@ def judge(pieces: DataFrame) -> DataFrame:
 
 
 def verdicts(judged: DataFrame) -> DataFrame:
-    """One row per judged file. A rejected one has sorted ``missing_columns`` and ``extra_columns``.
+    """One row per judged header. A rejected one has ``missing_columns`` and ``extra_columns``.
 
     The second occurrence of a name counts as ``<name>.1``, the third as ``<name>.2``, so that a
     repeated column shows up as extra.
@@ -69,13 +71,13 @@ def verdicts(judged: DataFrame) -> DataFrame:
     missing = F.array_except(_expected_columns(), names)
     extra = F.array_except(F.flatten(F.transform(starts, numbered_run)), _expected_columns())
     return (
-        judged.where(F.col("lines_before") == 0)
-        .withColumn("names", F.sort_array("header"))
+        judged.withColumn("names", F.sort_array("header"))
         .withColumn("starts", run_starts)
         .select(
             "path",
             "dataset",
             "uploaded_at",
+            "size_bytes",
             "header",
             "status",
             "target",

@@ -19,12 +19,12 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that were sent again under another path and would count twice."""
-    return files.duplicate_uploads(open_staging(spark, data_dir).contents())
+    return files.duplicate_uploads(open_staging(spark, data_dir).digests())
 
 
 def csv_header_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's column names in file order, joined with ``|``; null if they cannot be read."""
-    return verdicts(_judged(spark, data_dir)).select(
+    return _verdicts(spark, data_dir).select(
         "path",
         "dataset",
         F.col("header").isNotNull().alias("readable"),
@@ -35,19 +35,19 @@ def csv_header_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file is validated, rejected or unreadable, without storing anything."""
-    return verdicts(_judged(spark, data_dir)).select("path", "dataset", "status")
+    return _verdicts(spark, data_dir).select("path", "dataset", "status")
 
 
 def file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone and path that each readable file would be sent to."""
     zone = F.substring_index("target", "/", 1).alias("zone")
-    routed = verdicts(_judged(spark, data_dir)).dropna(subset="target")
+    routed = _verdicts(spark, data_dir).dropna(subset="target")
     return routed.select("path", "dataset", zone, "target")
 
 
 def schema_column_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why files were rejected: the columns they lack and the ones they add, joined with ``|``."""
-    rejected = verdicts(_judged(spark, data_dir)).where(F.col("status") == REJECTED)
+    rejected = _verdicts(spark, data_dir).where(F.col("status") == REJECTED)
     lists = (F.array_join(name, "|").alias(name) for name in ("missing_columns", "extra_columns"))
     return rejected.select("path", "dataset", *lists)
 
@@ -71,7 +71,7 @@ def rejected_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """File counts per dataset and the run's verdict, which is also written as a JSON marker."""
-    counts = materialize(summary.summarize(verdicts(_judged(spark, data_dir))))
+    counts = materialize(summary.summarize(_verdicts(spark, data_dir)))
     summary.Verdict.of(counts).write(scratch_folder(spark) / "validation")
     return counts
 
@@ -92,5 +92,9 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.inferred_types(_judged(spark, data_dir))
 
 
+def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return verdicts(judge(open_staging(spark, data_dir).headers()))
+
+
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge(open_staging(spark, data_dir).read_all())

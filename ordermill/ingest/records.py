@@ -10,11 +10,12 @@ from ordermill.functions.csv_text import split_fields, split_lines, split_record
 from ordermill.functions.values import parse_as
 from ordermill.ingest.headers import REJECTED, VALIDATED
 from ordermill.operators.frames import computed_once
+from ordermill.sources.pieces import piece_text
 from ordermill.storage.folder import Folder
 from ordermill.storage.table import Partitioning, Table
 
 _RECORDS_PER_BUNDLE = 1024
-_FILE_COLUMNS = ("path", "uploaded_at", "target", "header")
+_FILE_COLUMNS = ("path", "uploaded_at", "target", "header", "utf8")
 _QUARANTINE = schema_of(
     path=TEXT, line_no=INTEGER, dataset=TEXT, target=TEXT, line_text=TEXT, uploaded_at=TIME
 )
@@ -30,7 +31,8 @@ def records(judged: DataFrame) -> DataFrame:
     last = F.size(texts) - 1
     bundles = (
         judged.where(F.col("status") == VALIDATED)
-        .withColumn("texts", computed_once(split_records(F.col("text"))))
+        .withColumn("utf8", F.is_valid_utf8(F.col("content").cast("string")))
+        .withColumn("texts", computed_once(split_records(piece_text())))
         .where(last >= 0)
         .withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_RECORDS_PER_BUNDLE))))
         .select(
@@ -76,7 +78,7 @@ def accepted_rows(judged: DataFrame) -> Shop:
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """The non-empty lines of rejected files, verbatim and numbered as an editor would show them."""
-    lines = F.posexplode(split_lines(F.col("text"))).alias("offset", "line_text")
+    lines = F.posexplode(split_lines(piece_text())).alias("offset", "line_text")
     return (
         judged.where(F.col("status") == REJECTED)
         .select("*", lines)

@@ -14,6 +14,7 @@ from ordermill.functions.csv_text import split_records
 from ordermill.ingest.headers import ERROR, REJECTED, VALIDATED
 from ordermill.operators.frames import fan_out, row_of
 from ordermill.quality.readiness import missing_names
+from ordermill.sources.pieces import piece_text
 from ordermill.storage.folder import Folder
 from ordermill.storage.scratch import materialize
 
@@ -68,8 +69,8 @@ def run_outcomes(listing: DataFrame, judged: DataFrame) -> DataFrame:
 
     Accepted data carries over, so a dataset is missing only until its first record arrives.
     """
-    valid, first_piece = F.col("status") == VALIDATED, F.col("lines_before") == 0
-    has_data = valid & (F.col("records_before") + F.size(split_records(F.col("text"))) > 1)
+    valid, first_piece = F.col("status") == VALIDATED, F.col("bytes_before") == 0
+    has_data = valid & (F.col("records_before") + F.size(split_records(piece_text())) > 1)
     batches = materialize(
         judged.unionByName(listing.select("uploaded_at"), allowMissingColumns=True)
         .groupBy("uploaded_at")

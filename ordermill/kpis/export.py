@@ -16,6 +16,7 @@ from ordermill.storage.scratch import Scratch
 FORMATS = ("parquet", "csv", "json")
 
 _MANIFEST = "manifest.json"
+_POINTER = "current.json"
 _RFC_4180 = {"header": True, "escape": '"'}
 _WRITE_OPTIONS = {
     "csv": {**_RFC_4180, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -28,8 +29,8 @@ _READ_OPTIONS = {"csv": {**_RFC_4180, "multiLine": True, "lineSep": "\n", "nullV
 class KpiExport:
     """Exports laid out as ``<number>/<format>/<table>/``, with a ``manifest.json`` written last.
 
-    The highest number that has a manifest is the current export. A new export thus replaces the
-    previous one in one step, and no reader ever sees half of it.
+    The file ``current.json`` beside them names the export in force, and changes only once that is
+    complete. A new export thus replaces the previous one, and no reader ever sees half of it.
     """
 
     def __init__(self, folder: Folder):
@@ -37,7 +38,8 @@ class KpiExport:
 
     def write(self, tables: Mapping[str, DataFrame], formats: Sequence[str] = FORMATS) -> Folder:
         """Export ``tables`` by name, computing each only once. Returns the export's folder."""
-        target = self._folder / f"{max(map(int, self._numbers()), default=0) + 1:06d}"
+        number = f"{max(map(int, self._numbers()), default=0) + 1:06d}"
+        target = self._folder / number
         with Scratch(target.spark) as scratch:
             kept = {name: scratch.keep(rows) for name, rows in tables.items()}
             run_together(
@@ -50,13 +52,13 @@ class KpiExport:
             )
         schemas = {name: rows.schema.toDDL() for name, rows in kept.items()}
         target.publish_text(_MANIFEST, json.dumps({"formats": list(formats), "schemas": schemas}))
+        self._folder.write_text(_POINTER, json.dumps({"folder": number}))
         return target
 
     def current(self) -> Folder:
-        for number in reversed(self._numbers()):
-            if (self._folder / number / _MANIFEST).exists():
-                return self._folder / number
-        raise FileNotFoundError(f"No finished export in {self._folder.path}")
+        if not (self._folder / _POINTER).exists():
+            raise FileNotFoundError(f"No finished export in {self._folder.path}")
+        return self._folder / json.loads(self._folder.read_text(_POINTER))["folder"]
 
     def read(self, table: str, file_format: str) -> DataFrame:
         """One table of the current export, with the types that it was written with."""

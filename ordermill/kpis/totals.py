@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.datasets import Shop
+from ordermill.datasets import ITEM_PRODUCT, Shop
 from ordermill.functions.times import hour_start
 from ordermill.kpis.sales import order_totals, revenue, sales
+from ordermill.operators.keys import lookup_table
 from ordermill.operators.ranking import top_per_group
 
 
@@ -19,8 +20,10 @@ def hourly_revenue(shop: Shop) -> DataFrame:
 
 def orders_per_hour(shop: Shop) -> DataFrame:
     """Distinct orders with at least one known product, per calendar hour."""
-    orders = order_totals(shop, order=[_order_hour()])
-    return orders.groupBy("order_hour").agg(F.count("*").alias("total_orders"))
+    products = lookup_table(shop.parents(ITEM_PRODUCT), ["product_id"])
+    sold = shop.order_items.join(products, "product_id", "left_semi").select("order_id").distinct()
+    orders = shop.orders.join(sold, "order_id", "left_semi").select("order_id", _order_hour())
+    return orders.distinct().groupBy("order_hour").agg(F.count("*").alias("total_orders"))
 
 
 def category_revenue(shop: Shop) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Sequence
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_RANGE_CELLS = 1024
+_MAX_RANGES = 48
+
 
 def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per key, ready to be joined to a table in which some keys are hot.
@@ -34,20 +39,31 @@ def _null_safe_join(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
     return rows.join(other.toDF(*(f"_other_{name}" for name in other.columns)), equal, how)
 
 
-def within_range(ids: DataFrame) -> Column:
-    """Whether a row's id lies between the lowest and highest of ``ids``, a frame of one column.
+def within_ranges(ids: DataFrame) -> Column:
+    """Whether a row's id lies in one of a few ranges that cover ``ids``, a frame of one column.
 
     The condition goes down to the Parquet scan. Ids mostly grow with time, so looking for the ids
-    of a recent batch skips the older files of a long history.
+    of a recent batch skips the older files of a long history. The widest gaps between the ids are
+    left out, so one old id does not bring in everything after it.
     """
-    ((column, kind),) = ids.dtypes
-    bounds = ids.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return F.col(column).between(*(F.lit(bound).cast(kind) for bound in bounds))
+    (name,) = ids.columns
+    column, position = F.col(name), F.col(name).cast("double")
+    low, high = (ids.agg(bound(position)).scalar() for bound in (F.min, F.max))
+    cell = F.width_bucket(position, low, high, F.lit(_RANGE_CELLS)).alias("cell")
+    cells = ids.dropna().select(column, cell).groupBy("cell").agg(F.min(column), F.max(column))
+    spans = sorted((first, last) for _, first, last in cells.collect())
+    if not spans:
+        return F.lit(False)
+    gaps = [(before, after) for (_, before), (after, _) in pairwise(spans) if after > before + 1]
+    widest = sorted(heapq.nlargest(_MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [spans[0][0], *chain.from_iterable(widest), spans[-1][1]]
+    ranges = (f"`{name}` >= {a}L AND `{name}` <= {b}L" for a, b in zip(ends[::2], ends[1::2]))
+    return F.expr(" OR ".join(ranges))
 
 
 def rows_with_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
     """The stored rows that have one of ``ids``, a frame of one column. Nulls never match."""
-    in_range = stored.where(within_range(ids))
+    in_range = stored.where(within_ranges(ids))
     return in_range.join(lookup_table(ids, ids.columns), ids.columns, "left_semi")
 
 

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from ordermill.datasets import Shop
+from ordermill.history.current import History
 from ordermill.kpis.store import KPI_LAYOUTS, KpiLayout
 from ordermill.logs.audit import TRANSFORMATION, note
 from ordermill.plans.lake import Lake
@@ -29,11 +30,11 @@ def backfill(
     """
     if last < first:
         raise ValueError(f"The range from {first} to {last} is empty")
-    history = lake.archive.rows() if history is None else lake.archive.as_stored(history)
+    rows = History(recent=lake.archive.as_stored(history)) if history else History(lake.archive)
     dates = lake.spark.range((last - first).days + 1).select(
         F.date_add(F.lit(first), F.col("id").cast("int")).alias("order_date")
     )
     with Scratch(lake.spark) as scratch:
-        Refresh.for_dates(lake, history, dates, scratch).write(layouts)
+        Refresh.for_dates(lake, rows, dates, scratch).write(layouts)
     done = [note(lake.spark, "backfilled", table=layout.name) for layout in layouts]
     lake.audit.write(TRANSFORMATION, [*done, set_aside_events(lake)])

@@ -11,15 +11,16 @@ from pyspark.sql.types import ArrayType
 
 from ordermill.datasets import INTEGER, TEXT, TIME, schema_of
 from ordermill.functions import paths
-from ordermill.history.zones import ACCEPTED_FILE_KEY, Archive, Batch, Zone
-from ordermill.ingest.headers import VALIDATED
+from ordermill.history.zones import ACCEPTED_FILE_KEY, Archive, Zone, verbatim_files
 from ordermill.ingest.records import quarantine_table
 from ordermill.kpis.export import KpiExport
 from ordermill.kpis.sales import Basis
 from ordermill.kpis.store import CATEGORY_KPIS, ORDER_KPIS, KpiLayout, KpiTable
 from ordermill.logs.audit import AuditLog
-from ordermill.sources.staging import FILE_KEY
+from ordermill.plans.pending import PendingFiles
+from ordermill.sources.pieces import FILE_KEY
 from ordermill.storage.folder import Folder
+from ordermill.storage.table import Table
 
 _RULES = "rules.json"
 _JUDGED_FILES = schema_of(
@@ -65,7 +66,7 @@ class Lake:
         self.basis = basis
         self.corrections = corrections
         self.raw = Zone(root / paths.RAW, _JUDGED_FILES)
-        self.quarantine = quarantine_table(root / paths.REJECTED)
+        self.quarantine = quarantine_table(root / paths.REJECTED / "lines")
         self.archive = Archive(root / paths.ARCHIVE)
         self.audit = AuditLog(root / "logs")
         self.export = KpiExport(root / "kpi")
@@ -108,22 +109,23 @@ class Lake:
             allowMissingColumns=True,
         )
 
-    def pending(self) -> Batch:
-        """The validated files that are not archived yet. Earlier runs' rows are not read."""
-        validated = self.raw.ledger.read().where(F.col("status") == VALIDATED)
-        files = validated.withColumnsRenamed({"target": "source_file", "record_count": "row_count"})
-        files = files.join(self.archive.ledger.read(), ACCEPTED_FILE_KEY, "left_anti")
-        (oldest_run,) = files.agg(F.min("run_no")).first()
-        rows = self.raw.rows(since_run=oldest_run or self.raw.next_run)
-        return Batch(files.select(*ACCEPTED_FILE_KEY, "row_count"), rows)
+    @property
+    def rejected_files(self) -> Table:
+        """The verbatim files that finished validation runs have rejected."""
+        return verbatim_files(self.root / paths.REJECTED).at_step(self.raw.next_run)
+
+    def pending(self) -> PendingFiles:
+        """The valid files that are not archived yet. A transformation consumes all or none."""
+        (consumed,) = self.archive.ledger.read().agg(F.max("judged_in")).first()
+        return PendingFiles(self.raw, first_run=(consumed or 0) + 1)
 
     def locate(self, listing: DataFrame) -> DataFrame:
         """For each file of a staging listing, the zone it has reached and its archived rows."""
         judged = (
             self.raw.ledger.read()
             .where(F.col("target").isNotNull())
-            .withColumnRenamed("target", "source_file")
-            .join(self.archive.ledger.read(), ACCEPTED_FILE_KEY, "left")
+            .withColumnsRenamed({"target": "source_file", "run_no": "judged_in"})
+            .join(self.archive.ledger.read(), [*ACCEPTED_FILE_KEY, "judged_in"], "left")
         )
         moved_to = F.coalesce("destination", "source_file")
         return listing.join(judged, FILE_KEY, "left").select(

@@ -5,7 +5,6 @@ This shows what a job would do with some data before it is pointed at a real lak
 
 from __future__ import annotations
 
-from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +16,12 @@ from ordermill.history.current import current_shop
 from ordermill.history.loads import DEFAULT_LOADS, upload_periods
 from ordermill.kpis.daily import category_sales
 from ordermill.kpis.sales import Basis
-from ordermill.kpis.store import CATEGORY_KPIS, ORDER_KPIS, KpiLayout, KpiTable
+from ordermill.kpis.store import CATEGORY_KPIS
 from ordermill.logs.audit import VALIDATION
 from ordermill.plans.backfill import backfill
+from ordermill.plans.drill import stop_between_kpi_writes
 from ordermill.plans.lake import Corrections, Lake
+from ordermill.plans.restore import restore
 from ordermill.plans.transformation import transform
 from ordermill.plans.validation import validate
 from ordermill.plans.workflow import run_workflow
@@ -72,14 +73,19 @@ def staged_files_to_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def workflow_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a run between its KPI writes, run again, and locate every file."""
     root, staging = scratch_folder(spark), open_staging(spark, data_dir)
-    with suppress(_Stopped):
-        run_workflow(_LakeWithoutOrderTable(root), staging)
-
+    stop_between_kpi_writes(root, staging)
     restarted = Lake.open(root)
     run_workflow(restarted, staging)
     return restarted.locate(staging.listing())
 
 
+def archive_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the workflow, then restore every kept file from the lake alone and checksum it."""
+    root = scratch_folder(spark)
+    run_workflow(Lake(root), open_staging(spark, data_dir))
+    return restore(Lake.open(root), scratch_folder(spark))
+
+
 def incremental_kpis(spark: SparkSession, data_dir: str, loads: int = DEFAULT_LOADS) -> DataFrame:
     """Transform the accepted rows in several runs, with later uploads correcting earlier ones."""
     shop = read_shop(spark, data_dir)
@@ -105,16 +111,3 @@ def kpi_backfill(
     table.upsert(CATEGORY_KPIS.rows(category_sales(seen)))
     backfill(lake, *date_range, history=shop, layouts=[CATEGORY_KPIS])
     return table.read().withColumn("backfilled", F.to_date("order_date").between(*date_range))
-
-
-class _Stopped(Exception):
-    pass
-
-
-class _LakeWithoutOrderTable(Lake):
-    """Stops a run with its category table written, but neither its order table nor its archive."""
-
-    def kpi_table(self, layout: KpiLayout) -> KpiTable:
-        if layout is ORDER_KPIS:
-            raise _Stopped
-        return super().kpi_table(layout)

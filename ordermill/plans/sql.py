@@ -92,6 +92,16 @@ SELECT path, place AS "zone", if(place = 'staging', path, place || path[8:]) AS
 FROM placed
 """
 
+ARCHIVE_RESTORE = f"""
+WITH {JUDGED_FILES}
+SELECT path, dataset, uploaded_at,
+       CASE WHEN status = 'validated'
+             AND (SELECT count(DISTINCT dataset) FROM files WHERE record_count > 0) = 3
+            THEN 'archive' ELSE "zone" END AS "zone",
+       strlen(content) AS size_bytes, sha256(content) AS sha256
+FROM files WHERE readable
+"""
+
 INCREMENTAL_KPIS = f"WITH sales AS {booked_latest(*_TABLES)} {both_tables()}"
 
 KPI_BACKFILL = f"""

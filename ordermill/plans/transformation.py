@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.datasets import Shop
 from ordermill.history.changes import touched_dates
-from ordermill.history.current import current_on_dates, current_shop
+from ordermill.history.current import History, current_on_dates, current_shop
 from ordermill.history.zones import Batch
 from ordermill.ingest.summary import Outcome
 from ordermill.kpis.daily import daily_sales
@@ -36,7 +36,7 @@ def transform(lake: Lake, offered: Shop | None = None) -> Outcome:
     archived, and the files stay pending too.
     """
     with Scratch(lake.spark) as scratch:
-        batch = lake.pending() if offered is None else lake.archive.pending(offered, scratch)
+        batch = lake.archive.pending(offered, scratch) if offered else lake.pending().batch()
         if missing := lake.archive.missing_datasets(batch):
             waiting = note(lake.spark, "datasets_missing", "error", missing_datasets=missing)
             lake.audit.write(TRANSFORMATION, [waiting])
@@ -45,7 +45,8 @@ def transform(lake: Lake, offered: Shop | None = None) -> Outcome:
             lake.audit.write(TRANSFORMATION, [note(lake.spark, "up_to_date")])
             return Outcome.NO_FILES
 
-        Refresh.for_batch(lake, batch, scratch).write(KPI_LAYOUTS)
+        if refresh := Refresh.for_batch(lake, batch, scratch):
+            refresh.write(KPI_LAYOUTS)
         archived = lake.archive.stage(batch)
         lake.audit.write(TRANSFORMATION, [set_aside_events(lake), archive_events(archived)])
         lake.archive.finish_run(archived)
@@ -71,18 +72,21 @@ class Refresh:
     fact: DataFrame
 
     @classmethod
-    def for_dates(cls, lake: Lake, history: Shop, dates: DataFrame, scratch: Scratch) -> Refresh:
-        current = current_on_dates(history, dates, lake.basis, lake.corrections.version_column)
+    def for_dates(cls, lake: Lake, history: History, dates: DataFrame, scratch: Scratch) -> Refresh:
+        version = lake.corrections.version_column
+        current = current_on_dates(history, dates, lake.basis, version, scratch)
         return cls(lake, dates, scratch.keep(daily_sales(current, lake.basis)))
 
     @classmethod
-    def for_batch(cls, lake: Lake, batch: Batch, scratch: Scratch) -> Refresh:
-        """The refresh that adding ``batch`` to the lake's archive calls for."""
+    def for_batch(cls, lake: Lake, batch: Batch, scratch: Scratch) -> Refresh | None:
+        """The refresh that adding ``batch`` to the lake's archive calls for, if any."""
         new = lake.archive.as_stored(batch.rows)
         if lake.archive.next_run > 1:
-            archived = lake.archive.rows()
-            dates = scratch.keep(touched_dates(new, archived, lake.basis))
-            return cls.for_dates(lake, archived.union(new), dates, scratch)
+            version = lake.corrections.version_column
+            dates = touched_dates(new, lake.archive, lake.basis, version, scratch)
+            if dates.isEmpty():
+                return None
+            return cls.for_dates(lake, History(lake.archive, new), dates, scratch)
 
         # The first batch is all of history, so there is nothing to look up.
         dated = new.orders if lake.basis is Basis.ORDER else new.order_items

@@ -1,4 +1,4 @@
-"""The validation job: from staged uploads to the raw zone and the quarantine."""
+"""The validation job: from staged uploads to the raw and rejected zones."""
 
 from __future__ import annotations
 
@@ -8,86 +8,94 @@ from pyspark.sql import functions as F
 from ordermill.datasets import Shop
 from ordermill.history.zones import rows_per_file
 from ordermill.ingest.files import inventory
-from ordermill.ingest.headers import ERROR, VALIDATED, judge, verdicts
+from ordermill.ingest.headers import ERROR, NOT_LOADED, REJECTED, VALIDATED, judge, verdicts
 from ordermill.ingest.records import accepted_rows, rejected_lines
 from ordermill.ingest.summary import Verdict, summarize
-from ordermill.logs.audit import VALIDATION, validation_events
+from ordermill.logs.audit import VALIDATION, events, validation_events
 from ordermill.plans.lake import Lake
+from ordermill.plans.pending import PendingFiles
 from ordermill.quality.integrity import integrity_report
 from ordermill.session import run_together
-from ordermill.sources.staging import FILE_KEY, Staging, StagingFolder
+from ordermill.sources.pieces import FILE_KEY
+from ordermill.sources.staging import Staging, StagingFolder
 from ordermill.storage.scratch import Scratch
-
-_NOT_LOADED = "the file could not be loaded"
+from ordermill.storage.table import Table
 
 
 def validate(lake: Lake, staging: Staging | None = None) -> Verdict:
     """Judge the new and changed uploads, by default those in the lake's staging folder.
 
-    Once all files are judged, the records of valid ones go to the raw zone and the lines of
-    rejected ones to the quarantine. Unreadable files go nowhere and hold nothing up. The new items
-    are then checked against all accepted parents, and the run's log and verdict are written.
+    Once all headers are judged, valid files are copied to the raw zone, where each replaces any
+    pending file of its path, and rejected ones to the rejected zone. Unreadable files go nowhere
+    and hold nothing up. All pending items are then checked against all accepted parents, and the
+    run's log and verdict are written.
 
     The ledger comes last, so a run that stops is simply done again. It may log twice, never less.
     """
     staging = staging or StagingFolder(lake.root)
     with Scratch(lake.spark) as scratch:
-        new_files = scratch.keep(_unsettled(lake, inventory(staging.listing())))
-        # Uploads are read once, so one that changes during the run cannot be half old, half new.
-        judged = scratch.keep(judge(staging.read(new_files, scratch)), "status", "dataset")
-        accepted = _route(lake, judged)
-        files = scratch.keep(_ledger_entries(new_files, judged, accepted))
-        verdict = _publish(lake, files, accepted)
+        judged = scratch.keep(verdicts(judge(staging.headers(new_files(lake, staging)))))
+        accepted, copied = _route(lake, staging, judged, scratch)
+        files = scratch.keep(_ledger_entries(judged, copied, accepted))
+        verdict = _publish(lake, files, lake.pending().joined_by(files, accepted))
         lake.raw.finish_run(files)
     return verdict
 
 
-def _unsettled(lake: Lake, files: DataFrame) -> DataFrame:
+def new_files(lake: Lake, staging: Staging) -> DataFrame:
     """The files that no earlier run has judged. One that failed to load is tried again."""
-    settled = lake.raw.ledger.read().where(~F.col("error").eqNullSafe(_NOT_LOADED))
-    return files.join(settled, FILE_KEY, "left_anti")
-
-
-def _route(lake: Lake, judged: DataFrame) -> Shop:
-    """Store the content of the judged files in their zones, and return the accepted rows."""
-    quarantine = lake.quarantine.at_step(lake.raw.next_run)
-    accepted, _ = run_together(
-        lake.spark,
-        [
-            lambda: lake.raw.begin_run(accepted_rows(judged)),
-            lambda: quarantine.append(rejected_lines(judged)),
-        ],
-    )
-    return accepted
+    settled = lake.raw.ledger.read().where(~F.col("error").eqNullSafe(NOT_LOADED))
+    return inventory(staging.listing()).join(settled, FILE_KEY, "left_anti")
+
+
+def _route(
+    lake: Lake, staging: Staging, judged: DataFrame, scratch: Scratch
+) -> tuple[Shop, DataFrame]:
+    """Copy files to their zones and parse the copies. Returns the rows and the files copied."""
+    run = lake.raw.next_run
+
+    def copy(status: str, zone: Table) -> DataFrame:
+        pieces = staging.read(judged.where(F.col("status") == status), scratch)
+        return judge(zone.append(pieces.withColumn("judged_in", F.lit(run))))
+
+    def accept() -> tuple[DataFrame, Shop]:
+        pieces = copy(VALIDATED, lake.raw.files)
+        return pieces, lake.raw.begin_run(accepted_rows(pieces))
 
+    def reject() -> DataFrame:
+        pieces = copy(REJECTED, lake.rejected_files)
+        lake.quarantine.at_step(run).append(rejected_lines(pieces))
+        return pieces
 
-def _ledger_entries(new_files: DataFrame, judged: DataFrame, accepted: Shop) -> DataFrame:
+    (valid, accepted), rejected = run_together(lake.spark, [accept, reject])
+    return accepted, valid.union(rejected).where(F.col("bytes_before") == 0).select(FILE_KEY)
+
+
+def _ledger_entries(judged: DataFrame, copied: DataFrame, accepted: Shop) -> DataFrame:
     counts = rows_per_file(accepted).withColumnRenamed("source_file", "target")
-    status = F.col("status")
+    lost = F.col("target").isNotNull() & F.col("copied").isNull()
+    if_lost = {"status": ERROR, "error": NOT_LOADED, "target": None}
+    records = F.when(F.col("status") == VALIDATED, F.coalesce("row_count", F.lit(0)))
     return (
-        new_files.join(verdicts(judged), ["dataset", *FILE_KEY], "left")
+        judged.join(copied.withColumn("copied", F.lit(True)), FILE_KEY, "left")
+        .withColumns({n: F.when(lost, value).otherwise(F.col(n)) for n, value in if_lost.items()})
         .join(counts, ["dataset", "target", "uploaded_at"], "left")
-        .withColumns(
-            {
-                "status": F.coalesce(status, F.lit(ERROR)),
-                "error": F.when(status.isNull(), _NOT_LOADED).otherwise(F.col("error")),
-                "record_count": F.when(status == VALIDATED, F.coalesce("row_count", F.lit(0))),
-            }
-        )
+        .withColumn("record_count", records)
     )
 
 
-def _publish(lake: Lake, files: DataFrame, accepted: Shop) -> Verdict:
+def _publish(lake: Lake, files: DataFrame, pending: PendingFiles) -> Verdict:
     """Write the run's log and its verdict."""
-    known = lake.raw.rows().union(accepted)
-    orphans = integrity_report(Shop(known.products, known.orders, accepted.order_items))
     summary = summarize(files)
-    verdict, _ = run_together(
-        lake.spark,
-        [
-            lambda: Verdict.of(summary),
-            lambda: lake.audit.write(VALIDATION, validation_events(files, summary, orphans)),
-        ],
-    )
+
+    def write_log() -> None:
+        waiting = pending.rows()
+        known = lake.archive.rows().union(waiting)
+        orphans = integrity_report(Shop(known.products, known.orders, waiting.order_items))
+        replacing = pending.replacing().where(F.col("run_no") == lake.raw.next_run)
+        replaced = events(replacing, "replaced", dataset=F.col("dataset"), file=F.col("path"))
+        lake.audit.write(VALIDATION, [*validation_events(files, summary, orphans), replaced])
+
+    verdict, _ = run_together(lake.spark, [lambda: Verdict.of(summary), write_log])
     verdict.write(lake.root / VALIDATION)
     return verdict

@@ -5,8 +5,8 @@ from __future__ import annotations
 from ordermill.ingest.summary import Outcome
 from ordermill.plans.lake import Lake
 from ordermill.plans.transformation import transform
-from ordermill.plans.validation import validate
-from ordermill.sources.staging import Staging
+from ordermill.plans.validation import new_files, validate
+from ordermill.sources.staging import Staging, StagingFolder
 
 
 def run_workflow(lake: Lake, staging: Staging | None = None) -> Outcome:
@@ -16,8 +16,16 @@ def run_workflow(lake: Lake, staging: Staging | None = None) -> Outcome:
     an earlier run accepted but did not archive are transformed even if nothing new has arrived.
     """
     verdict = validate(lake, staging)
-    if verdict.has_valid_files or not lake.pending().files.isEmpty():
+    if verdict.has_valid_files or not lake.pending().is_empty():
         outcome = transform(lake)
         if verdict.has_valid_files or outcome is Outcome.TRANSFORMED:
             return outcome
     return Outcome.NO_VALID_FILES if verdict.validated else Outcome.NO_FILES
+
+
+def has_work(lake: Lake) -> bool:
+    """Whether the staging folder has new files, or accepted ones could be transformed now."""
+    if not new_files(lake, StagingFolder(lake.root)).isEmpty():
+        return True
+    pending = lake.pending()
+    return not pending.is_empty() and not lake.archive.missing_datasets(pending.batch())

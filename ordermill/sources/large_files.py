@@ -1,78 +1,89 @@
 """Parallel reading of CSV files that are too large for one task.
 
 A line break inside quotes does not end a record, which is why Spark reads such CSV with one task
-per file. But a line starts a record exactly when an even number of quotes precedes it, and that
-count is a running total over blocks that can be read independently.
+per file. Here every block is described on its own, for both states that it might start in. Putting
+those descriptions in order tells the true state, and so a true record end, in each block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import BinaryIO
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, BooleanType, StructType
 
+from ordermill.datasets import INTEGER, schema_of
 from ordermill.functions.csv_text import first_record, split_records
 from ordermill.functions.paths import dataset_of
+from ordermill.operators.frames import computed_once
+from ordermill.operators.tasks import map_rows
+from ordermill.sources.file_tree import FileTree
+from ordermill.sources.pieces import FILE_KEY, LISTING, PIECES, piece_text
+from ordermill.sources.record_ends import choose_cuts, describe_block
 from ordermill.storage.scratch import Scratch
 
-# A quote that stays open for this many chunks is taken to be a stray one, and a piece ends anyway.
-_MAX_OPEN_CHUNKS = 16
+_DESCRIPTION = schema_of(
+    first_line=INTEGER,
+    first_record_if_inside=INTEGER,
+    opens=BooleanType(),
+    stays_open=BooleanType(),
+    closes=BooleanType(),
+)
+_RANGES = StructType([*LISTING, *schema_of(bytes_before=INTEGER, length=INTEGER)])
+_CONTENT = schema_of(content=BinaryType())
 
 
-def cut_into_pieces(lines: DataFrame, lines_per_piece: int, scratch: Scratch) -> DataFrame:
-    """Group lines into pieces of whole records, about ``lines_per_piece`` lines each.
+def read_in_pieces(
+    tree: FileTree, files: DataFrame, piece_bytes: int, scratch: Scratch, must_load: bool
+) -> DataFrame:
+    """Pieces of about ``piece_bytes``, or of one record if that is longer. No text is shuffled."""
 
-    ``lines`` has ``path``, ``uploaded_at`` and ``line``, ordered by ``block`` and ``position``.
-    """
-    chunk = F.struct("block", F.expr(f"position div {lines_per_piece}").alias("part"))
-    lines = scratch.keep(lines.withColumn("chunk", chunk))
-    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line")))["line"]
-    pieces = scratch.keep(
-        lines.join(_piece_starts(lines), ["path", "chunk"])
-        .groupBy("path", "uploaded_at", "lines_before")
-        .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
-    )
-    placed = pieces.join(_places_in_file(pieces), ["path", "lines_before"])
-    return placed.withColumn("dataset", dataset_of(F.col("path")))
+    def describe(file: BinaryIO, block: dict) -> dict:
+        return describe_block(file, block["start"], block["start"] + piece_bytes)
 
+    starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(piece_bytes)))
+    blocks = tree.read(files.withColumn("start", starts), describe, _DESCRIPTION, must_load)
+    in_order = blocks.repartition("path").sortWithinPartitions("path", "start")
+    ranges = map_rows(in_order, _ranges_between_cuts, _RANGES)
+    # From here on a failure stops the job, since a file must never arrive with a piece missing.
+    places = scratch.keep(_places_in_file(tree.read(ranges, _read_range, _CONTENT, True)))
+    pieces = tree.read(places, _read_range, _CONTENT, True)
+    return pieces.withColumn("dataset", dataset_of(F.col("path"))).select(PIECES.names)
 
-def _piece_starts(lines: DataFrame) -> DataFrame:
-    """For each chunk, where its piece starts. One that opens inside quotes joins the one before."""
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    chunks = lines.groupBy("path", "chunk").agg(
-        F.count("*").alias("lines"), F.sum(quotes).alias("quotes")
-    )
-    so_far = Window.partitionBy("path").orderBy("chunk")
-    chunks = chunks.withColumns(
-        {
-            "number": F.row_number().over(so_far),
-            "start": F.sum("lines").over(so_far) - F.col("lines"),
-            "outside_quotes": (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0,
-        }
-    )
-    last_outside = F.max(F.when(F.col("outside_quotes"), F.col("number"))).over(so_far)
-    chunks = chunks.withColumn("cut", (F.col("number") - last_outside) % _MAX_OPEN_CHUNKS == 0)
-    last_cut = F.max(F.when(F.col("cut"), F.col("start"))).over(so_far)
-    return chunks.select("path", "chunk", last_cut.alias("lines_before"))
+
+def _ranges_between_cuts(blocks: Iterator[dict]) -> Iterator[dict]:
+    for _, of_one_file in groupby(blocks, itemgetter("path")):
+        described = list(of_one_file)
+        if all(block["closes"] is not None for block in described):
+            file = described[0]
+            for start, end in pairwise(sorted({0, *choose_cuts(described), file["size_bytes"]})):
+                yield file | {"bytes_before": start, "length": end - start}
+
+
+def _read_range(file: BinaryIO, piece: dict) -> dict:
+    file.seek(piece["bytes_before"])
+    return {"content": file.read(piece["length"])}
 
 
 def _places_in_file(pieces: DataFrame) -> DataFrame:
-    """For each piece, its file's header and the number of records before it."""
-    text = F.col("text")
-    measured = pieces.select(
-        "path",
-        "lines_before",
+    """For each piece, its file's header and the number of lines and records before it."""
+    text, lines, records = F.col("text"), F.col("lines"), F.col("records")
+    measured = pieces.withColumn("text", computed_once(piece_text())).select(
+        *_RANGES.names,
+        (F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))).alias("lines"),
         F.size(split_records(text)).alias("records"),
-        F.nullif(first_record(text), F.lit("")).alias("first"),
-        F.is_valid_utf8(text).alias("utf8"),
+        first_record(text).alias("first"),
     )
-    whole_file = Window.partitionBy("path")
-    so_far = whole_file.orderBy("lines_before")
-    header = F.min_by("first", F.when(F.col("records") > 0, F.col("lines_before"))).over(whole_file)
+    whole_file = Window.partitionBy(FILE_KEY)
+    so_far = whole_file.orderBy("bytes_before")
+    header = F.min_by("first", F.when(records > 0, F.col("bytes_before"))).over(whole_file)
     return measured.select(
-        "path",
-        "lines_before",
-        (F.sum("records").over(so_far) - F.col("records")).alias("records_before"),
-        F.when(F.bool_and("utf8").over(whole_file), F.coalesce(header, F.lit(""))).alias(
-            "header_record"
-        ),
+        *_RANGES.names,
+        (F.sum(lines).over(so_far) - lines).alias("lines_before"),
+        (F.sum(records).over(so_far) - records).alias("records_before"),
+        F.coalesce(header, F.lit("")).alias("header_record"),
     )

@@ -1,50 +1,53 @@
-"""Uploads waiting to be validated, read from a folder of files or from a table of files.
-
-Both sources give the text of the listed files as *pieces*: runs of whole records. A file is
-normally one piece; a very large one is several. A piece has these columns:
-
-- ``path``, ``dataset`` and ``uploaded_at`` of its file;
-- ``header_record``: the file's first record; empty if it has none, null if it is not UTF-8;
-- ``lines_before`` and ``records_before``: how much of the file precedes the piece;
-- ``text``.
-"""
+"""Uploads waiting to be validated, read from a folder of files or from a table of files."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import Protocol
+import hashlib
+from dataclasses import dataclass, replace
+from typing import BinaryIO, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from ordermill.datasets import INTEGER, TEXT, TIME, schema_of
-from ordermill.functions.csv_text import first_record, without_byte_order_mark
-from ordermill.functions.paths import STAGING, dataset_of, is_listed, relative_path
-from ordermill.functions.times import epoch_micros, from_epoch_micros
-from ordermill.operators.frames import computed_once, empty_frame
-from ordermill.sources.large_files import cut_into_pieces
-from ordermill.sources.tables import STAGED_FILES, read_staged_files, stands_in_for
+from pyspark.sql.types import BinaryType
+
+from ordermill.datasets import TEXT, schema_of
+from ordermill.functions.csv_text import first_record
+from ordermill.functions.paths import STAGING, dataset_of, is_listed
+from ordermill.sources.file_tree import FileTree
+from ordermill.sources.large_files import read_in_pieces
+from ordermill.sources.pieces import FILE_KEY, whole_files
+from ordermill.sources.record_ends import read_header
+from ordermill.sources.tables import read_staged_files, stands_in_for
 from ordermill.storage.folder import Folder
-from ordermill.storage.scratch import Scratch
-
-# A path that is uploaded again is a new file.
-FILE_KEY = ["path", "uploaded_at"]
+from ordermill.storage.scratch import Scratch, materialize
 
-_LISTING = schema_of(path=TEXT, uploaded_at=TIME, size_bytes=INTEGER)
+_HEADERS = [*FILE_KEY, "dataset", "header_record"]
+_CONTENT = schema_of(content=BinaryType())
 
 
 class Staging(Protocol):
+    """``files`` is always a part of the listing, of files that are listed for a dataset."""
+
     def listing(self) -> DataFrame:
-        """``path``, ``uploaded_at`` and ``size_bytes`` of every file, listed or not."""
+        """The ``FILE_KEY`` of every file, listed or not."""
+
+    def headers(self, files: DataFrame | None = None) -> DataFrame:
+        """The ``header_record`` of ``files`` or of all listed files; null if one fails to load."""
 
     def read(self, files: DataFrame, scratch: Scratch) -> DataFrame:
-        """The pieces of ``files``, some rows of the listing. A file that fails to load has none."""
+        """The pieces of ``files``. A file that fails to load has none."""
 
     def read_all(self) -> DataFrame:
-        """The pieces of all listed files."""
+        """The pieces of all listed files. A file that fails to load fails the job."""
+
+    def digests(self) -> DataFrame:
+        """The ``FILE_KEY`` and hexadecimal ``sha256`` of all listed files."""
+
+    def arrivals(self) -> DataFrame:
+        """One row per file, with its ``uploaded_at``, fit to be sent through a stream."""
 
-    def contents(self) -> DataFrame:
-        """``path``, ``uploaded_at`` and the whole ``content`` of at least the non-empty files."""
+    def only(self, arrivals: DataFrame) -> Staging:
+        """These uploads as if just some of the ``arrivals`` had come."""
 
 
 def open_staging(spark: SparkSession, data_dir: str) -> Staging:
@@ -55,24 +58,6 @@ def open_staging(spark: SparkSession, data_dir: str) -> Staging:
     return StagingTable(read_staged_files(spark, data_dir))
 
 
-def whole_files(files: DataFrame) -> DataFrame:
-    """One piece per listed row of ``path``, ``uploaded_at`` and ``content``."""
-    path, text = F.col("path"), F.col("text")
-    return (
-        files.where(is_listed(path))
-        .withColumn("text", without_byte_order_mark(F.col("content")))
-        .select(
-            path,
-            dataset_of(path).alias("dataset"),
-            "uploaded_at",
-            computed_once(F.when(F.is_valid_utf8(text), first_record(text))).alias("header_record"),
-            F.lit(0).cast("long").alias("lines_before"),
-            F.lit(0).cast("long").alias("records_before"),
-            text,
-        )
-    )
-
-
 @dataclass(frozen=True)
 class StagingTable:
     """Uploads delivered as rows of ``path``, ``uploaded_at`` and ``content``."""
@@ -81,90 +66,92 @@ class StagingTable:
 
     def listing(self) -> DataFrame:
         size = F.octet_length("content").cast("long")
-        return self.files.select(*FILE_KEY, size.alias("size_bytes"))
+        return self.files.withColumn("size_bytes", size).select(FILE_KEY)
+
+    def headers(self, files: DataFrame | None = None) -> DataFrame:
+        headers = self.read_all().select(_HEADERS)
+        return headers if files is None else headers.join(files, FILE_KEY, "left_semi")
 
     def read(self, files: DataFrame, scratch: Scratch) -> DataFrame:
-        return whole_files(self.files.join(files, FILE_KEY, "left_semi"))
+        return self.read_all().join(files, FILE_KEY, "left_semi")
 
     def read_all(self) -> DataFrame:
         return whole_files(self.files)
 
-    def contents(self) -> DataFrame:
+    def digests(self) -> DataFrame:
+        return self.read_all().select(*FILE_KEY, F.sha2("content", 256).alias("sha256"))
+
+    def arrivals(self) -> DataFrame:
         return self.files
 
+    def only(self, arrivals: DataFrame) -> Staging:
+        return StagingTable(arrivals)
+
 
 @dataclass(frozen=True)
 class StagingFolder:
-    """Uploads in ``<root>/staging``. A file's modification time is its arrival time.
+    """Uploads in ``<root>/staging``, whatever their names. A file arrives when it is modified.
 
-    As everywhere in Spark, names that start with ``_`` or ``.`` are not seen.
+    Files over ``piece_bytes`` are read by several tasks. That changes no result.
     """
 
     root: Folder
-    whole_file_bytes: int = 32 << 20
-    lines_per_piece: int = 20_000
+    piece_bytes: int = 16 << 20
+    known_files: DataFrame | None = None
 
     def listing(self) -> DataFrame:
-        spark = self.root.spark
-        if not (self.root / STAGING).exists():
-            return empty_frame(spark, _LISTING)
-        files = self._scan("binaryFile").select(_LISTING.fieldNames())
-        # A scan gives no row for an empty file. Spark's file index has its name but not its time,
-        # so it is dated at the epoch.
-        indexed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-        empty = (
-            indexed.select(self._relative(F.col("uri")).alias("path"))
-            .join(files, "path", "left_anti")
-            .withColumns({"uploaded_at": from_epoch_micros(0), "size_bytes": F.lit(0)})
+        if self.known_files is not None:
+            return self.known_files
+        return self._tree.listing(self.root.spark, STAGING)
+
+    def headers(self, files: DataFrame | None = None) -> DataFrame:
+        files = self._listed() if files is None else files.select(FILE_KEY)
+        header = first_record(F.make_valid_utf8(F.col("content").cast("string")))
+        return (
+            self._tree.read(files, _header_lines, _CONTENT, must_load=False)
+            .withColumns({"dataset": dataset_of(F.col("path")), "header_record": header})
+            .select(_HEADERS)
         )
-        return files.unionByName(empty)
 
     def read(self, files: DataFrame, scratch: Scratch) -> DataFrame:
-        arrival = F.when(F.col("size_bytes") > 0, F.col("uploaded_at"))
-        oldest, largest = files.agg(epoch_micros(F.min(arrival)), F.max("size_bytes")).first()
-        if largest is None:
-            return whole_files(empty_frame(self.root.spark, STAGED_FILES))
-        # Conditions on metadata prune the file index, so earlier uploads are not even opened.
-        recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest))
-        small = F.col("_metadata.file_size") <= self.whole_file_bytes
-
-        loaded = self._scan(
-            "binaryFile", recent & small, ignoreCorruptFiles=True, ignoreMissingFiles=True
-        ).join(files, FILE_KEY, "left_semi")
-        empty = files.where(F.col("size_bytes") == 0).select(*FILE_KEY, F.lit("").alias("content"))
-        pieces = whole_files(
-            loaded.select(*FILE_KEY, F.col("content").cast("string")).unionByName(empty)
-        )
-        if largest <= self.whole_file_bytes:
-            return pieces
-
-        lines = self._scan("text", recent & ~small, lineSep="\n").select(
-            *FILE_KEY,
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        )
-        lines = lines.join(files, FILE_KEY, "left_semi")
-        return pieces.unionByName(cut_into_pieces(lines, self.lines_per_piece, scratch))
+        return self._pieces(files.select(FILE_KEY), scratch, must_load=False)
 
     def read_all(self) -> DataFrame:
         scratch = Scratch(self.root.spark)
-        return self.read(scratch.keep(self.listing().where(is_listed(F.col("path")))), scratch)
+        return self._pieces(scratch.keep(self._listed()), scratch, must_load=True)
 
-    def contents(self) -> DataFrame:
-        return self._scan("binaryFile").select(*FILE_KEY, F.col("content").cast("string"))
+    def digests(self) -> DataFrame:
+        return self._tree.read(self._listed(), _sha256, schema_of(sha256=TEXT), must_load=True)
+
+    def arrivals(self) -> DataFrame:
+        return materialize(self.listing())
+
+    def only(self, arrivals: DataFrame) -> Staging:
+        return replace(self, known_files=arrivals)
+
+    @property
+    def _tree(self) -> FileTree:
+        return FileTree(self.root.uri)
+
+    def _listed(self) -> DataFrame:
+        return self.listing().where(is_listed(F.col("path")))
+
+    def _pieces(self, files: DataFrame, scratch: Scratch, must_load: bool) -> DataFrame:
+        is_large = F.col("size_bytes") > self.piece_bytes
+        small = self._tree.read(files.where(~is_large), _whole_content, _CONTENT, must_load)
+        pieces, large = whole_files(small.dropna(subset="content")), files.where(is_large)
+        if large.isEmpty():
+            return pieces
+        return pieces.union(read_in_pieces(self._tree, large, self.piece_bytes, scratch, must_load))
+
+
+def _header_lines(file: BinaryIO, listed: dict) -> dict:
+    return {"content": read_header(file)}
+
+
+def _whole_content(file: BinaryIO, listed: dict) -> dict:
+    return {"content": file.read(listed["size_bytes"])}
 
-    def _scan(self, file_format: str, wanted: Column | None = None, **options) -> DataFrame:
-        rows = self.root.spark.read.load(
-            (self.root / STAGING).path, file_format, recursiveFileLookup=True, **options
-        )
-        return (rows if wanted is None else rows.where(wanted)).withColumns(
-            {
-                "path": self._relative(F.col("_metadata.file_path")),
-                "uploaded_at": from_epoch_micros(F.unix_micros("_metadata.file_modification_time")),
-                "size_bytes": F.col("_metadata.file_size"),
-            }
-        )
 
-    def _relative(self, uri: Column) -> Column:
-        return relative_path(uri, self.root.absolute_path)
+def _sha256(file: BinaryIO, listed: dict) -> dict:
+    return {"sha256": hashlib.file_digest(file, "sha256").hexdigest()}

@@ -22,14 +22,26 @@ _SMALL_FOLDER_BYTES = 128 << 20
 
 @dataclasses.dataclass(frozen=True)
 class Partitioning:
-    """How rows are spread over sub-folders. Values must be few, not null and safe in a path."""
+    """How rows are spread over sub-folders. Values must be few, not null and safe in a path.
+
+    ``gather`` shuffles each partition's rows together, for fewer files. ``sort_by`` orders the rows
+    of each file, so that scans for a few of that column's values skip most pages.
+    """
 
     name: str
     value: Column
+    sort_by: str | None = None
+    gather: bool = True
+
+    @classmethod
+    def monthly(cls, time: str, sort_by: str | None = None) -> Partitioning:
+        return cls("month", F.coalesce(month_start(time).cast("string"), F.lit("none")), sort_by)
 
     @classmethod
-    def monthly(cls, time: str) -> Partitioning:
-        return cls("month", F.coalesce(month_start(time).cast("string"), F.lit("none")))
+    def monthly_by_id(cls, time: str, id_column: str, lanes: int = 16) -> Partitioning:
+        """Months cut into lanes that take runs of 1,024 ids in turn. A correction rewrites one."""
+        lane = F.pmod(F.shiftright(id_column, 10), F.lit(lanes))
+        return cls("month_lane", F.concat_ws("_", cls.monthly(time).value, lane), id_column)
 
 
 @dataclasses.dataclass(frozen=True)
@@ -151,8 +163,12 @@ class Table:
         rows = rows.select(self.schema.fieldNames())
         if self.partitioning:
             column = self.partitioning.name
-            # Rebalancing gives few files per partition but still splits a large partition.
-            rows = rows.withColumn(column, self.partitioning.value).hint("rebalance", column)
+            rows = rows.withColumn(column, self.partitioning.value)
+            if self.partitioning.gather:
+                # Rebalancing gives few files per partition but still splits a large partition.
+                rows = rows.hint("rebalance", column)
+            if self.partitioning.sort_by:
+                rows = rows.sortWithinPartitions(column, self.partitioning.sort_by)
             rows.write.partitionBy(column).parquet(target.path)
             added = [f"{name}/{partition}" for partition in target.names()]
         else:

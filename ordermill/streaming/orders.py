@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from ordermill.datasets import INTEGER, MONEY, TEXT, TIME, schema_of
 from ordermill.functions.times import exact_seconds
-from ordermill.operators.keys import lookup_table, within_range
+from ordermill.operators.keys import lookup_table, within_ranges
 from ordermill.session import run_together
 from ordermill.storage.folder import Folder
 from ordermill.storage.scratch import Scratch
@@ -104,7 +104,7 @@ class OrphanAlerts(MergingJob):
     """Raises an alert for each item row whose order has not come ``patience`` after it.
 
     A deadline has passed once the order stream, which must arrive in upload order, is beyond it.
-    Only items that are still waiting are carried from one trigger to the next.
+    That stream's position and the items still waiting are carried from one trigger to the next.
     """
 
     def __init__(self, folder: Folder, patience: timedelta = timedelta(hours=48)):
@@ -113,6 +113,7 @@ class OrphanAlerts(MergingJob):
         self._alerts = Table(folder / "alerts", _ALERTS)
         self._waiting = Table(folder / "waiting", _ALERTS)
         self._arrivals = Table(folder / "arrivals", schema_of(order_id=INTEGER, arrived_at=TIME))
+        self._clock = Table(folder / "clock", schema_of(arrived_at=TIME))
 
     def writer(self, items: DataFrame, orders: DataFrame) -> DataStreamWriter:
         seconds = F.lit(int(self._patience.total_seconds()))
@@ -135,10 +136,12 @@ class OrphanAlerts(MergingJob):
         orders = batch.where(is_order).select("order_id", "arrived_at")
         items = waiting.read().unionByName(batch.where(~is_order).drop("arrived_at"))
 
-        known = arrivals.read().where(within_range(items.select("order_id"))).unionByName(orders)
+        known = arrivals.read().where(within_ranges(items.select("order_id"))).unionByName(orders)
         first_arrivals = lookup_table(known, ["order_id"], F.min("arrived_at").alias("arrived_at"))
         in_time = F.col("arrived_at") <= F.col("deadline")
-        overdue = F.col("deadline") < orders.agg(F.max("arrived_at")).scalar()
+        clock, latest = self._clock.at_step(step), F.max("arrived_at").alias("arrived_at")
+        clock.overwrite(clock.read().union(orders.select("arrived_at")).agg(latest))
+        overdue = F.col("deadline") < self._clock.read().agg(latest).scalar()
         unmatched = scratch.keep(
             items.join(first_arrivals, "order_id", "left")
             .where(~in_time.eqNullSafe(True))
@@ -187,7 +190,7 @@ class OrderStatuses(MergingJob):
     def _merge(self, batch: DataFrame, step: int, scratch: Scratch) -> None:
         updated = scratch.keep(batch)
         ids = updated.select("order_id")
-        self._table.at_step(step).replace(ids, updated, within=within_range(ids))
+        self._table.at_step(step).replace(ids, updated, within=within_ranges(ids))
 
 
 def _unlike_neighbour(entries: Column, field: str, offset: int) -> Column:

@@ -18,8 +18,10 @@ from ordermill.streaming.uploads import RejectionRates, ReplayFilter, UploadWork
 
 def upload_triggered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both KPI tables, refreshed as the staged files arrive and correct each other."""
-    job = UploadWorkflow(Lake(scratch_folder(spark), corrections=Corrections.LATER_UPLOAD))
-    replay(job, open_staging(spark, data_dir).contents())
+    lake = Lake(scratch_folder(spark), corrections=Corrections.LATER_UPLOAD)
+    staging = open_staging(spark, data_dir)
+    job = UploadWorkflow(lake, staging.only)
+    replay(job, staging.arrivals())
     return job.result()
 
 

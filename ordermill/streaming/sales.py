@@ -14,7 +14,7 @@ from pyspark.sql.types import DateType, IntegerType
 from ordermill.datasets import INTEGER, TEXT, TIME, schema_of
 from ordermill.functions.money import TOTAL, total, total_or_zero
 from ordermill.functions.times import hour_start
-from ordermill.operators.keys import greatest_in_latest, rows_in, within_range
+from ordermill.operators.keys import greatest_in_latest, rows_in, within_ranges
 from ordermill.operators.ranking import top_per_group
 from ordermill.storage.folder import Folder
 from ordermill.storage.scratch import Scratch, materialize
@@ -45,7 +45,7 @@ class HourlyKpis(MergingJob):
             )
         )
         orders = per_order.select("sale_hour", "order_id").dropna()
-        nearby = counted.read().where(within_range(orders.select("order_id")))
+        nearby = counted.read().where(within_ranges(orders.select("order_id")))
         uncounted = orders.join(nearby, orders.columns, "left_anti")
         new_orders = counted.append(uncounted).withColumn("total_orders", F.lit(1))
 

@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, DoubleType
 
 from ordermill.datasets import INTEGER, ORDER_ITEMS, TEXT, schema_of
-from ordermill.functions.paths import STAGING
 from ordermill.logs.analysis import rejection_rates
 from ordermill.operators.keys import rows_with_ids
 from ordermill.plans.lake import Lake
-from ordermill.plans.workflow import run_workflow
-from ordermill.sources.staging import StagingTable
+from ordermill.plans.workflow import has_work, run_workflow
+from ordermill.sources.staging import Staging, StagingTable
 from ordermill.storage.folder import Folder
-from ordermill.storage.scratch import Scratch
+from ordermill.storage.scratch import Scratch, scratch_folder
 from ordermill.storage.table import Partitioning, Table
 from ordermill.streaming.job import MergingJob, StreamJob
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _RATES = schema_of(
     window_start=DateType(),
     dataset=TEXT,
@@ -38,35 +38,34 @@ class UploadWorkflow(StreamJob):
     files fall into triggers.
     """
 
-    def __init__(self, lake: Lake):
+    def __init__(self, lake: Lake, staging_of: Callable[[DataFrame], Staging] = StagingTable):
         super().__init__(lake.root / "stream")
-        self._lake = lake
+        self._lake, self._staging_of = lake, staging_of
 
     def writer(self, uploads: DataFrame) -> DataStreamWriter:
-        """For a stream of ``path``, ``uploaded_at`` and ``content`` rows."""
+        """For a stream of the rows that ``staging_of`` takes: by default, whole files."""
         return self._checkpointed(uploads).foreachBatch(self._on_rows)
 
     def folder_writer(self) -> DataStreamWriter:
         """For files that appear in the lake's staging folder.
 
-        The stream is only the signal: the run lists the folder itself, and so also picks up the
-        empty and overwritten files that Spark's file stream does not report.
+        The stream is only a clock. Each trigger lists the folder itself, because Spark's file
+        stream would miss empty and overwritten files and names that start with ``_`` or ``.``.
         """
-        staging = self._lake.root / STAGING
-        staging.create()
-        arrivals = staging.spark.readStream.load(
-            staging.path, "binaryFile", _BINARY_FILE, recursiveFileLookup=True
-        )
-        return self._checkpointed(arrivals.select("path")).foreachBatch(self._on_files)
+        ticks = self._lake.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        # The lake's ledgers hold all progress, so the clock starts afresh each time.
+        fresh = scratch_folder(self._lake.spark).path
+        return ticks.writeStream.option("checkpointLocation", fresh).foreachBatch(self._on_tick)
 
     def result(self) -> DataFrame:
         return self._lake.stored_kpis()
 
     def _on_rows(self, uploads: DataFrame, batch_id: int) -> None:
-        run_workflow(self._lake, StagingTable(uploads))
+        run_workflow(self._lake, self._staging_of(uploads))
 
-    def _on_files(self, arrivals: DataFrame, batch_id: int) -> None:
-        run_workflow(self._lake)
+    def _on_tick(self, tick: DataFrame, batch_id: int) -> None:
+        if has_work(self._lake):
+            run_workflow(self._lake)
 
 
 class ReplayFilter(MergingJob):

@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from ordermill.datasets import INTEGER, MONEY, PRODUCTS, TIME
 from ordermill.functions.values import parse_as
-from ordermill.ingest.headers import judge, verdicts
+from ordermill.ingest.diagnostics import bad_values
+from ordermill.ingest.headers import NOT_LOADED, judge, verdicts
 from ordermill.ingest.records import records, rejected_lines, typed_rows
 from ordermill.ingest.summary import Verdict, summarize
-from ordermill.sources.staging import StagingFolder, whole_files
+from ordermill.sources.pieces import whole_files
+from ordermill.sources.record_ends import read_header
+from ordermill.sources.staging import StagingFolder
 from ordermill.storage.folder import Folder
 from ordermill.storage.scratch import Scratch
 from tests.golden import PRODUCT_HEADER, put_files, uploads
-from tests.support import frame, rows, settings
+from tests.support import frame, rows
 
 HEADER = PRODUCT_HEADER.strip()
 
@@ -115,45 +118,83 @@ def test_verdict_is_positive_even_if_every_file_is_rejected(spark, folder, tmp_p
     assert marker == {"validated": True, "has_valid_files": False}
 
 
-def test_folder_listing_has_odd_names_and_empty_files(spark, tmp_path):
-    files = {
-        "staging/products/a b+c%20(1).csv": HEADER,
-        "staging/products/day=1/é[1].csv": "",
-        "staging/notes.txt": "x",
-    }
+def test_every_file_of_a_folder_is_listed_and_read_whatever_its_name(spark, tmp_path):
+    names = ["a b+c%20(1)", "day=1/é[1]", "_late/deep/er/b", ".hidden", "2025-07-01T10:00", "{*}"]
+    files = {f"staging/products/{name}.csv": f"{HEADER}\n{n}" for n, name in enumerate(names)}
+    files |= {"staging/products/empty.csv": "", "staging/notes.txt": "x"}
     put_files(tmp_path / "my lake", files)
-    listing = StagingFolder(Folder(spark, str(tmp_path / "my lake"))).listing()
-    assert dict(rows(listing, "path", "size_bytes")) == {p: len(text) for p, text in files.items()}
-
-
-def test_large_files_read_in_pieces_like_small_ones(spark, folder, tmp_path):
-    text, written = random_csv(seed=2, count=400)
-    files = {
-        "staging/products/valid.csv": "\ufeff" + "\n" * 120 + text,
-        "staging/orders/rejected.csv": text,
-        "staging/products/latin1.csv": text.encode() + b"caf\xe9",
+    staging = StagingFolder(Folder(spark, str(tmp_path / "my lake")))
+    assert dict(rows(staging.listing(), "path", "size_bytes")) == {
+        path: len(text) for path, text in files.items()
     }
+    assert rows(judge(staging.headers()), "status") == [("error",), *[("validated",)] * 6]
+    assert rows(typed_rows(judge(staging.read_all()), PRODUCTS), "id") == [(n,) for n in range(6)]
+
+
+@pytest.mark.parametrize("piece_bytes", [7, 300])
+def test_large_files_read_in_pieces_like_small_ones(spark, folder, tmp_path, piece_bytes):
+    text, written = random_csv(seed=2, count=100)
+    rng, three_lines = random.Random(3), "".join(f'{n},,,,"a\nb\nc",,1\n' for n in range(60))
+    contents = {
+        "valid": "\ufeff" + "\n" * 400 + text,
+        "stray": f'{HEADER}\n0,12" ruler\n{three_lines}',
+        "long field": f'{HEADER}\n1,"' + "line\n" * 400 + '"\n2,x',
+        "never closed": f'{HEADER}\n1,"open\n' + '2,"",a""b\n' * 80,
+    }
+    for n in range(8):
+        contents[f"junk {n}"] = f"{HEADER}\n" + "".join(rng.choices('"",\n\n\ré\ufeff', k=400))
+    files = {f"staging/products/{name}.csv": content for name, content in contents.items()}
+    files["staging/orders/rejected.csv"] = '\ufeff"a\nb",' + text
     put_files(tmp_path, files)
 
-    def read(staging):
-        with Scratch(spark) as scratch:
-            pieces = scratch.keep(judge(staging.read(staging.listing(), scratch)))
-            parts = (verdicts(pieces), records(pieces), rejected_lines(pieces))
-            return pieces.count(), [rows(part) for part in parts]
-
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        tiny_pieces = StagingFolder(folder, whole_file_bytes=100, lines_per_piece=50)
-        piece_count, in_pieces = read(tiny_pieces)
-    file_count, whole = read(StagingFolder(folder))
-    assert piece_count > 5 * file_count
-    assert in_pieces == whole
-    assert [row[-1] for row in whole[1]] == written
-    assert [row[4] for row in whole[0]] == ["rejected", "error", "validated"]
-
-
-def test_stray_quote_does_not_glue_a_large_file_into_one_piece(folder, tmp_path):
-    lines = [HEADER, '0,12" ruler', *(f"{n},plain" for n in range(1, 1000))]
-    put_files(tmp_path, {"staging/products/a.csv": "\n".join(lines)})
-    pieces = StagingFolder(folder, whole_file_bytes=100, lines_per_piece=10).read_all()
-    assert pieces.count() > 5
-    assert rows(typed_rows(judge(pieces), PRODUCTS), "id") == [(n,) for n in range(1000)]
+    def parsed(pieces):
+        lines = rows(rejected_lines(pieces), "line_no", "line_text")
+        return rows(records(pieces), "path", "record_no", "fields"), lines
+
+    with Scratch(spark) as scratch:
+        pieces = scratch.keep(judge(StagingFolder(folder, piece_bytes).read_all()))
+        found, _ = in_pieces = parsed(pieces)
+        stored = rows(pieces, "path", "bytes_before", "content")
+    assert in_pieces == parsed(judged(spark, files))
+    assert [fields for path, _, fields in found if "valid" in path] == written
+    assert [sum(name in row[0] for row in found) for name in list(contents)[1:4]] == [62, 3, 82]
+    for path, content in files.items():
+        own = [piece for piece_path, _, piece in stored if piece_path == path]
+        assert len(own) > 1 and b"".join(own) == content.encode()
+
+
+@pytest.mark.parametrize(
+    ("skipped", "header", "unread"),
+    [
+        (b"\xef\xbb\xbf\r\n\n", b"a,b\n", b"1,2\n"),
+        (b"", b'"a\n\nb","c\nd"\r\n', b'"1\n'),
+        (b"\n", b'a,12" b\n', b'x"\n'),
+    ],
+)
+def test_reading_a_header_stops_at_its_end(skipped, header, unread):
+    file = io.BytesIO(skipped + header + unread)
+    assert (read_header(file), file.read()) == (header, unread)
+
+
+def test_a_byte_that_is_not_utf8_spoils_only_its_field(folder, tmp_path):
+    put_files(tmp_path, {"staging/products/a.csv": HEADER.encode() + b"\n1,caf\xe9,2.00,,,,,"})
+    pieces = judge(StagingFolder(folder).read_all())
+    assert rows(typed_rows(pieces, PRODUCTS), "id", "sku", "cost") == [(1, "caf\ufffd", 2)]
+    assert rows(bad_values(pieces), "column_name", "problem") == [("sku", "not_utf8")]
+
+
+def test_only_the_files_asked_for_are_opened(spark, folder, tmp_path):
+    put_files(tmp_path, {f"staging/orders/{name}.csv": "id" for name in ("old", "older", "new")})
+    staging = StagingFolder(folder)
+    with Scratch(spark) as scratch:
+        new = scratch.keep(staging.listing().where(F.col("path").contains("new")))
+        assert rows(staging.read(new, scratch), "path") == [("staging/orders/new.csv",)]
+
+
+def test_a_file_that_fails_to_load_is_an_error_or_fails_the_scan(spark, folder, tmp_path):
+    put_files(tmp_path, {f"staging/products/{name}.csv": HEADER for name in "ab"})
+    staging = StagingFolder(folder).only(StagingFolder(folder).arrivals())
+    put_files(tmp_path, {"staging/products/b.csv": f"{HEADER}\nchanged after the listing"})
+    assert rows(judge(staging.headers()), "error") == [(None,), (NOT_LOADED,)]
+    with pytest.raises(Exception, match="has changed since it was listed"):
+        rows(staging.read_all())

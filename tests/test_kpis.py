@@ -1,3 +1,4 @@
+import json
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
@@ -13,7 +14,7 @@ from ordermill.kpis.export import FORMATS, KpiExport
 from ordermill.kpis.sales import Basis
 from ordermill.kpis.store import CATEGORY_KPIS, KpiTable
 from ordermill.quality.integrity import integrity_report
-from ordermill.sources.staging import whole_files
+from ordermill.sources.pieces import whole_files
 from ordermill.storage.scratch import materialize
 from tests import golden
 from tests.support import frame, make_shop, rows
@@ -112,5 +113,6 @@ def test_export_keeps_every_value_and_replaces_the_previous_one(spark, folder):
     export = KpiExport(folder)
     export.write({"kpis": table.limit(1)})
     export.write({"kpis": table})
+    assert json.loads(folder.read_text("current.json")) == {"folder": "000002"}
     for file_format in FORMATS:
         assert rows(export.read("kpis", file_format)) == rows(table), file_format

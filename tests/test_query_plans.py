@@ -1,24 +1,25 @@
 """Properties of the physical plans that decide whether the jobs hold up on large, skewed data."""
 
-import os
+import re
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ordermill.datasets import ITEM_ORDER, Shop
 from ordermill.history.catalogue import category_margins
-from ordermill.history.current import current_on_dates
+from ordermill.history.current import History, current_on_dates
 from ordermill.history.zones import Archive
 from ordermill.kpis import daily, totals
 from ordermill.kpis.sales import Basis
+from ordermill.operators.keys import within_ranges
 from ordermill.quality.integrity import orphan_items, orphan_wait_times
 from ordermill.quality.reconciliation import revenue_bridge
 from ordermill.reports.periods import rolling, rollup
-from ordermill.sources.staging import StagingFolder
 from ordermill.sources.tables import read_shop
 from ordermill.storage.scratch import Scratch, materialize
-from tests.golden import put_files
-from tests.support import make_shop, settings
+from tests.support import frame, make_shop, settings
 
 # Shrinks Spark's size limits until the small tables behave like large ones.
 AS_IF_LARGE = {
@@ -36,17 +37,6 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
 
 
-def rows_scanned(query, spark, file_format):
-    """How many rows the scans of one file format hand on when the query runs."""
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        result = query()
-        result.collect()
-    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = [leaves.apply(n) for n in range(leaves.size())]
-    wanted = [scan for scan in scans if file_format in scan.nodeName()]
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in wanted)
-
-
 @pytest.fixture(scope="module")
 def skewed_shop(spark, data_dir):
     """A third of the items have one product and another third belong to one order."""
@@ -69,7 +59,7 @@ def skewed_shop(spark, data_dir):
         (rollup, 1),
         (rolling, 1),
         (lambda shop: orphan_items(shop.order_items, shop.orders, ITEM_ORDER), 1),
-        (lambda shop: category_margins(shop.order_items, shop.products), 1),
+        (lambda shop: category_margins(shop.order_items, shop.products), 2),
     ],
 )
 def test_hot_keys_are_split_and_nothing_must_be_broadcast(spark, skewed_shop, report, hot_joins):
@@ -92,24 +82,37 @@ def test_rollup_windows_share_one_shuffle(spark, skewed_shop):
     assert "Exchange" not in plan[plan.index("Window") : plan.rindex("Window")]
 
 
-def test_rerun_does_not_open_earlier_uploads(spark, folder, tmp_path):
-    put_files(tmp_path, {f"staging/orders/{name}.csv": "id" for name in ("old", "older", "new")})
-    for name in ("old", "older"):
-        os.utime(tmp_path / f"staging/orders/{name}.csv", (1000, 1000))
-    staging = StagingFolder(folder)
+def test_refreshing_some_dates_opens_only_their_months(spark, folder):
+    archive = Archive(folder)
+    days = {n: f"2025-0{1 + n // 100}-0{1 + n % 2}" for n in range(400)}
+    sold = [{"id": n, "order_id": n, "product_id": 1, "created_at": days[n]} for n in days]
+    archive.store(make_shop(spark, products=[{"id": 1}], orders=sold, order_items=sold))
+    # The months in between are deliberately corrupted, so opening them would fail.
+    unwanted = list(Path(folder.path).glob("*/*/month=2025-0[23]-01/*.parquet"))
+    for file in unwanted:
+        file.write_bytes(b"not Parquet")
+
+    dates = spark.sql("VALUES (DATE '2025-01-01'), (DATE '2025-04-02')").toDF("order_date")
     with Scratch(spark) as scratch:
-        new = scratch.keep(staging.listing().where(F.col("path").contains("new")))
-        assert rows_scanned(lambda: staging.read(new, scratch), spark, "binaryFile") == 1
+        needed = current_on_dates(History(archive), dates, Basis.ORDER, "run_no", scratch)
+        assert (len(unwanted), needed.order_items.count(), needed.orders.count()) == (4, 100, 100)
 
 
-def test_refreshing_recent_dates_skips_older_files(spark, folder):
-    archive = Archive(folder)
-    for day, ids in {"2025-01-01": range(500), "2025-02-01": [500]}.items():
-        sold = [{"id": n, "order_id": n, "product_id": 1, "created_at": day} for n in ids]
-        archive.store(make_shop(spark, day, products=[{"id": 1}], orders=sold, order_items=sold))
-    dates = spark.sql("SELECT DATE '2025-02-01' AS order_date")
-    recent = current_on_dates(archive.rows(), dates, Basis.ORDER, "run_no")
-    assert 0 < rows_scanned(lambda: daily.daily_sales(recent), spark, "parquet") < 20
+def test_one_old_id_does_not_open_the_range_up_to_the_new_ones(spark):
+    ids = spark.range(990_000, 1_000_000).union(spark.range(7, 8))
+    assert spark.range(1_000_000).where(within_ranges(ids)).count() == 10_001
+    extremes = frame(spark, "id long", [(-(2**63),), (None,), (2**63 - 1,)])
+    assert extremes.where(within_ranges(extremes)).count() == 2
+
+
+def test_an_item_meets_few_of_its_products_many_versions(spark):
+    days = [(date(2024, 1, 1) + timedelta(n)).isoformat() for n in range(500)]
+    products = [{"id": 1, "cost": n, "uploaded_at": day} for n, day in enumerate(days)]
+    items = [{"product_id": 1, "sale_price": n, "created_at": day} for n, day in enumerate(days)]
+    shop = make_shop(spark, products=products, order_items=items)
+    margins = category_margins(shop.order_items, shop.products)
+    assert re.search(r"Join \[product_id#\w+, period#\w+\]", final_plan(margins))
+    assert tuple(margins.agg(F.sum("item_rows"), F.max(F.abs("margin"))).first()) == (500, 0)
 
 
 def test_category_kpis_read_only_the_columns_they_need(spark, data_dir):

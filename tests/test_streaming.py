@@ -84,6 +84,10 @@ def test_alerts_are_raised_as_deadlines_pass(folder, tmp_path):
     catch_up(job, inbox, BOTH)
     assert rows(job.result(), "order_id") == [(2,)]
 
+    arrive("order_items", (4, "2024-12-30"))
+    catch_up(job, inbox, BOTH)
+    assert rows(job.result(), "order_id") == [(2,), (4,)]
+
     for _ in range(2):
         job.finish()
-        assert rows(job.result(), "order_id") == [(2,), (3,)]
+        assert rows(job.result(), "order_id") == [(2,), (3,), (4,)]

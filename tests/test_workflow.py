@@ -18,7 +18,9 @@ from ordermill.kpis.store import CATEGORY_KPIS
 from ordermill.logs.analysis import file_trace
 from ordermill.logs.audit import TRANSFORMATION, VALIDATION
 from ordermill.plans.backfill import backfill
+from ordermill.plans.drill import stop_between_kpi_writes
 from ordermill.plans.lake import Corrections, Lake
+from ordermill.plans.restore import restore
 from ordermill.plans.sql import booked, both_tables
 from ordermill.plans.transformation import transform
 from ordermill.plans.validation import validate
@@ -106,6 +108,54 @@ def test_files_stay_pending_until_every_dataset_has_rows(lake, tmp_path):
     assert zones(lake)["products/a.csv"] == ("archive", 3)
 
 
+def test_a_new_upload_replaces_the_pending_file_of_its_path(lake, tmp_path):
+    products, orders, items = golden.FILES
+    put_files(tmp_path, {orders: golden.FILES[orders] + "999,5\n", items: golden.FILES[items]})
+    os.utime(tmp_path / orders, (1000, 1000))
+    assert run_workflow(lake) is Outcome.NOT_READY
+
+    # Only the size shows that the orders have changed.
+    put_files(tmp_path, {path: golden.FILES[path] for path in (products, orders)})
+    os.utime(tmp_path / orders, (1000, 1000))
+    put_files(tmp_path, {items: "a rejected version replaces nothing"})
+    assert run_workflow(lake) is Outcome.TRANSFORMED
+    assert rows(lake.stored_kpis()) == golden.STORED_BY_ORDER
+    assert logged(lake, VALIDATION, "replaced", "file") == [(orders,)]
+    orphans = logged(lake, VALIDATION, "invalid_references", "reference", "invalid_count")
+    assert orphans == [("orders", 1), ("products", 1)]
+    archived = rows(lake.archive.files.read(), "path", "content")
+    assert archived == sorted((path, text.encode()) for path, text in golden.FILES.items())
+
+
+def test_uploads_are_restored_byte_for_byte_from_the_lake_alone(folder, tmp_path):
+    lake, source = Lake(folder / "lake"), StagingFolder(folder / "source", piece_bytes=200)
+    odd = b"\xef\xbb\xbf\r\n" + golden.PRODUCT_HEADER.encode() + b"x,caf\xe9,,,,,,,surplus\r\n\n"
+    kept = {path: text.encode() for path, text in golden.FILES.items()}
+    kept |= {"staging/products/_odd/a.csv": odd, "staging/orders/short.csv": b"order_id\n1"}
+    put_files(tmp_path / "source", kept | {"staging/orders/empty.csv": ""})
+
+    def restored():
+        zones = sorted(zone for (zone,) in rows(restore(lake, folder / "target"), "zone"))
+        files = (path for path in (tmp_path / "target").rglob("*") if path.is_file())
+        return zones, {str(f.relative_to(tmp_path / "target")): f.read_bytes() for f in files}
+
+    validate(lake, source)
+    assert restored() == ([*["raw"] * 4, "rejected"], kept)
+    transform(lake)
+    assert restored() == ([*["archive"] * 4, "rejected"], kept)
+
+
+def test_an_unchanged_catalogue_rewrites_nothing(spark, lake):
+    sale = {"id": 1, "order_id": 1, "product_id": 1, "created_at": "2025-01-01", "sale_price": 5}
+    toy = {"id": 1, "category": "Toys"}
+    transform(lake, make_shop(spark, products=[toy], orders=[sale], order_items=[sale]))
+    table = lake.kpi_table(CATEGORY_KPIS)
+    transform(lake, make_shop(spark, "2025-04-01", products=[toy | {"cost": 3}]))
+    assert table.table.version == 1
+    transform(lake, make_shop(spark, "2025-04-02", products=[toy, toy]))
+    assert rows(table.read(), "daily_revenue") == [(10,)]
+
+
 def test_late_parents_and_corrections_restate_whole_days(spark, lake):
     run_workflow(lake, StagingTable(golden.uploads(spark, golden.FILES)))
     later = {
@@ -128,10 +178,11 @@ def test_late_parents_and_corrections_restate_whole_days(spark, lake):
     "table",
     [
         "raw/ledger",
+        "tables/order_kpis",
         "archive/ledger",
         *(
             pytest.param(table, marks=pytest.mark.exhaustive)
-            for table in ("rejected", "raw/orders", "tables/order_kpis", "archive/orders")
+            for table in ("rejected/lines", "raw/files", "raw/orders", "archive/index")
         ),
     ],
 )
@@ -145,6 +196,13 @@ def test_restart_after_a_crash_equals_an_unbroken_run(lake, tmp_path, table):
     assert rows(lake.stored_kpis()) == golden.STORED_BY_ORDER
     assert [lake.archive.rows()[dataset].count() for dataset in DATASETS] == [3, 5, 8]
     assert lake.quarantine.read().count() == 2
+    assert (lake.archive.files.read().count(), lake.rejected_files.read().count()) == (3, 1)
+
+
+def test_the_drill_stops_with_only_the_category_table_written(spark, lake):
+    stop_between_kpi_writes(lake.root, StagingTable(golden.uploads(spark, golden.FILES)))
+    assert lake.kpi_table(CATEGORY_KPIS).read().count() == 3
+    assert not (lake.root / "tables/order_kpis").exists() and not (lake.root / "archive").exists()
 
 
 def test_file_that_fails_to_load_is_tried_again(spark, lake):
@@ -221,3 +279,12 @@ def test_current_orders_ignore_the_order_and_repetition_of_loads(spark, folder,
     for load in (orders.where(late), orders.where(early), orders):
         current.merge(load)
     assert_matches_sql(current.read().drop("source_file"), ORDER_HISTORY_MERGE, awkward_dir)
+
+
+def test_correcting_one_order_rewrites_a_small_part_of_its_month(spark, folder):
+    current = CurrentRows(folder, ORDERS)
+    current.merge(make_shop(spark, orders=[{"order_id": n} for n in range(16_000)]).orders)
+    before = set(current.read().inputFiles())
+    current.merge(make_shop(spark, "2025-03-06", orders=[{"order_id": 5}]).orders)
+    rewritten = set(current.read().inputFiles()) - before
+    assert (spark.read.parquet(*rewritten).count(), current.read().count()) == (1024, 16_000)
