@@ -35,6 +35,11 @@ class Tagger:
     bias: float
     transition: float
 
+    @classmethod
+    def untrained(cls) -> Tagger:
+        """A tagger that finds every word clean."""
+        return cls(np.zeros(1 << FEATURE_BITS, np.float32), -_MAX_LOG_ODDS, 0.0)
+
     def marginals(self, words: Words) -> Marginals:
         emissions = _emissions(words, _feature_slots(words), self.weights) + self.bias
         return forward_backward(words, emissions, self.transition)
@@ -50,6 +55,8 @@ def spelling_features(words: Words) -> list[np.ndarray]:
 
 def fit_tagger(words: Words, tags: np.ndarray, penalty: float = 0.3, steps: int = 40) -> Tagger:
     """Maximise the L2-penalised likelihood of boolean word ``tags`` by resilient propagation."""
+    if not tags.any():
+        return Tagger.untrained()
     used, slots = np.unique(_feature_slots(words), return_inverse=True)
     tagged_pairs = np.sum(tags & np.roll(tags, 1) & _has_predecessor(words))
 
@@ -62,9 +69,9 @@ def fit_tagger(words: Words, tags: np.ndarray, penalty: float = 0.3, steps: int
         return np.concatenate([of_weights, [excess.sum(), of_transition]])
 
     parameters = np.zeros(len(used) + 2)
-    parameters[-2] = np.log(tags.mean()) if tags.any() else -_MAX_LOG_ODDS
+    parameters[-2] = np.log(tags.mean())
     stride, last = np.full_like(parameters, 0.2), np.zeros_like(parameters)
-    for _ in range(steps if tags.any() else 0):
+    for _ in range(steps):
         direction = np.sign(gradient(parameters))
         agreement = direction * last
         stride = np.minimum(stride * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1), 1)

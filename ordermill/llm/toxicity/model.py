@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.llm.batches import lists_of, map_slices, text_function, text_or_empty, texts_of
+from ordermill.llm.batches import (
+    lists_of,
+    map_batches,
+    map_slices,
+    text_function,
+    text_or_empty,
+    texts_of,
+)
 from ordermill.llm.toxicity.crf import Marginals, Tagger, fit_tagger
 from ordermill.llm.toxicity.word_labels import is_original, label_words
 from ordermill.llm.words import Words, split_alphanumeric
@@ -48,7 +56,7 @@ def train_model(
     """
     with Scratch(labelled.sparkSession) as scratch:
         sample = scratch.keep(_sample(labelled, max_documents))
-        tagger = _train_tagger(_within_bytes(sample, max_bytes_per_class).toArrow().sort_by("lot"))
+        tagger = _train_tagger(scratch.keep(_within_bytes(sample, max_bytes_per_class)))
 
         def measure(batch: pa.RecordBatch) -> list:
             words = split_alphanumeric(batch["text"])
@@ -105,7 +113,23 @@ def _within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
     return sample.join(F.broadcast(chosen), "lot")
 
 
-def _train_tagger(examples: pa.Table) -> Tagger:
+def _train_tagger(examples: DataFrame) -> Tagger:
+    """The few megabytes of examples meet in one task, and only the weights come back."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        if held := list(batches):
+            tagger = _fit_examples(pa.Table.from_batches(held).sort_by("lot"))
+            yield [[tagger.weights.tobytes()], [tagger.bias], [tagger.transition]]
+
+    schema = "weights binary, bias double, transition double"
+    fitted = map_batches(examples.coalesce(1), train, schema).collect()
+    if not fitted:
+        return Tagger.untrained()
+    [(weights, bias, transition)] = fitted
+    return Tagger(np.frombuffer(weights, np.float32), bias, transition)
+
+
+def _fit_examples(examples: pa.Table) -> Tagger:
     examples = examples.filter(is_original(split_alphanumeric(examples["text"].combine_chunks())))
     words = split_alphanumeric(examples["text"].combine_chunks())
     toxic, spans = examples["toxic"].to_numpy(), examples["spans"].combine_chunks()
