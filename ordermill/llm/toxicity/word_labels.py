@@ -38,17 +38,17 @@ def is_original(words: Words) -> np.ndarray:
 
 
 def _telling_words(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """Words whose spelling or stem is in far more toxic than clean texts, beyond chance."""
-    telling = np.zeros(len(words.vocabulary), bool)
-    if toxic.all() or not toxic.any():
-        return telling[words.codes]
-    share = toxic.mean()
-    for hashes in spelling_features(words):
-        distinct, feature = np.unique(hashes, return_inverse=True)
-        size = max(len(distinct), 1)
-        texts, present = np.divmod(np.unique(words.owners * size + feature[words.codes]), size)
-        in_all = np.bincount(present, minlength=len(distinct))
-        in_toxic = np.bincount(present[toxic[texts]], minlength=len(distinct))
+    """Words whose spelling or stem is far more common in toxic texts, beyond chance.
+
+    A word counts once per text, so a stem gains evidence from each of its forms.
+    """
+    size = len(words.vocabulary)
+    texts, used = np.divmod(np.unique(words.owners * size + words.codes), max(size, 1))
+    uses, toxic_uses = (np.bincount(some, minlength=size) for some in (used, used[toxic[texts]]))
+    share, telling = toxic_uses.sum() / max(len(used), 1), np.zeros(size, bool)
+    for hashes in spelling_features(words) if 0 < share < 1 else ():
+        _, feature = np.unique(hashes, return_inverse=True)
+        in_all, in_toxic = np.bincount(feature, uses), np.bincount(feature, toxic_uses)
         in_clean = in_all - in_toxic
         evidence = _surprise(in_toxic, in_all * share) + _surprise(in_clean, in_all * (1 - share))
         lopsided = in_toxic / share >= _MIN_RATE_RATIO * in_clean / (1 - share)
