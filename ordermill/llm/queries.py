@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ordermill.llm.batches import lists_of, map_slices, texts_of, unpack
 from ordermill.llm.decontamination import contamination_report
 from ordermill.llm.jaccard.join import JaccardJoin
-from ordermill.llm.joins import broadcast_if_small
 from ordermill.llm.pii.replacement import replace_personal_data
 from ordermill.llm.tokens.byte_bpe import ByteBpe
 from ordermill.llm.tokens.library_encoding import tokenize
@@ -48,9 +47,8 @@ def surrogate_key(spark: SparkSession) -> bytes | None:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """A model from the labelled documents, apart from the fifth that is held out."""
-    labels = read_table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", "toxic")
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return train_model(documents.join(broadcast_if_small(labels), "doc_id"))
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return train_model(read_table(spark, data_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

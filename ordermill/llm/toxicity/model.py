@@ -46,16 +46,20 @@ class ToxicityModel:
 
 
 def train_model(
-    labelled: DataFrame, max_documents: int = 20_000, max_bytes_per_class: int = 3 << 20
+    documents: DataFrame,
+    labels: DataFrame,
+    max_documents: int = 20_000,
+    max_bytes_per_class: int = 3 << 20,
 ) -> ToxicityModel:
-    """Learn from ``text``, ``toxic`` (0 or 1) and, where there are any, annotated ``toxic_spans``.
+    """Learn from ``labels`` of ``doc_id``, ``toxic`` (0 or 1) and, optionally, ``toxic_spans``.
 
-    A sample of at most ``max_documents`` distinct rows, chosen by hash, calibrates the score. Of
-    those, at most ``max_bytes_per_class`` of toxic and as many of clean texts train the tagger.
-    Rows with a null label are ignored. Without toxic examples, the model finds nothing toxic.
+    A sample of at most ``max_documents`` labelled documents, chosen by hash, calibrates the score.
+    Of those, at most ``max_bytes_per_class`` of toxic and as many of clean texts train the tagger.
+    Copies count once. Null labels and those of unknown documents are ignored. Without toxic
+    examples, the model finds nothing toxic.
     """
-    with Scratch(labelled.sparkSession) as scratch:
-        sample = scratch.keep(_sample(labelled, max_documents))
+    with Scratch(documents.sparkSession) as scratch:
+        sample = scratch.keep(_sample(texts_of(documents), labels, max_documents))
         tagger = _train_tagger(scratch.keep(_within_bytes(sample, max_bytes_per_class)))
 
         def measure(batch: pa.RecordBatch) -> list:
@@ -90,19 +94,19 @@ def drop_toxic(
     return documents.where(score(text_or_empty()) < threshold)
 
 
-def _sample(labelled: DataFrame, max_documents: int) -> DataFrame:
-    annotated = dict(labelled.dtypes).get("toxic_spans", "").startswith("array<struct")
-    rows = (
-        labelled.where(F.col("toxic").isNotNull())
-        .select(
-            text_or_empty().alias("text"),
-            F.col("toxic").cast("boolean"),
-            (F.col("toxic_spans") if annotated else F.lit(None)).cast(SPANS).alias("spans"),
-        )
-        .withColumn("lot", F.xxhash64("text", "toxic", "spans"))
+def _sample(texts: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
+    """Labels are drawn before they meet the texts, so only the drawn texts are shuffled."""
+    annotated = dict(labels.dtypes).get("toxic_spans", "").startswith("array<struct")
+    spans = (F.col("toxic_spans") if annotated else F.lit(None)).cast(SPANS).alias("spans")
+    drawn = (
+        labels.select("doc_id", F.col("toxic").cast("boolean"), spans)
+        .dropna(subset="toxic")
+        .join(texts, "doc_id", "left_semi")
+        .orderBy(F.xxhash64("doc_id"), "toxic")
+        .limit(max_documents)
     )
-    drawn = rows.select("lot").distinct().orderBy("lot").limit(max_documents)
-    return rows.join(F.broadcast(drawn), "lot").distinct()
+    examples = texts.join(F.broadcast(drawn), "doc_id").drop("doc_id").distinct()
+    return examples.withColumn("lot", F.xxhash64("text", "toxic", "spans"))
 
 
 def _within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:

@@ -89,6 +89,7 @@ class ApproximationFile:
         """For each ``query_id`` and ``vector``: ``rank`` from 1, ``vec_id`` and ``distance``.
 
         Ties go to the smaller ``vec_id``. A query with fewer than ``k`` candidates gets them all.
+        Distances are doubles, so those of whole-number vectors are exact up to 2 ** 53.
         """
         if not 1 <= k <= self._max_k:
             raise ValueError(f"k must be between 1 and {self._max_k}")

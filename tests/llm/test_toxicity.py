@@ -22,6 +22,12 @@ def prose(chance, length=40):
     return chance.choices(VOCABULARY, k=length)
 
 
+def trained(spark, examples):
+    schema = f"doc_id long, text string, toxic int, toxic_spans {SPANS}, lot string"
+    table = frame(spark, schema, [(n, *example) for n, example in enumerate(examples)])
+    return train_model(table, table)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(2)
@@ -31,7 +37,7 @@ def model(spark):
         for _ in range(2 * toxic):
             words.insert(chance.randrange(40), chance.choice(INSULTS))
         labelled.append((" ".join(words), int(toxic)))
-    return train_model(frame(spark, "text string, toxic int", labelled))
+    return trained(spark, labelled)
 
 
 def test_marginals_equal_a_sum_over_all_taggings():
@@ -78,14 +84,14 @@ def test_annotated_spans_teach_words_that_offend_only_together(spark):
         head, tail = (" ".join(prose(chance, 8)) for _ in range(2))
         span = {"start": len(head) + 1, "end": len(head) + 9}
         labelled += [(f"{head} wet sock {tail}", 1, [span]), (f"{tail} wet {head} sock x", 0, [])]
-    model = train_model(frame(spark, f"text string, toxic int, toxic_spans {SPANS}", labelled))
+    model = trained(spark, labelled)
     scores, spans = model.assess(pa.array(["you wet sock you", "one sock is wet today"]))
     assert spans.to_pylist() == [[{"start": 4, "end": 12}], []]
     assert scores[0] > 0.5 > scores[1]
 
 
 def test_a_model_without_examples_finds_nothing(spark):
-    model = train_model(frame(spark, "text string, toxic int", []))
+    model = trained(spark, [])
     scores, spans = model.assess(pa.array(["blörg", ""]))
     assert scores.max() < 0.1 and spans.to_pylist() == [[], []]
 
@@ -101,4 +107,4 @@ def test_held_out_documents_are_classified_well(spark, data_dir):
     scored = queries.toxicity_scores(spark, data_dir).where("held_out").join(labels, "doc_id")
     outcomes = rows(scored, "toxic", "predicted")
     assert outcomes.count((0, 1)) <= 1
-    assert outcomes.count((1, 1)) >= 2 * outcomes.count((1, 0)) and (1, 1) in outcomes
+    assert outcomes.count((1, 1)) >= 5 * outcomes.count((1, 0)) and (1, 1) in outcomes
