@@ -9,14 +9,14 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.datasets import INTEGER, schema_of
+from ordermill.datasets import TEXT, schema_of
 from ordermill.functions.paths import ARCHIVE, RAW, REJECTED
 from ordermill.operators.frames import union_all
 from ordermill.operators.ranking import top_per_group
 from ordermill.operators.tasks import map_rows
 from ordermill.plans.lake import Lake
 from ordermill.sources.staging import StagingFolder
-from ordermill.storage.files import publish_file
+from ordermill.storage.files import open_file, publish_file
 from ordermill.storage.folder import Folder
 from ordermill.storage.scratch import materialize
 
@@ -27,11 +27,11 @@ def restore(lake: Lake, target: Folder) -> DataFrame:
     """Write the newest kept version of every upload under its original path in ``target``.
 
     That makes ``target`` a root with a staging folder, which the workflow can process again. The
-    lake is only read, and restoring twice changes nothing. Returns each file with the ``zone`` that
-    held it, and the ``size_bytes`` and ``sha256`` of the restored file as read back.
+    lake is only read. Restoring twice changes nothing, and a different file in the way is an error.
+
+    Returns each file with the ``zone`` that held it, and the ``size_bytes`` and ``sha256`` of the
+    restored file as read back.
     """
-    if target.uri == lake.root.uri:
-        raise ValueError("Restoring into the lake itself would overwrite newer uploads")
     zones = {
         ARCHIVE: lake.archive.files.read(),
         RAW: lake.pending().batch().pieces,
@@ -52,8 +52,20 @@ def _write_files(pieces: DataFrame, root: str) -> None:
         for path, of_one_file in groupby(rows, itemgetter("path")):
             if ".." in path.split("/"):
                 raise ValueError(f"{path} could lead out of the target folder")
-            yield {"size": publish_file(f"{root}/{path}", map(itemgetter("content"), of_one_file))}
+            _write_unless_there(f"{root}/{path}", map(itemgetter("content"), of_one_file))
+            yield {"path": path}
 
     in_order = pieces.repartition("path").sortWithinPartitions("path", "bytes_before")
-    written = map_rows(in_order.select("path", "content"), write, schema_of(size=INTEGER))
+    written = map_rows(in_order.select("path", "content"), write, schema_of(path=TEXT))
     written.write.format("noop").mode("append").save()
+
+
+def _write_unless_there(uri: str, pieces: Iterator[bytes]) -> None:
+    try:
+        existing = open_file(uri)
+    except FileNotFoundError:
+        publish_file(uri, pieces)
+        return
+    with existing:
+        if any(existing.read(len(piece)) != piece for piece in pieces) or existing.read(1):
+            raise FileExistsError(f"{uri} exists with other content")

@@ -141,8 +141,14 @@ def test_uploads_are_restored_byte_for_byte_from_the_lake_alone(folder, tmp_path
 
     validate(lake, source)
     assert restored() == ([*["raw"] * 4, "rejected"], kept)
+    short = tmp_path / "target/staging/orders/short.csv"
+    written_at = short.stat().st_mtime_ns
     transform(lake)
     assert restored() == ([*["archive"] * 4, "rejected"], kept)
+    assert short.stat().st_mtime_ns == written_at
+    short.write_text("edited since")
+    with pytest.raises(Exception, match="exists with other content"):
+        restored()
 
 
 def test_an_unchanged_catalogue_rewrites_nothing(spark, lake):
