@@ -7,12 +7,12 @@ exactly, in the order of their lower bounds, until no unread one could be among
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.batches import arrow_fields, batch_of, blobs_of, map_slices, unpack
@@ -22,6 +22,7 @@ from ordermill.operators.ranking import top_per_group
 from ordermill.storage.scratch import Scratch
 
 _QUERIES_PER_PRODUCT = 32
+_WAVE_GROWTH = 8
 # Bounds are widened by this share of the terms' magnitude, far more than rounding can move them.
 _SLACK = 1e-9
 # Larger components could overflow a sum of products, so they count as infinite.
@@ -95,11 +96,9 @@ class ApproximationFile:
             raise ValueError(f"k must be between 1 and {self._max_k}")
         keep = self._scratch.keep
         queries = keep(_usable(queries, "query_id"))
-        candidates = keep(self._scan(queries, k, metric, skip_own_id))
+        candidates = self._filter(queries, _Search(self._grid, k, metric, skip_own_id))
         by_bound = Window.partitionBy("query_id").orderBy("lower", "vec_id")
-        ceilings = top_per_group(candidates, ["query_id"], ["upper", "vec_id"], k, "rank")
-        unread = _within(candidates, ceilings.withColumnRenamed("upper", "distance"), k)
-        unread = keep(unread.withColumn("turn", F.row_number().over(by_bound)))
+        unread = keep(candidates.withColumn("turn", F.row_number().over(by_bound)))
 
         best, turns = None, 2 * k
         while best is None or not unread.isEmpty():
@@ -110,24 +109,37 @@ class ApproximationFile:
             turns *= 8
         return best.select("query_id", "rank", "vec_id", "distance")
 
-    def _scan(self, queries: DataFrame, k: int, metric: Metric, skip_own_id: bool) -> DataFrame:
-        """Meet every block of queries with every shard of cells. Both are of bounded size."""
-        grid, fields = self._grid, arrow_fields(_CANDIDATES)
-        rows_per_part = max(self._shard_bytes // (len(grid.low) + 8), 1)
+    def _filter(self, queries: DataFrame, search: _Search) -> DataFrame:
+        """The pairs that the cells cannot rule out.
+
+        Every block of queries meets every shard of cells, both of bounded size. Shards are scanned
+        in growing waves, each under the ceilings that the waves before it have set, so a query's
+        candidates grow only with the logarithm of the index.
+        """
+        keep, k = self._scratch.keep, search.k
+        rows_per_part = max(self._shard_bytes // (len(self._grid.low) + 8), 1)
         shards, blocks = (rows.count() // rows_per_part + 1 for rows in (self._cells, queries))
+        cells = self._cells.withColumn("shard", _lot("vec_id", shards))
+        queries = queries.withColumn("block", _lot("query_id", blocks))
+        fields = arrow_fields(_CANDIDATES)
 
         def scan(block: pa.Table, shard: pa.Table) -> pa.Table:
-            found = _scan_shard(block, shard, grid, k, metric, skip_own_id) if len(shard) else []
+            found = search.scan(block, shard) if len(shard) else []
             return pa.Table.from_batches([batch_of(part, fields) for part in found], fields)
 
-        def tiled(rows: DataFrame, key: str, own: str, parts: int, other: str, copies: int):
-            tiles = rows.withColumn(own, F.pmod(F.xxhash64(key), F.lit(parts)).cast("int"))
-            every = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
-            return tiles.withColumn(other, every).groupBy("block", "shard")
-
-        by_block = tiled(queries, "query_id", "block", blocks, "shard", shards)
-        by_shard = tiled(self._cells, "vec_id", "shard", shards, "block", blocks)
-        return by_block.cogroup(by_shard).applyInArrow(scan, _CANDIDATES)
+        asked, candidates = queries.withColumn("ceiling", F.lit(np.inf)), None
+        wave = range(min(_WAVE_GROWTH, shards))
+        while wave:
+            in_wave = cells.where(F.col("shard").between(wave[0], wave[-1]))
+            by_tile = _tiles(asked, "shard", wave).cogroup(_tiles(in_wave, "block", range(blocks)))
+            found = by_tile.applyInArrow(scan, _CANDIDATES)
+            found = keep(found if candidates is None else found.union(candidates))
+            ranked = top_per_group(found, ["query_id"], ["upper", "vec_id"], k, "rank")
+            candidates = _within(found, ranked.withColumnRenamed("upper", "distance"), k)
+            ceilings = ranked.where(F.col("rank") == k).selectExpr("query_id", "upper AS ceiling")
+            asked = queries.join(ceilings, "query_id", "left").fillna({"ceiling": np.inf})
+            wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, shards))
+        return candidates
 
     def _measure(self, pairs: DataFrame, queries: DataFrame, metric: Metric) -> DataFrame:
         def term(one: Column, other: Column) -> Column:
@@ -173,23 +185,38 @@ class _Grid:
         return matrix
 
 
-def _scan_shard(
-    block: pa.Table, shard: pa.Table, grid: _Grid, k: int, metric: Metric, skip_own_id: bool
-):
-    """The pairs whose lower bound does not exceed the query's k-th upper bound in this shard."""
-    vec_ids, query_ids = shard["vec_id"].to_numpy(), block["query_id"].to_numpy()
-    queries = grid.matrix(block["vector"].combine_chunks())
-    numbers = unpack(shard["cells"].combine_chunks())[0].reshape(len(shard), len(grid.low))
-    further = (0, queries.shape[1] - len(grid.low))
-    centres = np.pad(grid.low + (numbers + 0.5) * grid.width, [(0, 0), further])
-    for first in range(0, len(queries), _QUERIES_PER_PRODUCT):
-        some = slice(first, first + _QUERIES_PER_PRODUCT)
-        lower, upper = metric.bounds(queries[some], centres, np.pad(grid.width / 2, further))
-        allowed = (query_ids[some, None] != vec_ids) | (not skip_own_id)
-        place = min(k, len(vec_ids)) - 1
-        ceiling = np.partition(np.where(allowed, upper, np.inf), place)[:, place, None]
-        rows, columns = np.nonzero(allowed & (lower <= ceiling))
-        yield [query_ids[some][rows], vec_ids[columns], lower[rows, columns], upper[rows, columns]]
+@dataclass(frozen=True)
+class _Search:
+    grid: _Grid
+    k: int
+    metric: Metric
+    skip_own_id: bool
+
+    def scan(self, block: pa.Table, shard: pa.Table) -> Iterator[list[np.ndarray]]:
+        """The pairs whose lower bound is within the query's ceiling and its k-th upper bound."""
+        grid, vec_ids = self.grid, shard["vec_id"].to_numpy()
+        query_ids, ceilings = block["query_id"].to_numpy(), block["ceiling"].to_numpy()
+        queries = grid.matrix(block["vector"].combine_chunks())
+        numbers = unpack(shard["cells"].combine_chunks())[0].reshape(len(shard), len(grid.low))
+        further = (0, queries.shape[1] - len(grid.low))
+        centres = np.pad(grid.low + (numbers + 0.5) * grid.width, [(0, 0), further])
+        half, place = np.pad(grid.width / 2, further), min(self.k, len(vec_ids)) - 1
+        for first in range(0, len(queries), _QUERIES_PER_PRODUCT):
+            some = slice(first, first + _QUERIES_PER_PRODUCT)
+            lower, upper = self.metric.bounds(queries[some], centres, half)
+            allowed = (query_ids[some, None] != vec_ids) | (not self.skip_own_id)
+            kth = np.partition(np.where(allowed, upper, np.inf), place)[:, place]
+            pairs = np.nonzero(allowed & (lower <= np.minimum(kth, ceilings[some])[:, None]))
+            yield [query_ids[some][pairs[0]], vec_ids[pairs[1]], lower[pairs], upper[pairs]]
+
+
+def _lot(key: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+
+def _tiles(rows: DataFrame, copied_over: str, numbers: range) -> GroupedData:
+    every = F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
+    return rows.withColumn(copied_over, every).groupBy("block", "shard")
 
 
 def _within(candidates: DataFrame, ranked: DataFrame, k: int) -> DataFrame:

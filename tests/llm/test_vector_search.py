@@ -35,7 +35,7 @@ def test_search_is_exact_with_ties_copies_and_many_blocks(spark, metric, cells):
         for n in range(240)
     ]
     asked = vectors[::4]
-    index = ApproximationFile(table(spark, "vec_id", vectors), 4, cells, shard_bytes=700)
+    index = ApproximationFile(table(spark, "vec_id", vectors), 4, cells, shard_bytes=150)
     found = index.search(table(spark, "query_id", asked), 4, metric, skip_own_id=True)
     assert rows(found) == brute_force(asked, vectors, 4, metric)
 
