@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType
 from ordermill.datasets import INTEGER, TEXT, TIME, schema_of
 from ordermill.functions import paths
 from ordermill.history.zones import ACCEPTED_FILE_KEY, Archive, Zone, verbatim_files
+from ordermill.ingest.headers import NOT_LOADED
 from ordermill.ingest.records import quarantine_table
 from ordermill.kpis.export import KpiExport
 from ordermill.kpis.sales import Basis
@@ -114,6 +115,10 @@ class Lake:
         """The verbatim files that finished validation runs have rejected."""
         return verbatim_files(self.root / paths.REJECTED).at_step(self.raw.next_run)
 
+    def settled_files(self) -> DataFrame:
+        """The uploads that a run has judged. One that failed to load is to be tried again."""
+        return self.raw.ledger.read().where(~F.col("error").eqNullSafe(NOT_LOADED)).select(FILE_KEY)
+
     def pending(self) -> PendingFiles:
         """The valid files that are not archived yet. A transformation consumes all or none."""
         (consumed,) = self.archive.ledger.read().agg(F.max("judged_in")).first()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ordermill.datasets import Shop
 from ordermill.history.zones import rows_per_file
-from ordermill.ingest.files import inventory
 from ordermill.ingest.headers import ERROR, NOT_LOADED, REJECTED, VALIDATED, judge, verdicts
 from ordermill.ingest.records import accepted_rows, rejected_lines
 from ordermill.ingest.summary import Verdict, summarize
@@ -34,7 +33,7 @@ def validate(lake: Lake, staging: Staging | None = None) -> Verdict:
     """
     staging = staging or StagingFolder(lake.root)
     with Scratch(lake.spark) as scratch:
-        judged = scratch.keep(verdicts(judge(staging.headers(new_files(lake, staging)))))
+        judged = scratch.keep(verdicts(judge(staging.headers(lake.settled_files()))))
         accepted, copied = _route(lake, staging, judged, scratch)
         files = scratch.keep(_ledger_entries(judged, copied, accepted))
         verdict = _publish(lake, files, lake.pending().joined_by(files, accepted))
@@ -42,12 +41,6 @@ def validate(lake: Lake, staging: Staging | None = None) -> Verdict:
     return verdict
 
 
-def new_files(lake: Lake, staging: Staging) -> DataFrame:
-    """The files that no earlier run has judged. One that failed to load is tried again."""
-    settled = lake.raw.ledger.read().where(~F.col("error").eqNullSafe(NOT_LOADED))
-    return inventory(staging.listing()).join(settled, FILE_KEY, "left_anti")
-
-
 def _route(
     lake: Lake, staging: Staging, judged: DataFrame, scratch: Scratch
 ) -> tuple[Shop, DataFrame]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from ordermill.ingest.summary import Outcome
 from ordermill.plans.lake import Lake
 from ordermill.plans.transformation import transform
-from ordermill.plans.validation import new_files, validate
+from ordermill.plans.validation import validate
 from ordermill.sources.staging import Staging, StagingFolder
 
 
@@ -25,7 +25,7 @@ def run_workflow(lake: Lake, staging: Staging | None = None) -> Outcome:
 
 def has_work(lake: Lake) -> bool:
     """Whether the staging folder has new files, or accepted ones could be transformed now."""
-    if not new_files(lake, StagingFolder(lake.root)).isEmpty():
+    if not StagingFolder(lake.root).headers(lake.settled_files()).isEmpty():
         return True
     pending = lake.pending()
     return not pending.is_empty() and not lake.archive.missing_datasets(pending.batch())

@@ -26,16 +26,14 @@ _CONTENT = schema_of(content=BinaryType())
 
 
 class Staging(Protocol):
-    """``files`` is always a part of the listing, of files that are listed for a dataset."""
-
     def listing(self) -> DataFrame:
         """The ``FILE_KEY`` of every file, listed or not."""
 
-    def headers(self, files: DataFrame | None = None) -> DataFrame:
-        """The ``header_record`` of ``files`` or of all listed files; null if one fails to load."""
+    def headers(self, settled: DataFrame | None = None) -> DataFrame:
+        """The ``header_record`` of listed files not yet ``settled``; null if one cannot load."""
 
     def read(self, files: DataFrame, scratch: Scratch) -> DataFrame:
-        """The pieces of ``files``. A file that fails to load has none."""
+        """The pieces of some listed ``files``. A file that fails to load has none."""
 
     def read_all(self) -> DataFrame:
         """The pieces of all listed files. A file that fails to load fails the job."""
@@ -68,9 +66,8 @@ class StagingTable:
         size = F.octet_length("content").cast("long")
         return self.files.withColumn("size_bytes", size).select(FILE_KEY)
 
-    def headers(self, files: DataFrame | None = None) -> DataFrame:
-        headers = self.read_all().select(_HEADERS)
-        return headers if files is None else headers.join(files, FILE_KEY, "left_semi")
+    def headers(self, settled: DataFrame | None = None) -> DataFrame:
+        return _without(self.read_all().select(_HEADERS), settled)
 
     def read(self, files: DataFrame, scratch: Scratch) -> DataFrame:
         return self.read_all().join(files, FILE_KEY, "left_semi")
@@ -104,8 +101,8 @@ class StagingFolder:
             return self.known_files
         return self._tree.listing(self.root.spark, STAGING)
 
-    def headers(self, files: DataFrame | None = None) -> DataFrame:
-        files = self._listed() if files is None else files.select(FILE_KEY)
+    def headers(self, settled: DataFrame | None = None) -> DataFrame:
+        files = _without(self._listed(), settled)
         header = first_record(F.make_valid_utf8(F.col("content").cast("string")))
         return (
             self._tree.read(files, _header_lines, _CONTENT, must_load=False)
@@ -145,6 +142,10 @@ class StagingFolder:
         return pieces.union(read_in_pieces(self._tree, large, self.piece_bytes, scratch, must_load))
 
 
+def _without(files: DataFrame, settled: DataFrame | None) -> DataFrame:
+    return files if settled is None else files.join(settled, FILE_KEY, "left_anti")
+
+
 def _header_lines(file: BinaryIO, listed: dict) -> dict:
     return {"content": read_header(file)}
 
