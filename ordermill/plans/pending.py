@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.datasets import Shop
@@ -38,22 +38,22 @@ class PendingFiles:
 
     def replacing(self) -> DataFrame:
         """The ledger entries of the files that took the place of an earlier version."""
-        return self._versions.where(F.col("follows") & self._any_replaced)
+        return self._versions.where(F.col("follows") if self._any_replaced else F.lit(False))
 
     def rows(self) -> Shop:
-        return Shop.build(
-            lambda dataset: self._newest(self._rows[dataset], source_file="target", run_no="run_no")
-        )
+        key = [F.col("target").alias("source_file"), "run_no"]
+        return Shop.build(lambda dataset: self._without_replaced(self._rows[dataset], *key))
 
     def batch(self) -> Batch:
-        names = {"target": "source_file", "record_count": "row_count", "run_no": "judged_in"}
-        files = self._newest(self._entries, path="path", run_no="run_no").withColumnsRenamed(names)
+        files = self._without_replaced(self._entries, "path", "run_no").withColumnsRenamed(
+            {"target": "source_file", "record_count": "row_count", "run_no": "judged_in"}
+        )
         pieces = self._raw.files.read_since(self._first_run)
         pieces = pieces.where(F.col("judged_in") >= self._first_run)
         return Batch(
             files.select(*ACCEPTED_FILE_KEY, "row_count", "judged_in"),
             self.rows(),
-            self._newest(pieces, path="path", judged_in="run_no"),
+            self._without_replaced(pieces, "path", F.col("run_no").alias("judged_in")),
         )
 
     @cached_property
@@ -68,11 +68,10 @@ class PendingFiles:
     def _any_replaced(self) -> bool:
         return not self._versions.where(F.col("replaced")).isEmpty()
 
-    def _newest(self, stored: DataFrame, **ledger_names: str) -> DataFrame:
-        """Drop what came from replaced files. Keywords match columns to those of the ledger."""
+    def _without_replaced(self, stored: DataFrame, *key: Column | str) -> DataFrame:
+        """``key`` gives a ledger entry's file and run under the names they have in ``stored``."""
         if not self._any_replaced:
             return stored
-        key = [F.col(theirs).alias(ours) for ours, theirs in ledger_names.items()]
         replaced = self._versions.where(F.col("replaced")).select("uploaded_at", *key)
         return stored.join(replaced, replaced.columns, "left_anti")
 
