@@ -2,43 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from ordermill.llm.batches import unpack
+from ordermill.llm.batches import blobs_of, unpack
+from ordermill.llm.words import hash_strings
 
 ID = np.dtype("<u4")
 
 
 class IdCache:
-    """The packed ids of recent words, in two generations of at most ``capacity`` bytes each."""
+    """The packed ids of words seen before, in flat arrays that are emptied when they are full.
 
-    _ENTRY_BYTES = 130
+    A word's hash picks the one slot where it may be, and the word stored there is then compared.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], capacity: int = 48 << 20):
-        self._encode, self._capacity = encode, capacity
-        self._young: dict[str, bytes] = {}
-        self._old: dict[str, bytes] = {}
-        self._size = 0
+    def __init__(self, encode: Callable[[list[str]], Sequence[bytes]], capacity: int = 1_500_000):
+        self._encode = encode
+        self._slots = np.zeros(4 * capacity, np.int32)
+        self._words, self._ids = _Blobs(capacity, 14 * capacity), _Blobs(capacity, 22 * capacity)
 
     def ids(self, vocabulary: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words ``vocabulary[codes]`` in a row, and the offset of each word's."""
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._young.get, words))
-        gaps = [position for position, ids in enumerate(found) if ids is None]
-        added = {words[position]: self._old.get(words[position]) for position in gaps}
-        unknown = [word for word, ids in added.items() if ids is None]
-        added.update(zip(unknown, self._encode(unknown), strict=True))
-        for position in gaps:
-            found[position] = added[words[position]]
-        self._remember(added)
-        return unpack(pa.array(found, pa.large_binary()).take(codes), ID)
-
-    def _remember(self, added: dict[str, bytes]) -> None:
-        self._young.update(added)
-        self._size += sum(map(len, added)) + sum(map(len, added.values()))
-        self._size += self._ENTRY_BYTES * len(added)
-        if self._size > self._capacity:
-            self._old, self._young, self._size = self._young, {}, 0
+        slots = hash_strings(vocabulary) % np.uint64(len(self._slots))
+        entries, words = self._slots[slots], vocabulary.cast(pa.large_binary())
+        missed = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
+        new_words = vocabulary.take(missed)
+        encoded = self._encode(new_words.to_numpy(zero_copy_only=False).tolist())
+        new_ids = pa.array(encoded, pa.large_binary())
+
+        places = np.arange(len(words))
+        places[missed] = len(words) + np.arange(len(missed))
+        found = pa.concat_arrays([self._ids.take(entries), new_ids]).take(places[codes])
+        self._remember(slots[missed], new_words, new_ids)
+        return unpack(found, ID)
+
+    def _remember(self, slots: np.ndarray, words: pa.Array, ids: pa.Array) -> None:
+        if self._words.has_room(words) and self._ids.has_room(ids):
+            self._slots[slots] = self._words.count + np.arange(len(words))
+            self._words.extend(words)
+            self._ids.extend(ids)
+        else:
+            self._slots[:] = 0
+            self._words.count = self._ids.count = 1
+
+
+class _Blobs:
+    """A list of binary values of bounded number and size. The first, for unused slots, is empty."""
+
+    def __init__(self, values: int, size: int):
+        self._data, self._offsets = np.empty(size, np.uint8), np.zeros(values + 2, np.int64)
+        self.count = 1
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        return blobs_of(self._data, self._offsets[: self.count + 1]).take(entries)
+
+    def has_room(self, values: pa.Array) -> bool:
+        size = self._offsets[self.count] + len(unpack(values)[0])
+        return self.count + len(values) < len(self._offsets) and size <= len(self._data)
+
+    def extend(self, values: pa.Array) -> None:
+        (data, offsets), start = unpack(values), self._offsets[self.count]
+        self._data[start : start + len(data)] = data
+        self._offsets[self.count : self.count + len(offsets)] = start + offsets
+        self.count += len(values)
