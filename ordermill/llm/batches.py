@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from ordermill.storage.shipping import ship_package
 
 SLICE_BYTES = 2 << 20
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _VARIABLE_WIDTH = (pa.string(), pa.binary(), pa.large_string(), pa.large_binary())
 
 
@@ -49,7 +50,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """Apply ``work`` to each partition's batches; it yields the columns of ``schema`` in order."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = arrow_fields(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +61,7 @@ def map_batches(
 
 def text_function(spark: SparkSession, work: Callable[..., pa.Array], result_type: str):
     """A column function from ``work``, which gets slices of a text column and any further ones."""
-    ship_package(spark)
+    _prepare(spark)
 
     def run(*columns):
         batch = pa.record_batch(list(columns), names=[str(n) for n in range(len(columns))])
@@ -69,6 +70,13 @@ def text_function(spark: SparkSession, work: Callable[..., pa.Array], result_typ
     return F.arrow_udf(run, result_type)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, keep small what Spark buffers for each Python task."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, 2 * SLICE_BYTES)
+
+
 def arrow_fields(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 

@@ -8,7 +8,7 @@ whole, in time proportional to their bytes. Columns that a method does not name
 from __future__ import annotations
 
 from array import array
-from functools import lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +26,7 @@ class ByteBpe:
     """The vocabulary of a rank file. Special tokens are ordinary text; ``ids`` are packed."""
 
     def __init__(self, spark: SparkSession, rank_file: str):
-        self._ranks = spark.sparkContext.broadcast(Path(rank_file).read_bytes())
+        self._tables = spark.sparkContext.broadcast(_WorkerTables(Path(rank_file).read_bytes()))
 
     def encode(self, documents: DataFrame) -> DataFrame:
         """``doc_id`` and the ``ids`` of ``text``."""
@@ -61,13 +61,14 @@ class ByteBpe:
         """``encode`` inside a task, for steps that should share one Python worker."""
         data, text_starts = unpack(texts)
         words = split_runs(data, text_starts, np.ones(len(data), bool), safe_cuts(data))
-        ids, offsets = _cache(self._ranks.value).ids(words.vocabulary, words.codes)
+        tables = self._tables.value
+        ids, offsets = tables.cache.ids(words.vocabulary, words.codes, tables.encode_words)
         return blobs_of(ids, offsets[words.offsets])
 
     def decode_batch(self, packed: pa.Array) -> pa.Array:
         """``decode`` inside a task."""
         ids, offsets = unpack(packed, ID)
-        data, ends = unpack(_encoder(self._ranks.value).token_bytes.take(ids))
+        data, ends = unpack(self._tables.value.encoder.token_bytes.take(ids))
         return blobs_of(data, ends[offsets])
 
     def encode_editable(self, documents: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ class ByteBpe:
             return row["doc_id"], text[:first] + new + text[last:], ids, _pack(table)
 
         def work(batch: pa.RecordBatch) -> list:
-            encoder = _encoder(self._ranks.value)
+            encoder = self._tables.value.encoder
             return list(zip(*(edited(encoder, row) for row in batch.to_pylist())))
 
         length = F.length(text_or_empty())
@@ -115,20 +116,27 @@ class ByteBpe:
         return map_slices(rows, work, schema)
 
 
-def _packed(name: str) -> Column:
-    return F.coalesce(F.col(name).cast("binary"), F.lit(b"")).alias(name)
+class _WorkerTables:
+    """Built in each Python worker on first use, and freed when the worker drops the broadcast."""
 
+    def __init__(self, rank_file: bytes):
+        self._rank_file = rank_file
 
-def _pack(ids: list[int]) -> bytes:
-    return array("I", ids).tobytes()
+    @cached_property
+    def encoder(self) -> PrefixEncoder:
+        return PrefixEncoder(self._rank_file)
+
+    @cached_property
+    def cache(self) -> IdCache:
+        return IdCache()
 
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        return [_pack(self.encoder.ids(self.encoder.table(word))) for word in words]
 
-@lru_cache(maxsize=1)
-def _encoder(rank_file: bytes) -> PrefixEncoder:
-    return PrefixEncoder(rank_file)
+
+def _packed(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("binary"), F.lit(b"")).alias(name)
 
 
-@lru_cache(maxsize=1)
-def _cache(rank_file: bytes) -> IdCache:
-    encoder = _encoder(rank_file)
-    return IdCache(lambda words: [_pack(encoder.ids(encoder.table(word))) for word in words])
+def _pack(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()

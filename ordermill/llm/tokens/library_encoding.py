@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -30,10 +30,11 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int | None = Non
     No special tokens are added, except that ``end_id`` closes every text, null and empty ones too.
     Repeated rows and null ids pass through, and further columns are ignored.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
+    context = documents.sparkSession.sparkContext
+    tables = context.broadcast(_WorkerTables(Path(tokenizer_file).read_bytes()))
 
     def work(batch: pa.RecordBatch) -> list:
-        ids, offsets = _encoder(definition.value).encode(batch["text"])
+        ids, offsets = tables.value.encoder.encode(batch["text"])
         if end_id is not None:
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         return [batch["doc_id"], blobs_of(ids, offsets)]
@@ -41,6 +42,17 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int | None = Non
     return map_slices(texts_of(documents), work, "doc_id long, ids binary")
 
 
+class _WorkerTables:
+    """Built in each Python worker on first use, and freed when the worker drops the broadcast."""
+
+    def __init__(self, definition: bytes):
+        self._definition = definition
+
+    @cached_property
+    def encoder(self) -> _Encoder:
+        return _Encoder(self._definition)
+
+
 class _Encoder:
     """Gives the ids of texts in a row, and the offset of each text's.
 
@@ -61,10 +73,13 @@ class _Encoder:
             self._ends_word[number] = token.endswith(suffix)
         normalizer = self._tokenizer.normalizer
         self._folds_case = normalizer is not None and normalizer.normalize_str("A") == "a"
-        self._cache = IdCache(self._encode_words)
+        self._cache = IdCache()
         probe = pa.array([_PROBE])
-        by_word = suffix and np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
-        self.encode = self._by_word if by_word else self._by_text
+        by_word, by_text = self._by_word(probe)[0], self._by_text(probe)[0]
+        self._words_stand_alone = bool(suffix) and np.array_equal(by_word, by_text)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return self._by_word(texts) if self._words_stand_alone else self._by_text(texts)
 
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lists = self._call(texts.to_pylist())
@@ -79,7 +94,7 @@ class _Encoder:
         if self._folds_case:
             plain = pc.utf8_is_alpha(vocabulary)
             vocabulary = pc.if_else(plain, pc.ascii_lower(vocabulary), vocabulary)
-        ids, offsets = self._cache.ids(vocabulary, words.codes)
+        ids, offsets = self._cache.ids(vocabulary, words.codes, self._encode_words)
         return ids, offsets[words.offsets]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
@@ -100,8 +115,3 @@ class _Encoder:
     def _call(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: bytes) -> _Encoder:
-    return _Encoder(definition)

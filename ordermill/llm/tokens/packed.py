@@ -20,18 +20,22 @@ class IdCache:
     A word's hash picks the one slot where it may be, and the word stored there is then compared.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[bytes]], capacity: int = 1_500_000):
-        self._encode = encode
+    def __init__(self, capacity: int = 1_500_000):
         self._slots = np.zeros(4 * capacity, np.int32)
         self._words, self._ids = _Blobs(capacity, 14 * capacity), _Blobs(capacity, 22 * capacity)
 
-    def ids(self, vocabulary: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def ids(
+        self,
+        vocabulary: pa.Array,
+        codes: np.ndarray,
+        encode: Callable[[list[str]], Sequence[bytes]],
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words ``vocabulary[codes]`` in a row, and the offset of each word's."""
         slots = hash_strings(vocabulary) % np.uint64(len(self._slots))
         entries, words = self._slots[slots], vocabulary.cast(pa.large_binary())
         missed = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
         new_words = vocabulary.take(missed)
-        encoded = self._encode(new_words.to_numpy(zero_copy_only=False).tolist())
+        encoded = encode(new_words.to_numpy(zero_copy_only=False).tolist())
         new_ids = pa.array(encoded, pa.large_binary())
 
         places = np.arange(len(words))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Sequence
-from functools import lru_cache
 from itertools import pairwise
 
 import ahocorasick
@@ -26,6 +25,7 @@ _PIECES = regex.compile(SPLIT_PATTERN)
 # The bytes with which a white-space character can begin in UTF-8.
 _MAYBE_BLANK = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
 _START = -1
+_PAIRS_KEPT = 1 << 18
 
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
@@ -47,7 +47,7 @@ class PrefixEncoder:
             self._tokens[rank] = token
             self._matcher.add_word(token.decode("latin-1"), (rank, len(token)))
         self._matcher.make_automaton()
-        self._may_follow = lru_cache(maxsize=1 << 18)(self._stay_apart)
+        self._may_follow = _ValidPairs(self._ranks, self._tokens)
         self.token_bytes = pa.array(self._tokens, pa.large_binary())
 
     def table(self, text: str) -> list[int]:
@@ -91,16 +91,25 @@ class PrefixEncoder:
         last = [_START, *known[: len(piece)]]
         done, may_follow = len(last) - 1, self._may_follow
         for end, (token, length) in self._matcher.iter(piece.decode("latin-1")):
-            if end == done and may_follow(last[-length], token):
+            if end == done and may_follow[last[-length], token]:
                 last.append(token)
                 done += 1
         # A piece that is itself a token is that token, even if no merges lead to it.
         last[-1] = self._ranks.get(piece, last[-1])
         return last[1:]
 
-    def _stay_apart(self, first: int, second: int) -> bool:
-        """Whether merging the bytes of two tokens by rank ends in just those two."""
-        goal = [self._tokens[token] for token in (first, second) if token != _START]
+
+class _ValidPairs(dict):
+    """Whether merging the bytes of two tokens by rank ends in just those two, filled on demand."""
+
+    def __init__(self, ranks: dict[bytes, int], tokens: list[bytes]):
+        super().__init__()
+        self._ranks, self._tokens = ranks, tokens
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        if len(self) >= _PAIRS_KEPT:
+            self.clear()
+        goal = [self._tokens[token] for token in pair if token != _START]
         parts = [bytes([byte]) for token in goal for byte in token]
         while merges := [
             (self._ranks[one + other], place)
@@ -109,4 +118,5 @@ class PrefixEncoder:
         ]:
             _, place = min(merges)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == goal
+        self[pair] = parts == goal
+        return self[pair]

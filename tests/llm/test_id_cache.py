@@ -7,12 +7,16 @@ from ordermill.llm.tokens.packed import IdCache
 
 
 def test_a_cache_that_collides_and_overflows_still_gives_the_right_ids():
-    chance, asked = random.Random(0), []
-    cache = IdCache(lambda words: asked.extend(words) or [w.encode("utf-32-le") for w in words], 9)
+    chance, cache, asked = random.Random(0), IdCache(capacity=9), []
+
+    def encode(words):
+        asked.extend(words)
+        return [word.encode("utf-32-le") for word in words]
+
     for _ in range(300):
         words = chance.sample(["", "long" * 9, *"abcdéfghij"], chance.randint(1, 4))
         codes = chance.choices(range(len(words)), k=6)
-        ids, offsets = cache.ids(pa.array(words), np.array(codes))
+        ids, offsets = cache.ids(pa.array(words), np.array(codes), encode)
         assert "".join(map(chr, ids)) == "".join(words[code] for code in codes)
         assert np.diff(offsets).tolist() == [len(words[code]) for code in codes]
     assert 12 < len(asked) < 600
