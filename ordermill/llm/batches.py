@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 
@@ -54,6 +56,7 @@ def map_batches(
     fields = arrow_fields(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_free_memory()
         return (batch_of(columns, fields) for columns in work(batches))
 
     return rows.mapInArrow(run, schema)
@@ -77,6 +80,13 @@ def _prepare(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SIZE_SETTING, 2 * SLICE_BYTES)
 
 
+def _release_free_memory() -> None:
+    """Spark reuses its workers, whose allocators would otherwise keep every earlier task's peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def arrow_fields(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
