@@ -27,6 +27,7 @@ from ordermill.llm.batches import (
 from ordermill.llm.words import mix, split_at_white_space
 
 _SHINGLES_PER_RANGE = 1 << 20
+_LEAST_RANGES = 256
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,17 +78,17 @@ def bound_shared_shingles(texts: DataFrame, width: int, total_shingles: int) ->
     """Per ``doc_id``, ``shared``: at least the number of its shingles that another row has too.
 
     This is the only step that shuffles every shingle, at under five bytes each. The hashes are cut
-    into ranges of about a million, inside which 32 bits tell shingles apart well enough: a false
+    into ranges of up to a million, inside which 32 bits tell shingles apart well enough: a false
     match can only raise the bound.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = max(4 * partitions, total_shingles // _SHINGLES_PER_RANGE)
+    ranges = max(_LEAST_RANGES, total_shingles // _SHINGLES_PER_RANGE)
+    tasks = min(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), ranges)
     dealt = map_slices(
         texts,
         lambda batch: _deal_shingles(batch, width, ranges),
-        "range long, keys binary, id_steps binary, witnesses binary",
+        "range int, keys binary, id_steps binary, witnesses binary",
     )
-    by_range = dealt.repartition(partitions, "range").sortWithinPartitions("range")
+    by_range = dealt.repartitionById(tasks, "range").sortWithinPartitions("range")
     partial = map_batches(by_range, _count_shared, "doc_id long, shared long")
     return partial.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
 
@@ -116,7 +117,7 @@ def _deal_shingles(batch: pa.RecordBatch, width: int, ranges: int) -> list:
     cuts = np.append(np.searchsorted(homes, used), len(homes))
     witness_cuts = np.append(np.searchsorted(witness_homes, used), len(witnesses))
     witness_keys = blobs_of(witnesses.astype(np.uint32), witness_cuts)
-    return [used.astype(np.int64), blobs_of(keys, cuts), blobs_of(steps, cuts), witness_keys]
+    return [used.astype(np.int32), blobs_of(keys, cuts), blobs_of(steps, cuts), witness_keys]
 
 
 def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
