@@ -12,16 +12,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from ordermill.llm.pii.names import GENDER_OF, TITLES, split_family_name
+from ordermill.llm.pii.names import GENDER_OF, INTRODUCTIONS, TITLES, split_family_name
 
 
 class Mention(NamedTuple):
-    """Mentions of one entity have the same ``kind`` and ``value``, however they are written."""
+    """Mentions of one entity have the same ``kind`` and ``value``, however they are written.
+
+    A given name has a ``gender`` where a title before it states one.
+    """
 
     start: int
     end: int
     kind: str
     value: str
+    gender: str | None = None
 
 
 @dataclass(frozen=True)
@@ -59,6 +63,7 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{L}\p{M}]*(?:-\p{Lu}\p{Ll}+)?"
 _GIVEN = "|".join(name.title() for name in GENDER_OF)
 _TITLE = "|".join(TITLES)
+_INTRODUCTION = f"(?i:{'|'.join(INTRODUCTIONS)}) "
 _SECRET_NAME = r"(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)[\"']? ?[=:] ?[\"']?"
 _KEY_PREFIX = r"(?:AKIA|gh[pousr]_|xox[abp]-|sk_live_|sk-)"
 
@@ -130,9 +135,17 @@ DETECTORS = (
             rf"(?P<family_name>{_CAPITALISED})"
         ),
     ),
+    Detector(
+        _INTRODUCTION,
+        regex.compile(
+            rf"\b{_INTRODUCTION}(?!(?:{_TITLE})\b)(?P<given_name>{_CAPITALISED})"
+            rf"(?: (?P<family_name>{_CAPITALISED}))?"
+        ),
+    ),
 )
 _ANY_HINT = "|".join(detector.hint for detector in DETECTORS)
 _CAPITALISED_WORD = regex.compile(r"\b\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]+(?:-\p{Lu}\p{L}+)?")
+_AFTER_TITLES = regex.compile(rf"(?<=\b(?:({_TITLE})\.? ){{1,3}})")
 _LEADING_ZEROS = re.compile(r"\b0+\B")
 
 
@@ -152,7 +165,8 @@ def _search(text: str, detectors: list[Detector]) -> list[Mention]:
     def add(start: int, end: int, kind: str) -> None:
         if not any(taken[start:end]):
             taken[start:end] = b"\1" * (end - start)
-            mentions.append(Mention(start, end, kind, _value(kind, text[start:end])))
+            gender = _stated_gender(text, start) if kind == "given_name" else None
+            mentions.append(Mention(start, end, kind, _value(kind, text[start:end]), gender))
 
     for detector in detectors:
         for match in detector.pattern.finditer(text):
@@ -169,6 +183,11 @@ def _search(text: str, detectors: list[Detector]) -> list[Mention]:
     return sorted(mentions)
 
 
+def _stated_gender(text: str, start: int) -> str | None:
+    titled = _AFTER_TITLES.match(text, start)
+    return next(filter(None, map(TITLES.get, titled.captures(1))), None) if titled else None
+
+
 def _value(kind: str, written: str) -> str:
     match kind:
         case "phone" | "card" | "ssn" | "iban":

@@ -10,17 +10,26 @@ FEMALE, MALE = "female", "male"
 
 @dataclass(frozen=True)
 class NameStock:
-    """Lists are separated by spaces. ``family_endings`` are (male, female) where they differ."""
+    """Lists are separated by spaces. ``family_endings`` are (male, female) where they differ.
+
+    Given names with one of a gender's endings mostly have that gender. Coined ones get the first.
+    """
 
     female: str
     male: str
     family: str
     consonants: str
     vowels: str
-    female_ending: str
-    male_ending: str
+    female_endings: str
+    male_endings: str
     family_endings: tuple[tuple[str, str], ...] = ()
 
+    def given_names(self, gender: str) -> list[str]:
+        return (self.female if gender == FEMALE else self.male).split()
+
+    def endings(self, gender: str) -> tuple[str, ...]:
+        return tuple((self.female_endings if gender == FEMALE else self.male_endings).split())
+
 
 STOCKS = {
     "LATIN": NameStock(
@@ -32,8 +41,8 @@ STOCKS = {
         "martin miller moreau müller petit rossi sánchez schmidt smith taylor weber wilson",
         consonants="bdfgklmnprstv",
         vowels="aeiou",
-        female_ending="na",
-        male_ending="n",
+        female_endings="na a elle ette ine",
+        male_endings="no o ald ard bert us",
     ),
     "CYRILLIC": NameStock(
         female="анна екатерина елена ирина мария наталья ольга светлана татьяна юлия",
@@ -41,8 +50,8 @@ STOCKS = {
         family="волков иванов козлов кузнецов морозов новиков петров попов смирнов соколов",
         consonants="бвгдзклмнпрст",
         vowels="аеиоу",
-        female_ending="на",
-        male_ending="н",
+        female_endings="на а я",
+        male_endings="н б в г д й л м п р с т",
         family_endings=(("ов", "ова"), ("ев", "ева"), ("ин", "ина"), ("ский", "ская")),
     ),
     "GREEK": NameStock(
@@ -51,12 +60,30 @@ STOCKS = {
         family="αθανασίου αντωνίου βασιλείου γεωργίου δημητρίου ιωάννου νικολάου οικονόμου",
         consonants="βγδκλμνπρτφχ",
         vowels="αειου",
-        female_ending="νη",
-        male_ending="νος",
+        female_endings="νη α ά η ή ω ώ",
+        male_endings="νος ς",
     ),
 }
 
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora".split()
+# Forms of address, by the gender that they state.
+_TITLES = {
+    FEMALE: "Mrs Ms Miss Frau Mme Mlle Madame Sra Señora Signora Госпожа госпожа Κυρία κυρία",
+    MALE: "Mr Herr Monsieur Sr Señor Signor Господин господин Κύριος κύριος",
+    None: "Dr Prof",
+}
+TITLES = {title: gender for gender, titles in _TITLES.items() for title in titles.split()}
+
+# Phrases after which people give their name.
+INTRODUCTIONS = (
+    "my name is",
+    "mein Name ist",
+    "ich heiße",
+    "je m'appelle",
+    "me llamo",
+    "mi nombre es",
+    "меня зовут",
+    "με λένε",
+)
 
 GENDER_OF = {
     name: gender
@@ -70,6 +97,13 @@ def script_of(letter: str) -> str:
     return unicodedata.name(letter, "").partition(" ")[0]
 
 
+def likely_gender(given_name: str) -> str | None:
+    """The gender of a lower-case given name by the lists, else by its ending, if either tells."""
+    stock = STOCKS.get(script_of(given_name[0]))
+    by_ending = (g for g in (FEMALE, MALE) if stock and given_name.endswith(stock.endings(g)))
+    return GENDER_OF.get(given_name) or next(by_ending, None)
+
+
 def split_family_name(name: str) -> tuple[str, bool]:
     """The male form of a lower-case family name, and whether ``name`` was the female form."""
     stock = STOCKS.get(script_of(name[0]))

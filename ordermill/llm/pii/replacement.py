@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.batches import map_slices, text_function, text_or_empty
 from ordermill.llm.joins import broadcast_if_small, unused_name
 from ordermill.llm.pii.detection import find_mentions
+from ordermill.llm.pii.names import FEMALE, MALE
 from ordermill.llm.pii.surrogates import surrogate, written_like
 from ordermill.operators.frames import union_all
 from ordermill.storage.scratch import Scratch, materialize
@@ -30,6 +31,8 @@ def replace_personal_data(
     Across the corpus an entity has one surrogate, which is that of no other entity and is no
     entity itself. A ``key`` keeps surrogates the same from corpus to corpus, collisions apart.
     Without one, a key is derived from all entities found, which suits only corpora with many.
+    A given name keeps the gender that most of its titles in the corpus state. On a tie, or with no
+    titles, it keeps the one that the name itself suggests.
 
     ``spans_column`` adds or replaces a column with the ``start``, ``end`` and ``kind`` of each
     surrogate, in code points of the new text. Texts without mentions, null and empty ones among
@@ -37,18 +40,19 @@ def replace_personal_data(
     """
     with Scratch(documents.sparkSession) as scratch:
         mentioned = scratch.keep(_mentioned_entities(documents))
-        entities = scratch.keep(mentioned.select(*_ENTITY).distinct())
+        entities = scratch.keep(mentioned.groupBy(*_ENTITY).agg(_gender_by_majority()))
         key = key or _derive_key(entities)
-        attempts = _settle_collisions(entities, key, scratch).where(F.col("attempt") > 0)
-        retries = materialize(
-            mentioned.join(attempts, _ENTITY)
+        settled = _settle_collisions(entities, key, scratch)
+        rulings = materialize(
+            mentioned.drop("gender")
+            .join(settled.where("attempt > 0 OR gender IS NOT NULL"), _ENTITY)
             .groupBy("text_hash")
-            .agg(F.collect_set(F.struct(_entity_digest(), "attempt")).alias("retries"))
+            .agg(F.collect_set(F.struct(_entity_digest(), "attempt", "gender")).alias("rulings"))
         )
 
-    # Only texts with a colliding entity need to be told anything, so the texts rarely shuffle.
+    # Only texts with a colliding or titled entity need to be told anything, so few rows are sent.
     text_hash, told, result = (unused_name(documents, name) for name in ("hash", "told", "result"))
-    side = broadcast_if_small(retries.toDF(text_hash, told), F.size(told) * 96)
+    side = broadcast_if_small(rulings.toDF(text_hash, told), F.size(told) * 96)
     joined = documents.join(side, F.xxhash64(text_or_empty()) == F.col(text_hash), "left")
     rewrite = text_function(documents.sparkSession, partial(_rewrite, key), _REWRITTEN)
     columns = {"text": F.coalesce(f"{result}.text", "text")}
@@ -62,15 +66,20 @@ def _mentioned_entities(documents: DataFrame) -> DataFrame:
     def work(batch: pa.RecordBatch) -> list:
         hashes = batch["text_hash"].to_pylist()
         found = {
-            (hashes[row], mention.kind, mention.value)
+            (hashes[row], mention.kind, mention.value, mention.gender)
             for row, _, mentions in find_mentions(batch["text"])
             for mention in mentions
         }
-        return list(zip(*found)) or [[], [], []]
+        return list(zip(*found)) or [[], [], [], []]
 
     texts = documents.select(text_or_empty().alias("text"))
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
-    return map_slices(hashed, work, "text_hash long, kind string, value string")
+    return map_slices(hashed, work, "text_hash long, kind string, value string, gender string")
+
+
+def _gender_by_majority() -> Column:
+    female, male = (F.count_if(F.col("gender") == gender) for gender in (FEMALE, MALE))
+    return F.when(female > male, FEMALE).when(male > female, MALE).alias("gender")
 
 
 def _derive_key(entities: DataFrame) -> bytes:
@@ -84,11 +93,12 @@ def _settle_collisions(entities: DataFrame, key: bytes, scratch: Scratch) -> Dat
     In each pass an entity claims its first free proposal, and the least claimant of one wins.
     """
     settled, waiting, attempts = [], entities, range(1)
-    taken = entities.toDF("kind", "surrogate")
+    taken = entities.select(*_ENTITY).toDF("kind", "surrogate")
     while not settled or not waiting.isEmpty():
         free = _proposals(waiting, key, attempts).join(taken, ["kind", "surrogate"], "left_anti")
-        claims = free.groupBy(*_ENTITY).agg(F.min(F.struct("attempt", "surrogate")).alias("claim"))
-        winner = F.min(F.struct("value", "claim.attempt")).alias("winner")
+        first_free = F.min(F.struct("attempt", "surrogate")).alias("claim")
+        claims = free.groupBy(*_ENTITY, "gender").agg(first_free)
+        winner = F.min(F.struct("value", "gender", "claim.attempt")).alias("winner")
         won = claims.groupBy("kind", "claim.surrogate").agg(winner)
         settled.append(scratch.keep(won.select("kind", "surrogate", "winner.*")))
         taken = taken.union(settled[-1].select("kind", "surrogate"))
@@ -102,8 +112,9 @@ def _proposals(entities: DataFrame, key: bytes, attempts: range) -> DataFrame:
         rows = zip(*(column.to_pylist() for column in batch.columns))
         return [*batch.columns, [surrogate(key, *row) for row in rows]]
 
-    tries = entities.select(*_ENTITY, F.explode(F.lit(list(attempts))).alias("attempt"))
-    return map_slices(tries, work, "kind string, value string, attempt int, surrogate string")
+    tries = entities.select(*_ENTITY, F.explode(F.lit(list(attempts))).alias("attempt"), "gender")
+    schema = "kind string, value string, attempt int, gender string, surrogate string"
+    return map_slices(tries, work, schema)
 
 
 def _entity_digest() -> Column:
@@ -111,14 +122,15 @@ def _entity_digest() -> Column:
     return F.sha2(F.concat_ws(":", *_ENTITY), 256).alias("digest")
 
 
-def _rewrite(key: bytes, texts: pa.Array, retries: pa.Array) -> pa.StructArray:
+def _rewrite(key: bytes, texts: pa.Array, rulings: pa.Array) -> pa.StructArray:
     rewritten, spans = [None] * len(texts), [[] for _ in range(len(texts))]
     for row, text, mentions in find_mentions(texts):
-        attempts = {retry["digest"]: retry["attempt"] for retry in retries[row].as_py() or ()}
+        ruled = {r["digest"]: (r["attempt"], r["gender"]) for r in rulings[row].as_py() or ()}
         parts, done, shift = [], 0, 0
-        for start, end, kind, value in mentions:
-            attempt = attempts.get(hashlib.sha256(f"{kind}:{value}".encode()).hexdigest(), 0)
-            new = written_like(text[start:end], kind, surrogate(key, kind, value, attempt))
+        for start, end, kind, value, _ in mentions:
+            digest = hashlib.sha256(f"{kind}:{value}".encode()).hexdigest()
+            attempt, gender = ruled.get(digest, (0, None))
+            new = written_like(text[start:end], kind, surrogate(key, kind, value, attempt, gender))
             parts += [text[done:start], new]
             spans[row].append((start + shift, start + shift + len(new), kind))
             done, shift = end, shift + len(new) - (end - start)

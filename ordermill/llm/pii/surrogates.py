@@ -1,7 +1,7 @@
 """Look-alikes of entities, drawn from a secret key.
 
-A surrogate depends only on the key, the entity and the number of the attempt, so any task computes
-the same one. Later attempts draw from ever larger sets, so that a free one is always found.
+A surrogate depends only on the key, the entity, its gender and the number of the attempt, so any
+task computes the same one. Later attempts draw from ever larger sets, until one is free.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ class _Draws:
         return "".join(self.pick(_alphabet(symbol, letters)) for symbol in text)
 
 
-def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
-    """A replacement in the same normal form as ``value``."""
+def surrogate(key: bytes, kind: str, value: str, attempt: int, gender: str | None = None) -> str:
+    """A replacement in the normal form of ``value``. ``gender`` overrules a given name's looks."""
     draws = _Draws(key, kind, value, attempt)
     extra = draws.like("0" * (attempt // _ATTEMPTS_PER_FORMAT))
     match kind:
@@ -56,7 +56,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
         case "ipv4":
             return _address(draws, value, len(extra))
         case "given_name" | "family_name":
-            return _name(draws, kind, value, attempt)
+            return _name(draws, kind, value, attempt, gender)
         case _:
             hexadecimal = all(symbol in string.hexdigits for symbol in value if symbol.isalnum())
             return draws.like(value, "abcdef" if hexadecimal else None) + extra
@@ -88,20 +88,19 @@ def _address(draws: _Draws, value: str, widening: int) -> str:
     return ".".join(str(draws.pick(octets)) for octets in choices)
 
 
-def _name(draws: _Draws, kind: str, value: str, attempt: int) -> str:
+def _name(draws: _Draws, kind: str, value: str, attempt: int, gender: str | None) -> str:
     stock = names.STOCKS.get(names.script_of(value[0]))
     if stock is None:
         return draws.like(value + value[0] * (attempt // _ATTEMPTS_PER_FORMAT))
     if kind == "family_name":
-        real = stock.family
-        ending = draws.pick(stock.consonants) + draws.pick(real.split())[-2:]
+        real = stock.family.split()
+        ending = draws.pick(stock.consonants) + draws.pick(real)[-2:]
+    elif gender := gender or names.likely_gender(value):
+        real, ending = stock.given_names(gender), stock.endings(gender)[0]
     else:
-        real, ending = {
-            names.FEMALE: (stock.female, stock.female_ending),
-            names.MALE: (stock.male, stock.male_ending),
-        }.get(names.GENDER_OF.get(value), ("", ""))
+        real, ending = [], ""
     if real and attempt < _ATTEMPTS_WITH_REAL_NAMES:
-        return draws.pick(real.split())
+        return draws.pick(real)
     syllables = range(2 + attempt // _ATTEMPTS_PER_FORMAT)
     coined = "".join(draws.pick(stock.consonants) + draws.pick(stock.vowels) for _ in syllables)
     return coined + ending

@@ -77,6 +77,40 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert ivanova == f"{ivanov}а" and re.fullmatch("[А-Яа-я]+", "".join(cyrillic))
 
 
+def test_titles_anywhere_in_the_corpus_decide_the_gender_of_a_name(spark):
+    texts = ["Mr Luca Voss", "Herr Dr. Luca Voss", "Ms Luca Voss", "My name is Luca."]
+    texts += ["Mrs. Ingrid Voss", "Dr Ingrid Voss", "Mr Noa Voss", "Ms Noa Voss"]
+    given = [spans[0] for spans in replaced(spark, texts)]
+    luca, ingrid, noa = given[0], given[4], given[6]
+    assert given == [luca] * 4 + [ingrid] * 2 + [noa] * 2
+    genders = [names.likely_gender(name.lower()) for name in (luca, ingrid, noa)]
+    assert genders == ["male", "female", "female"]
+
+
+@pytest.mark.parametrize("attempt", [0, 5, 20])
+@pytest.mark.parametrize(
+    "female, male", [("rosetta", "leonardo"), ("ксения", "глеб"), ("ζωή", "σπύρος")]
+)
+def test_unlisted_names_keep_their_script_and_the_gender_of_their_ending(female, male, attempt):
+    for name, gender in ((female, "female"), (male, "male")):
+        new = surrogate(KEY, "given_name", name, attempt)
+        assert names.likely_gender(new) == gender
+        assert names.script_of(new[0]) == names.script_of(name[0])
+
+
+@pytest.mark.parametrize(
+    "text, found",
+    [
+        ("Hi, my name is Thandi Mokoena. Ask Thandi.", ["Thandi", "Mokoena", "Thandi"]),
+        ("Меня зовут Ксения, а это госпожа Орлова", ["Ксения", "Орлова"]),
+        ("My name is Dr. Voss", ["Voss"]),
+        ("my name is not important", []),
+    ],
+)
+def test_people_who_introduce_themselves_are_found(text, found):
+    assert [text[mention.start : mention.end] for mention in mentions(text)] == found
+
+
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
 def test_entities_stay_distinct_even_when_their_format_is_full(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
