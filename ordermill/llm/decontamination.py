@@ -27,6 +27,7 @@ _MAX_FILTER_BITS = 28
 _FILTER_BITS_PER_SEED = 256
 _HITS_PER_BATCH = 20_000
 _OUTSIDE = 0
+_WORDING = ["seed", "mask", "item_words"]
 _SEEDS = (
     "id long, text_hash long, seed long, mask int, "
     "words array<long>, starts array<int>, ends array<int>"
@@ -69,17 +70,25 @@ def find_overlaps(
 
     One row per ``doc_id``, ``text_hash``, ``item_id`` and maximal passage, which runs from the code
     point ``start`` up to ``end``. Wording that several items share is credited to the least of
-    their ids. Null and empty texts overlap nothing, and texts of any length are searched whole.
-    Each row is judged by its own text, whatever its id, and repeated rows are reported once.
+    their ids; ``leaked_items`` names them all. Null and empty texts overlap nothing, and texts of
+    any length are searched whole. Each row is judged by its own text, whatever its id, and repeated
+    rows are reported once.
     """
-    items = benchmark.select(F.col("item_id").alias("doc_id"), "text")
-    known = materialize(
-        _seeds(items, rule)
-        .groupBy("seed", "mask", F.col("words").alias("item_words"))
-        .agg(F.min("id").alias("item_id"))
-    )
-    hits = _seeds(documents, rule, _bloom_filter(known)).join(known, ["seed", "mask"])
-    return _merge(_verify(hits, rule))
+    return _merge(_verified_hits(documents, _item_seeds(benchmark, rule), rule).drop(*_WORDING))
+
+
+def leaked_items(
+    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
+) -> DataFrame:
+    """Every ``item_id`` that some document overlaps, once, with the least such ``doc_id``.
+
+    These are the items to leave out when a model trained on ``documents`` is evaluated. Hits are
+    reduced to one per wording before they meet the items, so shared wording forms no pairs. Odd
+    rows are treated as in ``find_overlaps``.
+    """
+    seeds, least = materialize(_item_seeds(benchmark, rule)), F.min("doc_id").alias("doc_id")
+    found = materialize(_verified_hits(documents, seeds, rule).groupBy(*_WORDING).agg(least))
+    return seeds.join(found, _WORDING).groupBy("item_id").agg(least)
 
 
 def contamination_report(
@@ -109,6 +118,17 @@ def drop_contaminated(
     return not_among(documents, text_key(), keys)
 
 
+def _item_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    seeds = _seeds(benchmark.select(F.col("item_id").alias("doc_id"), "text"), rule)
+    return seeds.select("id", "seed", "mask", "words").toDF("item_id", *_WORDING)
+
+
+def _verified_hits(documents: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    known = materialize(item_seeds.groupBy(*_WORDING).agg(F.min("item_id").alias("item_id")))
+    hits = _seeds(documents, rule, _bloom_filter(known)).join(known, ["seed", "mask"])
+    return _verify(hits, rule)
+
+
 def _seeds(texts: DataFrame, rule: OverlapRule, wanted: Broadcast | None = None) -> DataFrame:
     """The seeds that pass the filter ``wanted``, each with all words of the windows around it."""
 
@@ -208,6 +228,7 @@ def _verify(hits: DataFrame, rule: OverlapRule) -> DataFrame:
             F.col("id").alias("doc_id"),
             "text_hash",
             "item_id",
+            *_WORDING,
             F.array_min(of_agreeing("starts")).alias("start"),
             F.array_max(of_agreeing("ends")).alias("end"),
         )

@@ -7,6 +7,7 @@ from ordermill.llm.decontamination import (
     contamination_report,
     drop_contaminated,
     find_overlaps,
+    leaked_items,
 )
 from tests.llm.support import documents, made_up_words
 from tests.support import frame, rows
@@ -43,6 +44,16 @@ def test_seeds_find_exactly_what_comparing_all_windows_finds(spark, rule):
     assert set(rows(found, "doc_id", "item_id")) == expected and 30 < len(expected) < 600
 
 
+def test_every_item_with_leaked_wording_is_named(spark):
+    shared, own, unseen = (" ".join(made_up_words(30, seed)) for seed in (4, 5, 6))
+    items = [*((n, shared) for n in range(300)), (0, shared)]
+    items += [(300, own), (301, unseen), (302, None)]
+    table = [(n, f"see {shared}") for n in range(10, 400)]
+    table += [(7, own), (7, own), (1, None), (2, "")]
+    found = leaked_items(documents(spark, table), benchmark(spark, items))
+    assert rows(found) == [*((n, 10) for n in range(300)), (300, 7)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="No mask survives"):
         OverlapRule(masks=("11111",))
@@ -83,4 +94,5 @@ def test_empty_tables(spark):
     text = " ".join(made_up_words(20, seed=3))
     report = contamination_report(documents(spark, [(1, text)]), benchmark(spark, []))
     assert rows(report) == [(1, False, [])]
+    assert rows(leaked_items(documents(spark, []), benchmark(spark, []))) == []
     assert rows(contamination_report(documents(spark, []), benchmark(spark, [(1, text)]))) == []
