@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
+
+from ordermill.operators.keys import lookup_table
 
 BROADCAST_BYTES = 32 << 20
 _ROW_BYTES = 32
@@ -20,7 +23,11 @@ def broadcast_if_small(rows: DataFrame, payload_bytes: Column | None = None) ->
 
 
 def among(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
-    """The rows whose ``key`` is in the one column of ``keys``. Null is in nothing."""
+    """The rows whose ``key`` is in the one column of ``keys``. Null is in nothing.
+
+    Whole-number keys travel as bitmaps of 64 neighbours, so that a broadcast can hold any choice
+    among 50 million consecutive ids, where it holds at most a million keys of other types.
+    """
     return _filter(rows, key, keys, "left_semi")
 
 
@@ -47,5 +54,17 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def _filter(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+    kind = keys.schema[0].dataType
+    if isinstance(kind, IntegralType):
+        return _filter_by_bitmaps(rows, key.cast("long"), keys, how)
     name = unused_name(rows, "listed")
-    return rows.join(broadcast_if_small(keys.toDF(name)), key == F.col(name), how)
+    sizes = F.octet_length(name) if isinstance(kind, StringType) else None
+    return rows.join(broadcast_if_small(keys.toDF(name), sizes), key == F.col(name), how)
+
+
+def _filter_by_bitmaps(rows: DataFrame, key: Column, ids: DataFrame, how: str) -> DataFrame:
+    slot, bits = unused_name(rows, "slot"), unused_name(rows, "bits")
+    marks = ids.toDF("id").selectExpr("bigint(id) >> 6 AS slot", "1L << int(id & 63) AS bit")
+    bitmaps = lookup_table(marks, ["slot"], F.bit_or("bit")).toDF(slot, bits)
+    listed = (F.shiftright(key, 6) == F.col(slot)) & (F.bit_get(bits, key.bitwiseAND(63)) == 1)
+    return rows.join(broadcast_if_small(bitmaps, F.lit(8)), listed, how)
