@@ -61,6 +61,18 @@ class JaccardJoin:
         schema = "left_id long, right_id long, overlap long, jaccard double"
         return self._compare(self._families, F.lit(True), work, schema)
 
+    def link_counts(self) -> DataFrame:
+        """``membership`` with ``n_links``, the number of other classes that a document links with.
+
+        Each tile returns one count per document, so the pairs themselves are never shuffled.
+        """
+        work = partial(_links_per_document, threshold=self._threshold)
+        counts = self._compare(self._families, F.lit(True), work, "representative long, n long")
+        totals = counts.groupBy("representative").agg(F.sum("n").alias("n_links"))
+        members = self.membership()
+        counted = members.join(self._scratch.keep(totals), "representative", "left")
+        return counted.select(*members.columns, "n_links").fillna({"n_links": 0})
+
     def groups(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id it reaches.
 
@@ -172,6 +184,11 @@ def _all_links(tile: Tile, threshold: Fraction) -> list[np.ndarray]:
     return [np.minimum(one, other), np.maximum(one, other), overlaps, overlaps / unions]
 
 
+def _links_per_document(tile: Tile, threshold: Fraction) -> list[np.ndarray]:
+    one, other, *_ = _all_links(tile, threshold)
+    return list(np.unique(np.concatenate([one, other]), return_counts=True))
+
+
 def _spanning_links(tile: Tile, threshold: Fraction) -> list[np.ndarray]:
     """At most one edge per document, which together connect what the tile's links connect."""
     ids = np.union1d(tile.left_ids, tile.right_ids)

@@ -1,5 +1,6 @@
 import itertools
 import random
+from collections import Counter
 
 import pytest
 
@@ -63,6 +64,9 @@ def test_links_and_groups_equal_comparing_all_pairs(
     assert len(links) > 100
     assert rows(join.links(), "left_id", "right_id", "overlap") == links
     assert rows(join.groups()) == groups
+    degrees = Counter(end for *ends, _ in links for end in ends)
+    counted = [(*member, degrees[member[-1]]) for member in rows(join.membership())]
+    assert rows(join.link_counts()) == counted
 
 
 def test_odd_rows(spark):
