@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.datasets import Shop
+from ordermill.datasets import ORDERS, Shop
 from ordermill.history.zones import rows_per_file
 from ordermill.ingest.headers import ERROR, NOT_LOADED, REJECTED, VALIDATED, judge, verdicts
 from ordermill.ingest.records import accepted_rows, rejected_lines
@@ -41,6 +43,15 @@ def validate(lake: Lake, staging: Staging | None = None) -> Verdict:
     return verdict
 
 
+def pending_orphans(lake: Lake, waiting: Shop) -> DataFrame:
+    """The integrity report of waiting items. Archived orders are found through the index."""
+    shop = replace(lake.archive.rows().union(waiting), order_items=waiting.order_items)
+    if lake.archive.next_run == 1:
+        return integrity_report(shop)
+    archived = lake.archive.rows_with(ORDERS, waiting.order_items.select("order_id"))
+    return integrity_report(shop, replace(shop, orders=archived.unionByName(waiting.orders)))
+
+
 def _route(
     lake: Lake, staging: Staging, judged: DataFrame, scratch: Scratch
 ) -> tuple[Shop, DataFrame]:
@@ -82,9 +93,7 @@ def _publish(lake: Lake, files: DataFrame, pending: PendingFiles) -> Verdict:
     summary = summarize(files)
 
     def write_log() -> None:
-        waiting = pending.rows()
-        known = lake.archive.rows().union(waiting)
-        orphans = integrity_report(Shop(known.products, known.orders, waiting.order_items))
+        orphans = pending_orphans(lake, pending.rows())
         replacing = pending.replacing().where(F.col("run_no") == lake.raw.next_run)
         replaced = events(replacing, "replaced", dataset=F.col("dataset"), file=F.col("path"))
         lake.audit.write(VALIDATION, [*validation_events(files, summary, orphans), replaced])

@@ -21,15 +21,16 @@ def orphan_items(items: DataFrame, parents: DataFrame, key: ForeignKey) -> DataF
     )
 
 
-def integrity_report(shop: Shop) -> DataFrame:
+def integrity_report(shop: Shop, searched: Shop | None = None) -> DataFrame:
     """The number of orphan item rows for each foreign key that has any.
 
     While a dataset is empty it has probably not arrived yet, so nothing is reported.
+    ``searched`` is a part of the shop that holds every parent to which an item refers.
     """
 
     def orphan_counts(key: ForeignKey) -> DataFrame:
         used = shop.order_items.groupBy(key.column).count()
-        known = shop.parents(key).select(key.column).distinct()
+        known = (searched or shop).parents(key).select(key.column).distinct()
         return used.join(known, key.column, "left_anti").select(
             F.lit(ORDER_ITEMS.name).alias("dataset"),
             F.lit(INVALID_REFERENCES).alias("status"),

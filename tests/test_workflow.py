@@ -162,6 +162,15 @@ def test_an_unchanged_catalogue_rewrites_nothing(spark, lake):
     assert rows(table.read(), "daily_revenue") == [(10,)]
 
 
+@pytest.mark.parametrize("order_ids, orphans", [((102, 102, 555, 556), 2), ((555, 556, ""), 3)])
+def test_new_items_are_checked_against_archived_orders(spark, lake, order_ids, orphans):
+    lake.archive.store(make_shop(spark, products=[{"id": 1}], orders=[{"order_id": 102}]))
+    items = golden.ITEM_HEADER + "".join(f"900,{order_id},7,1\n" for order_id in order_ids)
+    validate(lake, StagingTable(golden.uploads(spark, {"staging/order_items/b.csv": items})))
+    found = logged(lake, VALIDATION, "invalid_references", "reference", "invalid_count")
+    assert found == [("orders", orphans)]
+
+
 def test_late_parents_and_corrections_restate_whole_days(spark, lake):
     run_workflow(lake, StagingTable(golden.uploads(spark, golden.FILES)))
     later = {
