@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.batches import SLICE_BYTES, map_batches, slices
-from ordermill.llm.joins import broadcast_if_small, once_each
+from ordermill.llm.joins import not_among, once_each
 from ordermill.llm.warc.records import format_record, parse_records, plain_http_head, split_http
 from ordermill.storage.files import open_file, publish_file
 from ordermill.storage.folder import Folder
@@ -43,7 +43,7 @@ def write_archives(
 
     Of captures with equal payloads of at least ``min_revisit_bytes``, the one with the least
     ``page_id`` is a response and the others revisit it. Null ids come last, and ties go to the
-    earlier time. Only headers are shuffled to decide that.
+    earlier time. Only headers are shuffled to decide that, and revisits are written from them.
 
     A null payload is empty, a null URL is ``about:blank`` and a null time is the time of writing.
     Rows equal in all of these are one capture. Payloads are never cut; other columns are ignored.
@@ -54,12 +54,11 @@ def write_archives(
     rows = _with_headers(captures)
     with Scratch(folder.spark) as scratch:
         header = ["record_id", "page_id", "url", "date", "digest", "size"]
-        headers = scratch.keep(rows.groupBy(*header).agg(F.count("*").alias("rows")))
+        head = F.min("http_head").alias("http_head")
+        headers = scratch.keep(rows.groupBy(*header).agg(head, F.count("*").alias("rows")))
         revisits = scratch.keep(_revisits(headers, min_revisit_bytes, scratch))
-        repeated = headers.where(F.col("rows") > 1).select("record_id")
-        decided = once_each(rows, F.col("record_id"), repeated).join(
-            broadcast_if_small(revisits, F.octet_length("original.url") + 192), "record_id", "left"
-        )
+        responses = _responses(rows, headers, revisits, scratch)
+        decided = responses.unionByName(revisits.drop("rows"), allowMissingColumns=True)
         uri = folder.uri
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -169,10 +168,31 @@ def _revisits(headers: DataFrame, min_bytes: int, scratch: Scratch) -> DataFrame
     return (
         eligible.join(scratch.keep(per_payload.where(F.col("captures") > 1)), ["digest", "size"])
         .where(F.col("record_id") != F.col("original.record_id"))
-        .select("record_id", "original")
+        .drop("captures")
     )
 
 
+def _responses(
+    rows: DataFrame, headers: DataFrame, revisits: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The captures that are no revisits, once each.
+
+    A page id costs a bit in a broadcast and a record id many bytes, so record ids are used only
+    for the pages that have no id, or a response as well as revisits.
+    """
+    page_id, record_id = F.col("page_id"), F.col("record_id")
+    votes = headers.selectExpr("page_id", "1 AS vote").union(revisits.selectExpr("page_id", "-1"))
+    without_response = scratch.keep(
+        votes.dropna().groupBy(page_id).agg(F.sum("vote").alias("n")).where("n = 0").drop("n")
+    )
+
+    def of_other_pages(captures: DataFrame) -> DataFrame:
+        return not_among(captures, page_id, without_response)
+
+    kept = not_among(of_other_pages(rows), record_id, of_other_pages(revisits).select(record_id))
+    return once_each(kept, record_id, headers.where(F.col("rows") > 1).select(record_id))
+
+
 def _record(capture: dict, compression_level: int) -> bytes:
     original = capture["original"]
     head = capture["http_head"] or plain_http_head(capture["size"])
