@@ -21,7 +21,8 @@ from ordermill.llm.tokens.packed import ID
 from ordermill.llm.tokens.token_files import read_token_files, write_token_files
 from ordermill.llm.toxicity.model import THRESHOLD, ToxicityModel, score_documents, train_model
 from ordermill.llm.vector_search import ApproximationFile
-from ordermill.llm.warc.archives import read_records, resolve_revisits, write_archives
+from ordermill.llm.warc.archives import read_records, write_archives
+from ordermill.llm.warc.revisits import resolve_revisits
 from ordermill.storage.scratch import scratch_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"

@@ -1,18 +1,16 @@
-"""Writing captures as deduplicated WARC files, and resolving the revisit records of such files.
+"""Reading WARC files, and writing captures as WARC files that hold each payload once.
 
 A *capture* has a ``page_id``, a ``url`` and a binary ``payload``, and may have a ``fetched_at``
-time and an ``http_head``. To deduplicate archives that exist already, write what
-``resolve_revisits(read_records(folder))`` returns.
+time and an ``http_head``.
 """
 
 from __future__ import annotations
 
-import base64
 import gzip
-import hashlib
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
+from functools import partial
 from itertools import chain
 
 import pyarrow as pa
@@ -22,18 +20,31 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.batches import SLICE_BYTES, map_batches, slices
 from ordermill.llm.joins import not_among, once_each
-from ordermill.llm.warc.records import format_record, parse_records, plain_http_head, split_http
+from ordermill.llm.warc.records import (
+    RESPONSE,
+    REVISIT,
+    declared_digest,
+    digest_of,
+    format_record,
+    parse_records,
+    plain_http_head,
+    split_http,
+    standard_spelling,
+)
+from ordermill.llm.warc.revisits import resolve_revisits
 from ordermill.storage.files import open_file, publish_file
 from ordermill.storage.folder import Folder
-from ordermill.storage.scratch import Scratch, materialize
+from ordermill.storage.scratch import Scratch
 
-RESPONSE, REVISIT = "response", "revisit"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
 _RECORDS = (
-    "record_id string, record_type string, page_id long, url string, date string, "
-    "refers_to_record string, payload_digest string, payload_bytes long"
+    "record_id string, record_type string, page_id long, url string, fetched_at string, "
+    "refers_to_record string, refers_to_url string, refers_to_time string, "
+    "payload_digest string, payload_bytes long"
 )
+_CONTENT = "revisit_fields map<string,string>, http_head binary, payload binary"
+_TIMES = ("fetched_at", "refers_to_time")
 
 
 def write_archives(
@@ -59,30 +70,42 @@ def write_archives(
         revisits = scratch.keep(_revisits(headers, min_revisit_bytes, scratch))
         responses = _responses(rows, headers, revisits, scratch)
         decided = responses.unionByName(revisits.drop("rows"), allowMissingColumns=True)
-        uri = folder.uri
+        _write_files(decided, folder, "part", partial(_record, level=compression_level))
+
 
-        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            captured = (row for batch in slices(batches) for row in batch.to_pylist())
-            records = (_record(row, compression_level) for row in captured)
-            if first := next(records, None):
-                name = f"part-{TaskContext.get().partitionId():08d}.warc.gz"
-                yield [[publish_file(f"{uri}/{name}", chain([first], records))]]
+def deduplicate_archives(
+    source: Folder, target: Folder, min_revisit_bytes: int = 0, compression_level: int = 4
+) -> None:
+    """Write the captures in the archives under ``source`` anew, as ``write_archives`` does.
+
+    A revisit whose original is not among them, as when it lies in an earlier crawl, is carried
+    over with the fields that it had. It can still be resolved once that crawl is read as well.
+    """
 
-        map_batches(decided, write, "size long").write.format("noop").mode("append").save()
+    def carry_over(revisit: dict) -> bytes:
+        fields = {standard_spelling(name): value for name, value in revisit["revisit_fields"]}
+        return format_record(fields, revisit["http_head"], compression_level)
+
+    records, unresolved = resolve_revisits(read_records(source)), F.col("payload").isNull()
+    write_archives(records.where(~unresolved), target, min_revisit_bytes, compression_level)
+    left_over = records.where(unresolved).select("revisit_fields", "http_head")
+    _write_files(left_over, target, "unresolved", carry_over)
 
 
 def read_records(folder: Folder, with_payloads: bool = True) -> DataFrame:
     """The response and revisit records of the ``.warc`` and ``.warc.gz`` files under a folder.
 
     A response's ``payload_digest`` (SHA-1 in base 32) and ``payload_bytes`` are computed from the
-    stored bytes. A revisit has only the digest that it declares. Files are read as streams.
+    stored bytes. A revisit has only the digest that it declares, and what it ``refers_to_*``.
+    ``with_payloads`` adds the ``http_head``, the ``payload`` and, for a revisit, all its fields as
+    ``revisit_fields``. Files are read as streams, and a damaged one is an error.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         held, size = [], 0
         for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
-            for *header, head, payload in _read_file(uri):
-                held.append([*header, head, payload] if with_payloads else header)
+            for *header, fields, head, payload in _read_file(uri):
+                held.append([*header, fields, head, payload] if with_payloads else header)
                 size += len(head) + len(payload or b"") + 256
                 if size >= SLICE_BYTES:
                     yield list(zip(*held))
@@ -93,43 +116,24 @@ def read_records(folder: Folder, with_payloads: bool = True) -> DataFrame:
     listing = folder.spark.read.format("binaryFile").options(
         recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}"
     )
-    schema = _RECORDS + (", http_head binary, payload binary" if with_payloads else "")
+    schema = f"{_RECORDS}, {_CONTENT}" if with_payloads else _RECORDS
     records = map_batches(listing.load(folder.path).select("path"), read, schema)
-    return records.withColumn("fetched_at", F.col("date").try_cast("timestamp")).drop("date")
+    return records.withColumns({name: F.col(name).try_cast("timestamp") for name in _TIMES})
 
 
-def resolve_revisits(records: DataFrame) -> DataFrame:
-    """All ``records``, with the payload columns of each revisit filled in from its original.
+def _write_files(
+    rows: DataFrame, folder: Folder, prefix: str, as_record: Callable[[dict], bytes]
+) -> None:
+    """One file per partition, under a name that a task which runs again writes again."""
+    uri = folder.uri
 
-    The original is the response that ``refers_to_record`` names or, failing that, the first with
-    the same digest. ``refers_to`` is its ``page_id``. A revisit without one keeps its nulls.
-    """
-    records = materialize(records)
-    responses = records.where(F.col("record_type") == RESPONSE)
-    ranked = F.struct(F.col("page_id").isNull(), "page_id", "fetched_at", "record_id")
-    by_digest = materialize(
-        responses.groupBy("payload_digest").agg(F.min(ranked)["record_id"].alias("same_digest"))
-    )
-    by_name = materialize(responses.select(F.col("record_id").alias("named")).distinct())
-    revisits = materialize(
-        records.where(F.col("record_type") == REVISIT)
-        .join(by_name, F.col("refers_to_record") == F.col("named"), "left")
-        .join(by_digest, "payload_digest", "left")
-        .withColumn("original_id", F.coalesce("named", "same_digest"))
-    )
-    filled = [name for name in records.columns if name.startswith("payload")]
-    originals = materialize(
-        responses.withColumnRenamed("record_id", "original_id")
-        .join(revisits.select("original_id").distinct(), "original_id", "left_semi")
-        .groupBy("original_id")
-        .agg(F.min(F.struct("page_id", *filled)).alias("original"))
-    )
-    resolved = (
-        revisits.join(originals, "original_id", "left")
-        .withColumns({name: F.coalesce(f"original.{name}", name) for name in filled})
-        .select(*records.columns, F.col("original.page_id").alias("refers_to"))
-    )
-    return responses.unionByName(resolved, allowMissingColumns=True)
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        records = (as_record(row) for batch in slices(batches) for row in batch.to_pylist())
+        if first := next(records, None):
+            name = f"{prefix}-{TaskContext.get().partitionId():08d}.warc.gz"
+            yield [[publish_file(f"{uri}/{name}", chain([first], records))]]
+
+    map_batches(rows, write, "size long").write.format("noop").mode("append").save()
 
 
 def _with_headers(captures: DataFrame) -> DataFrame:
@@ -193,7 +197,7 @@ def _responses(
     return once_each(kept, record_id, headers.where(F.col("rows") > 1).select(record_id))
 
 
-def _record(capture: dict, compression_level: int) -> bytes:
+def _record(capture: dict, level: int) -> bytes:
     original = capture["original"]
     head = capture["http_head"] or plain_http_head(capture["size"])
     block = head if original else head + capture["payload"]
@@ -202,8 +206,8 @@ def _record(capture: dict, compression_level: int) -> bytes:
         "WARC-Record-ID": capture["record_id"],
         "WARC-Date": capture["date"],
         "WARC-Target-URI": capture["url"],
-        "WARC-Payload-Digest": f"sha1:{_base32(bytes.fromhex(capture['digest']))}",
-        "WARC-Block-Digest": f"sha1:{_base32(hashlib.sha1(block).digest())}",
+        "WARC-Payload-Digest": f"sha1:{declared_digest(capture['digest'])}",
+        "WARC-Block-Digest": f"sha1:{digest_of(block)}",
         "X-Page-ID": capture["page_id"],
         "Content-Type": "application/http;msgtype=response",
     }
@@ -214,28 +218,35 @@ def _record(capture: dict, compression_level: int) -> bytes:
             "WARC-Refers-To-Target-URI": original["url"],
             "WARC-Refers-To-Date": original["date"],
         }
-    return format_record(fields, block, compression_level)
+    return format_record(fields, block, level)
 
 
 def _read_file(uri: str) -> Iterator[tuple]:
     with open_file(uri) as file:
         stream = gzip.GzipFile(fileobj=file) if uri.endswith(".gz") else io.BufferedReader(file)
         for fields, block in parse_records(stream):
-            kind = fields.get("warc-type")
-            if kind not in (RESPONSE, REVISIT):
-                continue
-            head, payload = split_http(block)
-            if kind == RESPONSE:
-                digest, size = _base32(hashlib.sha1(payload).digest()), len(payload)
-            else:
-                declared = fields.get("warc-payload-digest", "").rpartition(":")[2].upper()
-                digest, size, payload = declared or None, None, None
-            page_id = int(fields["x-page-id"]) if "x-page-id" in fields else None
-            names = ("warc-target-uri", "warc-date", "warc-refers-to")
-            described = [fields.get(name) for name in names]
-            record_id = fields.get("warc-record-id")
-            yield record_id, kind, page_id, *described, digest, size, head, payload
-
-
-def _base32(digest: bytes) -> str:
-    return base64.b32encode(digest).decode()
+            if fields.get("warc-type") == RESPONSE:
+                head, payload = split_http(block)
+                yield *_describe(fields), digest_of(payload), len(payload), None, head, payload
+            elif fields.get("warc-type") == REVISIT:
+                digest = declared_digest(fields.get("warc-payload-digest", ""))
+                head, _ = split_http(block)
+                yield *_describe(fields), digest, None, list(fields.items()), head, None
+
+
+def _describe(fields: dict[str, str]) -> tuple:
+    def url(name: str) -> str | None:
+        """Some writers of WARC 1.0 put a URL in angle brackets."""
+        value = fields.get(name)
+        return value[1:-1] if value and value[0] + value[-1] == "<>" else value
+
+    return (
+        fields.get("warc-record-id"),
+        fields["warc-type"],
+        int(fields["x-page-id"]) if "x-page-id" in fields else None,
+        url("warc-target-uri"),
+        fields.get("warc-date"),
+        fields.get("warc-refers-to"),
+        url("warc-refers-to-target-uri"),
+        fields.get("warc-refers-to-date"),
+    )

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import re
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 from urllib.parse import quote
 
+RESPONSE, REVISIT = "response", "revisit"
 _VERSION = b"WARC/1.1"
 _BREAK = b"\r\n"
 _UNSAFE_IN_FIELD = re.compile(r"[\x00-\x1f\x7f]")
+_HEX_SHA1 = re.compile("[0-9a-fA-F]{40}")
+_ACRONYMS = {"warc", "id", "ip", "uri"}
 
 
 def format_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
@@ -44,6 +49,26 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         yield fields, block
 
 
+def standard_spelling(name: str) -> str:
+    """A lower-case field name as the standard spells it, such as ``WARC-Target-URI``."""
+    return "-".join(word.upper() if word in _ACRONYMS else word.title() for word in name.split("-"))
+
+
+def digest_of(content: bytes) -> str:
+    """SHA-1 in base 32, without a label."""
+    return base64.b32encode(hashlib.sha1(content).digest()).decode()
+
+
+def declared_digest(field: str) -> str | None:
+    """A SHA-1 in base 16 or 32 in the form of ``digest_of``. Other algorithms keep their label."""
+    algorithm, _, value = field.rpartition(":")
+    if algorithm.lower() not in ("", "sha1", "sha-1"):
+        return field
+    if _HEX_SHA1.fullmatch(value):
+        return base64.b32encode(bytes.fromhex(value)).decode()
+    return value.upper() or None
+
+
 def split_http(block: bytes) -> tuple[bytes, bytes]:
     """The head of an HTTP response, with its closing empty line, and the payload."""
     end = re.search(rb"\r?\n\r?\n", block) if block.startswith(b"HTTP/") else None

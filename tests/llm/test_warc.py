@@ -5,10 +5,12 @@ import io
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.llm import joins, queries
-from ordermill.llm.warc.archives import read_records, resolve_revisits, write_archives
-from ordermill.llm.warc.records import parse_records
+from ordermill.llm.warc.archives import deduplicate_archives, read_records, write_archives
+from ordermill.llm.warc.records import format_record, parse_records
+from ordermill.llm.warc.revisits import resolve_revisits
 from tests.support import frame, rows
 
 SCHEMA = "page_id long, url string, payload binary, fetched_at timestamp_ntz, digest string"
@@ -86,6 +88,65 @@ def test_revisits_of_other_writers_resolve_by_digest(spark, folder):
         list(parse_records(io.BytesIO(record("response", 1, b"", b"0123456789")[:-8])))
 
 
+def write_foreign(folder, *records):
+    """An archive of another writer, from (number, type, fields, block)."""
+    folder.create()
+    content = (
+        format_record({"WARC-Record-ID": f"<urn:{n}>", "WARC-Type": kind, **fields}, block, 1)
+        for n, kind, fields, block in records
+    )
+    Path(folder.path, "other.warc.gz").write_bytes(b"".join(content))
+
+
+def test_revisits_resolve_by_hexadecimal_digest_or_by_url_and_time(spark, folder):
+    def fetch(day):
+        return {"WARC-Target-URI": "<http://a.example/>", "WARC-Date": f"2024-07-0{day}T12:00:00Z"}
+
+    def of_day(day):
+        return {
+            "WARC-Refers-To": "<urn:renumbered>",
+            "WARC-Payload-Digest": "sha256:00ff",
+            "WARC-Refers-To-Target-URI": "http://a.example/",
+            "WARC-Refers-To-Date": f"2024-07-0{day}T12:00:00.000Z",
+        }
+
+    write_foreign(
+        folder,
+        (1, "response", fetch(1), b"old"),
+        (2, "response", fetch(2), b"new"),
+        (3, "revisit", {"WARC-Payload-Digest": f"SHA-1:{hashlib.sha1(b'old').hexdigest()}"}, b""),
+        (4, "revisit", of_day(2), b""),
+        (5, "revisit", of_day(3), b""),
+    )
+    clashing = dict.fromkeys(["original", "original_id", "refers_to"], F.lit("own"))
+    resolved = resolve_revisits(read_records(folder).withColumns(clashing))
+    assert rows(resolved, "record_id", "payload", "payload_digest", "original")[2:] == [
+        ("<urn:3>", b"old", digest(b"old"), "own"),
+        ("<urn:4>", b"new", digest(b"new"), "own"),
+        ("<urn:5>", None, "sha256:00ff", "own"),
+    ]
+
+
+def test_a_revisit_of_an_earlier_crawl_survives_deduplication(spark, folder):
+    write_foreign(folder / "all" / "earlier", (1, "response", {"X-Page-ID": 1}, b"first"))
+    write_foreign(
+        folder / "later",
+        (2, "revisit", {"X-Page-ID": 2, "WARC-Refers-To": "<urn:1>"}, b"HTTP/1.1 304\r\n\r\n"),
+        (3, "response", {"X-Page-ID": 3}, b"twice"),
+        (4, "response", {"X-Page-ID": 4}, b"twice"),
+    )
+    deduplicate_archives(folder / "later", folder / "all" / "lean")
+    stored = stored_bytes(folder / "all" / "lean")
+    assert stored.count(b"twice") == stored.count(b"WARC-Record-ID: <urn:2>") == 1
+    resolved = resolve_revisits(read_records(folder / "all"))
+    assert rows(resolved, "page_id", "record_type", "refers_to", "payload") == [
+        (1, "response", None, b"first"),
+        (2, "revisit", 1, b"first"),
+        (3, "response", None, b"twice"),
+        (4, "revisit", 3, b"twice"),
+    ]
+
+
 def test_no_captures_give_no_records(spark, folder):
     write_archives(frame(spark, SCHEMA, []), folder)
     assert rows(resolve_revisits(read_records(folder))) == []
