@@ -65,7 +65,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     Of the rules in force at ``fetched_at`` that cover ``url``, the one with the longest host
     decides, and then the longest path. Hosts ignore case; scheme, user, port, query and fragment
-    play no part. A capture that no rule covers, or with a null URL or time, is not blocked.
+    play no part. Percent escapes and the segments ``.`` and ``..`` are resolved, so respelling a
+    path escapes no rule. A capture that no rule covers, or with a null URL or time, is not blocked.
     """
     intervals = materialize(validity_intervals(entries))
     fetch = F.struct(
@@ -144,7 +145,30 @@ def _host_labels(url: str) -> Column:
 
 
 def _path_segments(url: str) -> Column:
-    return F.array_remove(F.split(F.regexp_extract(url, _URL, 2), r"[/\\]"), "")
+    written = F.split(F.regexp_extract(url, _URL, 2), r"[/\\]")
+    segments = F.transform(F.array_remove(written, ""), _escaped_one_way)
+    return _without_steps_back(F.array_remove(segments, "."))
+
+
+def _escaped_one_way(segment: Column) -> Column:
+    """A segment decoded and encoded again. One whose escapes are not UTF-8 stays as written."""
+    # Spark's URL functions are those of web forms, in which a plus stands for a space.
+    decoded = F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
+    sound = F.when(~decoded.contains("\N{REPLACEMENT CHARACTER}"), decoded)
+    return F.coalesce(F.replace(F.url_encode(sound), F.lit("+"), F.lit("%20")), segment)
+
+
+def _without_steps_back(segments: Column) -> Column:
+    """Read from the end, each ``..`` takes away the next segment that is still there."""
+
+    def step(state: Column, segment: Column) -> Column:
+        owed, path, back = state["owed"], state["path"], segment == ".."
+        still_owed = F.when(back, owed + 1).otherwise(F.greatest(owed - 1, F.lit(0)))
+        kept = F.when(back | (owed > 0), path).otherwise(F.concat_ws("/", segment, path))
+        return F.struct(still_owed.alias("owed"), kept.alias("path"))
+
+    start = F.struct(F.lit(0).alias("owed"), F.lit("").alias("path"))
+    return F.array_remove(F.split(F.aggregate(F.reverse(segments), start, step)["path"], "/"), "")
 
 
 def _rule(labels: Column, segments: Column) -> Column:

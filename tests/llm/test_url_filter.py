@@ -72,6 +72,30 @@ def test_the_most_specific_rule_in_force_decides(spark):
     assert judged(spark, [case for case, _ in cases], table) == [result for _, result in cases]
 
 
+def test_respelling_a_path_escapes_no_rule(spark):
+    patterns = ["a.example/ads", "a.example/café%20bar/x", "a.example/%E9", "a.example/100%"]
+    table = [(pattern, "block", 0, None) for pattern in patterns]
+    table.append(("a.example/ads/ok", "allow", 0, None))
+    ads, free = (True, "a.example/ads"), (False, None)
+    cases = {
+        "%61d%73/x": ads,
+        "./ads": ads,
+        "../../ads": ads,
+        "x/y/%2e%2E/../ads": ads,
+        "ads/ok/../banner": ads,
+        "ads/..": free,
+        "ads%2Fx": free,
+        "%2561ds": free,
+        "caf%c3%a9%20bar/x/y": (True, "a.example/caf%C3%A9%20bar/x"),
+        "café+bar/x": free,
+        "%E9": (True, "a.example/%E9"),
+        "%E8": free,
+        "100%/x": (True, "a.example/100%"),
+    }
+    captures = [(f"http://a.example/{path}", 1) for path in cases]
+    assert dict(zip(cases, judged(spark, captures, table))) == cases
+
+
 def test_a_busy_rule_agrees_with_replaying_the_list(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     chance, actions = random.Random(0), ["block", "allow", "remove"]
