@@ -1,22 +1,14 @@
 """A corpus of token ids as Huffman-coded binary files, in ascending order of ``doc_id``.
 
-A ``.tok`` file stands on its own. All numbers in it are little-endian::
-
-    magic, ids per block, vocabulary size, documents, blocks    8 bytes and 4 int64
-    code length of each id                                      uint8
-    doc_id of each document, then its number of ids             int64
-    bit offset of each block, and of the end, in the codes      int64
-    the codes
-
-Each document starts a block, and a block can be decoded from its offset alone. The Parquet table
-``manifest`` beside the files is written last. It has the number of ids before each file.
+The Parquet table ``manifest`` beside the files is written last. It has the number of ids before
+each file, so any document or range of ids is found without opening the other files.
 """
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +26,7 @@ from ordermill.llm.batches import (
     slices,
     unpack,
 )
+from ordermill.llm.tokens.file_format import TokenFile, file_content
 from ordermill.llm.tokens.huffman import HuffmanCode, block_starts, code_lengths
 from ordermill.llm.tokens.packed import ID
 from ordermill.operators.ranking import running_totals
@@ -42,9 +35,6 @@ from ordermill.storage.folder import Folder
 from ordermill.storage.scratch import Scratch
 
 MAX_VOCABULARY = 1 << 22
-_MAGIC = b"HUFFTOK1"
-_HEADER = struct.Struct("<8s4q")
-_NUMBER = np.dtype("<i8")
 _FILES = "name string, first_doc_id long, last_doc_id long, n_ids long"
 _IDS_PER_READ = 1 << 19
 
@@ -94,14 +84,61 @@ def read_token_files(folder: Folder, doc_ids: tuple[int, int] | None = None) ->
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for file in batch.to_pylist():
-                yield from _read_file(f"{uri}/{file['name']}", file["start"], low, high)
+                yield from _documents(f"{uri}/{file['name']}", file["start"], low, high)
 
-    manifest = folder.spark.read.schema(f"{_FILES}, start long").parquet((folder / "manifest").path)
-    wanted = manifest.where((F.col("last_doc_id") >= low) & (F.col("first_doc_id") <= high))
+    files = _manifest(folder)
+    wanted = files.where((F.col("last_doc_id") >= low) & (F.col("first_doc_id") <= high))
     spread = wanted.repartition(max(wanted.count(), 1))
     return map_batches(spread, read, "doc_id long, start long, ids binary")
 
 
+def read_token_ranges(folder: Folder, ranges: DataFrame) -> DataFrame:
+    """For each ``range_id``, the corpus's ids from the position ``start`` up to ``end``.
+
+    Only the blocks that hold them are decoded, even in the middle of a long document. A range comes
+    in parts of bounded size, each with the ``range_id``, its own ``start`` and its packed ``ids``.
+
+    Positions count from 0 and are clamped to the corpus; a null one leaves that side open. An empty
+    range gives no row, a repeated one is returned again, and other columns are ignored.
+    """
+    uri = folder.uri
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        asked = (part for batch in batches for part in batch.to_pylist())
+        for (name, origin), of_file in groupby(asked, itemgetter("name", "origin")):
+            with open_file(f"{uri}/{name}") as file:
+                stored = TokenFile(file, name)
+                for part in of_file:
+                    ids = stored.ids(part["start"] - origin, part["end"] - origin)
+                    yield [[part["range_id"]], [part["start"]], [ids.tobytes()]]
+
+    files = _manifest(folder).selectExpr("name", "start AS origin", "start", "start + n_ids AS end")
+    count, total = files.agg(F.count("*"), F.max("end")).first()
+    clamped = ranges.select(
+        F.col("range_id").cast("long"),
+        F.greatest(F.col("start").cast("long"), F.lit(0)).alias("start"),
+        F.least(F.col("end").cast("long"), F.lit(total or 0)).alias("end"),
+    )
+    held = _by_stretch(files).withColumnsRenamed({"start": "held_from", "end": "held_to"})
+    overlap = {"start": F.greatest("start", "held_from"), "end": F.least("end", "held_to")}
+    parts = _by_stretch(clamped).join(held, "stretch").withColumns(overlap).where("start < end")
+    tasks = max(count, folder.spark.sparkContext.defaultParallelism)
+    ordered = parts.repartitionByRange(tasks, "start", "range_id").sortWithinPartitions("start")
+    return map_batches(ordered, read, "range_id long, start long, ids binary")
+
+
+def _manifest(folder: Folder) -> DataFrame:
+    return folder.spark.read.schema(f"{_FILES}, start long").parquet((folder / "manifest").path)
+
+
+def _by_stretch(ranges: DataFrame) -> DataFrame:
+    """Ranges cut at fixed positions, so that those which overlap share a ``stretch``."""
+    covered = F.expr(f"sequence(start div {_IDS_PER_READ}, (end - 1) div {_IDS_PER_READ})")
+    opens = F.col("stretch") * _IDS_PER_READ
+    cut = {"start": F.greatest("start", opens), "end": F.least("end", opens + _IDS_PER_READ)}
+    return ranges.where("start < end").withColumn("stretch", F.explode(covered)).withColumns(cut)
+
+
 def _count_ids(rows: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         total = np.zeros(0, np.int64)
@@ -142,7 +179,7 @@ def _write_files(
         task = TaskContext.get().partitionId()
         for number, batch in enumerate(_gather(slices(batches), file_bytes)):
             name = f"part-{task:08d}-{number:06d}.tok"
-            publish_file(f"{uri}/{name}", _file_content(batch, code, block_ids))
+            publish_file(f"{uri}/{name}", file_content(batch, code, block_ids))
             doc_ids = batch["doc_id"].to_numpy()
             yield [[name], doc_ids[:1], doc_ids[-1:], [batch["n_ids"].to_numpy().sum()]]
 
@@ -160,42 +197,12 @@ def _gather(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         yield pa.concat_batches(held)
 
 
-def _file_content(batch: pa.RecordBatch, code: HuffmanCode, block_ids: int) -> list[bytes]:
-    data, text_bytes = unpack(batch["codes"])
-    in_text = batch["checkpoints"]
-    origins = np.repeat(text_bytes[:-1] * 8, in_text.value_lengths())
-    checkpoints = origins + in_text.flatten().to_numpy()
-    index = [batch["doc_id"].to_numpy(), batch["n_ids"].to_numpy(), checkpoints, [len(data) * 8]]
-    return [
-        _HEADER.pack(_MAGIC, block_ids, len(code.lengths), len(batch), len(checkpoints)),
-        code.lengths.tobytes(),
-        np.concatenate(index).astype(_NUMBER).tobytes(),
-        data.tobytes(),
-    ]
-
-
-def _read_file(uri: str, start: int, low: int, high: int) -> Iterator[list]:
+def _documents(uri: str, start: int, low: int, high: int) -> Iterator[list]:
     with open_file(uri) as file:
-        magic, block_ids, vocabulary, documents, blocks = _HEADER.unpack(file.read(_HEADER.size))
-        if magic != _MAGIC:
-            raise ValueError(f"{uri} is not a token file")
-        code = HuffmanCode(np.frombuffer(file.read(vocabulary), np.uint8))
-        doc_ids, sizes, checkpoints = (
-            np.frombuffer(file.read(count * _NUMBER.itemsize), _NUMBER)
-            for count in (documents, documents, blocks + 1)
-        )
-        codes_at = file.tell()
-        if codes_at + checkpoints[-1] // 8 != file.size():
-            raise ValueError(f"{uri} does not have the size that its index states")
-
-        offsets = offsets_of(sizes)
-        starts, first_blocks = block_starts(sizes, block_ids)
-        block_sizes = np.diff(starts, append=offsets[-1])
+        stored = TokenFile(file, uri)
+        doc_ids, offsets = stored.doc_ids, stored.offsets
         begin, end = np.searchsorted(doc_ids, low), np.searchsorted(doc_ids, high, "right")
         for first, last in pairwise(begin + run_bounds(offsets[begin:end] // _IDS_PER_READ)):
-            wanted = slice(first_blocks[first], first_blocks[last])
-            from_bit, to_bit = checkpoints[wanted.start], checkpoints[wanted.stop]
-            data = file.read_at((to_bit - from_bit) // 8, codes_at + from_bit // 8)
-            ids = code.decode(data, checkpoints[wanted] - from_bit, block_sizes[wanted])
+            ids = stored.ids(offsets[first], offsets[last])
             packed = blobs_of(ids, offsets[first : last + 1] - offsets[first])
             yield [doc_ids[first:last], start + offsets[first:last], packed]

@@ -10,10 +10,12 @@ from ordermill.llm import queries
 from ordermill.llm.tokens.huffman import HuffmanCode, code_lengths
 from ordermill.llm.tokens.library_encoding import tokenize
 from ordermill.llm.tokens.packed import ID
-from ordermill.llm.tokens.token_files import read_token_files, write_token_files
+from ordermill.llm.tokens.token_files import read_token_files, read_token_ranges, write_token_files
 from tests.llm.support import documents
 from tests.support import frame, rows
 
+RANGES = "range_id long, start long, end long, stretch string, name string"
+
 
 def packed(ids):
     return np.array(ids, ID).tobytes()
@@ -66,10 +68,28 @@ def test_files_return_odd_documents_in_id_order(spark, folder):
         rows(read_token_files(folder))
 
 
+def test_any_range_of_ids_equals_a_slice_of_the_corpus(spark, folder):
+    chance = np.random.default_rng(1)
+    texts = [chance.zipf(1.3, size) % 500 for size in (5, 0, 16, 90, 0, 600_000, 3, 40)]
+    table = [(n, packed(ids)) for n, ids in enumerate(texts)]
+    write_token_files(encoded(spark, table), folder, block_ids=8, file_bytes=1 << 18)
+    corpus = np.concatenate(texts)
+    bounds = [(None, None), (-4, 3), (8, 8), (524_280, 524_300), (600_100, 2**62), (2**62, None)]
+    bounds += chance.integers(0, 200, (60, 2)).tolist()
+    ranges = frame(spark, RANGES, [(n, *ends, "x", "y") for n, ends in enumerate(bounds)])
+    parts = rows(read_token_ranges(folder, ranges))
+    assert all(ids == packed(corpus[start : start + len(ids) // 4]) for _, start, ids in parts)
+    for number, (start, end) in enumerate(bounds):
+        found = b"".join(ids for range_id, _, ids in parts if range_id == number)
+        assert found == packed(corpus[max(start or 0, 0) : end])
+
+
 @pytest.mark.parametrize("table", [[], [(1, b"")], [(1, packed([7, 7, 7]))]])
 def test_corpora_with_at_most_one_distinct_id(spark, folder, table):
     write_token_files(encoded(spark, table), folder)
     assert rows(read_token_files(folder), "doc_id", "ids") == table
+    everything = read_token_ranges(folder, frame(spark, RANGES, [(0, None, None)]))
+    assert rows(everything, "ids") == [(ids,) for _, ids in table if ids]
 
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER_FILE, "byte_bpe_50k.json"])
