@@ -52,40 +52,73 @@ def touched_dates_by_batch(shop: Shop) -> DataFrame:
 
     This is ``touched_dates`` for all batches at once, each seeing only the rows known by then. It
     shows how much an incremental refresh has to recompute.
+
+    The uploads of an order's most uploaded product meet counts of orders, not the orders. So a
+    bestseller that comes again every night is not multiplied by its sales.
     """
     batch = F.col("uploaded_at")
+    uploads = lookup_table(shop.parents(ITEM_PRODUCT), ["product_id", "uploaded_at"])
+    bought = materialize(_order_links(shop.order_items, "product_id"))
+    busiest = materialize(_most_uploaded(bought, uploads))
+    dates = lookup_table(
+        shop.orders.select("order_id", order_date(), batch).dropna(),
+        ["order_id", "order_date"],
+        F.min(batch).alias("dated_at"),
+    )
+    counted = (
+        busiest.join(dates, "order_id")
+        .groupBy("product_id", "order_date", F.greatest("linked_at", "dated_at").alias("since"))
+        .agg(F.count("*").alias("orders"))
+        .join(uploads, "product_id")
+    )
 
-    def through_items(uploads: DataFrame, link: str) -> DataFrame:
-        first_seen = F.min("uploaded_at").alias("linked_at")
-        links = lookup_table(shop.order_items, [link, "order_id"], first_seen)
-        return (
-            links.join(lookup_table(uploads, [link, "uploaded_at"]), link)
-            .where(F.col("linked_at") <= batch)
-            .select("order_id", batch)
-        )
-
+    item_uploads = lookup_table(shop.order_items, ["id", "uploaded_at"])
+    others = bought.join(busiest, ["order_id", "product_id"], "left_anti")
     touches = union_all(
         [
             shop.orders.select("order_id", batch),
             shop.order_items.where(F.col("id").isNull()).select("order_id", batch),
-            through_items(shop.order_items, "id"),
-            through_items(shop.parents(ITEM_PRODUCT), "product_id"),
+            _touches(_order_links(shop.order_items, "id"), item_uploads, "id"),
+            _touches(others, uploads, "product_id"),
         ]
     )
-    dates = lookup_table(
-        shop.orders.select("order_id", order_date(), batch).dropna(),
-        ["order_id", "order_date"],
-        F.min(batch).alias("dated_at"),
-    )
-    return (
+    not_yet_counted = (
         lookup_table(touches, touches.columns)
+        .join(busiest, "order_id", "left")
         .join(dates, "order_id")
-        .where(F.col("dated_at") <= batch)
+        .withColumn("product_id", F.when(F.col("linked_at") <= batch, F.col("product_id")))
+        .join(uploads, ["product_id", "uploaded_at"], "left_anti")
+        .select(batch, "order_date", F.col("dated_at").alias("since"), F.lit(1).alias("orders"))
+    )
+    return (
+        not_yet_counted.union(counted.select(not_yet_counted.columns))
+        .where(F.col("since") <= batch)
         .groupBy(batch, "order_date")
-        .agg(F.count("*").alias("touched_orders"))
+        .agg(F.sum("orders").alias("touched_orders"))
     )
 
 
+def _order_links(items: DataFrame, key: str) -> DataFrame:
+    """When each value of ``key`` was first seen in each order."""
+    return lookup_table(items, [key, "order_id"], F.min("uploaded_at").alias("linked_at"))
+
+
+def _most_uploaded(bought: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Of each order's links with products, the one whose product has the most uploads."""
+    counts = lookup_table(uploads, ["product_id"], F.count("*").alias("uploads"))
+    return (
+        bought.join(counts, "product_id")
+        .groupBy("order_id")
+        .agg(F.max(F.struct("uploads", "product_id", "linked_at")).alias("link"))
+        .select("order_id", "link.product_id", "link.linked_at")
+    )
+
+
+def _touches(links: DataFrame, uploads: DataFrame, key: str) -> DataFrame:
+    known = links.join(uploads, key).where(F.col("linked_at") <= F.col("uploaded_at"))
+    return known.select("order_id", "uploaded_at")
+
+
 def restatements(shop: Shop) -> DataFrame:
     """Each date's revenue and orders after every upload that added to them.
 

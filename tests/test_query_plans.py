@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.datasets import ITEM_ORDER, Shop
 from ordermill.history.catalogue import category_margins
+from ordermill.history.changes import touched_dates_by_batch
 from ordermill.history.current import History, current_on_dates
 from ordermill.history.zones import Archive
 from ordermill.kpis import daily, totals
@@ -115,6 +116,20 @@ def test_an_item_meets_few_of_its_products_many_versions(spark):
     assert tuple(margins.agg(F.sum("item_rows"), F.max(F.abs("margin"))).first()) == (500, 0)
 
 
+def test_a_bestseller_is_not_multiplied_by_its_uploads(spark):
+    """Pairing these orders with these uploads would give a billion rows."""
+    start = "TIMESTAMP_NTZ '2024-01-01'"
+    products = spark.range(10_000).selectExpr(
+        f"{start} + id * INTERVAL 1 HOUR AS uploaded_at", "1L AS id"
+    )
+    sold = spark.range(100_000).selectExpr(
+        "id", "id AS order_id", "1L AS product_id", f"{start} AS uploaded_at"
+    )
+    shop = Shop(products, sold.withColumn("created_at", F.col("uploaded_at")), sold)
+    counts = touched_dates_by_batch(shop).groupBy("touched_orders").count()
+    assert [tuple(row) for row in counts.collect()] == [(100_000, 10_000)]
+
+
 def test_category_kpis_read_only_the_columns_they_need(spark, data_dir):
     plan = final_plan(daily.category_kpis(read_shop(spark, data_dir)))
     assert "struct<order_id:bigint,product_id:bigint,sale_price:decimal(18,2)>" in plan
