@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.operators.frames import fan_out, row_of
+from ordermill.llm.joins import broadcast_if_small
+from ordermill.operators.frames import fan_out, row_of, union_all
 from ordermill.operators.keys import greatest_in_latest, lookup_table
 from ordermill.operators.ranking import running_totals, top_per_group
+from ordermill.operators.sizing import deal
 from ordermill.storage.scratch import Scratch
 
 # There is a list of best sellers for each shelf (category), and this one for the whole shop.
 _WHOLE_SHOP = "*"
 _PLACES_PER_PAGE = 1000
+_PURCHASES_PER_ROW = 100
+_ENTRY_BYTES = 80
 
 
 def recommend(
@@ -26,6 +30,8 @@ def recommend(
 
     No customer is scored against the whole catalogue. Their best products must be near the top of
     the shop's list or of one of their own categories' lists, and exactly those places are read.
+    Customers whose purchases fit in one row are scored and ranked where that row lies. Those of
+    larger accounts stay spread over tasks and are joined, which gives the same scores.
     """
     scratch = Scratch(items.sparkSession)
     shelf = F.concat(F.lit("/"), F.coalesce(greatest_in_latest("category"), F.lit("")))
@@ -34,25 +40,68 @@ def recommend(
     bought = scratch.keep(
         lookup_table(customers, ["user_id", "product_id"]).join(catalogue, "product_id", "left")
     )
-    tastes = scratch.keep(
-        _on_both_lists(bought).groupBy("user_id", "list").agg(F.count("shelf").alias("owned"))
-    )
     lists = scratch.keep(_best_seller_lists(bought))
+    sizes = bought.groupBy("user_id").count()
+    large_accounts = broadcast_if_small(
+        scratch.keep(sizes.where(F.col("count") > _PURCHASES_PER_ROW).select("user_id"))
+    )
+    few, many = (bought.join(large_accounts, "user_id", how) for how in ("left_anti", "left_semi"))
+    candidates = [
+        _candidates_in_place(deal(few, bought.count(), "user_id"), lists, count, scratch),
+        _candidates_by_joins(scratch.keep(many), lists, count, scratch),
+    ]
 
     own_pull = F.coalesce("owned_on_shelf", F.lit(0)) * F.col("shelf_share")
     score = (own_pull + crowd_weight * F.col("shop_share")) / (F.col("purchases") + crowd_weight)
-    scored = (
+    scored = (part.select("user_id", "product_id", score.alias("score")) for part in candidates)
+    by_score = [F.desc("score"), "product_id"]
+    best = (top_per_group(part, ["user_id"], by_score, count, "product_rank") for part in scored)
+    return union_all(best).select("user_id", "product_rank", "product_id", "score")
+
+
+def _candidates_in_place(
+    bought: DataFrame, lists: DataFrame, count: int, scratch: Scratch
+) -> DataFrame:
+    """The candidates of customers with few purchases, who need only the head of each list."""
+    entry = F.struct("place", "product_id", "shelf", "shelf_share", "shop_share")
+    heads = scratch.keep(
+        lists.where(F.col("place") <= _PURCHASES_PER_ROW + count)
+        .groupBy("list")
+        .agg(F.sort_array(F.collect_list(entry)).alias("head"))
+    )
+
+    def has(values: str, value: str) -> Column:
+        return F.array_contains(values, F.col(value))
+
+    purchases, is_shelf = F.size("shelves"), F.col("list") != _WHOLE_SHOP
+    on_shelf = purchases - F.size(F.array_remove("shelves", F.col("list")))
+    depth = F.when(is_shelf, F.col("owned_on_shelf")).otherwise(purchases) + count
+    return (
+        bought.groupBy("user_id")
+        .agg(F.collect_list("product_id").alias("owned"), F.collect_list("shelf").alias("shelves"))
+        .withColumn("list", F.explode(F.array_append(F.array_distinct("shelves"), _WHOLE_SHOP)))
+        .withColumns({"purchases": purchases, "owned_on_shelf": on_shelf})
+        .join(broadcast_if_small(heads, F.size("head") * _ENTRY_BYTES), "list")
+        .select("*", F.inline(F.slice("head", 1, depth)))
+        .where(~has("owned", "product_id") & (is_shelf | ~has("shelves", "shelf")))
+    )
+
+
+def _candidates_by_joins(
+    bought: DataFrame, lists: DataFrame, count: int, scratch: Scratch
+) -> DataFrame:
+    """The candidates of customers with any number of purchases."""
+    tastes = scratch.keep(
+        _on_both_lists(bought).groupBy("user_id", "list").agg(F.count("shelf").alias("owned"))
+    )
+    return (
         _places_to_read(tastes, count)
         .join(lists, ["list", "place"])
         .join(tastes.toDF("user_id", "shelf", "owned_on_shelf"), ["user_id", "shelf"], "left")
         # A product of one of the customer's own shelves is taken from that shelf's list.
         .where((F.col("list") != _WHOLE_SHOP) | F.col("owned_on_shelf").isNull())
         .join(bought, ["user_id", "product_id"], "left_anti")
-        .select("user_id", "product_id", score.alias("score"))
     )
-    by_score = [F.desc("score"), "product_id"]
-    best = top_per_group(scored, ["user_id"], by_score, count, "product_rank")
-    return best.select("user_id", "product_rank", "product_id", "score")
 
 
 def _on_both_lists(rows: DataFrame) -> DataFrame:

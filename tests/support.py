@@ -58,6 +58,21 @@ def rows(result, *columns):
     return sorted(map(tuple, found), key=lambda row: [(v is not None, v) for v in row])
 
 
+def shuffles(result):
+    """Run ``result``, and list the rows and the partitions of each shuffle in its plan."""
+    result.collect()
+    found, nodes = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        if node.nodeName() == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append((written, node.numPartitions()))
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return found
+
+
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         for table in TABLES:

@@ -6,14 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.models import queries
+from ordermill.models import queries, recommendations
 from ordermill.models.categories import predict_categories
 from ordermill.models.forecast import forecast_revenue
 from ordermill.models.recommendations import recommend
 from ordermill.models.returns import predict_returns
 from ordermill.models.segments import segment_customers
 from ordermill.sources.tables import read_shop
-from tests.support import frame, make_shop, rows, run_sql
+from tests.support import frame, make_shop, rows, run_sql, settings, shuffles
 
 DAILY = "category string, order_date date, daily_revenue decimal(28,2)"
 START = date(2025, 3, 4)
@@ -163,3 +163,28 @@ def test_recommendations_foresee_more_purchases_than_best_sellers_do(spark, data
         return suggested.join(later, ["user_id", "product_id"], "left_semi").count()
 
     assert hits() > 1.05 * hits(crowd_weight=1e9)
+
+
+def shop_of_buyers(spark, purchases):
+    """Customer n has bought ``purchases[n]`` of 300 products, ten of which are in no catalogue."""
+    products = [{"id": n, "category": f"c{n % 7}" if n % 9 else None} for n in range(290)]
+    items = [
+        {"user_id": user, "product_id": (user * user + 11 * n) % 300}
+        for user, count in enumerate(purchases)
+        for n in range(count)
+    ]
+    return make_shop(spark, products=products, order_items=items)
+
+
+def test_recommendations_shuffle_purchases_but_not_candidates(spark):
+    shop = shop_of_buyers(spark, [5] * 200)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        suggested = recommend(shop.order_items, shop.products)
+        assert 0 < sum(moved for moved, _ in shuffles(suggested)) < suggested.count() == 2000
+
+
+def test_recommendations_do_not_depend_on_which_accounts_count_as_large(spark, monkeypatch):
+    shop = shop_of_buyers(spark, [300, 295, 101, 100, 99, *range(1, 40)])
+    mixed = rows(recommend(shop.order_items, shop.products))
+    monkeypatch.setattr(recommendations, "_PURCHASES_PER_ROW", 0)
+    assert mixed and mixed == rows(recommend(shop.order_items, shop.products))
