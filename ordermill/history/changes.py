@@ -7,9 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.datasets import ITEM_ORDER, ITEM_PRODUCT, ORDER_ITEMS, ORDERS, Shop
+from ordermill.datasets import ITEM_ORDER, ITEM_PRODUCT, ORDER_ITEMS, ORDERS, PRODUCTS, Shop
 from ordermill.functions.money import TOTAL, ratio, total_or_zero
-from ordermill.history.current import History
 from ordermill.history.zones import Archive
 from ordermill.kpis.sales import Basis, order_date, parent_copies, times
 from ordermill.operators.frames import union_all
@@ -26,15 +25,15 @@ def touched_dates(
     Replaced rows are followed too, so a corrected row touches its old date as well as its new one.
     """
     order_ids = new.orders.select("order_id")
-    products = scratch.keep(_changed_products(new.products, archive.rows().products, version))
+    products = scratch.keep(_changed_products(new.products, archive.all_rows(PRODUCTS), version))
     wanted = [new.order_items.select("id"), products]
     if basis is Basis.ITEM:
         wanted.append(order_ids)
     look_ups = (partial(archive.rows_with, ORDER_ITEMS, ids) for ids in wanted)
     dated = union_all([new.order_items, *run_together(order_ids.sparkSession, look_ups)])
     if basis is Basis.ORDER:
-        order_ids = scratch.keep(order_ids.union(dated.select("order_id")).distinct())
-        dated = History(archive, new).rows_with(ORDERS, order_ids)
+        order_ids = scratch.keep(order_ids.union(dated.select("order_id")))
+        dated = new.orders.unionByName(archive.rows_with(ORDERS, order_ids))
     return scratch.keep(dated.select("order_date").distinct())
 
 

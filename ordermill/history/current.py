@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.datasets import LINEAGE, ORDER_ITEMS, ORDERS, TIME, Dataset, Shop
+from ordermill.datasets import LINEAGE, ORDER_ITEMS, ORDERS, PRODUCTS, TIME, Dataset, Shop
 from ordermill.history.zones import Archive
 from ordermill.kpis.sales import Basis
 from ordermill.operators.frames import union_all
@@ -17,6 +17,9 @@ from ordermill.storage.folder import Folder
 from ordermill.storage.scratch import Scratch
 from ordermill.storage.table import Partitioning, Table
 
+# Beyond this share of the history, picking rows by id costs more than versioning all of them.
+_SHARE_WORTH_PICKING = 0.5
+
 
 def current_shop(history: Shop, version: str = "uploaded_at") -> Shop:
     """Per dataset and id, all rows of the greatest ``version``. Rows without an id all stay."""
@@ -30,8 +33,12 @@ class History:
     archive: Archive | None = None
     recent: Shop | None = None
 
-    def products(self) -> DataFrame:
-        return self._both(lambda archive: archive.rows().products, lambda shop: shop.products)
+    def rows(self, dataset: Dataset) -> DataFrame:
+        return self._both(lambda archive: archive.all_rows(dataset), lambda shop: shop[dataset])
+
+    def row_count(self, dataset: Dataset) -> int:
+        archived = self.archive.row_count(dataset) if self.archive else 0
+        return archived + (self.recent[dataset].count() if self.recent else 0)
 
     def rows_on(self, dataset: Dataset, dates: DataFrame) -> DataFrame:
         return self._both(
@@ -40,11 +47,10 @@ class History:
         )
 
     def rows_with(self, dataset: Dataset, ids: DataFrame) -> DataFrame:
-        wanted = lookup_table(ids, ids.columns)
-        return self._both(
-            lambda archive: archive.rows_with(dataset, ids),
-            lambda shop: shop[dataset].join(wanted, ids.columns, "left_semi"),
+        near = self._both(
+            lambda archive: archive.rows_near(dataset, ids), lambda shop: shop[dataset]
         )
+        return near.join(lookup_table(ids, ids.columns), ids.columns, "left_semi")
 
     def _both(self, archived: Callable, recent: Callable) -> DataFrame:
         parts = [(archived, self.archive), (recent, self.recent)]
@@ -57,9 +63,23 @@ def current_on_dates(
     """As much of ``current_shop`` as the KPIs of ``dates`` need.
 
     The dates give the orders and those give the items, so nothing else is versioned or joined.
+    If the dates hold most of the history, only the dated dataset is cut down to them, and the join
+    with it drops what the other has to spare.
     """
     dated = ORDERS if basis is Basis.ORDER else ORDER_ITEMS
-    on_dates = scratch.keep(history.rows_on(dated, dates))
+    on_dates = history.rows_on(dated, dates)
+    # With its size known, a small catalogue is broadcast instead of shuffling the items to it.
+    products = scratch.keep(latest_rows(history.rows(PRODUCTS), "id", version))
+    if on_dates.count() > _SHARE_WORTH_PICKING * history.row_count(dated):
+
+        def current(dataset: Dataset) -> DataFrame:
+            rows = history.rows(dataset)
+            wanted = on_dates if dataset is dated else rows
+            return latest_rows(wanted, dataset.id_column, version, rivals=rows)
+
+        return Shop(products, current(ORDERS), current(ORDER_ITEMS))
+
+    on_dates = scratch.keep(on_dates)
     orders = history.rows_with(ORDERS, on_dates.select("order_id"))
     if dated is ORDERS:
         wanted_orders = on_dates
@@ -68,7 +88,7 @@ def current_on_dates(
         wanted_orders, items = orders, on_dates
     item_rivals = history.rows_with(ORDER_ITEMS, items.select("id"))
     return Shop(
-        products=latest_rows(history.products(), "id", version),
+        products=products,
         orders=latest_rows(wanted_orders, "order_id", version, rivals=orders),
         order_items=latest_rows(items, "id", version, rivals=item_rivals),
     )

@@ -7,20 +7,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.datasets import ITEM_ORDER, Shop
+from ordermill.datasets import ITEM_ORDER, ORDER_ITEMS, Shop
 from ordermill.history.catalogue import category_margins
 from ordermill.history.changes import touched_dates_by_batch
-from ordermill.history.current import History, current_on_dates
+from ordermill.history.current import History, current_on_dates, current_shop
 from ordermill.history.zones import Archive
 from ordermill.kpis import daily, totals
 from ordermill.kpis.sales import Basis
-from ordermill.operators.keys import within_ranges
+from ordermill.operators.keys import rows_in, within_ranges
 from ordermill.quality.integrity import orphan_items, orphan_wait_times
 from ordermill.quality.reconciliation import revenue_bridge
 from ordermill.reports.periods import rolling, rollup
 from ordermill.sources.tables import read_shop
 from ordermill.storage.scratch import Scratch, materialize
-from tests.support import frame, make_shop, settings
+from tests.support import frame, make_shop, rows, settings
 
 # Shrinks Spark's size limits until the small tables behave like large ones.
 AS_IF_LARGE = {
@@ -99,6 +99,42 @@ def test_refreshing_some_dates_opens_only_their_months(spark, folder):
         assert (len(unwanted), needed.order_items.count(), needed.orders.count()) == (4, 100, 100)
 
 
+@pytest.mark.parametrize("basis", Basis)
+@pytest.mark.parametrize(("days", "copies_rows"), [(1, True), (4, False)])
+def test_only_a_small_part_of_history_is_copied_for_a_refresh(
+    spark, folder, basis, days, copies_rows
+):
+    def upload(uploaded_at, ids, shift):
+        sale = {"product_id": 1, "sale_price": shift}
+        sold = [
+            sale | {"id": n, "order_id": n, "created_at": calendar[(n + shift) % 5]} for n in ids
+        ]
+        return make_shop(spark, uploaded_at, products=[{"id": 1}], orders=sold, order_items=sold)
+
+    calendar = [None, "2025-01-01", "2025-01-02", "2025-02-01", "2025-03-01"]
+    first, corrections = upload("2025-03-05", range(40), 1), upload("2025-03-06", range(30, 45), 2)
+    archive = Archive(folder)
+    archive.store(first)
+    history = History(archive, archive.as_stored(corrections))
+    dates = frame(spark, "day string", [(day,) for day in calendar[:days]])
+    dates = dates.select(F.to_date("day").alias("order_date"))
+    everything = daily.daily_sales(current_shop(first.union(corrections)), basis)
+    with Scratch(spark) as scratch:
+        needed = current_on_dates(history, dates, basis, "uploaded_at", scratch)
+        fact = daily.daily_sales(needed, basis)
+        assert rows(fact) == rows(rows_in(everything, dates)) != []
+        files = needed.orders.inputFiles() + needed.order_items.inputFiles()
+        assert any(folder.path not in file for file in files) == copies_rows
+
+
+def test_many_ids_find_exactly_their_archived_rows(spark, folder):
+    archive = Archive(folder)
+    items = [{"id": n, "created_at": f"2025-0{1 + n % 3}-01"} for n in range(-4, 8)]
+    archive.store(make_shop(spark, order_items=items))
+    found = archive.rows_with(ORDER_ITEMS, spark.range(0, 400_000, 2))
+    assert rows(found, "id") == [(0,), (2,), (4,), (6,)]
+
+
 def test_one_old_id_does_not_open_the_range_up_to_the_new_ones(spark):
     ids = spark.range(990_000, 1_000_000).union(spark.range(7, 8))
     assert spark.range(1_000_000).where(within_ranges(ids)).count() == 10_001
