@@ -26,6 +26,7 @@ from ordermill.functions.times import epoch_micros, from_epoch_micros, month_sta
 from ordermill.kpis.sales import order_date
 from ordermill.operators.frames import union_all
 from ordermill.operators.keys import lookup_table, rows_in, within_ranges
+from ordermill.operators.sizing import deal
 from ordermill.session import run_together
 from ordermill.sources.pieces import PIECES
 from ordermill.storage.folder import Folder
@@ -178,7 +179,12 @@ class Archive(Zone):
 
     def stage(self, batch: Batch) -> DataFrame:
         """Store a batch, and return the ledger entries with which to finish the run."""
-        index, entries = self._index().at_step(self.next_run), self._index_entries(batch.rows)
+        index, sizes = self._index().at_step(self.next_run), _row_counts(batch.files)
+        entries = union_all(
+            _index_entries(batch.rows[dataset], sizes[dataset.name], dataset, column)
+            for dataset in DATASETS
+            for column in _LOOKED_UP_BY.get(dataset.name, [])
+        )
         writes = [partial(self.begin_run, batch.rows), partial(index.append, entries)]
         if batch.pieces is not None:
             writes.append(partial(self.files.append, batch.pieces))
@@ -206,17 +212,6 @@ class Archive(Zone):
         by_name = Partitioning("name", F.col("name"), sort_by="id", gather=False)
         return Table(self._folder / "index", schema_of(name=TEXT, id=INTEGER, month=TEXT), by_name)
 
-    def _index_entries(self, rows: Shop) -> DataFrame:
-        month = Partitioning.monthly("start").value.alias("month")
-        return union_all(
-            rows[dataset]
-            .select(F.col(column).alias("id"), month_start("created_at").alias("start"))
-            .distinct()
-            .select(F.lit(_index_name(dataset.name, column)).alias("name"), "id", month)
-            for dataset in DATASETS
-            for column in _LOOKED_UP_BY.get(dataset.name, [])
-        )
-
 
 def rows_per_file(shop: Shop) -> DataFrame:
     """The ``row_count`` of every file that has rows in ``shop``."""
@@ -232,6 +227,18 @@ def _row_counts(files: DataFrame) -> Counter[str]:
     return Counter(dict(totals.collect()))
 
 
+def _index_entries(rows: DataFrame, row_count: int, dataset: Dataset, column: str) -> DataFrame:
+    """The months in which each value of an id column occurs. An entry may occur more than once.
+
+    A dataset's own ids seldom repeat, so only references to other datasets are made distinct.
+    """
+    entries = rows.select(F.col(column).alias("id"), month_start("created_at").alias("start"))
+    if column != dataset.id_column:
+        entries = deal(entries.distinct(), row_count, "id")
+    name, month = F.lit(_index_name(dataset.name, column)), Partitioning.monthly("start").value
+    return entries.select(name.alias("name"), "id", month.alias("month"))
+
+
 def _index_name(dataset: str, column: str) -> str:
     return f"{dataset}.{column}"
 

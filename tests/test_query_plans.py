@@ -4,6 +4,7 @@ import re
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
+SMALL_TASKS = {"spark.ordermill.rowsPerTask": "200"}
 UNWANTED_NODES = ("Broadcast", "Cartesian", "Python")
 
 
@@ -135,6 +137,21 @@ def test_many_ids_find_exactly_their_archived_rows(spark, folder):
     assert rows(found, "id") == [(0,), (2,), (4,), (6,)]
 
 
+def file_sizes(folder, pattern):
+    return [pq.read_metadata(file).num_rows for file in Path(folder.path).glob(pattern)]
+
+
+def test_no_task_sorts_a_whole_index(spark, folder):
+    shop = make_shop(
+        spark, order_items=[{"id": n, "order_id": n, "product_id": n % 2} for n in range(2000)]
+    )
+    items = materialize(shop.order_items.repartition(8))
+    with settings(spark, SMALL_TASKS | {"spark.sql.files.minPartitionNum": "8"}):
+        Archive(folder).store(Shop(shop.products, shop.orders, items))
+    sizes = file_sizes(folder, "index/*/*/*.parquet")
+    assert sum(sizes) == 4002 and max(sizes) <= 400
+
+
 def test_one_old_id_does_not_open_the_range_up_to_the_new_ones(spark):
     ids = spark.range(990_000, 1_000_000).union(spark.range(7, 8))
     assert spark.range(1_000_000).where(within_ranges(ids)).count() == 10_001
