@@ -94,10 +94,12 @@ class Zone:
         added = {_RUN_NO.name: F.lit(self.next_run), _ORDER_DATE.name: order_date()}
         return Shop.build(lambda d: rows[d].withColumns({f.name: added[f.name] for f in _added(d)}))
 
-    def begin_run(self, rows: Shop) -> Shop:
-        """Store the next run's rows and return them as stored."""
-        run, rows = self.next_run, self.as_stored(rows)
-        appends = (partial(self._table(d).at_step(run).append, rows[d]) for d in DATASETS)
+    def begin_run(self, rows: Shop, sizes: Counter[str] | None = None) -> Shop:
+        """Store the next run's rows and return them as stored. ``sizes`` has rows per dataset."""
+        run, rows, sizes = self.next_run, self.as_stored(rows), sizes or Counter()
+        appends = (
+            partial(self._table(d).at_step(run).append, rows[d], sizes[d.name]) for d in DATASETS
+        )
         return Shop(*run_together(self._folder.spark, appends))
 
     def finish_run(self, files: DataFrame) -> DataFrame:
@@ -185,7 +187,7 @@ class Archive(Zone):
             for dataset in DATASETS
             for column in _LOOKED_UP_BY.get(dataset.name, [])
         )
-        writes = [partial(self.begin_run, batch.rows), partial(index.append, entries)]
+        writes = [partial(self.begin_run, batch.rows, sizes), partial(index.append, entries)]
         if batch.pieces is not None:
             writes.append(partial(self.files.append, batch.pieces))
         stored, *_ = run_together(self._folder.spark, writes)

@@ -110,8 +110,10 @@ def order_totals(shop: Shop, *, order: Attributes = (), product: Sequence[str] =
         .agg(revenue().alias("revenue"), *(F.sum(name).alias(name) for name in counts))
     )
     copies = F.col("orders_copies")
+    # Counted orders are narrow and evenly spread, so hashing them takes less than two sorts.
+    orders = parent_copies(shop, ITEM_ORDER, order).hint("shuffle_hash")
     return (
-        per_order.join(parent_copies(shop, ITEM_ORDER, order), "order_id")
+        per_order.join(orders, "order_id")
         .withColumn("revenue", times(F.col("revenue"), copies))
         .withColumns({name: F.col(name) * copies for name in counts})
         .drop("orders_copies")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _SETTING = "spark.ordermill.rowsPerTask"
 _ROWS_PER_TASK = 500_000
@@ -28,3 +29,9 @@ def task_count(spark: SparkSession, row_count: int) -> int:
 def deal(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
     """Shuffle about ``row_count`` rows by ``keys``, for groupings and windows that include them."""
     return rows.repartition(task_count(rows.sparkSession, row_count), *keys)
+
+
+def deal_ranges(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Cut about ``row_count`` rows into even ranges of ``keys``. A hot key spans several ranges."""
+    tasks = task_count(rows.sparkSession, row_count)
+    return rows.repartitionByRange(tasks, *keys, F.hash(*rows.columns))

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from ordermill.functions.times import month_start
 from ordermill.operators.frames import empty_frame
 from ordermill.operators.keys import rows_in, rows_not_in
+from ordermill.operators.sizing import deal_ranges
 from ordermill.storage.folder import Folder
 
 _VERSIONS = "_versions"
@@ -92,9 +93,13 @@ class Table:
         """The rows that ``version`` and later ones have added or rewritten."""
         return self._scan([name for name in self._folders() if _version_of(name) >= version])
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` and return them as stored."""
-        added = self._write(rows, keep=self._folders())
+    def append(self, rows: DataFrame, row_count: int | None = None) -> DataFrame:
+        """Add ``rows`` and return them as stored.
+
+        Given their rough ``row_count``, a sorted table cuts them into ranges that are cheap to
+        sort. That takes another pass over ``rows``.
+        """
+        added = self._write(rows, keep=self._folders(), row_count=row_count)
         if added and _version_of(added[0]) % self.compact_every == 0:
             dataclasses.replace(self, step=None)._compact()
         return self._scan(added)
@@ -152,7 +157,7 @@ class Table:
         rows = reader.parquet(*((self.folder / name).path for name in names))
         return rows.to(self.schema)
 
-    def _write(self, rows: DataFrame, keep: list[str]) -> list[str]:
+    def _write(self, rows: DataFrame, keep: list[str], row_count: int | None = None) -> list[str]:
         lists = self.folder / _VERSIONS
         version = self.version + 1 if self.step is None else self.step
         written = [_version_of(name) for name in lists.names()]
@@ -164,7 +169,9 @@ class Table:
         if self.partitioning:
             column = self.partitioning.name
             rows = rows.withColumn(column, self.partitioning.value)
-            if self.partitioning.gather:
+            if self.partitioning.sort_by and row_count:
+                rows = deal_ranges(rows, row_count, column, self.partitioning.sort_by)
+            elif self.partitioning.gather:
                 # Rebalancing gives few files per partition but still splits a large partition.
                 rows = rows.hint("rebalance", column)
             if self.partitioning.sort_by:

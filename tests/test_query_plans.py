@@ -152,6 +152,14 @@ def test_no_task_sorts_a_whole_index(spark, folder):
     assert sum(sizes) == 4002 and max(sizes) <= 400
 
 
+def test_no_task_sorts_a_whole_month_or_order_for_the_archive(spark, folder):
+    items = [{"id": n, "order_id": min(n, 1000), "created_at": "2025-01-01"} for n in range(2000)]
+    with settings(spark, SMALL_TASKS):
+        Archive(folder).store(make_shop(spark, order_items=items))
+    sizes = file_sizes(folder, "order_items/*/*/*.parquet")
+    assert sum(sizes) == 2000 and max(sizes) <= 400
+
+
 def test_one_old_id_does_not_open_the_range_up_to_the_new_ones(spark):
     ids = spark.range(990_000, 1_000_000).union(spark.range(7, 8))
     assert spark.range(1_000_000).where(within_ranges(ids)).count() == 10_001
