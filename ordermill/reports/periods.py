@@ -16,6 +16,7 @@ from ordermill.datasets import Shop
 from ordermill.functions.money import ratio
 from ordermill.kpis.sales import order_date, order_totals, returned, returned_rows, revenue
 from ordermill.operators.frames import fan_out, named, row_of
+from ordermill.operators.sizing import deal
 
 GRAINS = ("week", "month", "quarter")
 _GROUPS = ("department", "category")
@@ -78,7 +79,10 @@ def rolling(shop: Shop, window_days: Sequence[int] = (7, 28)) -> DataFrame:
 
 
 def _sightings(shop: Shop, groups: Sequence[str]) -> DataFrame:
-    """One row per order or customer, date and product ``groups``. Only orders carry the sums."""
+    """One row per order or customer, date and product ``groups``. Only orders carry the sums.
+
+    A member's rows end up in one task, but a busy member's are first summed in many.
+    """
     orders = order_totals(shop, order=[order_date(), returned(), "user_id"], product=groups)
     amount, rows = F.col("revenue"), F.col("joined_rows")
     members = fan_out(
@@ -87,16 +91,18 @@ def _sightings(shop: Shop, groups: Sequence[str]) -> DataFrame:
             row_of(is_order=False, member=F.col("user_id"), revenue=None, joined_rows=None),
         ]
     )
-    return (
-        orders.select("order_date", "returned", *groups, members)
-        .dropna(subset=["order_date", "member"])
-        .groupBy("is_order", "member", "order_date", *groups)
+    seen = orders.select("order_date", "returned", *groups, members)
+    key, row_count = ["is_order", "member", "order_date", *groups], 2 * shop.order_items.count()
+    sightings = (
+        deal(seen.dropna(subset=["order_date", "member"]), row_count, *key)
+        .groupBy(key)
         .agg(
             revenue().alias("revenue"),
             F.sum("joined_rows").alias("joined_rows"),
             returned_rows().alias("returned_rows"),
         )
     )
+    return deal(sightings, row_count, "is_order", "member")
 
 
 def _last_seen(groups: Sequence[str]) -> Column:

@@ -85,6 +85,21 @@ def test_rollup_windows_share_one_shuffle(spark, skewed_shop):
     assert "Exchange" not in plan[plan.index("Window") : plan.rindex("Window")]
 
 
+@pytest.mark.parametrize("report", [rollup, rolling])
+def test_period_windows_get_more_tasks_for_more_sales(spark, report):
+    def window_tasks(count):
+        sale = {"product_id": 1, "created_at": "2025-01-01"}
+        sold = [sale | {"order_id": n, "user_id": n} for n in range(count)]
+        shop = make_shop(spark, products=[{"id": 1}], orders=sold, order_items=sold)
+        with settings(spark, SMALL_TASKS):
+            plan = final_plan(report(shop))
+        reader, _, shuffle = plan[plan.rindex("Window") :].partition("Exchange")
+        assert "coalesced" not in reader
+        return int(re.search(r", (\d+)\)", shuffle)[1])
+
+    assert (window_tasks(1000), window_tasks(2000)) == (10, 20)
+
+
 def test_refreshing_some_dates_opens_only_their_months(spark, folder):
     archive = Archive(folder)
     days = {n: f"2025-0{1 + n // 100}-0{1 + n % 2}" for n in range(400)}
