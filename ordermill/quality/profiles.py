@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DateType
 
-from ordermill.datasets import DATASETS, INTEGER, MONEY, TEXT, TIME, Dataset, Shop
+from ordermill.datasets import DATASETS, INTEGER, MONEY, TEXT, TIME, Dataset, Shop, schema_of
 from ordermill.functions.times import month_start
-from ordermill.operators.frames import fan_out, row_of, union_all
+from ordermill.operators.frames import union_all
 from ordermill.operators.keys import lookup_table
+from ordermill.operators.sizing import deal
 
+# One slot per type saves formatting every value as text.
 _VALUE_SLOTS = {"integer": INTEGER, "money": MONEY, "time": TIME, "text": TEXT}
+_CELL = {"upload_month": DateType(), "column_name": TEXT, **_VALUE_SLOTS}
 
 
 def duplicate_keys(shop: Shop) -> DataFrame:
@@ -55,13 +62,11 @@ def _duplicate_keys(rows: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def _column_profile(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    cells = rows.select(
-        month_start("uploaded_at").alias("upload_month"), fan_out(map(_cell, dataset.schema))
-    )
+    cells = deal(_cell_counts(rows, dataset), rows.count() * len(dataset.columns), *_CELL)
     is_null = F.coalesce(*(F.when(F.col(slot).isNotNull(), 1) for slot in _VALUE_SLOTS)).isNull()
     return (
-        cells.groupBy(cells.columns)
-        .count()
+        cells.groupBy(*_CELL)
+        .agg(F.sum("count").alias("count"))
         .groupBy(F.lit(dataset.name).alias("dataset"), "upload_month", "column_name")
         .agg(
             F.sum("count").alias("row_count"),
@@ -71,10 +76,30 @@ def _column_profile(rows: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
-def _cell(field: StructField) -> Column:
-    """A column's name and value. One slot per type saves formatting every value as text."""
-    slots = {
-        slot: F.col(field.name) if kind == field.dataType else F.lit(None).cast(kind)
-        for slot, kind in _VALUE_SLOTS.items()
-    }
-    return row_of(column_name=field.name, **slots)
+def _cell_counts(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """The ``count`` of each month, column and value within each Arrow batch of ``rows``.
+
+    Frequent values shrink before the shuffle, as in Spark's own partial aggregation. That one would
+    hold every distinct value of every column of an input partition at once.
+    """
+    schema = schema_of(**_CELL, count=INTEGER)
+    fields = to_arrow_schema(schema)
+    slot_of = {kind: slot for slot, kind in _VALUE_SLOTS.items()}
+    slots = {field.name: slot_of[field.dataType] for field in dataset.schema}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            for name, slot in slots.items():
+                groups = table.group_by(["upload_month", name], use_threads=False)
+                found = groups.aggregate([([], "count_all")])
+                cells = {field.name: pa.nulls(len(found), field.type) for field in fields} | {
+                    "upload_month": found["upload_month"],
+                    "column_name": pa.repeat(name, len(found)),
+                    slot: found[name],
+                    "count": found["count_all"],
+                }
+                yield from pa.table(cells, fields).to_batches()
+
+    monthly = rows.select(month_start("uploaded_at").alias("upload_month"), *dataset.columns)
+    return monthly.mapInArrow(count, schema)

@@ -17,11 +17,12 @@ from ordermill.kpis import daily, totals
 from ordermill.kpis.sales import Basis
 from ordermill.operators.keys import rows_in, within_ranges
 from ordermill.quality.integrity import orphan_items, orphan_wait_times
+from ordermill.quality.profiles import column_profile
 from ordermill.quality.reconciliation import revenue_bridge
 from ordermill.reports.periods import rolling, rollup
 from ordermill.sources.tables import read_shop
 from ordermill.storage.scratch import Scratch, materialize
-from tests.support import frame, make_shop, rows, settings
+from tests.support import frame, make_shop, rows, settings, shuffles
 
 # Shrinks Spark's size limits until the small tables behave like large ones.
 AS_IF_LARGE = {
@@ -211,3 +212,13 @@ def test_category_kpis_read_only_the_columns_they_need(spark, data_dir):
     assert "struct<order_id:bigint,product_id:bigint,sale_price:decimal(18,2)>" in plan
     assert "struct<order_id:bigint,status:string,created_at:timestamp_ntz>" in plan
     assert "struct<id:bigint,category:string>" in plan
+
+
+def test_profile_spreads_distinct_values_and_shrinks_frequent_ones(spark):
+    shop = make_shop(spark, order_items=[{"id": n, "status": "shipped"} for n in range(2000)])
+    with settings(spark, SMALL_TASKS):
+        profile = column_profile(shop)
+        moved, partitions = max(shuffles(profile))
+    assert 2000 < moved < 4000 and moved / partitions <= 200
+    counts = {row.column_name: (row.null_count, row.distinct_count) for row in profile.collect()}
+    assert [counts[name] for name in ("id", "status", "user_id")] == [(0, 2000), (0, 1), (2000, 0)]
